@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conclave.ensembles.committee import Committees
 from conclave.errors import require_choice, require_positive
-from conclave.functions.arrays import argmax, divided, let, logarithms, settle_ties, tally, total, vector_mean
+from conclave.functions.arrays import argmax, divided, let, logarithms, pinned, settle_ties, tally, total, vector_mean
 from conclave.functions.draws import derive_seed
 from conclave.learners.base import Learner
 from conclave.learners.external import as_learner
@@ -147,7 +147,8 @@ class Bagging(Learner):
                 return F.transform(seats, lambda seat: member * self.members + seat)
 
             members = members_in_scope(samples)
-            panel.keep_out_of_bag(panel.score_by(training.rows, F.transform(members, unaware), "results"), members)
+            rows = training.rows.withColumn("_seats", pinned(F.transform(members, unaware)))
+            panel.keep_out_of_bag(panel.score_by(rows, F.col("_seats"), "results"), members)
         return panel
 
     def _with_draws(self, training: TrainingSet, samples: Sequence[Sample]) -> tuple[TrainingSet, list[str]]:

@@ -4,6 +4,7 @@ Row weights are a column of the training table. A round is one distributed fit a
 rows and sums the error; only that sum leaves the executors. The folds of a cross-validation advance together.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -231,8 +232,7 @@ def _weigh_errors(rows: DataFrame, samples: Sequence[Sample]) -> list[list[float
 
 
 def _next_weights(name: str, going_on: list[dict]) -> Column:
-    def update(entry):
-        judged = F.col("_judged")[entry.at]
-        return F.col(name)[entry.at] * judged.stress * F.when(judged.missed, entry.wrong).otherwise(entry.right)
-
-    return F.transform(constant(going_on, "array<struct<at:int, right:double, wrong:double>>"), update)
+    """The weights of the samples that go on: each was ``at`` a position and has a ``right`` and a ``wrong`` factor."""
+    factors = f"from_json('{json.dumps(going_on)}', 'array<struct<at int, right double, wrong double>>')"
+    updated = f"{name}[f.at] * _judged[f.at].stress * if(_judged[f.at].missed, f.wrong, f.right)"
+    return F.expr(f"transform({factors}, f -> {updated})")

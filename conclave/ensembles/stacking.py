@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.errors import FitError, require_choice
+from conclave.functions.arrays import pinned
 from conclave.learners.base import Learner, Model, open_for
 from conclave.learners.bayes import NaiveBayes
 from conclave.learners.external import as_learner
@@ -15,7 +16,7 @@ from conclave.learners.forest import DecisionTree, RandomForest
 from conclave.learners.knn import NearestNeighbors
 from conclave.learners.logistic import LogisticRegression
 from conclave.learners.panel import Chain, Panel, result_of
-from conclave.learners.svm import SupportVectorMachine
+from conclave.learners.svm import AS_MEMBER, SupportVectorMachine
 from conclave.learners.training import Sample, TrainingSet
 from conclave.operators.labels import Classes
 from conclave.operators.scaling import FeatureView
@@ -28,7 +29,7 @@ METHODS = ("probabilities", "decisions", "choice")
 def default_bases() -> dict[str, Learner]:
     return {
         "forest": RandomForest(),
-        "svm": SupportVectorMachine(standardize=False, probability=True, tol=0.02),
+        "svm": SupportVectorMachine(standardize=False, probability=True, **AS_MEMBER),
         "knn": NearestNeighbors(),
         "nb": NaiveBayes(var_smoothing=1e-9),
         "tree": DecisionTree(),
@@ -73,7 +74,7 @@ class Bases:
             parts.append(F.slice(values, -1, 1) if len(self.classes) == 2 else values)
         if self.passthrough:
             parts.append(self.passthrough.column())
-        return rows.withColumn(output, F.concat(*parts)).drop(*columns.values())
+        return rows.withColumn(output, pinned(F.concat(*parts))).drop(*columns.values())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``meta_features``, the second level's input."""
@@ -119,8 +120,8 @@ class StackPanel(Panel):
         original = fresh_name("features")
         lifted = self.bases.with_meta_features(rows.withColumn(original, F.col("features")), F.lit(0), "features")
         results = F.transform(output, lambda result: result.withField("meta_features", F.col("features")))
-        scored = self.second.score(lifted, members, output)
-        return scored.withColumns({output: results, "features": F.col(original)}).drop(original)
+        scored = self.second.score(lifted, members, output).withColumn(output, results)
+        return scored.withColumn("features", F.col(original)).drop(original)
 
 
 @dataclass(eq=False)

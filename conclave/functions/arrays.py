@@ -21,6 +21,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pinned(value: Column) -> Column:
+    """The same value, which the optimizer must compute in place rather than copy into later expressions.
+
+    Spark fails to plan a Python function whose argument contains nested lambdas, so such a value is pinned to
+    a column before a model scores it.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def indexes(count: int) -> Column:
     return F.expr(f"sequence(0, {count - 1})")
 

@@ -30,6 +30,7 @@ class Learner(ml.Estimator):
     weight_col: str | None = None
 
     regression = False
+    iterative = True
 
     def __post_init__(self):
         ml.Estimator.__init__(self)
@@ -88,7 +89,8 @@ def open_for(learners: Sequence[Learner], table: DataFrame, keep: Sequence[str]
         raise ValueError("classifiers and regressors can't share a training set")
     weights = [name for learner in learners for name in learner.weight_columns()]
     others = [name for learner in learners for name in learner.other_columns()]
-    return TrainingSet.open(table, learners[0].regression, weights, [*others, *keep])
+    reread = len(learners) > 1 or learners[0].iterative or bool(keep)
+    return TrainingSet.open(table, learners[0].regression, weights, [*others, *keep], cache=reread)
 
 
 def prediction(result: Column, classes: Classes | None) -> Column:

@@ -84,6 +84,8 @@ class NaiveBayes(Learner):
     standardize: bool = False
     shift: str | None = None
 
+    iterative = False
+
     def check_settings(self):
         require_choice("variant", self.variant, ("gaussian", "multinomial", "bernoulli"))
         require_choice("shift", self.shift, SHIFTS if self.variant == "multinomial" else (None,))

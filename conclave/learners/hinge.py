@@ -18,7 +18,7 @@ from conclave.learners.lockstep import in_lockstep, shorter_step
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import aggregate_batches, matrix, positions_by_value
 
-HESSIAN_CELLS = 2_000_000
+HESSIAN_CELLS = 1_000_000
 PASS_COEFFICIENTS = 2_000_000
 STEP_CELLS = 32_768
 TOTALS = 4
@@ -80,9 +80,9 @@ def _class_sums(design, weights, signs, trial: _Trial, lead: int) -> np.ndarray:
     losses = slack + radius, slack + np.sqrt(slack**2 + trial.last_width**2), 2 * np.maximum(slack, 0)
     totals = [np.einsum("ij,ij->i", weights, loss) / 2 for loss in losses] + [np.einsum("ij,ij->i", pull, slack)]
     blocks = np.empty((len(signs), lead, lead))
-    for block, bend in zip(blocks, curvature):
-        rows = np.flatnonzero(bend > 1e-3 * bend.mean())
-        leading = design[rows, :lead] * np.sqrt(bend[rows, None])
+    telling = curvature > 1e-2 * curvature.mean(axis=1, keepdims=True)
+    for block, rows, root in zip(blocks, telling, np.sqrt(curvature)):
+        leading = design[rows, :lead] * root[rows, None]
         np.matmul(leading.T, leading, out=block)
     diagonal = curvature @ np.square(design[:, lead:])
     return np.column_stack([*totals, -signs * (pull @ design), diagonal, blocks.reshape(len(signs), -1)])

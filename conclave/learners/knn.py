@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,24 @@ def mean_target(neighbors: Column, weighting: Weighting) -> Column:
     return total(F.zip_with(shares, neighbors.target, lambda share, target: share * target))
 
 
+@lru_cache(maxsize=16)
+def _results(neighbor_lists: str, weighting: Weighting, ties: str, class_count: int) -> Column:
+    """The outputs for each list of neighbours. Boosting asks for the same expression in every round."""
+
+    def vote(neighbors):
+        if not class_count:
+            return result_of(estimate=mean_target(neighbors, weighting), neighbors=neighbors)
+        choices = neighbors.target.cast("array<int>")
+
+        def decide(tallies):
+            choice = first_leader(choices, tallies) if ties == "nearest" else argmax(tallies)
+            return result_of(choice=choice, probabilities=normalized(tallies), tallies=tallies, neighbors=neighbors)
+
+        return let(tally(choices, vote_weights(neighbors, weighting), class_count), decide)
+
+    return F.transform(neighbor_lists, vote)
+
+
 @dataclass(eq=False)
 class NeighborPanel(Panel):
     index: NeighborIndex
@@ -66,18 +85,8 @@ class NeighborPanel(Panel):
         return self.index.small
 
     def score(self, rows: DataFrame, members: Column, output: str) -> DataFrame:
-        return self.index.attach(rows, members, self.k, output).withColumn(output, F.transform(output, self._vote))
-
-    def _vote(self, neighbors: Column) -> Column:
-        if not self.class_count:
-            return result_of(estimate=mean_target(neighbors, self.weighting), neighbors=neighbors)
-        choices = neighbors.target.cast("array<int>")
-
-        def decide(tallies):
-            choice = first_leader(choices, tallies) if self.ties == "nearest" else argmax(tallies)
-            return result_of(choice=choice, probabilities=normalized(tallies), tallies=tallies, neighbors=neighbors)
-
-        return let(tally(choices, vote_weights(neighbors, self.weighting), self.class_count), decide)
+        results = _results(output, self.weighting, self.ties, self.class_count)
+        return self.index.attach(rows, members, self.k, output).withColumn(output, results)
 
     @classmethod
     def combine(cls, panels):
@@ -102,6 +111,8 @@ class NearestNeighbors(Learner):
     standardize: bool = False
     ties: str = "smallest"
 
+    iterative = False
+
     def check_settings(self):
         require_positive(k=self.k)
         require_choice("tie rule", self.ties, ("smallest", "nearest"))

@@ -15,7 +15,7 @@ from conclave.learners.base import Learner
 from conclave.learners.hinge import Contest, Space, fit_machines
 from conclave.learners.newton import Likelihood, maximize
 from conclave.learners.panel import SCORE_ROWS, CompactPanel, Outputs
-from conclave.learners.training import Sample, TrainingSet, distinct
+from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
 from conclave.operators.moments import Moments
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import matrix, positions_by_value
@@ -24,6 +24,9 @@ from conclave.runtime.workspace import cached, fresh_name
 # With more samples than this, their row weights are worth caching rather than planning anew in each pass.
 MANY_SAMPLES = 32
 
+# A machine that casts one vote among many needn't be solved as finely as one that decides alone.
+AS_MEMBER = {"landmarks": 128, "calibration_folds": 3, "tol": 0.05}
+
 
 def class_pairs(class_count: int) -> list[tuple[int, int]]:
     """The pairs of class indexes, ordered by the lower, then the upper."""
@@ -184,7 +187,7 @@ class SupportVectorMachine(Learner):
         drawn = training.remembered(
             ("landmarks", self.landmarks, self.seed),
             [region.scope for region in regions],
-            lambda scopes: [self._draw_landmarks(training, scope) for scope in scopes],
+            lambda scopes: self._draw_landmarks(training, scopes),
         )
         spaces = []
         for view, found, candidates in zip(views, moments, drawn):
@@ -194,12 +197,18 @@ class SupportVectorMachine(Learner):
             spaces.append(Space(view, KernelMap.around(kernel, points)))
         return spaces
 
-    def _draw_landmarks(self, training: TrainingSet, scope: str) -> np.ndarray:
-        """Random rows, with some to spare for repeats. Classes count by the root of their size."""
-        sizes = training.moments([Sample(scope)])[0].weight[:, 0]
-        turn = uniform(self.seed, "landmark") * constant(np.sqrt(sizes))[F.col("target")]
-        drawn = training.rows.where(scope).select("features", turn.alias("turn")).orderBy("turn")
-        return matrix(drawn.limit(2 * self.landmarks).toArrow()["features"], training.width)
+    def _draw_landmarks(self, training: TrainingSet, scopes: Sequence[str]) -> list[np.ndarray]:
+        """Per scope, random rows with some to spare for repeats. Classes count by the root of their size."""
+        regions = [Sample(scope) for scope in scopes]
+        roots = np.sqrt([found.weight[:, 0] for found in training.moments(regions)])
+        # In these units, no more than about t rows of a scope have a turn below t.
+        pace = constant(roots * roots.sum(axis=1, keepdims=True), "array<array<double>>")
+        turn = uniform(self.seed, "landmark") * pace[F.col("scope")][F.col("target")]
+        rows = training.rows.withColumn("scope", F.explode(members_in_scope(regions)))
+        drawn = rows.select("scope", "features", turn.alias("turn")).where(f"turn < {3 * self.landmarks + 64}")
+        table = drawn.toArrow().sort_by("turn")
+        features = matrix(table["features"], training.width)
+        return [features[table["scope"].to_numpy() == at] for at in range(len(scopes))]
 
     def _gamma(self, view: FeatureView, overall: Moments) -> float:
         if self.gamma != "scale":

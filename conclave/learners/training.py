@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -14,9 +14,9 @@ from conclave.operators.labels import Classes, summarize_classes
 from conclave.operators.moments import Moments, measure
 from conclave.operators.scaling import FeatureView
 from conclave.operators.validation import is_finite, is_usable, is_weight
-from conclave.runtime.workspace import SPLIT_BYTES, cached
+from conclave.runtime.workspace import SPLIT_BYTES, cached, checkpoint
 
-MIN_TASK_CELLS = 40_000
+MIN_TASK_ROWS = 2500
 
 
 @dataclass(frozen=True)
@@ -73,30 +73,33 @@ class TrainingSet:
     width: int
     partitions: int
     _known: dict = field(default_factory=dict)
-    _lock: threading.RLock = field(default_factory=threading.RLock)
+    _locks: dict = field(default_factory=dict)
 
     @classmethod
     @contextmanager
     def open(
-        cls, table: DataFrame, regression: bool = False, weights: Sequence[str] = (), keep: Sequence[str] = ()
+        cls, table: DataFrame, regression=False, weights: Sequence[str] = (), keep: Sequence[str] = (), cache=True
     ) -> Iterator["TrainingSet"]:
         """Validate ``row_id, features, label`` in one pass, and cache the rows for the length of a block."""
         extra = list(dict.fromkeys([*weights, *keep]))
         if missing := [name for name in ("row_id", "features", "label", *extra) if name not in table.columns]:
             raise InvalidData(f"the training table lacks {', '.join(missing)}")
         rows = table.select(F.col("row_id").cast("bigint"), F.col("features").cast("array<double>"), "label", *extra)
-        classes, row_count, width, partitions = _profile(rows, regression, weights)
+        classes, sizes, width, partitions = _profile(rows, regression, weights)
+        row_count, known = sum(sizes), {("class counts", Sample().count): np.array(sizes, float)}
         target = F.col("label").cast("double") if regression else classes.index_of(F.col("label"))
         rows = rows.select("row_id", "features", target.alias("target"), *extra)
 
         # A large table keeps its partitions. A small one is dealt out anew: it may have come in one piece,
-        # and on very few rows further tasks cost more than they save.
+        # and on very few rows further tasks cost more than they save. Its passes are so short that planning
+        # dominates them, which a checkpoint cuts down.
         cores = table.sparkSession.sparkContext.defaultParallelism
         if row_count * width * 8 < cores * SPLIT_BYTES:
-            partitions = max(2, min(cores, -(-row_count * width // MIN_TASK_CELLS)))
+            partitions = max(2, min(cores, -(-row_count // MIN_TASK_ROWS)))
             rows = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        with cached(rows):
-            yield cls(rows, classes, row_count, width, partitions)
+            rows = checkpoint(rows) if cache else rows
+        with cached(rows) if cache else nullcontext():
+            yield cls(rows, classes, row_count, width, partitions, known)
 
     @property
     def spark(self) -> SparkSession:
@@ -116,7 +119,7 @@ class TrainingSet:
 
     def remembered(self, kind: Hashable, keys: Sequence[Hashable], compute: Callable[[list], Sequence]) -> list:
         """Model-sized facts about the rows, one per key, computed once for all learners that ask."""
-        with self._lock:
+        with self._locks.setdefault(kind, threading.Lock()):
             if missing := [key for key in dict.fromkeys(keys) if (kind, key) not in self._known]:
                 self._known.update(zip(((kind, key) for key in missing), compute(missing), strict=True))
             return [self._known[kind, key] for key in keys]
@@ -156,18 +159,21 @@ class TrainingSet:
         return self.rows.selectExpr("row_id", "features", "target", f"array({', '.join(masses)}) AS masses"), positions
 
 
-def _profile(rows: DataFrame, regression: bool, weights: Sequence[str]) -> tuple[Classes | None, int, int, int]:
+def _profile(rows: DataFrame, regression: bool, weights: Sequence[str]) -> tuple[Classes | None, list[int], int, int]:
+    """The classes with their sizes, the number of features and that of partitions. Bad rows are refused."""
     checks = {"no row_id": F.isnotnull("row_id"), "null, NaN or infinite features": is_usable("features")}
     checks |= {f"a {name} that is not a finite number of 0 or more": is_weight(name) for name in weights}
     if regression:
         checks["a label that is not a finite number"] = is_finite("label")
-    measures = (
-        F.array(*(F.count_if(~check.eqNullSafe(True)) for check in checks.values())).alias("faults"),
-        F.array(F.min(F.size("features")), F.max(F.size("features"))).alias("widths"),
-        F.max("_partition").alias("last_partition"),
+    seen = rows.select(
+        F.lit(0).alias("label") if regression else "label",
+        F.array(*checks.values()).alias("passed"),
+        F.expr("size(features) AS width"),
+        F.expr("spark_partition_id() AS part"),
     )
-    rows = rows.withColumns({"_partition": F.spark_partition_id(), "_all": F.lit(0)})
-    classes, groups = summarize_classes(rows, "_all" if regression else "label", *measures)
+    faults = ", ".join(f"count_if(passed[{at}] IS NOT TRUE)" for at in range(len(checks)))
+    measures = f"array({faults}) AS faults", "array(min(width), max(width)) AS widths", "max(part) AS last_part"
+    classes, groups = summarize_classes(seen, "label", *map(F.expr, measures))
     if not groups:
         raise InvalidData("the training table is empty")
     for fault, count in zip(checks, np.sum([group.faults for group in groups], axis=0)):
@@ -176,5 +182,5 @@ def _profile(rows: DataFrame, regression: bool, weights: Sequence[str]) -> tuple
     widths = {width for group in groups for width in group.widths}
     if len(widths) > 1:
         raise InvalidData(f"feature vectors differ in length, from {min(widths)} to {max(widths)}")
-    partitions = max(group.last_partition for group in groups) + 1
-    return None if regression else classes, sum(group.size for group in groups), widths.pop(), partitions
+    partitions = max(group.last_part for group in groups) + 1
+    return None if regression else classes, [group.size for group in groups], widths.pop(), partitions

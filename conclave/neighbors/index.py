@@ -49,11 +49,12 @@ class NeighborIndex:
     views: list[FeatureView]
     metric: Metric
 
-    @classmethod
-    def _measured(cls, rows: DataFrame, width: int, views: list[FeatureView], metric: Metric) -> "NeighborIndex":
-        rows = checkpoint(rows)
-        row_count, slot_count = rows.selectExpr("count(*)", "coalesce(sum(size(slots)), 0)").collect()[0]
-        return cls(rows, row_count, slot_count, width, views, metric)
+    def _stored(self) -> "NeighborIndex":
+        """Write the rows down. The counts start as upper bounds, and are measured unless those prove small."""
+        self.rows = checkpoint(self.rows)
+        if not self.small:
+            self.row_count, self.slot_count = self.rows.selectExpr("count(*)", "ifnull(sum(size(slots)), 0)").first()
+        return self
 
     @classmethod
     def build(cls, training: TrainingSet, samples: Sequence[Sample], metric: Metric, standardize: bool):
@@ -61,8 +62,8 @@ class NeighborIndex:
         rows = training.rows.selectExpr(
             "row_id", "features", "double(target) AS target", f"filter(array({slots}), s -> s.copies > 0) AS slots"
         )
-        views = training.views(samples, standardize)
-        return cls._measured(rows.where("size(slots) > 0"), training.width, views, metric)
+        views, most = training.views(samples, standardize), training.row_count
+        return cls(rows.where("size(slots) > 0"), most, most * len(samples), training.width, views, metric)._stored()
 
     @classmethod
     def combine(cls, indexes: Sequence["NeighborIndex"]) -> "NeighborIndex":
@@ -74,7 +75,8 @@ class NeighborIndex:
         merged = F.first("features"), F.first("target"), F.flatten(F.collect_list("slots"))
         rows = reduce(DataFrame.union, parts).groupBy("row_id").agg(*merged).toDF(*parts[0].columns)
         views = [view for index in indexes for view in index.views]
-        return cls._measured(rows, indexes[0].width, views, indexes[0].metric)
+        most = sum(index.row_count for index in indexes), sum(index.slot_count for index in indexes)
+        return cls(rows, *most, indexes[0].width, views, indexes[0].metric)._stored()
 
     @property
     def small(self) -> bool:

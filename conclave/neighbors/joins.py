@@ -29,7 +29,7 @@ MetricLike = Metric | str | Callable
 def build_index(stored: DataFrame, metric: MetricLike = "euclidean", standardize: bool = False) -> NeighborIndex:
     """Validate and keep rows to search in. Standardizing uses their statistics, for the queries too."""
     metric = Metric.of(metric)
-    with TrainingSet.open(stored.withColumn("label", F.lit(0.0)), regression=True) as training:
+    with TrainingSet.open(stored.withColumn("label", F.lit(0.0)), regression=True, cache=False) as training:
         return NeighborIndex.build(training, [Sample()], metric, standardize)
 
 

@@ -29,16 +29,15 @@ def is_weight(value: str) -> Column:
     return is_finite(value) & (F.col(value) >= 0)
 
 
-def is_usable(vector: Column | str, width: int | None = None) -> Column:
+def is_usable(vector: str, width: int | None = None) -> Column:
     """Whether a vector is all finite and, if ``width`` is given, has that length. Never null."""
     # ``array_contains`` is null if the vector has a null cell, so no per-cell lambda is needed.
-    usable = (F.array_max(vector) < INFINITY) & ~F.array_contains(vector, -INFINITY)
-    if width is not None:
-        usable = (F.size(vector) == width) & usable
-    return usable.eqNullSafe(True)
+    finite = f"array_max({quoted(vector)}) < double('inf') AND NOT array_contains({quoted(vector)}, double('-inf'))"
+    sized = "true" if width is None else f"size({quoted(vector)}) = {width}"
+    return F.expr(f"({sized} AND {finite}) IS TRUE")
 
 
-def vector_verdict(vector: Column | str, width: int, nonnegative: bool = False) -> Column:
+def vector_verdict(vector: str, width: int, nonnegative: bool = False) -> Column:
     """The first reason for which a learner would refuse a vector, or ``ok``."""
     verdict = (
         F.when(F.isnull(vector), "null_vector")

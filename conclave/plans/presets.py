@@ -14,7 +14,7 @@ from conclave.learners.bayes import NaiveBayes
 from conclave.learners.forest import RandomForest, RandomForestRegressor
 from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor
 from conclave.learners.logistic import LogisticRegression
-from conclave.learners.svm import SupportVectorMachine
+from conclave.learners.svm import AS_MEMBER, SupportVectorMachine
 
 Roster = dict[str, ml.Estimator]
 
@@ -26,8 +26,8 @@ def all_presets() -> dict[str, Learner]:
     gaussian = NaiveBayes(var_smoothing=1e-9)
     scaled_gaussian = replace(gaussian, standardize=True)
     multinomial, bernoulli = NaiveBayes("multinomial"), NaiveBayes("bernoulli")
-    # A machine that casts one vote among many needn't be solved as finely as one that decides alone.
-    scaled_svm = SupportVectorMachine(tol=0.05)
+    scaled_multinomial = replace(multinomial, standardize=True)
+    scaled_svm = SupportVectorMachine(**AS_MEMBER)
     svm = replace(scaled_svm, standardize=False)
     by_features = {"max_features": 0.8, "bootstrap_features": True}
     return {
@@ -51,10 +51,10 @@ def all_presets() -> dict[str, Learner]:
         "adaboost_lr": AdaBoost(lr, algorithm="binary", weight_scale="sum"),
         "adaboost_nb": AdaBoost(gaussian, algorithm="samme.r"),
         "adaboost_gaussian_nb": AdaBoost(scaled_gaussian, algorithm="samme.r"),
-        "adaboost_multinomial_nb": AdaBoost(replace(multinomial, standardize=True, shift="global"), algorithm="samme.r"),
+        "adaboost_multinomial_nb": AdaBoost(replace(scaled_multinomial, shift="global"), algorithm="samme.r"),
         "adaboost_bernoulli_nb": AdaBoost(bernoulli, algorithm="samme.r"),
         "adaboost_rf": AdaBoost(replace(small_forest, max_depth=3)),
-        "adaboost_svm": AdaBoost(replace(svm, max_iter=12)),
+        "adaboost_svm": AdaBoost(replace(svm, landmarks=64, tol=0.1)),
         "bagging_knn": Bagging(scaled_knn),
         "oob_bagging_knn": Bagging(scaled_knn, oob=True),
         "feature_bagging_knn": Bagging(scaled_knn, **by_features),
@@ -75,7 +75,7 @@ def all_presets() -> dict[str, Learner]:
         "subspace_lr": RandomSubspace(lr),
         "subspace_nb": RandomSubspace(gaussian),
         "subspace_gaussian_nb": RandomSubspace(scaled_gaussian),
-        "subspace_multinomial_nb": RandomSubspace(replace(multinomial, standardize=True, shift="feature")),
+        "subspace_multinomial_nb": RandomSubspace(replace(scaled_multinomial, shift="feature")),
         "subspace_bernoulli_nb": RandomSubspace(bernoulli),
         "hard_voting_subspace_nb": RandomSubspace(scaled_gaussian, voting="hard"),
         "subspace_rf": RandomSubspace(forest),

@@ -1,5 +1,5 @@
 """Ready-to-run jobs on a folder of Parquet tables. Each takes a session and that folder, and returns a table.
 
-They double as worked examples of the library. Where plain SQL can state a result, a ``.sql`` file in
-``sql/`` does, in DuckDB's dialect, and the tests compare the two.
+They double as worked examples of the library. Where plain SQL can state a result, the ``_sql`` module
+beside the query does, in DuckDB's dialect, and the tests compare the two.
 """

@@ -4,7 +4,7 @@ import gc
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,11 +75,11 @@ def in_request_order(answers: list[tuple[np.ndarray, pa.Array]], requests: pa.Li
     return nest(pa.concat_arrays(values).take(np.argsort(np.concatenate(positions))), np.diff(requests.offsets))
 
 
+@cache
 def _settle_worker() -> None:
     # A reused worker collects garbage after every task. Exempting the imported modules from that sweep
     # halves the cost of a short pass, and iterative fits make hundreds of them.
-    if not gc.get_freeze_count():
-        gc.freeze()
+    gc.freeze()
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:

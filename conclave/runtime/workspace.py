@@ -22,6 +22,7 @@ from conclave.runtime import files
 
 SPLIT_BYTES = 128 << 20
 CONCURRENT_FITS = 6
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _lock = threading.RLock()
 _shipped = weakref.WeakSet()
@@ -36,6 +37,10 @@ def build_session(name: str = "conclave", master: str | None = None, **settings:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
             **settings,
         }
     )

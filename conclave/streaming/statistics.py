@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from conclave.errors import InvalidData
 from conclave.learners.base import Model
 from conclave.learners.bayes import CONSTANT_DEVIATION, BayesPanel, GaussianMember, NaiveBayes
 from conclave.operators.labels import summarize_classes
@@ -52,7 +53,10 @@ class RunningBayes(FeedJob):
 
     def statistics(self) -> DataFrame:
         """``label_num, feature_index, row_count, prior, mean, deviation`` as of the last finished batch."""
-        return self.sums.read().select(
+        sums = self.sums.read()
+        if sums is None:
+            raise InvalidData("no batch of the feed has been processed yet")
+        return sums.select(
             *self.sums.keys,
             "row_count",
             (F.col("row_count") / F.sum("row_count").over(Window.partitionBy("feature_index"))).alias("prior"),

@@ -1,0 +1,17 @@
+import numpy as np
+
+from conclave.queries import neighbors
+from tests import brute_force
+from tests.support import examines
+
+
+@examines(neighbors.knn_join_approximate)
+def test_approximate_join_finds_most_true_neighbors(result, wide):
+    ordered = result.sort_values(["query_id", "neighbor_rank"])
+    np.testing.assert_array_equal(ordered.query_id, np.repeat(wide.scored.row_id, 5))
+    near = np.searchsorted(wide.fitted.row_id, ordered.neighbor_id).reshape(-1, 5)
+    distances, exact = ordered.distance.to_numpy().reshape(-1, 5), brute_force.neighbors(wide.new, wide.x, 5)[1]
+    np.testing.assert_allclose(distances, np.linalg.norm(wide.x[near] - wide.new[:, None], axis=2))
+    assert (np.diff(distances) >= 0).all() and (np.diff(np.sort(near)) > 0).all()
+    np.testing.assert_array_equal(distances[:, 0] == 0, exact[:, 0] == 0)
+    assert np.mean(distances <= exact[:, -1:] * (1 + 1e-12)) >= 0.9
