@@ -18,7 +18,7 @@ from conclave.plans.comparison import choose_and_test, compare_models
 from conclave.plans.cross_validation import cross_validate
 from conclave.plans.presets import preset, roster
 from conclave.plans.regularization import regularization_path
-from conclave.runtime.workspace import build_session
+from conclave.runtime.session import build_session
 
 __all__ = [
     "AdaBoost",

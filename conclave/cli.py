@@ -13,7 +13,7 @@ from conclave.plans import presets
 from conclave.plans.comparison import compare_models
 from conclave.plans.deployment import score_to_table, train_from_csv
 from conclave.plans.loading import load_csv_lines
-from conclave.runtime.workspace import build_session
+from conclave.runtime.session import build_session
 from conclave.sources.csv_lines import infer_columns, read_lines
 from conclave.streaming.feed import FeedJob, read_requests
 from conclave.streaming.monitoring import DailyScores
@@ -113,6 +113,7 @@ JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="conclave", description="Train, compare and apply classifiers on Spark.")
+    parser.add_argument("--master", help="such as 'local[8]'; by default what spark-submit was given")
     commands = parser.add_subparsers(required=True)
     for job, options in JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
@@ -123,6 +124,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("conclave").setLevel(logging.INFO)
-    shown = args.job(SparkSession.getActiveSession() or build_session(), args)
+    shown = args.job(SparkSession.getActiveSession() or build_session(master=args.master), args)
     if shown is not None:
         shown.show(SHOWN_ROWS, truncate=False)

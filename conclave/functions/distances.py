@@ -9,6 +9,7 @@ from conclave.errors import InvalidData, require_choice
 
 POWERS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": np.inf, "cosine": 2.0}
 COSINE_ZERO = 1e-12
+CALL_CELLS = 32_768
 
 
 @dataclass(frozen=True)
@@ -76,14 +77,14 @@ class Metric:
         return np.maximum(span, least) * (1 + 1e-9)
 
     def spans(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """The matrix of spans between two small sets of points."""
+        """The matrix of spans between two small sets of points, in their own precision."""
+        rows, columns = np.asfortranarray(rows), np.asfortranarray(columns)
         if self.function:
-            return self.function(columns[None, :, :], rows[:, None, :])
-        result = np.zeros((len(rows), len(columns)))
-        for left, right in zip(rows.T, np.ascontiguousarray(columns.T)):
-            gaps = np.abs(left[:, None] - right)
-            if self.power == np.inf:
-                np.maximum(result, gaps, out=result)
-            else:
-                result += gaps**self.power
+            some_rows = np.array_split(rows[:, None, :], min(len(rows), len(rows) * columns.size // CALL_CELLS + 1))
+            return np.vstack([self.function(columns[None], some) for some in some_rows], dtype=float)
+        result, gaps = np.zeros((2, len(rows), len(columns)), rows.dtype)
+        combine = np.maximum if self.power == np.inf else np.add
+        for left, right in zip(rows.T, columns.T):
+            np.abs(np.subtract(left[:, None], right, out=gaps), out=gaps)
+            combine(result, gaps if self.power in (1, np.inf) else gaps**self.power, out=result)
         return result if self.power == np.inf else result ** (1 / self.power)

@@ -8,9 +8,9 @@ import pyarrow as pa
 from conclave.functions.distances import Metric
 from conclave.runtime.tasks import matrix
 
-QUERY_ROWS = 128
+QUERY_ROWS = 256
 TILE_ROWS = 512
-EXACT_PAIRS = 16_384
+EXACT_PAIRS = 1024
 
 NEIGHBOR_FIELDS = "neighbor_id bigint, distance double, target double, weight double"
 
@@ -27,45 +27,57 @@ def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
 
 def _without_surplus_copies(points: np.ndarray, k: int) -> np.ndarray:
     """Positions of the points that can be among the nearest k: of equal points, only the first k."""
-    order = np.argsort(np.einsum("ij,j->i", points, np.cos(np.arange(points.shape[1]))), kind="stable")
-    ordered = points[order]
-    starts = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
+    signature = np.einsum("ij,j->i", points, np.cos(np.arange(points.shape[1])))
+    order, starts = np.argsort(signature, kind="stable"), np.ones(len(points), bool)
+    alike = np.flatnonzero(np.diff(signature[order]) == 0)
+    starts[alike + 1] = (points[order[alike]] != points[order[alike + 1]]).any(axis=1)
     return np.sort(order[_rank_in_run(starts) < k])
 
 
 class _Screen:
-    """Finds the small runs of points that can hold a query's k nearest, without keeping all spans."""
+    """Narrows the points down to a few small bundles per query, by fast arithmetic with a known error."""
 
-    def __init__(self, points: np.ndarray, metric: Metric):
-        self.metric = metric
-        self.run = 1 << int(np.clip(np.log2(np.sqrt(len(points)) / 12), 0, 5))
-        self.points = np.pad(points, ((0, -len(points) % self.run), (0, 0)), mode="edge")
+    def __init__(self, points: np.ndarray, kept: np.ndarray, metric: Metric, precision: type):
+        self.metric, self.kept, self.precision, width = metric, kept, precision, points.shape[1]
+        self.bundle = 1 << int(np.clip(np.log2(np.sqrt(len(kept)) / 14), 0, 5))
+        self.tile = min(TILE_ROWS if metric.power == 2 else TILE_ROWS // 4, -(-len(kept) // self.bundle) * self.bundle)
+        self.error = 4 * (width + 8) * float(np.finfo(precision).eps)
+        self.centre = 0.0 if metric.function else np.median(points[:: max(1, len(points) // 64)], axis=0)
+
+        centred = np.empty((len(points), width + (metric.power == 2)), precision)
+        np.subtract(points, self.centre, out=centred[:, :width])
         if metric.power == 2:
-            # Squared spans come from one matrix product, shaded down by more than its rounding error.
-            self.shade = 1e-15 * (points.shape[1] + 8)
-            self.centre = np.median(points[:: max(1, len(points) // 64)], axis=0)
-            centred = self.points - self.centre
-            self.points = np.column_stack([-2 * centred, (1 - self.shade) * np.square(centred).sum(axis=1)])
+            centred[:, -1] = np.einsum("ij,ij->i", centred[:, :-1], centred[:, :-1])
+        self.points = centred[np.pad(kept, (0, -len(kept) % self.tile))]
 
-    def _least_by_run(self, measure) -> np.ndarray:
-        tiles = (measure(self.points[at : at + TILE_ROWS]) for at in range(0, len(self.points), TILE_ROWS))
-        return np.vstack([tile.reshape(-1, self.run, tile.shape[1]).min(axis=1) for tile in tiles]).T.copy()
+    def _least_by_bundle(self, measure) -> np.ndarray:
+        least = []
+        for start in range(0, len(self.points), self.tile):
+            values = measure(self.points[start : start + self.tile])
+            values[len(self.kept) - start :] = np.inf
+            least.append(values.reshape(self.bundle, -1, values.shape[1]).min(axis=0))
+        return np.vstack(least)
 
     def candidates(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        # Any k runs hold k points, so the k-th smallest run minimum bounds the k-th nearest span.
-        def kth(least):
-            return np.partition(least, k - 1)[:, k - 1 : k] if least.shape[1] >= k else np.inf
-
-        if self.metric.power == 2:
-            centred = queries - self.centre
-            lengths, lifted = np.square(centred).sum(axis=1)[:, None], np.vstack([centred.T, np.ones(len(queries))])
-            least = self._least_by_run(lambda tile: tile @ lifted) + (1 - self.shade) * lengths
-            limit = np.square(self.metric.reach(np.sqrt(np.maximum(kth(least), 0) + 8 * self.shade * lengths)))
+        centred, squared = (queries - self.centre).astype(self.precision), self.metric.power == 2
+        if squared:
+            size = np.square(centred).sum(axis=1)
+            lifted = np.vstack([-2 * centred.T, np.ones(len(queries), self.precision)])
+            least = self._least_by_bundle(lambda tile: tile @ lifted) + size
         else:
-            least = self._least_by_run(lambda tile: self.metric.spans(tile, queries))
-            limit = self.metric.reach(kth(least))
-        query, run = np.divmod(np.flatnonzero(~(least > limit)), least.shape[1])
-        return np.repeat(query, self.run), (run[:, None] * self.run + np.arange(self.run)).ravel()
+            size = 0 if self.metric.function else np.abs(centred).sum(axis=1)
+            least = self._least_by_bundle(lambda tile: self.metric.spans(tile, centred))
+
+        # Any k groups of bundles hold k points, so the k-th smallest of their minima bounds the k-th span.
+        groups = len(least) // max(1, len(least) // (32 * k))
+        by_group = least[: len(least) // groups * groups].reshape(-1, groups, len(queries)).min(axis=0)
+        limit = np.partition(by_group, k - 1, axis=0)[k - 1] if groups >= k else np.inf
+        underflow = np.finfo(self.precision).tiny ** (1 if squared else 1 / (self.metric.power or 1))
+        limit = limit + self.error * (np.abs(limit) + 4 * size) + underflow + self.metric.reach(0.0) ** 2
+        bundle, query = np.divmod(np.flatnonzero(~(least > limit)), len(queries))
+        tile, first = np.divmod(bundle, self.tile // self.bundle)
+        at = ((tile * self.tile + first)[:, None] + np.arange(0, self.tile, self.tile // self.bundle)).ravel()
+        return np.repeat(query, self.bundle)[at < len(self.kept)], self.kept[at[at < len(self.kept)]]
 
 
 def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: Metric) -> tuple[np.ndarray, ...]:
@@ -73,16 +85,20 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: Metric) ->
     if not (len(queries) and len(points)):
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     with np.errstate(over="ignore", invalid="ignore"):
-        kept = _without_surplus_copies(points, k)
-        points = points[kept]
-        screen, found = _Screen(points, metric), []
+        kept, found = _without_surplus_copies(points, k), []
+        largest = max(points.max(), queries.max(), -points.min(), -queries.min())
+        screen = _Screen(points, kept, metric, np.float32 if largest < 1e15 and not metric.function else np.float64)
         for start in range(0, len(queries), QUERY_ROWS):
-            query, point = screen.candidates(queries[start : start + QUERY_ROWS], k)
-            query, point = start + query[point < len(points)], point[point < len(points)]
+            chunk = queries[start : start + QUERY_ROWS]
+            query, point = screen.candidates(chunk, k)
+            if screen.precision is np.float32 and len(query) > 4 * k * screen.bundle * len(chunk):
+                screen = _Screen(points, kept, metric, np.float64)
+                query, point = screen.candidates(chunk, k)
             slices = (slice(at, at + EXACT_PAIRS) for at in range(0, len(query), EXACT_PAIRS))
-            span = np.concatenate([metric.span(queries[query[some]], points[point[some]]) for some in slices])
-            order = np.lexsort((metric.distance(span), query))[_first_of_each(query, k)]
-            found.append((query[order], kept[point[order]], span[order]))
+            span = np.concatenate([metric.span(chunk[query[some]], points[point[some]]) for some in slices])
+            order = np.lexsort((point, metric.distance(span), query))
+            order = order[_first_of_each(query[order], k)]
+            found.append((start + query[order], point[order], span[order]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -1,4 +1,4 @@
-"""The session, and the shared folder in which jobs keep what must outlive an executor."""
+"""The shared folder in which jobs keep what must outlive an executor, and other per-session helpers."""
 
 import io
 import itertools
@@ -22,31 +22,12 @@ from conclave.runtime import files
 
 SPLIT_BYTES = 128 << 20
 CONCURRENT_FITS = 6
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _lock = threading.RLock()
 _shipped = weakref.WeakSet()
 _serial = itertools.count()
 
 
-def build_session(name: str = "conclave", master: str | None = None, **settings: str) -> SparkSession:
-    """A session with the settings that suit iterative jobs. The library works in any other session too."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.codegen.cache.maxEntries": "1000",
-            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-            **settings,
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
     context = spark.sparkContext
