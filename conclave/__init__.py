@@ -3,6 +3,7 @@
 from conclave.ensembles.bagging import Bagging, RandomSubspace
 from conclave.ensembles.boosting import AdaBoost
 from conclave.ensembles.neighbor_boosting import NeighborBoost
+from conclave.ensembles.redrawing import Redrawn
 from conclave.ensembles.stacking import Stacking
 from conclave.errors import FitError, InvalidData
 from conclave.functions.distances import Metric
@@ -38,6 +39,7 @@ __all__ = [
     "RandomForest",
     "RandomForestRegressor",
     "RandomSubspace",
+    "Redrawn",
     "Stacking",
     "SupportVectorMachine",
     "approximate_knn_join",

@@ -4,7 +4,6 @@ Row weights are a column of the training table. A round is one distributed fit a
 rows and sums the error; only that sum leaves the executors. The folds of a cross-validation advance together.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -17,13 +16,23 @@ from pyspark.sql import functions as F
 
 from conclave.ensembles.committee import Committees
 from conclave.errors import FitError, require_choice, require_positive
-from conclave.functions.arrays import argmax, constant, divided, indexes, let, settle_ties, softmax, total, vector_sum
+from conclave.functions.arrays import (
+    argmax,
+    constant,
+    constant_sql,
+    divided,
+    indexes,
+    let,
+    settle_ties,
+    softmax,
+    total,
+    vector_sum,
+)
 from conclave.functions.draws import derive_seed
 from conclave.learners.base import Learner
 from conclave.learners.external import as_learner
 from conclave.learners.panel import Panel, result_of
 from conclave.learners.training import Sample, TrainingSet, members_in_scope
-from conclave.operators.sampling import redraw
 from conclave.runtime.workspace import cached, checkpoint, fresh_name
 
 CHECKPOINT_INTERVAL = 10
@@ -44,7 +53,7 @@ class History:
     errors: list[float] = field(default_factory=list)
 
     def record(self, member: int, error: float) -> tuple[float, float] | None:
-        """Judge a round. Returns the factors on the weights of right and of missed rows, or None to stop."""
+        """Assess a round. Returns the factors on the weights of right and of missed rows, or None to stop."""
         if error <= 0 or self.algorithm == "samme.r":
             alpha = 1.0
         elif error < 1 - 1 / self.class_count - CHANCE_MARGIN:
@@ -142,7 +151,8 @@ class AdaBoost(Learner):
                       two-class form, whose ties go to the second class.
     ``weight_scale``  the base gets weights of ``mean`` 1 or of ``sum`` 1. The latter regularises a
                       penalised base as many times harder as there are rows.
-    ``resample``      redraw the rows by weight in each round, for a base that should not see weights
+
+    Wrap a base that takes no weights in ``Redrawn``.
     """
 
     base: ml.Estimator
@@ -150,9 +160,12 @@ class AdaBoost(Learner):
     learning_rate: float = 1.0
     algorithm: str = "samme"
     weight_scale: str = "mean"
-    resample: bool = False
     seed: int = 42
 
+    @property
+    def chain_length(self) -> int:
+        return self.rounds * super().chain_length
+
     def parts(self):
         return [as_learner(self.base)]
 
@@ -182,8 +195,8 @@ class AdaBoost(Learner):
                     replace(s, weight=f"{s.weight} * {name}[{at}]", seed=derive_seed(self.seed, s.seed, number))
                     for at, (s, _) in enumerate(running)
                 ]
-                panel = self._fit_round(current, weighted, number)
-                rows = self._judge_rows(current.rows, panel, weighted)
+                panel = as_learner(self.base).fit_panel(current, weighted)
+                rows = self._assess_rows(current.rows, panel, weighted)
                 if number % CHECKPOINT_INTERVAL == 0 or not panel.map_only:
                     rows = checkpoint(rows)
                 with ExitStack() as latest:
@@ -200,17 +213,8 @@ class AdaBoost(Learner):
                 panels.append(panel)
         return BoostedPanel(type(panels[0]).combine(panels), training.class_count, histories)
 
-    def _fit_round(self, training: TrainingSet, samples: Sequence[Sample], number: int) -> Panel:
-        base = as_learner(self.base)
-        if not self.resample:
-            return base.fit_panel(training, samples)
-        draws, chances = fresh_name("redrawn"), [f"if({s.count} > 0, {s.mass}, NULL)" for s in samples]
-        rows = redraw(training.rows, chances, training.row_count, derive_seed(self.seed, number), draws)
-        redrawn = [replace(sample, copies=f"{draws}[{at}]", weight="1D") for at, sample in enumerate(samples)]
-        return base.fit_panel(training.with_rows(rows), redrawn)
-
-    def _judge_rows(self, rows: DataFrame, panel: Panel, samples: Sequence[Sample]) -> DataFrame:
-        """Add ``_judged``: per sample, whether the round ``missed`` the row, and any ``stress`` on its weight."""
+    def _assess_rows(self, rows: DataFrame, panel: Panel, samples: Sequence[Sample]) -> DataFrame:
+        """Add ``_assessed``: per sample, whether the round ``missed`` the row, and any ``stress`` on its weight."""
         stress = "1D"
         if self.algorithm == "samme.r":
             if "probabilities" not in panel.outputs:
@@ -220,19 +224,19 @@ class AdaBoost(Learner):
             mean = f"aggregate(r.probabilities, 0D, (s, p) -> s + {logarithm.format('p')}) / size(r.probabilities)"
             stress = f"exp({float(self.learning_rate)!r}D * ({mean} - {logarithm.format('r.probabilities[target]')}))"
         asked = members_in_scope(samples)
-        judged = F.expr(f"transform(_judged, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
-        return panel.score(rows, asked, "_judged").withColumn("_judged", F.map_from_arrays(asked, judged))
+        assessed = F.expr(f"transform(_assessed, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
+        return panel.score(rows, asked, "_assessed").withColumn("_assessed", F.map_from_arrays(asked, assessed))
 
 
 def _weigh_errors(rows: DataFrame, samples: Sequence[Sample]) -> list[list[float]]:
     """Per sample, the total weight, that of the missed rows, and the total under stress."""
-    factors = "1", "int(_judged[{}].missed)", "_judged[{}].stress"
+    factors = "1", "int(_assessed[{}].missed)", "_assessed[{}].stress"
     sums = (f"sum({s.mass} * {factor.format(at)})" for at, s in enumerate(samples) for factor in factors)
     return np.reshape(rows.selectExpr(*sums).collect()[0], (len(samples), len(factors))).tolist()
 
 
 def _next_weights(name: str, going_on: list[dict]) -> Column:
     """The weights of the samples that go on: each was ``at`` a position and has a ``right`` and a ``wrong`` factor."""
-    factors = f"from_json('{json.dumps(going_on)}', 'array<struct<at int, right double, wrong double>>')"
-    updated = f"{name}[f.at] * _judged[f.at].stress * if(_judged[f.at].missed, f.wrong, f.right)"
+    factors = constant_sql(going_on, "array<struct<at int, right double, wrong double>>")
+    updated = f"{name}[f.at] * _assessed[f.at].stress * if(_assessed[f.at].missed, f.wrong, f.right)"
     return F.expr(f"transform({factors}, f -> {updated})")

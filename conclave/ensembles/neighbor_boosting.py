@@ -77,7 +77,7 @@ class ReweightedNeighbors(Panel):
 class NeighborBoost(Learner):
     """SAMME over the vote of the ``k`` nearest rows, each voting its weight / (distance + 1e-8).
 
-    A training row is judged by its neighbours without itself; it would otherwise outvote them and never be
+    A training row is assessed by its neighbours without itself; it would otherwise outvote them and never be
     missed. A tied vote goes to the nearest of the tied neighbours.
     """
 

@@ -16,6 +16,12 @@ def constant(values, data_type: str = "array<double>") -> Column:
     return F.from_json(F.lit(json.dumps(plain)), data_type)
 
 
+def constant_sql(numbers, data_type: str) -> str:
+    """``constant`` for numbers, as SQL. Inside loops, SQL text is much quicker to build than columns."""
+    plain = numbers.tolist() if isinstance(numbers, np.ndarray) else numbers
+    return f"from_json('{json.dumps(plain)}', '{data_type}')"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

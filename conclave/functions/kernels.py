@@ -1,10 +1,12 @@
 """Kernels, and the finite feature maps that stand in for them."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
+BLOCK_ROWS = 192
 
 
 @dataclass(frozen=True)
@@ -15,14 +17,12 @@ class Kernel:
 
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if self.name == "rbf":
-            centre = np.median(b, axis=0)
-            a, b = a - centre, b - centre
             exponent = a @ (2 * self.gamma * b.T)
             exponent -= self.gamma * np.square(a).sum(axis=1)[:, None]
             exponent -= self.gamma * np.square(b).sum(axis=1)
             return np.exp(np.clip(exponent, -300, 0, out=exponent), out=exponent)
         products = self.gamma * (a @ b.T)
-        return products**self.degree if self.name == "poly" else np.tanh(products)
+        return reduce(np.multiply, [products] * self.degree) if self.name == "poly" else np.tanh(products)
 
 
 @dataclass(eq=False)
@@ -34,27 +34,41 @@ class KernelMap:
     """
 
     kernel: Kernel
+    centre: np.ndarray
     landmarks: np.ndarray
     basis: np.ndarray
 
     @classmethod
     def around(cls, kernel: Kernel, landmarks: np.ndarray) -> "KernelMap":
+        # Where the origin doesn't matter, moving it among the rows keeps large offsets from costing digits.
+        centre = np.median(landmarks, axis=0) * (kernel.name in ("linear", "rbf"))
+        landmarks = landmarks - centre
         if kernel.name == "linear":
-            centre = np.median(landmarks, axis=0, keepdims=True)
-            _, axes = np.linalg.eigh((landmarks - centre).T @ (landmarks - centre))
-            return cls(kernel, centre, axes[:, ::-1].copy())
+            return cls(kernel, centre, landmarks[:0], np.linalg.eigh(landmarks.T @ landmarks)[1][:, ::-1].copy())
         values, axes = np.linalg.eigh(kernel(landmarks, landmarks))
         # The sigmoid kernel is indefinite. Its negative part is dropped, and with it the faint positive
         # directions, which would magnify what the negative part leaks into them.
         floor = max(1e-10 * values[-1], -1e-2 * values[0], 0.0)
         kept = np.flatnonzero(values > floor)[::-1]
-        return cls(kernel, landmarks, axes[:, kept] / np.sqrt(values[kept]))
+        return cls(kernel, centre, landmarks, axes[:, kept] / np.sqrt(values[kept]))
 
     @property
     def size(self) -> int:
         return self.basis.shape[1]
 
-    def __call__(self, points: np.ndarray, coefficients: np.ndarray | None = None) -> np.ndarray:
-        """The mapped points or, far more cheaply, their products with the columns of ``coefficients``."""
-        raw = points - self.landmarks if self.kernel.name == "linear" else self.kernel(points, self.landmarks)
-        return raw @ (self.basis if coefficients is None else self.basis @ coefficients)
+    def _raw(self, points: np.ndarray) -> np.ndarray:
+        centred = points - self.centre
+        return centred if self.kernel.name == "linear" else self.kernel(centred, self.landmarks)
+
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        return self._raw(points) @ self.basis
+
+    def products(self, points: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        """The mapped points times the columns of ``coefficients``, without mapping them first.
+
+        Matrix products round by their shape, so all blocks are filled up to one size. That way a row gets the
+        same result in whatever batch it comes.
+        """
+        weights, filled = self.basis @ coefficients, np.pad(points, ((0, -len(points) % BLOCK_ROWS), (0, 0)), "edge")
+        blocks = np.split(filled, len(filled) // BLOCK_ROWS)
+        return np.vstack([self._raw(block) @ weights for block in blocks])[: len(points)]

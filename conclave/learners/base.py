@@ -47,6 +47,11 @@ class Learner(ml.Estimator):
         """The learners that this one is built from."""
         return []
 
+    @property
+    def chain_length(self) -> int:
+        """How many fits must follow one another. Long chains start first, and other work fills their pauses."""
+        return max((part.chain_length for part in self.parts()), default=1)
+
     def weight_columns(self) -> list[str]:
         own = [self.weight_col] if self.weight_col else []
         return [*own, *(name for part in self.parts() for name in part.weight_columns())]

@@ -1,18 +1,19 @@
-"""Naive Bayes. Fitting is a grouped aggregate by sample, class and feature."""
+"""Naive Bayes. Fitting is a grouped aggregate by sample and class."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from conclave.errors import FitError, require_choice
-from conclave.functions.arrays import constant
+from conclave.functions.arrays import constant_sql
 from conclave.learners.base import Learner
 from conclave.learners.panel import CompactPanel, Outputs, from_log_scores
 from conclave.learners.training import Sample, TrainingSet, distinct
-from conclave.operators.moments import Moments, cells, summarize_cells
-from conclave.operators.scaling import SHIFT_MARGIN, SHIFTS, FeatureView
+from conclave.operators.moments import Moments, summarize
+from conclave.operators.scaling import SHIFTS, FeatureView
 
 CONSTANT_DEVIATION = 1e-6
 LEAST_ALPHA = 1e-10
@@ -105,10 +106,10 @@ class NaiveBayes(Learner):
         plain = weighted = training.moments(samples)
         if any(sample.mass != Sample(sample.scope).mass for sample in samples):
             # Sums around the unweighted class means keep their precision whatever a feature's offset.
-            centres = [found.mean for found in plain]
-            measures = "sum(weight * gap)", "sum(weight * gap * gap)", "min(value)", "max(value)"
-            sums = _class_sums(training, samples, centres, *measures)
-            weighted = [_around(centre, *found) for centre, found in zip(centres, sums)]
+            centres = {sample.scope: found.mean for sample, found in zip(samples, plain)}
+            gaps = {scope: _less_class_centre(centre) for scope, centre in centres.items()}
+            sums = _summarize_samples(training, samples, gaps, ["mean", "normL2", "min", "max"])
+            weighted = [_around(centres[sample.scope], *found) for sample, found in zip(samples, sums)]
         for view, unweighted, found in zip(views, plain, weighted):
             at, unit = view.columns, np.square(view.scale)
             smoothing = self.var_smoothing * (unweighted.pooled().variance[at] / unit).max()
@@ -117,40 +118,38 @@ class NaiveBayes(Learner):
             yield GaussianMember(view, _log_shares(found.weight[:, 0]), view(found.mean), deviation)
 
     def _fit_counts(self, training, samples, views):
-        whole = training.views([Sample(sample.scope) for sample in samples], self.standardize, self.shift)
-        centres = [np.tile(view.offset, (training.class_count, 1)) for view in whole]
-        counted = "gap" if self.variant == "multinomial" else "int(gap > 0)"
-        sums = _class_sums(training, samples, centres, f"sum(weight * {counted})", "min(gap)")
+        scopes = [Sample(scope) for scope in dict.fromkeys(sample.scope for sample in samples)]
+        whole = training.views(scopes, self.standardize, self.shift)
+        counted = {own.scope: view.column() for own, view in zip(scopes, whole)}
+        if self.variant == "bernoulli":
+            counted = {scope: F.transform(own, lambda x: (x > 0).cast("double")) for scope, own in counted.items()}
         alpha = max(self.alpha, LEAST_ALPHA)
-        for view, found in zip(views, sums):
+        for view, found in zip(views, _summarize_samples(training, samples, counted, ["normL1", "min"])):
             weight, counts, lowest = found[:, :, view.columns]
-            log_prior = _log_shares(weight[:, 0])
-            if self.variant == "bernoulli":
-                both = np.stack([counts, np.maximum(weight - counts, 0)])
-                yield CountMember(view, log_prior, *np.log((both + alpha) / (weight + 2 * alpha)))
-                continue
-            counts = counts / view.scale
-            if view.floor is not None:
-                counts = np.maximum(counts + weight * (SHIFT_MARGIN - view.floor), 0)
-            elif lowest.min() < 0:
+            if lowest.min() < 0:
                 raise FitError("multinomial naive Bayes takes no negative features; set shift to lift them")
-            smoothed = counts + alpha
-            yield CountMember(view, log_prior, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)))
+            if self.variant == "bernoulli":
+                rates = (np.stack([counts, np.maximum(weight - counts, 0)]) + alpha) / (weight + 2 * alpha)
+            else:
+                rates = [(counts + alpha) / (counts + alpha).sum(axis=1, keepdims=True)]
+            yield CountMember(view, _log_shares(weight[:, 0]), *np.log(rates))
+
+
+def _summarize_samples(training: TrainingSet, samples, vectors: dict[str, Column], metrics) -> np.ndarray:
+    """``summarize`` of each sample, on the vector given for its scope. Samples of equal rows share the work."""
+    names = {scope: f"_values{at}" for at, scope in enumerate(vectors)}
+    rows = training.rows.withColumns({names[scope]: vector for scope, vector in vectors.items()})
+    parts, positions = distinct([(names[sample.scope], sample.mass) for sample in samples])
+    return summarize(rows, parts, metrics, training.width, "target", training.class_count)[positions]
 
 
-def _class_sums(training: TrainingSet, samples, centres, *measures: str) -> list[np.ndarray]:
-    """Per sample, the summed weight and the measures, in which ``gap`` is a value less its centre."""
-    masses, positions = distinct([sample.mass for sample in samples])
-    by_part = np.array([centres[positions.index(part)] for part in range(len(masses))])
-    centre = constant(by_part, "array<array<array<double>>>")[F.col("part")][F.col("target")][F.col("feature")]
-    long = cells(training.rows, masses, "target").withColumn("gap", F.col("value") - centre)
-    found = summarize_cells(long, by_part.shape, "sum(weight)", *measures)
-    return [found[part] for part in positions]
+def _less_class_centre(centres: np.ndarray) -> Column:
+    return F.expr(f"zip_with(features, {constant_sql(centres, 'array<array<double>>')}[target], (x, c) -> x - c)")
 
 
-def _around(centre, weight, first, second, low, high) -> Moments:
-    divisor = np.where(weight > 0, weight, 1)
-    return Moments(weight, centre + first / divisor, second / divisor - np.square(first / divisor), low, high)
+def _around(centre, weight, mean, norm, low, high) -> Moments:
+    variance = np.square(norm) / np.where(weight > 0, weight, 1) - np.square(mean)
+    return Moments(weight, centre + mean, variance, centre + low, centre + high)
 
 
 def _log_shares(weights: np.ndarray) -> np.ndarray:

@@ -83,7 +83,7 @@ class External(Learner):
         settings = {}
         if sample.weight != Sample().weight:
             if not self.estimator.hasParam("weightCol"):
-                raise FitError(f"{type(self.estimator).__name__} takes no row weights; boost it with resample=True")
+                raise FitError(f"{type(self.estimator).__name__} takes no row weights; wrap it in Redrawn")
             settings[self.estimator.getParam("weightCol")] = "weight"
         copies = training.rows.select("*", F.expr(f"explode(array_repeat(0, int({sample.count})))").alias("_copy"))
         table = copies.select(

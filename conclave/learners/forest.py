@@ -21,7 +21,7 @@ from conclave.operators.labels import ClassWeight
 from conclave.operators.sampling import Size, check_size, resolve_size
 from conclave.runtime.joins import attach_by_member, visit_blocks
 from conclave.runtime.tasks import batch_function, entries, feature_matrix, map_batches, matrix, nest, record_batch
-from conclave.trees.growth import Planting, grow, quantile_cuts, wave_size
+from conclave.trees.growth import Planting, grow, quantile_cuts
 from conclave.trees.nodes import NODE_SCHEMA, ROUTING_COLUMNS, Bootstrap, Router
 from conclave.trees.splits import MAX_DEPTH, NODE_BITS, NODE_MASK, Rules, locate
 
@@ -29,9 +29,11 @@ BROADCAST_BYTES = 128 << 20
 VISITOR_ROWS = 20_000
 
 
-def _sum_values(router: Router, group: np.ndarray, leaf: np.ndarray, groups: int) -> np.ndarray:
-    """Per group, the summed values of the leaves reached and, last, their number."""
-    return np.column_stack([np.bincount(group, v, groups) for v in (*router.value[leaf].T, np.ones(len(leaf)))])
+def _add_leaves(sums: np.ndarray, request: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add leaf values to their requests' sums, in order, and count them in the last column."""
+    for column, addends in zip(sums.T, (*values.T, 1.0)):
+        np.add.at(column, request, addends)
+    return sums
 
 
 @dataclass(eq=False)
@@ -108,23 +110,22 @@ class ForestPanel(Panel):
             features, (row, member) = feature_matrix(vectors, width), entries(wanted)
             sums = np.zeros((len(row), length))
             for request, leaf, _ in whole.value.walks(bootstrap, features, ids.to_numpy(), row, member, drawn):
-                asked = np.flatnonzero(member == member[request[0]])
-                sums[asked] += _sum_values(whole.value, row[request], leaf, len(features))[row[asked]]
+                _add_leaves(sums, request, whole.value.value[leaf])
             return nest(nest(sums.ravel(), np.full(len(row), length)), np.diff(wanted.offsets))
 
         summer = batch_function(rows.sparkSession, sum_batch, "array<array<double>>")
         return rows.withColumn(output, summer("features", members, F.lit(0) if drawn is None else "row_id"))
 
     def _sum_by_shuffle(self, rows: DataFrame, members: Column, output: str, drawn: bool | None) -> DataFrame:
-        trees, size = self.bootstrap.trees, self.size
+        trees, size, length = self.bootstrap.trees, self.size, self._value_count + 1
 
         def partial_sums(router, ids, row, leaf):
             requests, request = np.unique(row * size + (router.keys[leaf] >> NODE_BITS) // trees, return_inverse=True)
-            sums = _sum_values(router, request, leaf, len(requests))
+            sums = _add_leaves(np.zeros((len(requests), length)), request, router.value[leaf])
             return record_batch(row_id=ids[requests // size], member=(requests % size).astype(np.int32), sums=sums)
 
         parts = self._visit(rows, members, drawn, partial_sums, "row_id bigint, member int, sums array<double>")
-        added = F.array(*(F.sum(F.col("sums")[at]) for at in range(self._value_count + 1)))
+        added = F.array(*(F.sum(F.col("sums")[at]) for at in range(length)))
         return attach_by_member(rows, parts.groupBy("row_id", "member").agg(added.alias("result")), members, output)
 
     def leaves(self, rows: DataFrame, members: Column) -> DataFrame:
@@ -251,11 +252,10 @@ class RandomForest(Learner):
         seeds = np.array([derive_seed(self.seed, "forest", sample.seed) for sample in samples], np.uint64)
         bootstrap, rules = Bootstrap(self.trees, seeds, self._rate(training, scopes)), self._rules(training)
         per_member = map(np.array, (columns, cuts, cut_set, masses))
-        nodes = grow(rows, training, Planting(rules, bootstrap, self._tried(len(columns[0])), *per_member))
+        nodes, wave = grow(rows, training, Planting(rules, bootstrap, self._tried(len(columns[0])), *per_member))
         node_count = nodes.num_rows if isinstance(nodes, pa.Table) else nodes.count()
         if not node_count:
             raise FitError("no tree drew a row of positive weight")
-        wave = wave_size(training.row_count, rules)
         panel = ForestPanel(nodes, node_count, bootstrap, wave, training.width, training.class_count)
         if self.oob:
             members = members_in_scope(samples)

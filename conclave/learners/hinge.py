@@ -39,7 +39,7 @@ class Space:
         return np.column_stack([np.ones(len(features)), self.kernel_map(self.view(features))])
 
     def margins(self, features: np.ndarray, machines: np.ndarray) -> np.ndarray:
-        return self.kernel_map(self.view(features), machines[:, 1:].T) + machines[:, 0]
+        return self.kernel_map.products(self.view(features), machines[:, 1:].T) + machines[:, 0]
 
 
 class Contest(NamedTuple):

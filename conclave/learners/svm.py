@@ -86,17 +86,14 @@ class SvmPanel(CompactPanel):
         space_of = np.array([one.space for one in self.members])
         for space, requests in positions_by_value(space_of[member]):
             for _, chunk in positions_by_value(row[requests] // SCORE_ROWS):
-                # Members of one space share the kernel. It is evaluated once per distinct vector, which
-                # also gives equal vectors equal margins to the last digit.
+                # Members of one space share the kernel, so it is evaluated once per row.
                 some = requests[chunk]
                 rows, row_at = np.unique(row[some], return_inverse=True)
-                as_bytes = features[rows].view(f"V{8 * self.width}").ravel()
-                _, first, vector_at = np.unique(as_bytes, return_index=True, return_inverse=True)
                 asked = list(positions_by_value(member[some]))
                 machines = np.vstack([self.members[number].machines for number, _ in asked])
-                margins = np.hsplit(self.spaces[space].margins(features[rows[first]], machines), len(asked))
+                margins = np.hsplit(self.spaces[space].margins(features[rows], machines), len(asked))
                 for (number, at), own in zip(asked, margins):
-                    yield some[at], self.members[number].decide(own[vector_at[row_at[at]]])
+                    yield some[at], self.members[number].decide(own[row_at[at]])
 
     @classmethod
     def combine(cls, panels):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -83,6 +83,11 @@ class NeighborIndex:
         measured = self.row_count * (8 * self.width + 24) + 24 * self.slot_count
         return self.row_count <= BROADCAST_ROWS and measured <= BROADCAST_BYTES
 
+    @cached_property
+    def _cells(self) -> dict[int, Cells]:
+        """The layouts made so far, by k. Later searches, such as a stream's next batch, reuse them."""
+        return {}
+
     def geometry(self) -> Geometry:
         return Geometry(self.width, self.views, self.metric)
 
@@ -90,7 +95,9 @@ class NeighborIndex:
         """``row_id, member, neighbor_rank`` and the neighbour's id, distance, target and weight."""
         queries = queries.select(F.col("row_id").cast("bigint"), "features", members.alias("members"))
         if not self.small:
-            return Cells(self.rows, self.row_count, self.geometry(), k).search(queries, exclude_self)
+            if k not in self._cells:
+                self._cells[k] = Cells(self.rows, self.row_count, self.geometry(), k)
+            return self._cells[k].search(queries, exclude_self)
         found = self.attach(queries, F.col("members"), k, "found", exclude_self)
         # The outer generators keep the optimizer from running the search a second time to test for emptiness.
         by_member = found.select("row_id", F.inline_outer(F.arrays_zip("members", "found")))

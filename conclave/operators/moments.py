@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from conclave.runtime.tasks import matrix
+
 
 @dataclass(eq=False)
 class Moments:
@@ -38,31 +43,37 @@ class Moments:
         return np.where(self.variance > 0, np.sqrt(self.variance), if_constant)
 
 
-def cells(rows: DataFrame, weights: Sequence[str], target: str) -> DataFrame:
-    """One row per row set, row and feature: ``part, weight, target, feature, value``.
+@cache
+def _aggregates(*metrics: str) -> list[Column]:
+    summary = Summarizer.metrics(*metrics).summary(F.col("entry.vector"), F.col("entry.weight"))
+    return [F.sum("entry.weight"), *(vector_to_array(summary[metric]).alias(metric) for metric in metrics)]
+
 
-    ``weights`` holds a SQL expression per row set; the rows with a positive weight belong to it.
+def summarize(
+    rows: DataFrame, parts: Sequence[tuple[str, str]], metrics: Sequence[str], width: int, target="0", class_count=1
+) -> np.ndarray:
+    """Weighted vector statistics by class for several row sets at once.
+
+    A part names an array column and gives a SQL expression for the weight; the rows of positive weight belong
+    to it. The result is parts by metrics by classes by features, with the summed weight as the first metric.
     """
-    parts = rows.selectExpr(
-        f"{target} AS target", "features", f"posexplode(array({', '.join(weights)})) AS (part, weight)"
-    )
-    return parts.where("weight > 0").selectExpr(
-        "part", "weight", "target", "posexplode(features) AS (feature, value)"
-    )
-
-
-def summarize_cells(long: DataFrame, shape: tuple[int, int, int], *measures: Column | str) -> np.ndarray:
-    """Aggregate ``cells`` into an array of row sets by measures by classes by features."""
-    columns = [(F.expr(m) if isinstance(m, str) else m).alias(f"m{i}") for i, m in enumerate(measures)]
-    table = long.groupBy("part", "target", "feature").agg(*columns).toArrow()
-    part, target, feature, *values = (column.to_numpy() for column in table.columns)
-    result = np.zeros((shape[0], len(measures), *shape[1:]))
-    result[part, :, target, feature] = np.column_stack(values)
+    vectors = {name: f"_vector{at}" for at, name in enumerate(dict(parts))}
+    entries = ", ".join(f"({vectors[name]} AS vector, double({weight}) AS weight)" for name, weight in parts)
+    rows = rows.withColumns({vector: array_to_vector(name) for name, vector in vectors.items()})
+    long = rows.selectExpr(f"{target} AS target", f"posexplode(array({entries})) AS (part, entry)")
+    table = long.where("entry.weight > 0").groupBy("part", "target").agg(*_aggregates(*metrics)).toArrow()
+
+    result = np.zeros((len(parts), 1 + len(metrics), class_count, width))
+    for at, column in enumerate(table.columns[2:]):
+        values = matrix(column, width) if at else column.to_numpy()[:, None]
+        result[table["part"].to_numpy(), at, table["target"].to_numpy()] = values
     return result
 
 
 def measure(rows: DataFrame, scopes: Sequence[str], width: int, target="0", class_count=1) -> list[Moments]:
     """Unweighted statistics of the rows that satisfy each SQL predicate."""
-    long = cells(rows, [f"int({scope})" for scope in scopes], target)
-    measures = "count(*)", "avg(value)", "var_pop(value)", "min(value)", "max(value)"
-    return [Moments(*found) for found in summarize_cells(long, (len(scopes), class_count, width), *measures)]
+    parts = [("features", f"int({scope})") for scope in scopes]
+    found = summarize(rows, parts, ["mean", "variance", "min", "max"], width, target, class_count)
+    # MLlib divides the variance by one less than the count.
+    found[:, 2] *= 1 - 1 / np.maximum(found[:, 0], 1)
+    return [Moments(*own) for own in found]

@@ -67,8 +67,8 @@ def members_where(draws: Column, drawn: bool) -> Column:
     return F.array_compact(F.transform(draws, lambda count, member: F.when((count > 0) == drawn, member)))
 
 
-def redraw(rows: DataFrame, weights: Sequence[str], row_count: int, seed: int, output: str) -> DataFrame:
-    """Add ``output``, an exact multinomial sample per SQL weight expression.
+def redraw(rows: DataFrame, weights: Sequence[str], seeds: Sequence[int], row_count: int, output: str) -> DataFrame:
+    """Add ``output``, an exact multinomial sample per SQL weight expression and seed.
 
     Each sample makes as many draws as there are rows with a non-null weight. The draws are first shared
     among hash buckets by their total weights, then among the rows of each bucket.
@@ -76,7 +76,7 @@ def redraw(rows: DataFrame, weights: Sequence[str], row_count: int, seed: int, o
     buckets = min(max(MIN_BUCKETS, -(-row_count // BUCKET_ROWS)), MAX_BUCKETS)
     bucketed = rows.select(
         "*",
-        F.pmod(random_key(seed, "bucket"), F.lit(buckets)).alias("_bucket"),
+        F.pmod(random_key(0, "bucket"), F.lit(buckets)).alias("_bucket"),
         F.expr(f"CAST(array({', '.join(weights)}) AS array<double>)").alias("_weights"),
     )
     measures = [F.expr(f"{name}(_weights[{at}])") for name in ("count", "sum") for at in range(len(weights))]
@@ -86,23 +86,24 @@ def redraw(rows: DataFrame, weights: Sequence[str], row_count: int, seed: int, o
     sizes, masses = np.split(totals, 2)
     if not np.all(masses.sum(axis=1) > 0):
         raise InvalidData("the weights sum to 0, so no row can be drawn")
-    quotas = _share_draws(sizes.sum(axis=1).astype(np.int64), masses, derive_seed(seed, "buckets"))
+    quotas = _share_draws(sizes.sum(axis=1).astype(np.int64), masses, seeds, "buckets")
 
     def draw(group):
         group, bucket = group.sort_by("row_id"), group["_bucket"][0].as_py()
         masses = np.nan_to_num(matrix(group["_weights"])).T
-        draws = _share_draws(quotas[:, bucket], masses, derive_seed(seed, bucket))
+        draws = _share_draws(quotas[:, bucket], masses, seeds, bucket)
         return group.drop_columns(["_bucket", "_weights"]).append_column(output, to_arrow(draws.T))
 
     schema = StructType([*rows.schema, StructField(output, ArrayType(LongType()))])
     return map_groups(bucketed, ["_bucket"], draw, schema)
 
 
-def _share_draws(draws: np.ndarray, masses: np.ndarray, seed: int) -> np.ndarray:
+def _share_draws(draws: np.ndarray, masses: np.ndarray, seeds: Sequence[int], among: int | str) -> np.ndarray:
     counts = np.zeros(masses.shape, np.int64)
-    for shares, wanted, mass in zip(counts, draws, masses):
+    for shares, wanted, mass, seed in zip(counts, draws, masses, seeds):
         if wanted:
-            shares[mass > 0] = np.random.default_rng(seed).multinomial(wanted, mass[mass > 0] / mass.sum())
+            generator = np.random.default_rng(derive_seed(seed, among))
+            shares[mass > 0] = generator.multinomial(wanted, mass[mass > 0] / mass.sum())
     return counts
 
 
@@ -111,7 +112,7 @@ def resample_by_weight(rows: DataFrame, weight: str = "weight", seed: int = 42)
     count, valid, whole = rows.agg(F.count("*"), F.count_if(is_weight(weight)), F.sum(weight)).first()
     if valid < count:
         raise InvalidData(f"{weight} must be finite and not negative")
-    drawn = redraw(rows, [quoted(weight)], count, seed, "draws")
+    drawn = redraw(rows, [quoted(weight)], [seed], count, "draws")
     return drawn.withColumns({"chance": F.col(weight) / whole, "draws": F.col("draws")[0]})
 
 

@@ -58,6 +58,9 @@ class FeatureView:
 
     def column(self, features: str = "features") -> Column:
         """The same as a Spark expression on an array column."""
+        plain = self.floor is None and not self.offset.any() and np.all(self.scale == 1)
+        if plain and np.array_equal(self.columns, range(len(self.columns))):
+            return F.slice(features, 1, len(self.columns))
 
         def seen(source, at):
             value = (F.col(features)[source] - constant(self.offset)[at]) / constant(self.scale)[at]

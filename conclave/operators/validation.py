@@ -81,7 +81,7 @@ def assemble(table: DataFrame, features: Sequence[str]) -> Column:
 
 
 def check_table(table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Judge every row of a wide table: ``row_id, features, label, bad_cells, first_bad, status``.
+    """Assess every row of a wide table: ``row_id, features, label, bad_cells, first_bad, status``.
 
     The status is ``bad_feature``, ``no_label`` or ``ok``. Values are neither filled in nor clipped.
     """

@@ -23,8 +23,8 @@ def train_from_csv(
     """
     parsed = parse_lines(read_lines(spark, folder), feature_count, labels=["label_num"])
     coded = parsed.withColumn("label", F.when(F.col("label").rlike(INTEGER), F.col("label").try_cast("int")))
-    judged = coded.withColumn("status", F.expr("if(status = 'ok' AND label IS NULL, 'bad_label', status)"))
-    lines = Loaded.at(spark, output, LINE_KEY).add(judged).training.read()
+    assessed = coded.withColumn("status", F.expr("if(status = 'ok' AND label IS NULL, 'bad_label', status)"))
+    lines = Loaded.at(spark, output, LINE_KEY).add(assessed).training.read()
     # Serial numbers depend on the partitioning, so they are written down before anything is drawn from them.
     table = checkpoint(lines.select(F.monotonically_increasing_id().alias("row_id"), "features", "label"))
     as_learner(estimator or NaiveBayes()).fit(table).save(f"{output}/model")

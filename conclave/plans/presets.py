@@ -7,6 +7,7 @@ from pyspark import ml
 from conclave.ensembles.bagging import Bagging, RandomSubspace
 from conclave.ensembles.boosting import AdaBoost
 from conclave.ensembles.neighbor_boosting import NeighborBoost
+from conclave.ensembles.redrawing import Redrawn
 from conclave.ensembles.stacking import Stacking
 from conclave.errors import require_choice
 from conclave.learners.base import Learner
@@ -46,7 +47,7 @@ def all_presets() -> dict[str, Learner]:
         "oob_random_forest": replace(forest, oob=True),
         "random_forest_regressor": RandomForestRegressor(),
         "svm": SupportVectorMachine(),
-        "adaboost_knn": AdaBoost(NearestNeighbors(k=3, weighting="distance"), resample=True),
+        "adaboost_knn": AdaBoost(Redrawn(NearestNeighbors(k=3, weighting="distance"))),
         "adaboost_weighted_knn": NeighborBoost(),
         "adaboost_lr": AdaBoost(lr, algorithm="binary", weight_scale="sum"),
         "adaboost_nb": AdaBoost(gaussian, algorithm="samme.r"),

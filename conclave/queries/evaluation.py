@@ -1,4 +1,4 @@
-"""Judging a classifier, here Gaussian naive Bayes, on new rows and by cross-validation."""
+"""Assessing a classifier, here Gaussian naive Bayes, on new rows and by cross-validation."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

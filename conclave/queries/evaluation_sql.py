@@ -5,15 +5,15 @@ from conclave.queries.tables_sql import MEASUREMENTS_PROBLEM, TRAINING_ROWS, by_
 
 
 def scores(group: str, predictions: str = "posteriors") -> str:
-    """Defines ``judged``, ``by_label`` and ``scores``, with ``grp`` for the group."""
+    """Defines ``assessed``, ``by_label`` and ``scores``, with ``grp`` for the group."""
     return f"""
-    judged AS (
+    assessed AS (
         SELECT {group} AS grp, label, prediction FROM scored JOIN {predictions} USING (row_id)
         WHERE label IS NOT NULL AND grp IS NOT NULL),
     by_label AS (
         SELECT grp, class, count(*) FILTER (label = class) AS support, count(*) FILTER (prediction = class) AS claims,
                count(*) FILTER (label = prediction) AS hits, 2 * hits / (support + claims) AS f1
-        FROM (SELECT *, unnest(list_distinct([label, prediction])) AS class FROM judged) GROUP BY grp, class),
+        FROM (SELECT *, unnest(list_distinct([label, prediction])) AS class FROM assessed) GROUP BY grp, class),
     scores AS (
         SELECT grp, sum(support)::BIGINT AS row_count, count(*)::INTEGER AS label_count,
                sum(hits) / row_count AS accuracy, avg(f1) AS macro_f1
@@ -23,7 +23,7 @@ def scores(group: str, predictions: str = "posteriors") -> str:
 CONFUSION_MATRIX = f"""
     WITH {MEASUREMENTS_PROBLEM}, {gaussian()}, {scores("0")}
     SELECT a.class AS actual, p.class AS predicted,
-           (SELECT count(*) FROM judged WHERE label = a.class AND prediction = p.class) AS row_count
+           (SELECT count(*) FROM assessed WHERE label = a.class AND prediction = p.class) AS row_count
     FROM by_label a, by_label p"""
 
 CLASSIFICATION_REPORT = f"""

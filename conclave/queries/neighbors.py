@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conclave.ensembles.redrawing import Redrawn
 from conclave.functions.distances import Metric
 from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor, mean_target
 from conclave.neighbors import joins
@@ -98,3 +99,10 @@ def regression_r2(spark: SparkSession, sf_dir: str) -> DataFrame:
     both = (F.struct(F.lit(name), mean_target(F.col("neighbors"), name)) for name in ("uniform", "distance"))
     long = scored.select("label", F.inline(F.array(*both)).alias("weighting", "prediction"))
     return regression_scores(long, ["weighting"])
+
+
+def knn_resampled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """New rows classified by three neighbours from a table redrawn by weight, with those neighbours' ids."""
+    learner = Redrawn(NearestNeighbors(k=3, weighting="distance"), weight_col="sample_weight")
+    scored = tables.binary(spark, sf_dir).weighted().solve(learner)
+    return scored.selectExpr("row_id", "prediction", "probabilities", "neighbors.neighbor_id AS neighbor_ids")

@@ -93,7 +93,7 @@ PARSED_LINES = f"""{_SPLIT_LINES},
                label_at IS NULL OR len(feature_at) < 39 AS headless, line_text = '' AS blank,
                len(fields) IS DISTINCT FROM len(names) AS misshapen
         FROM split LEFT JOIN headers USING (file_id) WHERE line_no > 1),
-    judged_lines AS (
+    assessed_lines AS (
         SELECT *, CASE WHEN headless THEN 'bad_header' WHEN blank THEN 'blank' WHEN misshapen THEN 'bad_shape'
                        WHEN NOT ({usable("features", 39)}) THEN 'bad_feature' WHEN label = '' THEN 'no_label'
                        ELSE 'ok' END AS status
@@ -103,7 +103,7 @@ LINE_VERDICTS = f"""
     WITH {PARSED_LINES}
     SELECT file_id, line_no, status, if(status = 'ok', features, NULL) AS features,
            if(status = 'ok', label, NULL) AS label
-    FROM judged_lines"""
+    FROM assessed_lines"""
 
 FILE_COLUMNS = f"""
     WITH {_SPLIT_LINES},

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from conclave.runtime import files
 
 SPLIT_BYTES = 128 << 20
-CONCURRENT_FITS = 6
+CONCURRENT_FITS = 8
 
 _lock = threading.RLock()
 _shipped = weakref.WeakSet()
@@ -65,7 +65,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that come from too few files, ahead of costly per-row work."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    sources = rows.inputFiles()
+    # A large table has millions of files, so their names stay in the JVM unless they are few.
+    sources = rows._jdf.inputFiles()
     if 0 < len(sources) < cores and sum(files.size(spark, path) for path in sources) < cores * SPLIT_BYTES:
         return rows.repartition(cores)
     return rows

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conclave.functions.draws import scramble, uniform
-from conclave.learners.training import TrainingSet
-from conclave.operators.moments import cells
+from conclave.learners.training import Sample, TrainingSet, members_in_scope
 from conclave.runtime.tasks import aggregate_batches, entries, map_batches, map_groups, matrix, nest, record_batch
 from conclave.runtime.workspace import checkpoint
 from conclave.trees.nodes import NODE_SCHEMA, Bootstrap, Router
@@ -25,6 +24,7 @@ from conclave.trees.splits import NODE_BITS, NODE_MASK, Rules, decide, histogram
 
 CUT_SAMPLE_ROWS = 10_000
 SUBTREE_ROWS = 250_000
+SUBTREE_VALUES = 700_000
 SHARD_ENTRIES = 500_000
 STEP_ENTRIES = 60_000
 TOP_NODES = 500_000
@@ -36,7 +36,8 @@ SHALLOW = 4
 def quantile_cuts(training: TrainingSet, scopes: Sequence[str], bins: int) -> np.ndarray:
     """Per scope and feature, ``bins - 1`` thresholds spaced evenly among the distinct values of a sample."""
     sample = training.rows.where(uniform(0, "cuts") < CUT_SAMPLE_ROWS / training.row_count)
-    values = cells(sample, [f"int({scope})" for scope in scopes], "0").groupBy("part", "feature")
+    by_scope = sample.select("features", F.explode(members_in_scope([*map(Sample, scopes)])).alias("part"))
+    values = by_scope.selectExpr("part", "posexplode(features) AS (feature, value)").groupBy("part", "feature")
     between = f"""transform(
         transform(sequence(1, {bins - 1}), cut -> (cut - 0.5D) * (size(seen) - 1) / {bins - 1}),
         at -> seen[int(at)] + (seen[int(ceil(at))] / 2 - seen[int(at)] / 2) * (at - int(at)) * 2)"""
@@ -216,12 +217,12 @@ def _grow_subtrees(rows: DataFrame, planting: Planting, closed, nodes: np.ndarra
     return map_groups(sent.repartitionById(shard_count, "shard"), ["shard"], finish, NODE_SCHEMA)
 
 
-def _grow_wave(rows: DataFrame, partitions: int, planting: Planting, trees: np.ndarray):
+def _grow_wave(rows: DataFrame, partitions: int, planting: Planting, trees: np.ndarray, few_rows: int):
     """The closed top nodes of some trees and, unless that is all, the table of their subtrees."""
     nodes, closed, small = planting.rules.nodes(trees << NODE_BITS), [], []
     while len(nodes):
         decided = _split_by_histograms(rows, partitions, planting, closed + small, nodes)
-        is_small = (decided["stats"][:, -1] <= SUBTREE_ROWS) & (planting.rules.max_depth > SHALLOW)
+        is_small = (decided["stats"][:, -1] <= few_rows) & (planting.rules.max_depth > SHALLOW)
         closed.append(decided[~decided["open"]])
         small.append(decided[decided["open"] & is_small])
         nodes = _by_key(decided[decided["open"] & ~is_small])
@@ -230,32 +231,37 @@ def _grow_wave(rows: DataFrame, partitions: int, planting: Planting, trees: np.n
     return top, _grow_subtrees(rows, planting, closed, small, top_shard + 1) if len(small) else None
 
 
-def wave_size(row_count: int, rules: Rules) -> int:
-    """How many trees can grow together, given that a level has at most rows / SUBTREE_ROWS large nodes."""
-    most = 2 << rules.max_depth
-    if rules.max_depth > SHALLOW:
-        most = min(most, 3 + 2 * rules.max_depth * (row_count // SUBTREE_ROWS))
-    return max(1, TOP_NODES // most)
+def _work_sizes(training: TrainingSet, planting: Planting, trees: int) -> tuple[int, int]:
+    """Up to how many rows a node is finished by one task, and how many trees can grow together.
+
+    With few trees, nodes stay distributed until every core can have a subtree that is worth a task. A level has
+    at most rows / few_rows nodes with more rows than that, which bounds the tops of a wave.
+    """
+    fair_share = trees * training.row_count // (2 * training.spark.sparkContext.defaultParallelism)
+    few_rows, depth = min(SUBTREE_ROWS, max(fair_share, SUBTREE_VALUES // planting.tried)), planting.rules.max_depth
+    top_nodes = min(2 << depth, 3 + 2 * depth * (training.row_count // few_rows)) if depth > SHALLOW else 2 << depth
+    return few_rows, max(1, TOP_NODES // top_nodes)
 
 
-def grow(rows: DataFrame, training: TrainingSet, planting: Planting) -> DataFrame | pa.Table:
-    """The node table of all members' trees, from rows of ``row_id, features, target, masses``.
+def grow(rows: DataFrame, training: TrainingSet, planting: Planting) -> tuple[DataFrame | pa.Table, int]:
+    """The node table of all members' trees and the size of a wave, from ``row_id, features, target, masses``.
 
     A forest that is all top stays in memory. Any other is written to the shared folder.
     """
     rules, trees = planting.rules, np.arange(len(planting.mass) * planting.bootstrap.trees)
-    wave, limited, parts = wave_size(training.row_count, rules), rules.max_leaf_nodes or rules.ccp_alpha, []
+    few_rows, wave = _work_sizes(training, planting, len(trees))
+    limited, parts = rules.max_leaf_nodes or rules.ccp_alpha, []
     for first in range(0, len(trees), wave):
-        top, subtrees = _grow_wave(rows, training.partitions, planting, trees[first : first + wave])
+        top, subtrees = _grow_wave(rows, training.partitions, planting, trees[first : first + wave], few_rows)
         if subtrees is None and wave >= len(trees) and not limited:
-            return top
+            return top, wave
         nodes = training.spark.createDataFrame(top, NODE_SCHEMA).coalesce(1)
         nodes = nodes if subtrees is None else subtrees.union(nodes)
         if limited:
             # The subtrees arrive cut to the same limits, so the limits bound a tree's size here.
             nodes = map_groups(nodes, ["tree"], lambda tree: _prune_tree(tree, rules), NODE_SCHEMA)
         parts.append(checkpoint(nodes))
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts), wave
 
 
 def _prune_tree(tree: pa.RecordBatch, rules: Rules) -> pa.RecordBatch:

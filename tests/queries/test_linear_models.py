@@ -141,3 +141,10 @@ def test_decision_grid(result, plane):
     across, down = np.rint((x - x.min(axis=0) + 1) / 0.02).astype(int).T
     exact = brute_force.svm_labels("rbf", x, plane.y, np.column_stack([axes[0][across], axes[1][down]]))
     assert np.mean(grid[across, down] == exact) >= 0.96
+
+
+@examines(svm.svm_support_counts)
+def test_support_counts(result, wide):
+    ordered = result.sort_values("label_num")
+    assert ordered.row_count.tolist() == one_hot(wide.y, wide.classes).sum(axis=0).tolist()
+    assert (ordered.beaten_count < ordered.support_count).all() and ordered.support_count.sum() < len(wide.y)

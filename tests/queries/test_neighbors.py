@@ -15,3 +15,12 @@ def test_approximate_join_finds_most_true_neighbors(result, wide):
     assert (np.diff(distances) >= 0).all() and (np.diff(np.sort(near)) > 0).all()
     np.testing.assert_array_equal(distances[:, 0] == 0, exact[:, 0] == 0)
     assert np.mean(distances <= exact[:, -1:] * (1 + 1e-12)) >= 0.9
+
+
+@examines(neighbors.knn_resampled)
+def test_redrawn_neighbors_follow_the_row_weights(result, binary):
+    binary.likeliest(result)
+    binary.assert_keeps_up(result.prediction, 0.08)
+    weights = binary.fitted.set_index("row_id").sample_weight
+    assert (weights[np.concatenate(result.neighbor_ids)] > 0).all()
+    assert any(len(set(ids)) < 3 for ids in result.neighbor_ids)

@@ -59,3 +59,9 @@ def test_every_preset_fits_and_beats_a_blind_guess(result, counts):
     assert sorted(result.preset) == sorted(all_presets()) and result.error.isna().all()
     chance = result.table_name.map({"binary_rows": 0.5, "count_rows": 1 / len(counts.classes), "regression_rows": 0})
     assert result.preset[~(result.score > chance)].tolist() == []
+
+
+@examines(selection.model_summary)
+def test_summary(result):
+    found = dict(zip(result.key, result.value))
+    assert [found[key] for key in ("classes", "member_count", "tree_count")] == ["[False, True]", "3", "60"]

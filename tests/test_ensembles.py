@@ -17,6 +17,7 @@ from conclave import (
     NearestNeighborsRegressor,
     NeighborBoost,
     RandomForest,
+    Redrawn,
     Stacking,
     SupportVectorMachine,
     cross_validate,
@@ -112,7 +113,7 @@ def test_stacks_take_mllib_estimators_and_can_be_cross_validated():
 
 UNUSUAL = {
     "shallow forests": lambda: AdaBoost(RandomForest(trees=2, max_depth=2), rounds=2, algorithm="samme.r"),
-    "own metric": lambda: AdaBoost(NearestNeighbors(metric=canberra), rounds=2, resample=True),
+    "own metric": lambda: AdaBoost(Redrawn(NearestNeighbors(metric=canberra)), rounds=2),
     "nested": lambda: Bagging(AdaBoost(DecisionTree(max_depth=5, min_samples_leaf=9), rounds=2), members=2),
     "mllib": lambda: Bagging(DecisionTreeClassifier(maxDepth=2), members=2),
     "neighbor weights": lambda: NeighborBoost(rounds=2),
