@@ -97,7 +97,8 @@ class LogisticRegression(Learner):
         else:
             optima = (self._by_mllib(rows, problem) for _, problem in flat)
         members = [
-            _member(view, count > 0, [next(optima) for _ in some]) for view, count, some in zip(views, counts, problems)
+            _member(view, count > 0, [next(optima) for _ in some], sparse=self._mix[1] > 0)
+            for view, count, some in zip(views, counts, problems)
         ]
         return LogisticPanel(training.width, members)
 
@@ -152,13 +153,15 @@ class LogisticRegression(Learner):
         return Optimum(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), objective, iterations)
 
 
-def _member(view: FeatureView, known: np.ndarray, optima: list[Optimum]) -> LogisticMember:
+def _member(view: FeatureView, known: np.ndarray, optima: list[Optimum], sparse: bool) -> LogisticMember:
     """Lay a sample's solutions out over all classes, including those that the sample lacks."""
     terms = np.zeros((len(known), len(view.columns) + 1))
     if optima:
         found = np.vstack([np.column_stack([one.coefficients, one.intercepts]) for one in optima])
         if len(optima) == 1 and len(found) > 1:
-            found[:, -1] -= found[:, -1].mean()
+            # A shift common to all classes changes no probability. Taking it out would spoil exact zeros, though.
+            free = slice(-1, None) if sparse else slice(None)
+            found[:, free] -= found[:, free].mean(axis=0)
         terms[known] = found if len(found) > 1 else np.vstack([-found, found]) / 2
     if len(known) == 2:
         terms = terms[1:] - terms[:1]

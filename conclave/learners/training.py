@@ -17,6 +17,7 @@ from conclave.operators.validation import is_finite, is_usable, is_weight
 from conclave.runtime.workspace import SPLIT_BYTES, cached, checkpoint
 
 MIN_TASK_ROWS = 2500
+SHORT_TASK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -91,13 +92,15 @@ class TrainingSet:
         rows = rows.select("row_id", "features", target.alias("target"), *extra)
 
         # A large table keeps its partitions. A small one is dealt out anew: it may have come in one piece,
-        # and on very few rows further tasks cost more than they save. Its passes are so short that planning
-        # dominates them, which a checkpoint cuts down.
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        if row_count * width * 8 < cores * SPLIT_BYTES:
+        # and on very few rows further tasks cost more than they save.
+        cores, size = table.sparkSession.sparkContext.defaultParallelism, 8 * width * row_count
+        if size < cores * SPLIT_BYTES:
             partitions = max(2, min(cores, -(-row_count // MIN_TASK_ROWS)))
             rows = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-            rows = checkpoint(rows) if cache else rows
+        if cache and size < cores * SHORT_TASK_BYTES:
+            # Planning dominates such short passes, and a checkpoint leaves little to plan. ``coalesce`` only
+            # makes Spark forget the order, since it can't always cache a checkpoint that has one.
+            rows = checkpoint(rows.coalesce(partitions))
         with cached(rows) if cache else nullcontext():
             yield cls(rows, classes, row_count, width, partitions, known)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conclave.errors import require_choice
 from conclave.operators.validation import is_finite
+from conclave.runtime.workspace import checkpoint
 
 Scorer = str | Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -25,13 +26,11 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """The counts for every pair of labels seen as truth or prediction, zeros included."""
-    pair = F.struct("actual", "predicted")
-    seen = confusion_counts(scored).agg(
-        F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("labels"),
-        F.map_from_entries(F.collect_list(F.struct(pair, "row_count"))).alias("counts"),
-    )
-    grid = seen.withColumn("actual", F.explode("labels")).withColumn("predicted", F.explode("labels"))
-    return grid.select("actual", "predicted", F.coalesce(F.col("counts")[pair], F.lit(0)).alias("row_count"))
+    counts = checkpoint(confusion_counts(scored))
+    seen = counts.agg(F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("labels"))
+    lines = seen.withColumn("actual", F.explode("labels"))
+    zeros = lines.selectExpr("actual", "explode(labels) AS predicted", "0L AS row_count")
+    return counts.union(zeros).groupBy("actual", "predicted").agg(F.sum("row_count").alias("row_count"))
 
 
 def label_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,9 @@ _CELLS = f"""
 
 _POSTERIORS = """
     likelihoods AS (
-        SELECT *, coalesce(exp(score - max(score) OVER (PARTITION BY row_id)), 0) AS likelihood FROM log_scores),
+        SELECT *, coalesce(exp(score - max(score) OVER (PARTITION BY row_id)), 0) AS likelihood
+        FROM (SELECT row_id FROM scored) CROSS JOIN (SELECT DISTINCT label FROM fitted)
+             LEFT JOIN log_scores USING (row_id, label)),
     shares AS (SELECT *, likelihood / sum(likelihood) OVER (PARTITION BY row_id) AS share FROM likelihoods),
     posteriors AS (
         SELECT row_id, first(label ORDER BY share DESC, label) AS prediction,

@@ -11,7 +11,6 @@ _OPINIONS = """if(
     elected.probabilities || posteriors.probabilities)"""
 _ORDERED_FOLD = "5 * (row_number() OVER (PARTITION BY label ORDER BY row_id) - 1) // count(*) OVER (PARTITION BY label)"
 
-# Takes for granted that every class has at least two rows, so that every fold's models know all classes.
 OUT_OF_FOLD_FEATURES = f"""
     WITH {by_fold(TRAINING_ROWS, _ORDERED_FOLD)}, {_BASES}
     SELECT row_id, part AS fold, {_OPINIONS} AS meta_features

@@ -12,10 +12,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from conclave.functions.draws import scramble, uniform
-from conclave.learners.training import Sample, TrainingSet, members_in_scope
+from conclave.learners.training import TrainingSet
+from conclave.runtime.joins import BROADCAST_BYTES
 from conclave.runtime.tasks import aggregate_batches, entries, map_batches, map_groups, matrix, nest, record_batch
 from conclave.runtime.workspace import checkpoint
 from conclave.trees.nodes import NODE_SCHEMA, Bootstrap, Router
@@ -35,17 +35,15 @@ SHALLOW = 4
 
 def quantile_cuts(training: TrainingSet, scopes: Sequence[str], bins: int) -> np.ndarray:
     """Per scope and feature, ``bins - 1`` thresholds spaced evenly among the distinct values of a sample."""
-    sample = training.rows.where(uniform(0, "cuts") < CUT_SAMPLE_ROWS / training.row_count)
-    by_scope = sample.select("features", F.explode(members_in_scope([*map(Sample, scopes)])).alias("part"))
-    values = by_scope.selectExpr("part", "posexplode(features) AS (feature, value)").groupBy("part", "feature")
-    between = f"""transform(
-        transform(sequence(1, {bins - 1}), cut -> (cut - 0.5D) * (size(seen) - 1) / {bins - 1}),
-        at -> seen[int(at)] + (seen[int(ceil(at))] / 2 - seen[int(at)] / 2) * (at - int(at)) * 2)"""
-    found = values.agg(F.sort_array(F.collect_set("value")).alias("seen")).selectExpr("part", "feature", between)
-    part, feature, cuts = found.toArrow().columns
-    result = np.zeros((len(scopes), training.width, bins - 1))
-    result[part.to_numpy(), feature.to_numpy()] = matrix(cuts, bins - 1)
-    return np.maximum.accumulate(result, axis=2)
+    size = min(CUT_SAMPLE_ROWS, BROADCAST_BYTES // (8 * training.width))
+    sample = training.rows.where(uniform(0, "cuts") < size / training.row_count)
+    features, *in_scope = sample.selectExpr("features", *scopes).toArrow().columns
+    features, shares = matrix(features, training.width), (np.arange(bins - 1) + 0.5) / (bins - 1)
+    cuts = np.zeros((len(scopes), training.width, bins - 1))
+    for own, flags in zip(cuts, in_scope):
+        if len(rows := features[flags.to_numpy()]):
+            own[:] = [np.interp(shares, np.linspace(0, 1, len(seen)), seen) for seen in map(np.unique, rows.T)]
+    return cuts
 
 
 @dataclass(eq=False)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing tables."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,19 @@ def stack(lists) -> np.ndarray:
     return np.array([stack(item) if getattr(item, "dtype", None) == object else item for item in lists])
 
 
+@contextmanager
+def session_settings(settings: dict[str, str]):
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

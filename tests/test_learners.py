@@ -10,7 +10,7 @@ from conclave.learners import logistic
 from conclave.learners.base import open_for
 from conclave.learners.training import Sample
 from tests import brute_force
-from tests.support import blobs, frame, in_order, physical_plan, stack
+from tests.support import blobs, frame, in_order, physical_plan, session_settings, stack
 
 
 @pytest.mark.parametrize(
@@ -126,3 +126,11 @@ def test_cross_validation_takes_the_callers_folds_and_score():
     assert scores.fold.tolist() == [-3, 4] and scores.score[0] == np.sum(guessed != labels[::2])
     with pytest.raises(InvalidData, match="at least two folds"):
         cross_validate(NaiveBayes(), rows, "same")
+
+
+def test_fitting_needs_no_adaptive_execution_and_no_large_batches():
+    points, labels = blobs(50)
+    with session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = in_order(LogisticRegression().fit(frame(points, labels)).transform(frame(points)))
+    expected = brute_force.logistic_probabilities(points, labels, points)
+    np.testing.assert_allclose(stack(found.probabilities), expected, atol=1e-4)

@@ -8,7 +8,7 @@ from conclave.operators import labels, metrics, ranks, sampling, splits, validat
 from conclave.operators.scaling import FeatureView, feature_statistics
 from conclave.plans.loading import load_table
 from conclave.runtime.workspace import small_table
-from tests.support import frame, in_order, physical_plan, stack
+from tests.support import frame, in_order, physical_plan, session_settings, stack
 
 NAN, INF = float("nan"), float("inf")
 
@@ -110,14 +110,11 @@ def test_scaling_keeps_constants_exact_and_shifts_clamp_at_zero():
     assert (lifted, each) == ([0, 0.1 + 1 + 1e-8], [0, 1e-8])
 
 
-def test_a_dictionary_over_several_partitions_sorts_by_code_point(spark):
+def test_a_dictionary_over_several_partitions_sorts_by_code_point():
     names = ["", " a", "10", "2", "A", "a", "é", "é", "～", "\U0001f600"]
     rows = small_table("row_id bigint, label string", enumerate([*names[::-1], "a", None]))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         dictionary = labels.class_dictionary(rows, "label")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     encoded = labels.encode(rows, dictionary, "label", "index").select("label", "index")
     assert dict(encoded.collect()) == {None: None} | {name: at for at, name in enumerate(names)}
 

@@ -13,7 +13,7 @@ from conclave.streaming.monitoring import DailyScores
 from conclave.streaming.scoring import FeedScoring
 from conclave.streaming.statistics import RunningBayes
 from tests import brute_force
-from tests.support import blobs, frame, in_order, stack
+from tests.support import blobs, frame, in_order, session_settings, stack
 
 POINTS, LABELS = blobs(60, width=2, spread=2)
 POINTS[:, 1] += 250_000
@@ -60,9 +60,8 @@ def crash_and_resume(spark, tmp_path):
         resumed.catch_up(feed)
         return resumed
 
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    yield run
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with session_settings({"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        yield run
 
 
 def test_every_request_is_scored_once(spark, model_path, crash_and_resume):
