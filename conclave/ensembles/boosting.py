@@ -6,7 +6,7 @@ rows and sums the error; only that sum leaves the executors. The folds of a cros
 
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -33,7 +33,8 @@ from conclave.learners.base import Learner
 from conclave.learners.external import as_learner
 from conclave.learners.panel import Panel, result_of
 from conclave.learners.training import Sample, TrainingSet, members_in_scope
-from conclave.runtime.workspace import cached, checkpoint, fresh_name
+from conclave.operators.validation import quoted
+from conclave.runtime.workspace import checkpoint, fresh_name
 
 CHECKPOINT_INTERVAL = 10
 CHANCE_MARGIN = 1e-9
@@ -185,58 +186,76 @@ class AdaBoost(Learner):
         if not masses.all():
             raise FitError("no row has a positive weight")
 
-        running, panels, rows = list(zip(samples, histories)), [], training.rows
-        weights = constant((np.sum(counts, axis=1) if self.weight_scale == "mean" else 1) / masses)
-        with ExitStack() as previous:
+        running, panels = list(zip(samples, histories)), []
+        start = (np.sum(counts, axis=1) if self.weight_scale == "mean" else 1) / masses
+        with closing(_Weights(training, start)) as weights:
             while running and len(panels) < self.rounds:
-                name, number = fresh_name("boost"), len(panels)
-                current = training.with_rows(rows.withColumn(name, weights).select(*training.rows.columns, name))
-                weighted = [
-                    replace(s, weight=f"{s.weight} * {name}[{at}]", seed=derive_seed(self.seed, s.seed, number))
-                    for at, (s, _) in enumerate(running)
-                ]
+                seeded = [replace(s, seed=derive_seed(self.seed, s.seed, len(panels))) for s, _ in running]
+                current, weighted = weights.applied_to(seeded)
                 panel = as_learner(self.base).fit_panel(current, weighted)
-                rows = self._assess_rows(current.rows, panel, weighted)
-                if number % CHECKPOINT_INTERVAL == 0 or not panel.map_only:
-                    rows = checkpoint(rows)
-                with ExitStack() as latest:
-                    sums = _weigh_errors(latest.enter_context(cached(rows)), weighted)
-                    previous.close()
-                    previous.push(latest.pop_all())
-
-                first, going_on = sum(earlier.size for earlier in panels), []
-                for at, ((_, history), (whole, missed, stressed)) in enumerate(zip(running, sums)):
-                    if factors := history.record(first + at, missed / whole):
-                        right, wrong = (factor * whole / stressed for factor in factors)
-                        going_on.append({"at": at, "right": right, "wrong": wrong})
-                running, weights = [running[entry["at"]] for entry in going_on], _next_weights(name, going_on)
+                outcomes = weights.assess(panel, weighted, self._stress(panel))
+
+                first, going_on = sum(earlier.size for earlier in panels), {}
+                for at, ((_, history), (error, growth)) in enumerate(zip(running, outcomes)):
+                    if factors := history.record(first + at, error):
+                        going_on[at] = [factor / growth for factor in factors]
+                weights.advance(going_on)
+                running = [running[at] for at in going_on]
                 panels.append(panel)
         return BoostedPanel(type(panels[0]).combine(panels), training.class_count, histories)
 
-    def _assess_rows(self, rows: DataFrame, panel: Panel, samples: Sequence[Sample]) -> DataFrame:
-        """Add ``_assessed``: per sample, whether the round ``missed`` the row, and any ``stress`` on its weight."""
-        stress = "1D"
-        if self.algorithm == "samme.r":
-            if "probabilities" not in panel.outputs:
-                raise FitError("samme.r needs a base that gives probabilities")
-            # -(K - 1) / K * (own log - mean of the other logs) is the mean of all logs less the own.
-            logarithm = f"ln(greatest({{}}, {LEAST_PROBABILITY!r}D))"
-            mean = f"aggregate(r.probabilities, 0D, (s, p) -> s + {logarithm.format('p')}) / size(r.probabilities)"
-            stress = f"exp({float(self.learning_rate)!r}D * ({mean} - {logarithm.format('r.probabilities[target]')}))"
-        asked = members_in_scope(samples)
-        assessed = F.expr(f"transform(_assessed, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
-        return panel.score(rows, asked, "_assessed").withColumn("_assessed", F.map_from_arrays(asked, assessed))
+    def _stress(self, panel: Panel) -> str:
+        """SQL for the factor that a round's result ``r`` puts on a row's weight, whether missed or not."""
+        if self.algorithm != "samme.r":
+            return "1D"
+        if "probabilities" not in panel.outputs:
+            raise FitError("samme.r needs a base that gives probabilities")
+        # -(K - 1) / K * (own log - mean of the other logs) is the mean of all logs less the own.
+        logarithm = f"ln(greatest({{}}, {LEAST_PROBABILITY!r}D))".format
+        mean = f"aggregate(r.probabilities, 0D, (s, p) -> s + {logarithm('p')}) / size(r.probabilities)"
+        return f"exp({float(self.learning_rate)!r}D * ({mean} - {logarithm('r.probabilities[target]')}))"
+
 
+class _Weights:
+    """The training rows with an array of weights, one for each sample that is still being boosted.
 
-def _weigh_errors(rows: DataFrame, samples: Sequence[Sample]) -> list[list[float]]:
-    """Per sample, the total weight, that of the missed rows, and the total under stress."""
-    factors = "1", "int(_assessed[{}].missed)", "_assessed[{}].stress"
-    sums = (f"sum({s.mass} * {factor.format(at)})" for at, s in enumerate(samples) for factor in factors)
-    return np.reshape(rows.selectExpr(*sums).collect()[0], (len(samples), len(factors))).tolist()
+    Only the latest round's rows are cached. Now and then they are checkpointed, so that a lost executor costs
+    a few rounds of scoring rather than all.
+    """
 
+    def __init__(self, training: TrainingSet, start: np.ndarray):
+        self.training, self.name, self.rounds, self.held = training, fresh_name("boost"), 0, None
+        self.rows = training.rows.withColumn(self.name, constant(start))
 
-def _next_weights(name: str, going_on: list[dict]) -> Column:
-    """The weights of the samples that go on: each was ``at`` a position and has a ``right`` and a ``wrong`` factor."""
-    factors = constant_sql(going_on, "array<struct<at int, right double, wrong double>>")
-    updated = f"{name}[f.at] * _assessed[f.at].stress * if(_assessed[f.at].missed, f.wrong, f.right)"
-    return F.expr(f"transform({factors}, f -> {updated})")
+    def applied_to(self, samples: Sequence[Sample]) -> tuple[TrainingSet, list[Sample]]:
+        weighted = [replace(s, weight=f"{s.weight} * {self.name}[{at}]") for at, s in enumerate(samples)]
+        return self.training.with_rows(self.rows), weighted
+
+    def assess(self, panel: Panel, samples: Sequence[Sample], stress: str) -> list[tuple[float, float]]:
+        """Score the rows. Per sample, return the weighted error and by how much the stress grows the weights."""
+        asked = members_in_scope(samples)
+        outcomes = F.expr(f"transform(_outcome, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
+        rows = panel.score(self.rows, asked, "_outcome").withColumn("_outcome", F.map_from_arrays(asked, outcomes))
+        if self.rounds % CHECKPOINT_INTERVAL == 0 or not panel.map_only:
+            rows = checkpoint(rows)
+        self.rows, self.rounds = rows.persist(), self.rounds + 1
+        factors = "1", "int(_outcome[{}].missed)", "_outcome[{}].stress"
+        sums = (f"sum({s.mass} * {factor.format(at)})" for at, s in enumerate(samples) for factor in factors)
+        try:
+            found = np.reshape(rows.selectExpr(*sums).collect()[0], (len(samples), len(factors))).tolist()
+        finally:
+            self.close()
+            self.held = rows
+        return [(missed / whole, stressed / whole) for whole, missed, stressed in found]
+
+    def advance(self, going_on: dict[int, list[float]]) -> None:
+        """Keep the samples at the given positions, with their factors for right and for missed rows."""
+        listed = [{"at": at, "factors": factors} for at, factors in going_on.items()]
+        kept = constant_sql(listed, "array<struct<at int, factors array<double>>>")
+        weight = f"{self.name}[s.at] * _outcome[s.at].stress * s.factors[int(_outcome[s.at].missed)]"
+        columns = map(quoted, self.training.rows.columns)
+        self.rows = self.rows.selectExpr(*columns, f"transform({kept}, s -> {weight}) AS {self.name}")
+
+    def close(self) -> None:
+        if self.held is not None:
+            self.held.unpersist()

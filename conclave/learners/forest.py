@@ -1,198 +1,25 @@
-"""Decision trees and random forests."""
+"""Decision trees and random forests (Breiman 2001)."""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
-from itertools import accumulate
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conclave.errors import FitError, require_choice, require_positive
-from conclave.functions.arrays import argmax, constant, divided, let, settle_ties
+from conclave.functions.arrays import constant
 from conclave.functions.draws import derive_seed
 from conclave.learners.base import Learner
-from conclave.learners.panel import Panel, result_of
 from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
 from conclave.operators.labels import ClassWeight
 from conclave.operators.sampling import Size, check_size, resolve_size
-from conclave.runtime.joins import attach_by_member, visit_blocks
-from conclave.runtime.tasks import batch_function, entries, feature_matrix, map_batches, matrix, nest, record_batch
 from conclave.trees.growth import Planting, grow, quantile_cuts
-from conclave.trees.nodes import NODE_SCHEMA, ROUTING_COLUMNS, Bootstrap, Router
-from conclave.trees.splits import MAX_DEPTH, NODE_BITS, NODE_MASK, Rules, locate
-
-BROADCAST_BYTES = 128 << 20
-VISITOR_ROWS = 20_000
-
-
-def _add_leaves(sums: np.ndarray, request: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Add leaf values to their requests' sums, in order, and count them in the last column."""
-    for column, addends in zip(sums.T, (*values.T, 1.0)):
-        np.add.at(column, request, addends)
-    return sums
-
-
-@dataclass(eq=False)
-class ForestPanel(Panel):
-    """The trees of all members in one node table.
-
-    Unpruned trees grow with the data. While the table measures small it is broadcast. Beyond that, rows are
-    routed through the trees' tops, ``wave`` trees at a time, and shuffled to the shards that hold the rest.
-    """
-
-    nodes: DataFrame | pa.Table
-    node_count: int
-    bootstrap: Bootstrap
-    wave: int
-    width: int
-    class_count: int
-
-    @property
-    def size(self) -> int:
-        return len(self.bootstrap.seeds)
-
-    @property
-    def outputs(self):
-        return ("choice", "probabilities", "voters") if self.class_count else ("estimate", "voters")
-
-    @property
-    def tree_count(self) -> int:
-        return self.size * self.bootstrap.trees
-
-    @property
-    def map_only(self) -> bool:
-        return self.node_count * (36 + 8 * self._value_count) <= BROADCAST_BYTES
-
-    @property
-    def _value_count(self) -> int:
-        return self.class_count or 1
-
-    @cached_property
-    def _whole(self):
-        nodes = self.nodes.select(ROUTING_COLUMNS)
-        router = Router(nodes if isinstance(nodes, pa.Table) else nodes.toArrow())
-        return SparkSession.active().sparkContext.broadcast(router)
-
-    def node_table(self) -> DataFrame:
-        in_memory = isinstance(self.nodes, pa.Table)
-        return SparkSession.active().createDataFrame(self.nodes, NODE_SCHEMA) if in_memory else self.nodes
-
-    def feature_weights(self) -> np.ndarray:
-        """Each feature's share of a tree's impurity decrease, averaged over the member's trees."""
-        gains = self.node_table().where("gain > 0").groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
-        shares = gains.withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
-        member = F.expr(f"tree div {self.bootstrap.trees}")
-        weights = np.zeros((self.size, self.width))
-        for number, feature, share in shares.groupBy(member, "feature").sum("share").collect():
-            weights[number, feature] = share
-        return weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
-
-    def score(self, rows: DataFrame, members: Column, output: str, out_of_bag: bool = False) -> DataFrame:
-        def result(sums):
-            voters = F.coalesce(sums[self._value_count], F.lit(0)).cast("int")
-            mean = F.when(voters > 0, divided(F.slice(sums, 1, self._value_count), voters))
-            if not self.class_count:
-                return result_of(estimate=mean[0], voters=voters)
-            return let(settle_ties(mean), lambda p: result_of(choice=argmax(p), probabilities=p, voters=voters))
-
-        summed = self._sum_by_broadcast if self.map_only else self._sum_by_shuffle
-        rows = summed(rows, members, output, False if out_of_bag else None)
-        return rows.withColumn(output, F.transform(output, result))
-
-    def _sum_by_broadcast(self, rows: DataFrame, members: Column, output: str, drawn: bool | None) -> DataFrame:
-        whole, bootstrap, width, length = self._whole, self.bootstrap, self.width, self._value_count + 1
-
-        def sum_batch(vectors, wanted, ids):
-            features, (row, member) = feature_matrix(vectors, width), entries(wanted)
-            sums = np.zeros((len(row), length))
-            for request, leaf, _ in whole.value.walks(bootstrap, features, ids.to_numpy(), row, member, drawn):
-                _add_leaves(sums, request, whole.value.value[leaf])
-            return nest(nest(sums.ravel(), np.full(len(row), length)), np.diff(wanted.offsets))
-
-        summer = batch_function(rows.sparkSession, sum_batch, "array<array<double>>")
-        return rows.withColumn(output, summer("features", members, F.lit(0) if drawn is None else "row_id"))
-
-    def _sum_by_shuffle(self, rows: DataFrame, members: Column, output: str, drawn: bool | None) -> DataFrame:
-        trees, size, length = self.bootstrap.trees, self.size, self._value_count + 1
-
-        def partial_sums(router, ids, row, leaf):
-            requests, request = np.unique(row * size + (router.keys[leaf] >> NODE_BITS) // trees, return_inverse=True)
-            sums = _add_leaves(np.zeros((len(requests), length)), request, router.value[leaf])
-            return record_batch(row_id=ids[requests // size], member=(requests % size).astype(np.int32), sums=sums)
-
-        parts = self._visit(rows, members, drawn, partial_sums, "row_id bigint, member int, sums array<double>")
-        added = F.array(*(F.sum(F.col("sums")[at]) for at in range(length)))
-        return attach_by_member(rows, parts.groupBy("row_id", "member").agg(added.alias("result")), members, output)
-
-    def leaves(self, rows: DataFrame, members: Column) -> DataFrame:
-        """``row_id, tree, leaf, value`` for every tree of the listed members."""
-
-        def describe(router, ids, row, leaf):
-            tree, node = (router.keys[leaf] >> NODE_BITS).astype(np.int32), router.keys[leaf] & NODE_MASK
-            return record_batch(row_id=ids[row], tree=tree, leaf=node, value=router.value[leaf])
-
-        return self._visit(rows, members, None, describe, "row_id bigint, tree int, leaf bigint, value array<double>")
-
-    def _visit(self, rows: DataFrame, members: Column, drawn: bool | None, report: Callable, schema: str) -> DataFrame:
-        """Bring each row to its leaves, and let ``report(router, row ids, row, leaf)`` make a batch of them."""
-        rows = rows.select(F.col("row_id").cast("bigint"), "features", members.alias("members"))
-        bootstrap, width = self.bootstrap, self.width
-
-        def walk(router, finish):
-            def walk_batch(batch):
-                features, ids = feature_matrix(batch["features"], width), batch["row_id"].to_numpy()
-                row, member = entries(batch["members"])
-                for request, end, _ in router.value.walks(bootstrap, features, ids, row, member, drawn):
-                    yield finish(router.value, features, ids, row[request], end)
-
-            return walk_batch
-
-        if self.map_only:
-            return map_batches(rows, walk(self._whole, lambda router, _, *found: report(router, *found)), schema)
-
-        def send_on(router, features, ids, row, end):
-            order = np.lexsort((row, router.shard[end]))
-            row, end = row[order], end[order]
-            firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(router.shard[end], prepend=-1))
-            starts, row = nest(router.keys[end], np.diff(firsts, append=len(row))), row[firsts]
-            return record_batch(shard=router.shard[end[firsts]], row_id=ids[row], features=features[row], starts=starts)
-
-        def continue_in_shard(visitors, nodes):
-            router, (row, starts) = Router(nodes), entries(visitors["starts"])
-            leaf = router.descend(matrix(visitors["features"]), row, locate(router.keys, starts))
-            return report(router, visitors["row_id"].to_numpy(), row, leaf)
-
-        nodes, visits = self.node_table(), []
-        for first in range(0, self.tree_count, self.wave):
-            tops = nodes.where(F.col("top") & F.col("tree").between(first, first + self.wave - 1))
-            router = rows.sparkSession.sparkContext.broadcast(Router(tops.select(ROUTING_COLUMNS).toArrow()))
-            visit = "shard bigint, row_id bigint, features array<double>, starts array<bigint>"
-            visits.append(map_batches(rows, walk(router, send_on), visit))
-        visitors = reduce(DataFrame.union, visits)
-        return visit_blocks(visitors, nodes.select(ROUTING_COLUMNS), "shard", continue_in_shard, schema, VISITOR_ROWS)
-
-    @classmethod
-    def combine(cls, panels):
-        seeds = np.concatenate([panel.bootstrap.seeds for panel in panels])
-        whole = replace(
-            panels[0],
-            node_count=sum(panel.node_count for panel in panels),
-            bootstrap=replace(panels[0].bootstrap, seeds=seeds),
-            out_of_bag=None,
-        )
-        shifted = zip(panels, accumulate((panel.tree_count for panel in panels), initial=0))
-        if whole.map_only and all(isinstance(panel.nodes, pa.Table) for panel in panels):
-            parts = (p.nodes.set_column(0, "tree", pa.array(p.nodes["tree"].to_numpy() + at)) for p, at in shifted)
-            return replace(whole, nodes=pa.concat_tables(parts))
-        parts = (
-            panel.node_table().withColumns({"tree": F.col("tree") + at, "shard": F.col("shard") + (at << NODE_BITS)})
-            for panel, at in shifted
-        )
-        return replace(whole, nodes=reduce(DataFrame.union, parts))
+from conclave.trees.nodes import Bootstrap
+from conclave.trees.panel import ForestPanel
+from conclave.trees.splits import MAX_DEPTH, Rules
 
 
 @dataclass(eq=False)

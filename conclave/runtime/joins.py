@@ -22,16 +22,18 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: list[str], identity: str, slice_rows: int | None = None):
         self.keys, self.identity = keys, identity
+        # Listing keys by their hash bounds the width of the list, and lets a null key be hot too.
+        self.code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_code")
         slices = F.ceil(F.count("*") / (slice_rows or SLICE_ROWS)).cast("int")
-        hot = checkpoint(rows.groupBy(*keys).agg(slices.alias("_slices")).where("_slices > 1"))
+        hot = checkpoint(rows.groupBy(self.code).agg(slices.alias("_slices")).where("_slices > 1"))
         self.count = hot.count()
         self.hot = F.broadcast(hot) if self.count * ROW_BYTES <= BROADCAST_BYTES else hot
 
     def _with_slice(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if not self.count:
             return rows.withColumn("_slice", F.lit(0))
-        marked = rows.join(self.hot, self.keys, "left")
-        return marked.withColumn("_slice", choose(F.coalesce("_slices", F.lit(1)))).drop("_slices")
+        marked = rows.select("*", self.code).join(self.hot, "_code", "left")
+        return marked.withColumn("_slice", choose(F.coalesce("_slices", F.lit(1)))).drop("_code", "_slices")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row of the large side in one slice of its key."""

@@ -131,16 +131,20 @@ def solve_dual(gram, signs, c=1.0):
         slope -= step * (gram[i] - gram[j])
 
 
-def svm_labels(kernel, fitted, labels, scored):
-    classes, gamma = np.unique(labels), 1 / (fitted.shape[1] * fitted.var())
-    votes = np.zeros((len(scored), len(classes)))
-    for lower, upper in combinations(range(len(classes)), 2):
-        pair = np.isin(labels, classes[[lower, upper]])
-        signs = np.where(labels[pair] == classes[upper], 1.0, -1.0)
+def svm_margins(kernel, fitted, labels, scored):
+    """The lower label, the upper label and the exact machine's scores, for each pair of classes."""
+    gamma = 1 / (fitted.shape[1] * fitted.var())
+    for lower, upper in combinations(np.unique(labels), 2):
+        pair = np.isin(labels, [lower, upper])
+        signs = np.where(labels[pair] == upper, 1.0, -1.0)
         signed, intercept, _ = solve_dual(kernel_matrix(kernel, fitted[pair], fitted[pair], gamma), signs)
-        for_upper = kernel_matrix(kernel, scored, fitted[pair], gamma) @ signed + intercept > 0
-        votes[np.arange(len(scored)), np.where(for_upper, upper, lower)] += 1
-    return classes[votes.argmax(axis=1)]
+        yield lower, upper, kernel_matrix(kernel, scored, fitted[pair], gamma) @ signed + intercept
+
+
+def svm_labels(kernel, fitted, labels, scored):
+    pairs = svm_margins(kernel, fitted, labels, scored)
+    winners = [np.where(scores > 0, upper, lower) for lower, upper, scores in pairs]
+    return np.unique(labels)[one_hot(winners, np.unique(labels)).sum(axis=0).argmax(axis=1)]
 
 
 def samme(vote, labels, rounds=50):

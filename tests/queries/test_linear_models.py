@@ -144,7 +144,11 @@ def test_decision_grid(result, plane):
 
 
 @examines(svm.svm_support_counts)
-def test_support_counts(result, wide):
-    ordered = result.sort_values("label_num")
-    assert ordered.row_count.tolist() == one_hot(wide.y, wide.classes).sum(axis=0).tolist()
-    assert (ordered.beaten_count < ordered.support_count).all() and ordered.support_count.sum() < len(wide.y)
+def test_support_counts_follow_the_exact_machines_margins(result, wide):
+    (x,), least = standardize(wide.x), np.full(len(wide.y), np.inf)
+    for lower, upper, scores in brute_force.svm_margins("rbf", x, wide.y, x):
+        least = np.minimum(least, np.select([wide.y == lower, wide.y == upper], [-scores, scores], np.inf))
+    ordered, by_class = result.sort_values("label_num"), one_hot(wide.y, wide.classes)
+    assert ordered.row_count.tolist() == by_class.sum(axis=0).tolist()
+    for counted, margin in (ordered.beaten_count, 0), (ordered.support_count, 1):
+        assert counted.between((least <= margin - 0.2) @ by_class, (least <= margin + 0.2) @ by_class).all()

@@ -5,8 +5,7 @@ import pytest
 from conclave import RandomForest, RandomForestRegressor, RandomSubspace
 from conclave.inspection.forests import forest_nodes, forest_paths
 from conclave.inspection.out_of_bag import oob_predictions, oob_score
-from conclave.learners import forest
-from conclave.trees import growth
+from conclave.trees import growth, panel
 from tests import brute_force
 from tests.support import blobs, frame, in_order, stack
 
@@ -60,8 +59,8 @@ def test_the_routes_for_large_tables_give_the_same_forest_and_scores(monkeypatch
     _, expected = everything()
     for name, value in {"SUBTREE_ROWS": 60, "SHARD_ENTRIES": 100, "TOP_NODES": 150}.items():
         monkeypatch.setattr(growth, name, value)
-    monkeypatch.setattr(forest, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(forest, "VISITOR_ROWS", 70)
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(panel, "VISITOR_ROWS", 70)
     model, found = everything()
     assert model.panel.wave == 2 and not model.panel.map_only
     for got, wanted in zip(found, expected):

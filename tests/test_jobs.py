@@ -33,6 +33,8 @@ def test_comparison_from_the_command_line(spark, tmp_path):
     assert statuses == ["bad_feature", "bad_line", "no_label"]
     (winner,) = Model.load(f"{output}/best_model").panel.members
     np.testing.assert_allclose(winner.mean, [POINTS[LABELS == label].mean(axis=0) for label in range(3)])
+    with pytest.raises(ValueError, match="2 folds from seed 42"):
+        compare_models(spark, source, output, folds=3)
 
 
 def test_a_file_without_a_label_column_is_refused(spark, tmp_path):

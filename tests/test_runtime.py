@@ -25,7 +25,7 @@ def test_batch_sums_are_the_same_on_both_routes(spark, monkeypatch, fan_in):
 def test_a_hot_key_is_sliced_and_loses_no_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "SLICE_ROWS", 100)
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id % 50 END AS key")
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key")
     names = spark.range(40).selectExpr("id AS key", "-id AS name")
     joined = joins.look_up(rows, names, "key", "id", F.lit(8)).collect()
     assert sorted(row.id for row in joined) == list(range(3000))
