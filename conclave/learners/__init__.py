@@ -1 +1 @@
-"""The base learners, and the contract that lets any of them serve in any ensemble."""
+"""The base learners, and the interface that lets any of them serve in any ensemble."""

@@ -98,8 +98,8 @@ def test_the_first_fault_of_a_vector_names_its_verdict():
         "ok": [-0.0, 1e308],
     }
     rows = small_table("expected string, v array<double>", vectors.items())
-    judged = rows.select("expected", validation.vector_verdict("v", 2, nonnegative=True)).collect()
-    assert all(expected == found for expected, found in judged)
+    verdicts = rows.select("expected", validation.vector_verdict("v", 2, nonnegative=True)).collect()
+    assert all(expected == found for expected, found in verdicts)
 
 
 def test_scaling_keeps_constants_exact_and_shifts_clamp_at_zero():
