@@ -153,7 +153,8 @@ class AdaBoost(Learner):
     ``weight_scale``  the base gets weights of ``mean`` 1 or of ``sum`` 1. The latter regularises a
                       penalised base as many times harder as there are rows.
 
-    Wrap a base that takes no weights in ``Redrawn``.
+    Wrap a base that takes no weights in ``Redrawn``. Over an overconfident base such as naive Bayes, ``samme.r``
+    often gets worse after a few rounds; ``staged_scores`` shows how many to keep.
     """
 
     base: ml.Estimator
