@@ -8,31 +8,37 @@ from pyspark.sql import SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size(spark: SparkSession, uri: str) -> int:
     """Length in bytes of a file named the way ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    system, location = locate(spark, spark._jvm.java.net.URI(uri))
     return system.getFileStatus(location).getLen()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(content)
@@ -41,7 +47,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -13,6 +13,15 @@ ROW_BYTES = 64
 SLICE_ROWS = 100_000
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 0) -> DataFrame:
+    """The table, marked for broadcast only if it measures small. Measuring runs it, so pass a stored one.
+
+    ``row_bytes`` is the size of a row's values of variable width.
+    """
+    measured = table.agg(F.sum(F.coalesce(F.lit(row_bytes), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return F.broadcast(table) if measured <= BROADCAST_BYTES else table
+
+
 class HotKeys:
     """The keys under which a table has too many rows for one task, and how finely to slice each of them.
 

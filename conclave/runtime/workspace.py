@@ -2,7 +2,7 @@
 
 import io
 import itertools
-import tempfile
+import os
 import threading
 import uuid
 import weakref
@@ -29,14 +29,17 @@ _serial = itertools.count()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Where that is unset, it is a folder in the session's warehouse, which executors share as well. On a single
+    machine the environment variable ``CONCLAVE_WORK_DIR`` may name another.
+    """
     context = spark.sparkContext
     with _lock:
         named = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not named and context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="conclave-"))
+            local = context.master.partition("[")[0] == "local" and os.environ.get("CONCLAVE_WORK_DIR")
+            context.setCheckpointDir(named or local or f"{spark.conf.get('spark.sql.warehouse.dir')}/conclave-work")
         return (named or context.getCheckpointDir()).rstrip("/")
 
 
