@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.errors import InvalidData, require_choice
+from conclave.functions.arrays import let
 from conclave.llm.corpus import text_of, texts
 from conclave.runtime.workspace import spread
 
@@ -91,14 +92,9 @@ STRICT = STANDARD.plus("strict-1", "too_many_words", "under_fifty_words")
 POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT)}
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. The optimizer could inline a named column into a lambda, to run per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _with_later(items: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each item with the one ``distance`` after it, or with null if there is none."""
-    return _let(items, lambda bound: F.zip_with(bound, F.slice(bound, distance + 1, F.size(bound)), combine))
+    return let(items, lambda bound: F.zip_with(bound, F.slice(bound, distance + 1, F.size(bound)), combine))
 
 
 def _windows(words: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -118,10 +114,10 @@ def _repeat_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
-    suspect = _let(_windows(words, lambda a, b: F.xxhash64(a, b)), lambda h: F.size(F.array_distinct(h)) < F.size(h))
+    suspect = let(_windows(words, lambda a, b: F.xxhash64(a, b)), lambda h: F.size(F.array_distinct(h)) < F.size(h))
     spelled = _windows(words, lambda a, b: F.concat(a, F.lit(" "), b))
     numbered = F.transform(spelled, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
-    starts = _let(F.sort_array(numbered), starts_of_repeats)
+    starts = let(F.sort_array(numbered), starts_of_repeats)
     newly_covered = _with_later(starts, 1, lambda start, following: F.least(following - start, F.lit(WINDOW_WORDS)))
     return F.when(suspect, F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more)).otherwise(0)
 
@@ -152,7 +148,7 @@ def measure(text: Column) -> Column:
         # What is left without small letters and spaces is short, and holds every character that is counted.
         F.regexp_replace(text, PLAIN_RUN, "").alias("marks"),
     )
-    return _let(parts, counts)
+    return let(parts, counts)
 
 
 def failure_bits(measurements: Column) -> Column:
@@ -219,4 +215,4 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows that a policy keeps, unchanged. The bits are masked as they are made, so no text is shuffled."""
-    return spread(docs).where(policy.keeps(_let(measure(text_of()), failure_bits)))
+    return spread(docs).where(policy.keeps(let(measure(text_of()), failure_bits)))
