@@ -49,6 +49,14 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield field, message[position - size : position]
 
 
+def _seams(data: np.ndarray) -> np.ndarray:
+    """A code for each place between two bytes: those two, and the next if it belongs to the same character."""
+    codes = data[1:].astype(np.int32) << 8 | data[:-1]
+    before_long = np.flatnonzero(data[1:] >= 0xC0)
+    codes[before_long] |= (data[before_long + 2] & 0x3F).astype(np.int32) << 16
+    return codes
+
+
 class PieceModel:
     """A unigram or byte-pair model. Pieces are spelled with plain spaces here, not with the space mark."""
 
@@ -91,13 +99,12 @@ class PieceModel:
 
     @cached_property
     def _inseparable(self) -> np.ndarray:
-        """By two neighbouring bytes, low first, whether they may lie in one character or piece."""
-        pairs = np.zeros((256, 256), bool)
-        pairs[0x80:0xC0] = True
+        """By the code of a seam, whether it lies inside a character or inside some piece."""
+        seams = np.zeros((64, 256, 256), bool)
+        seams[0, 0x80:0xC0] = True
         data, offsets = raw(pa.array(list(self.ids), pa.string()))
-        seconds = np.setdiff1d(np.arange(len(data)), offsets)
-        pairs[data[seconds], data[seconds - 1]] = True
-        return pairs.ravel()
+        seams.put(np.delete(_seams(data), offsets[1:-1] - 1), True)
+        return seams.ravel()
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         if self.rewrites:
@@ -110,7 +117,7 @@ class PieceModel:
         """Normalize texts and cut them into words that can be segmented one by one without changing the result."""
         data, offsets = raw(self.normalize(texts))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._inseparable.take(data[1:].astype(np.uint16) << 8 | data[:-1])
+        is_cut[1:-1] = ~self._inseparable.take(_seams(data))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return from_raw(data, cuts), np.diff(np.searchsorted(cuts, offsets))

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from conclave.functions.arrays import constant, let
 from conclave.llm.blocks import BLOCK_BYTES, Block, document_ids, store_blocks, tokenize
 from conclave.llm.corpus import one_row_per_id, texts
 from conclave.llm.piece_model import POSITIONS, UNKNOWN_PENALTY, PieceModel, load_model
@@ -32,43 +33,35 @@ OUTPUT_TOKENS = 1 << 18
 
 
 class Costs(NamedTuple):
-    """How the costs of pieces add up along a path."""
+    """How costs add up. ``plus`` takes the cost of a path and the edge that prolongs it."""
 
     kind: str
     of_nothing: Column
     of_unknown: Column
-    at: Callable[[Column, Column], Column]
     plus: Callable[[Column, Column], Column]
 
 
-def _costs(model: PieceModel) -> Costs:
-    if not model.is_bpe:
-        unknown = F.lit(max(model.costs.values(), default=0.0) + UNKNOWN_PENALTY)
-        return Costs("double", F.lit(0.0), unknown, lambda cost, _: cost, lambda path, edge: path + edge)
-    return Costs(
-        "array<long>",
-        # With the largest key at every path's end, one more merge is always cheaper than none.
-        F.array(F.lit(2**63 - 1)),
-        F.array().cast("array<long>"),
-        lambda merges, start: F.transform(merges, lambda key: key + start * POSITIONS),
-        lambda path, edge: F.when(F.size(edge) == 0, path).otherwise(F.sort_array(F.concat(path, edge))),
-    )
+def _with_merges(cost: Column, edge: Column) -> Column:
+    merged = F.aggregate(edge.cost, cost, lambda keys, key: F.array_append(keys, key + edge.start * POSITIONS))
+    return F.when(edge.length == 1, cost).otherwise(F.sort_array(merged))
 
 
-def _unknown_ids(character: Column, model: PieceModel) -> Column:
-    """The pieces of a character's bytes if the model has them, or else its unknown piece."""
-    if not model.byte_ids:
-        return F.array(F.lit(model.processor.unk_id()))
-    byte_ids = F.lit(np.array([model.byte_ids[byte] for byte in range(256)], np.int32))
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+def _costs(model: PieceModel) -> Costs:
+    if model.is_bpe:
+        # With the largest key at every path's end, one more merge is always cheaper than none.
+        return Costs("array<long>", F.array(F.lit(2**63 - 1)), F.lit(None), _with_merges)
+    unknown = F.lit(max(model.costs.values(), default=0.0) + UNKNOWN_PENALTY)
+    return Costs("double", F.lit(0.0), unknown, lambda cost, edge: cost + edge.cost)
 
 
 def lattice(words: DataFrame, keys: list[str], model: PieceModel) -> DataFrame:
-    """A row per edge of each ``word``: ``end, length, cost, ids``. Every character has an edge, known or not."""
+    """A row per ``edge`` of each ``word``, a struct of ``end, length, start, cost, id``.
+
+    Every character has an edge. The id of an unknown one is the complement of its bytes read as a number.
+    """
     costs = _costs(model)
     entries = ((piece, cost, model.ids[piece]) for piece, cost in model.costs.items())
-    pieces = F.broadcast(small_table(f"piece string, cost {costs.kind}, id int", entries))
+    pieces = F.broadcast(small_table(f"piece string, cost {costs.kind}, id long", entries))
     end, length, one = F.col("end"), F.col("length"), F.lit(1)
     longest = F.lit(max(map(len, model.costs), default=1))
     substrings = (
@@ -77,39 +70,55 @@ def lattice(words: DataFrame, keys: list[str], model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substring("text", end - length + 1, length))
     )
     edges = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (length == 1))
-    unknown = F.isnull("id")
-    return edges.select(
-        *keys,
-        end,
-        length,
-        F.when(unknown, costs.of_unknown).otherwise(costs.at(F.col("cost"), end - length)).alias("cost"),
-        F.when(unknown, _unknown_ids(F.col("piece"), model)).otherwise(F.array("id")).alias("ids"),
-    )
+    own_bytes = F.bitwise_not(F.conv(F.hex("piece"), 16, 10).cast("long"))
+    found = F.coalesce("cost", costs.of_unknown).alias("cost"), F.coalesce("id", own_bytes).alias("id")
+    return edges.select(*keys, F.struct(end, length, (end - length).alias("start"), *found).alias("edge"))
 
 
 def _viterbi(edges: Column, costs: Costs) -> Column:
     """The ids on the cheapest path, from edges sorted by end and length. Of equal paths the longer last piece wins.
 
-    The state is the best path so far to the current character, and the finished ones to all characters before.
+    The state is the best path so far to the current character, and the finished ones to all characters before. A path
+    is its cost and the start and id of its last piece, so a second fold walks back from the end.
     """
 
-    def path(cost, brevity, ids):
-        return F.struct(cost.alias("cost"), brevity.alias("brevity"), ids.alias("ids"))
-
-    def state(best, finished):
-        return F.struct(best.alias("best"), finished.alias("finished"))
+    def named(**fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def step(now, edge):
-        def after(start):
-            return path(costs.plus(start.cost, edge.cost), -edge.length, F.concat(start.ids, edge.ids))
+        def after(path):
+            return named(cost=costs.plus(path.cost, edge), start=edge.start, id=edge.id)
 
-        next_character = state(after(now.best), F.array_append(now.finished, now.best))
-        rival = state(F.least(now.best, after(now.finished[edge.end - edge.length])), now.finished)
+        next_character = named(best=after(now.best), finished=F.array_append(now.finished, now.best))
+        rival = named(best=F.least(now.best, after(now.finished[edge.start])), finished=now.finished)
         return F.when(edge.length == 1, next_character).otherwise(rival)
 
-    kind = f"struct<cost: {costs.kind}, brevity: int, ids: array<int>>"
-    start = state(path(costs.of_nothing, F.lit(0), F.array()), F.array())
-    return F.aggregate(edges, start.cast(f"struct<best: {kind}, finished: array<{kind}>>"), step).best.ids
+    def walk_back(end):
+        def earlier(walk, _):
+            path = end.finished[walk.start]
+            longer = named(start=path.start, ids=F.array_append(walk.ids, path.id))
+            return F.when(walk.start == 0, walk).otherwise(longer)
+
+        return F.reverse(F.aggregate(end.finished, named(start=end.best.start, ids=F.array(end.best.id)), earlier).ids)
+
+    kind = f"struct<cost: {costs.kind}, start: int, id: long>"
+    nothing = named(best=named(cost=costs.of_nothing, start=F.lit(0), id=F.lit(0)), finished=F.array())
+    return F.aggregate(edges, nothing.cast(f"struct<best: {kind}, finished: array<{kind}>>"), step, walk_back)
+
+
+def _with_fallback(ids: Column, model: PieceModel) -> Column:
+    """Replace each unknown character by the pieces of its bytes if the model has them, or by its unknown piece."""
+
+    def replaced(token: Column) -> Column:
+        if not model.byte_ids:
+            return F.array(F.lit(model.processor.unk_id()))
+        byte_ids = constant([model.byte_ids[byte] for byte in range(256)], "array<long>")
+        value = F.bitwise_not(token)
+        leading = (F.when(value >= 1 << bits, F.shiftright(value, bits)) for bits in (24, 16, 8))
+        return F.transform(F.array_compact(F.array(*leading, value)), lambda part: byte_ids[part % 256])
+
+    expanded = F.flatten(F.transform(ids, lambda token: F.when(token < 0, replaced(token)).otherwise(F.array(token))))
+    return F.when(F.array_min(ids) < 0, expanded).otherwise(ids).cast("array<int>")
 
 
 def segment(words: DataFrame, keys: list[str], model: PieceModel) -> DataFrame:
@@ -118,9 +127,9 @@ def segment(words: DataFrame, keys: list[str], model: PieceModel) -> DataFrame:
     If the words are partitioned by some of their keys, no edge is shuffled.
     """
     edges = lattice(words.where(F.length("word").between(1, POSITIONS - 1)), keys, model)
-    listed = F.sort_array(F.collect_list(F.struct("end", "length", "cost", "ids")))
-    lattices = edges.groupBy(*keys).agg(listed.alias("edges"))
-    return lattices.select(*keys, _viterbi(F.col("edges"), _costs(model)).alias("ids"))
+    lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    ids = let(_viterbi(F.col("edges"), _costs(model)), lambda found: _with_fallback(found, model))
+    return lattices.select(*keys, ids.alias("ids"))
 
 
 def encode(
