@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from conclave.llm.corpus import total
 from conclave.llm.words import SLICE_BYTES, Words, bounds, from_raw, hash_strings, raw, slices
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.tasks import map_batches, map_groups, map_partitions, nest, positions_by_value, record_batch
@@ -131,12 +132,12 @@ def store_blocks(docs: DataFrame, scratch: Scratch, split: Splitter, block_bytes
     return scratch.bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
 
-def map_blocks(blocks: DataFrame, function: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    def one_by_one(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for position in range(batch.num_rows):
-            yield from function(Block(batch.slice(position, 1).to_pylist()[0]))
+def _each(batch: pa.RecordBatch) -> Iterator[Block]:
+    return (Block(batch.slice(position, 1).to_pylist()[0]) for position in range(batch.num_rows))
+
 
-    return map_batches(blocks, one_by_one, schema)
+def map_blocks(blocks: DataFrame, function: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    return map_batches(blocks, lambda batch: (rows for block in _each(batch) for rows in function(block)), schema)
 
 
 def shard_count(blocks: DataFrame, keys: int, per_shard: int) -> int:
@@ -180,15 +181,19 @@ class Tokenized(NamedTuple):
     def map(self, function: Callable[[Block, pa.ListArray], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Call ``function`` with every block and the ids of each of its distinct words."""
         shards = self.shards
+        return map_blocks(self.blocks, lambda block: function(block, _word_ids(block, shards)), schema)
+
+    def total(self, function: Callable[[Block, pa.ListArray], np.ndarray], size: int) -> np.ndarray:
+        """Like ``map``, for the sum of vectors of one size."""
+        shards = self.shards
+        return total(self.blocks, lambda batch: sum(function(b, _word_ids(b, shards)) for b in _each(batch)), (size,))
 
-        def with_ids(block: Block):
-            asked = np.argsort(_owners(block.words(), shards), kind="stable")
-            answer_of = np.empty_like(asked)
-            answer_of[asked] = np.arange(len(asked))
-            ids = nest(block.answers("tokens", "ids"), block.answers("tokens", "lengths"))
-            return function(block, ids.take(answer_of))
 
-        return map_blocks(self.blocks, with_ids, schema)
+def _word_ids(block: Block, shards: int) -> pa.ListArray:
+    asked = np.argsort(_owners(block.words(), shards), kind="stable")
+    answer_of = np.empty_like(asked)
+    answer_of[asked] = np.arange(len(asked))
+    return nest(block.answers("tokens", "ids"), block.answers("tokens", "lengths")).take(answer_of)
 
 
 def document_ids(block: Block, word_ids: pa.ListArray) -> pa.ListArray:

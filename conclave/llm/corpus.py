@@ -1,9 +1,14 @@
-"""The table of documents: its text column, its identity, and choosing rows of it by id."""
+"""The table of documents: its text column, its identity, sums over it, and choosing rows of it by id."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conclave.runtime.joins import broadcast_if_small
+from conclave.runtime.tasks import aggregate_batches
 from conclave.runtime.workspace import checkpoint, fresh_name, spread
 
 
@@ -18,6 +23,17 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *more))
 
 
+def total(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of an array of fixed shape over all batches. Each task sends one array."""
+    totals = aggregate_batches(
+        rows,
+        lambda batch: [(0, partial(batch))],
+        partitions=max(1, rows.rdd.getNumPartitions()),
+        result_bytes=8 * int(np.prod(shape)),
+    )
+    return totals.get(0, np.zeros(shape))
+
+
 def _by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = fresh_name("listed")
     return docs.join(broadcast_if_small(ids.toDF(listed)), F.col("doc_id") == F.col(listed), how)

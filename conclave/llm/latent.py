@@ -1,6 +1,5 @@
 """TF-IDF vectors of passages, and a latent space for them by randomised SVD (Halko, Martinsson and Tropp, 2011)."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -8,8 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from conclave.llm.corpus import total
 from conclave.llm.words import Words, bounds, places, slices
-from conclave.runtime.tasks import aggregate_batches, matrix
+from conclave.runtime.tasks import matrix
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -58,17 +58,6 @@ class Strides(NamedTuple):
         return cls(padded.reshape(-1, STRIDE), np.repeat(np.arange(len(counts)), rows))
 
 
-def _total(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of an array of fixed shape over all batches."""
-    totals = aggregate_batches(
-        rows,
-        lambda batch: [(0, partial(batch))],
-        partitions=max(1, rows.rdd.getNumPartitions()),
-        result_bytes=8 * int(np.prod(shape)),
-    )
-    return totals.get(0, np.zeros(shape))
-
-
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """Each term's IDF over every stretch of ``STRIDE`` words of every ``text``. That of the padding is 0."""
 
@@ -81,7 +70,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         return counts
 
     # The padding's place counts the stretches themselves.
-    counts = _total(texts, count, (TERMS,))
+    counts = total(texts, count, (TERMS,))
     weights = np.log((counts[0] + 1) / (counts + 1)) + 1
     weights[0] = 0
     return weights.astype(np.float32)
@@ -108,7 +97,7 @@ def randomized_svd(
                 np.add.at(product, columns, values * projected)
             return product
 
-        product = _total(passages, partial, basis.shape)
+        product = total(passages, partial, basis.shape)
         shared.destroy()
         return product
 

@@ -85,16 +85,13 @@ def _encode(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
 def _rank_tokens(corpus: Tokenized, size: int, end_id: int) -> np.ndarray:
     """All ``size`` ids, the commonest first; of equally common ones the smallest."""
 
-    def count(block: Block, word_ids: pa.ListArray):
+    def count(block: Block, word_ids: pa.ListArray) -> np.ndarray:
         uses = np.repeat(np.bincount(block.codes(), minlength=len(word_ids)), np.diff(word_ids.offsets))
         counts = np.bincount(word_ids.flatten().to_numpy(), uses, size).astype(np.int64)
         counts[end_id] += block.row["n_docs"]
-        yield record_batch(token=np.flatnonzero(counts), uses=counts[counts > 0])
+        return counts
 
-    counted = corpus.map(count, "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.zeros(size, np.int64)
-    uses[counted["token"].to_numpy()] = counted["uses"].to_numpy()
-    return np.argsort(-uses, kind="stable").astype("<u4")
+    return np.argsort(-corpus.total(count, size), kind="stable").astype("<u4")
 
 
 def _with_starts(shards: DataFrame) -> DataFrame:
