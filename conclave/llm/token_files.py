@@ -24,10 +24,10 @@ from tokenizers import Tokenizer
 
 from conclave.errors import InvalidData
 from conclave.llm import stream_vbyte
-from conclave.llm.blocks import BLOCK_BYTES, Block, Tokenized, at_spaces, document_ids, store_blocks, tokenize
+from conclave.llm.blocks import BLOCK_BYTES, Block, Splitter, Tokenized, at_spaces, document_ids, store_blocks, tokenize
 from conclave.llm.corpus import one_row_per_id, texts
 from conclave.llm.vocabulary import broadcast_file, load_tokenizer
-from conclave.llm.words import bounds, slices
+from conclave.llm.words import bounds, from_raw, raw, slices
 from conclave.runtime import files
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.tasks import map_batches, nest, record_batch
@@ -37,6 +37,7 @@ MAGIC = b"SVBTOK01"
 HEADER = struct.Struct("<8sQQQ")
 ENCODED_BYTES = 64 << 10
 SHARDS_PER_TASK = 8
+SPACES, MARKS = " \t\n\v\f\r", ".,;:!?"
 
 
 def encode_shard(doc_ids: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> bytes:
@@ -55,23 +56,38 @@ def decode_shard(content: bytes, id_of_rank: np.ndarray) -> tuple[np.ndarray, np
     return doc_ids.view("<i8"), counts.view("<u4"), id_of_rank.take(stream_vbyte.decode(control, data, tokens))
 
 
-def _ignores_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether ASCII white space only ever separates, so that a text's ids are those of its words in a row."""
+def _whole(column: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    return column.cast(pa.string()), np.ones(len(column), np.int64)
 
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or any(content.split() != [content] for content in added):
-        return False
-    words = ["a", "b", "1", "2", ".", ","]
-    apart = [piece for word in words for piece in pieces(word)]
-    return all(pieces(gap + gap.join(words) + gap) == apart for gap in [*" \t\n\v\f\r", "  ", "\r\n"])
+def _at_spaces_and_marks(column: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """Like ``at_spaces``, with a further cut before one of the ``MARKS`` that ends a word after an ASCII letter."""
+    words, counts = at_spaces(column)
+    data, offsets = raw(words)
+    lasts = offsets[1:] - 1
+    is_cut = np.isin(data[lasts], list(MARKS.encode())) & (lasts > offsets[:-1])
+    is_cut &= (data[lasts - 1] | 0x20) - np.uint8(ord("a")) < 26
+    cut_words = np.flatnonzero(is_cut)
+    more = np.diff(np.searchsorted(cut_words, bounds(counts)))
+    return from_raw(data, np.insert(offsets, cut_words + 1, lasts[cut_words])), counts + more
 
 
-def _whole(column: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    return column.cast(pa.string()), np.ones(len(column), np.int64)
+def _finest_split(tokenizer: Tokenizer) -> Splitter:
+    """The most cuts that the tokenizer makes anyway, so that a text's ids are those of its parts in a row."""
+
+    def pieces(*parts: str) -> list[str]:
+        parts = map(tokenizer.normalizer.normalize_str, parts) if tokenizer.normalizer else parts
+        return [piece for part in parts for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+
+    words = ["a", "b", "1", "2", ".", ","]
+    in_added = set("".join(token.content for token in tokenizer.get_added_tokens_decoder().values()))
+    if tokenizer.pre_tokenizer is None or in_added & set(SPACES):
+        return _whole
+    if any(pieces(gap + gap.join(words) + gap) != pieces(*words) for gap in [*SPACES, "  ", "\r\n"]):
+        return _whole
+    if in_added & set(MARKS) or any(pieces(f"a{mark}") != pieces("a", mark) for mark in MARKS):
+        return at_spaces
+    return _at_spaces_and_marks
 
 
 def _encode(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
@@ -123,7 +139,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, bloc
 
     with Scratch(spark, "tokens") as scratch:
         ordered = texts(one_row_per_id(docs), F.lit(0).alias("kind")).orderBy("doc_id")
-        blocks = store_blocks(ordered, scratch, at_spaces if _ignores_spaces(loaded) else _whole, block_bytes)
+        blocks = store_blocks(ordered, scratch, _finest_split(loaded), block_bytes)
         corpus = tokenize(blocks, scratch, lambda words: _encode(load_tokenizer(content.value), words))
         id_of_rank = _rank_tokens(corpus, size, end_id)
         rank_of_id = np.argsort(id_of_rank).astype(np.uint32)

@@ -12,7 +12,7 @@ from conclave.llm.vocabulary import read_file
 from tests.llm.samples import by_id, documents, odd_texts, prose, with_odd_ids
 
 TEXTS = {(-7919 * seed) % 1000 - 500: " ".join(prose(seed, 150)) for seed in range(40)} | odd_texts(2**40)
-TEXTS[777] = "It's 1,024<|endoftext|> e\u0301 \u0301x ΣΑΣ\u2003don't\x1cstop"
+TEXTS[777] = "It's 1,024<|endoftext|> e\u0301 \u0301x ΣΑΣ\u2003don't\x1cstop, a. . b., c'd! é. e.\u0301 3. ,"
 
 
 @given(strategies.lists(strategies.integers(0, 32).flatmap(lambda bits: strategies.integers(0, 2**bits - 1))))
