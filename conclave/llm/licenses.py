@@ -39,17 +39,15 @@ def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
-def _notices(files: DataFrame) -> DataFrame:
+def _notices(files: DataFrame, cue: str) -> DataFrame:
     """``doc_id, notice, text``, where ``notice`` is the digest of the text."""
-    speaking = files.where(F.col("text").rlike(CUE))
+    is_license_file = F.col("path").rlike(LICENSE_FILE)
+    speaking = files.where(F.col("text").rlike(cue) | is_license_file)
     speaking = speaking.withColumn("text", F.explode(F.array(F.regexp_replace("text", COPYRIGHT, ""))))
-    parts = F.concat(
-        F.split("text", SENTENCE_END),
-        F.split("text", PARAGRAPH_END),
-        F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0),
-        F.array(F.when(F.col("path").rlike(LICENSE_FILE), F.col("text"))),
-    )
-    notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(CUE)))
+    blocks = F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0)
+    parts = F.concat(F.split("text", SENTENCE_END), F.split("text", PARAGRAPH_END), blocks)
+    whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
+    notices = F.array_union(F.filter(parts, lambda part: part.rlike(cue)), whole)
     return speaking.select("doc_id", F.explode(notices).alias("text")).withColumn("notice", F.unhex(F.md5("text")))
 
 
@@ -106,18 +104,21 @@ def _inherited(files: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(nearest.agg(F.max_by("above", "depth").alias("above")))
 
 
-def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6, cue: str = CUE
+) -> DataFrame:
     """Per file ``doc_id, path, license, family, origin, source_path, cosine``.
 
     ``origin`` is ``notice``, ``inherited`` or ``none``, and ``source_path`` names the file that decided. Of a file's
     notices a grant outranks "all rights reserved", and then the one with the most evidence wins. Files without a
-    recognised licence get ``NOASSERTION``. ``templates`` has ``license, family, text``.
+    recognised licence get ``NOASSERTION``. ``templates`` has ``license, family, text``, and ``cue`` is the pattern
+    by which a part of an ordinary file becomes a notice.
     """
     if templates is None:
         templates = small_table("license string, family string, text string", standard_templates())
     files = texts(one_row_per_id(files), F.col("path").cast("string").alias("path"))
     with Scratch(files.sparkSession, "licenses") as scratch:
-        notices = scratch.table(_notices(files))
+        notices = scratch.table(_notices(files, cue))
         distinct = notices.select("notice", "text").distinct()
         matches = scratch.table(match_notices(distinct, templates, min_cosine, scratch))
         ranked = F.struct((F.col("license") != RESERVED).alias("grants"), "evidence", "license", "family", "cosine")
