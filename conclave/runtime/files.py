@@ -65,13 +65,18 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def finished(self) -> Iterator[tuple[int, str]]:
-        """The number and folder of each finished version, newest first."""
+    def attempts(self) -> Iterator[tuple[int, str]]:
+        """The number and folder of each version, finished or not, newest first."""
         for name in reversed(names(self.spark, self.folder)):
-            number = name.partition("-")[0]
-            if number.isdigit() and exists(self.spark, f"{self.folder}/{name}/{SUCCESS}"):
+            if (number := name.partition("-")[0]).isdigit():
                 yield int(number), f"{self.folder}/{name}"
 
+    def is_finished(self, attempt: str) -> bool:
+        return exists(self.spark, f"{attempt}/{SUCCESS}")
+
+    def finished(self) -> Iterator[tuple[int, str]]:
+        return ((number, folder) for number, folder in self.attempts() if self.is_finished(folder))
+
     def latest(self) -> str | None:
         return next((folder for _, folder in self.finished()), None)
 
@@ -84,5 +89,5 @@ class Versions:
         return f"{self.folder}/{version:010d}-{uuid.uuid4().hex[:12]}"
 
     def finish(self, attempt: str) -> None:
-        if not exists(self.spark, f"{attempt}/{SUCCESS}"):
+        if not self.is_finished(attempt):
             write_bytes(self.spark, f"{attempt}/{SUCCESS}", b"")

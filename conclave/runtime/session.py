@@ -1,7 +1,5 @@
 """A session with settings that suit jobs of many short passes. The library works in any other session too."""
 
-import os
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,14 +15,7 @@ SETTINGS = {
     ),
 }
 
-# On one machine the JVM's optimising compiler takes more from the tasks than it wins back in a short run.
-SINGLE_MACHINE = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count()),
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-}
-
 
 def build_session(name: str = "conclave", master: str | None = None, **settings: str) -> SparkSession:
     builder = SparkSession.builder.appName(name)
-    local = SINGLE_MACHINE if master and master.partition("[")[0] == "local" else {}
-    return (builder.master(master) if master else builder).config(map=SETTINGS | local | settings).getOrCreate()
+    return (builder.master(master) if master else builder).config(map=SETTINGS | settings).getOrCreate()

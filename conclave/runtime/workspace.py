@@ -31,15 +31,17 @@ _serial = itertools.count()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Where that is unset, it is a folder in the session's warehouse, which executors share as well. On a single
-    machine the environment variable ``CONCLAVE_WORK_DIR`` may name another.
+    Only a single-machine session may go without one. It then works in the folder that the environment variable
+    ``CONCLAVE_WORK_DIR`` names, or else in one inside its warehouse.
     """
     context = spark.sparkContext
     with _lock:
         named = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            local = context.master.partition("[")[0] == "local" and os.environ.get("CONCLAVE_WORK_DIR")
-            context.setCheckpointDir(named or local or f"{spark.conf.get('spark.sql.warehouse.dir')}/conclave-work")
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/conclave-work"
+            context.setCheckpointDir(named or os.environ.get("CONCLAVE_WORK_DIR", in_warehouse))
         return (named or context.getCheckpointDir()).rstrip("/")
 
 
