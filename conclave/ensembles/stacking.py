@@ -16,7 +16,7 @@ from conclave.learners.forest import DecisionTree, RandomForest
 from conclave.learners.knn import NearestNeighbors
 from conclave.learners.logistic import LogisticRegression
 from conclave.learners.panel import Chain, Panel, result_of
-from conclave.learners.svm import AS_MEMBER, SupportVectorMachine
+from conclave.learners.svm import SupportVectorMachine
 from conclave.learners.training import Sample, TrainingSet
 from conclave.operators.labels import Classes
 from conclave.operators.scaling import FeatureView
@@ -29,7 +29,7 @@ METHODS = ("probabilities", "decisions", "choice")
 def default_bases() -> dict[str, Learner]:
     return {
         "forest": RandomForest(),
-        "svm": SupportVectorMachine(standardize=False, probability=True, **AS_MEMBER),
+        "svm": SupportVectorMachine(standardize=False, probability=True),
         "knn": NearestNeighbors(),
         "nb": NaiveBayes(var_smoothing=1e-9),
         "tree": DecisionTree(),

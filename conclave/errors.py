@@ -1,5 +1,7 @@
 """Errors that callers are expected to handle."""
 
+import warnings
+
 
 class InvalidData(ValueError):
     """The table does not meet an operator's requirements."""
@@ -9,6 +11,10 @@ class FitError(ValueError):
     """The table is well formed, but this learner cannot be fitted on it."""
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit ran into one of its limits. The model is usable, but it is not the optimum that was asked for."""
+
+
 def require_choice(name: str, value: object, choices) -> None:
     """Refuse a setting that is not one of the known ones, instead of silently picking a default."""
     if value not in choices:
@@ -19,3 +25,8 @@ def require_positive(**settings: float) -> None:
     for name, value in settings.items():
         if not value > 0:
             raise ValueError(f"{name} must be positive, got {value!r}")
+
+
+def warn_unconverged(what: str, converged) -> None:
+    if missed := len(converged) - sum(converged):
+        warnings.warn(f"{missed} of {len(converged)} {what} stopped short of their tolerance", ConvergenceWarning, 3)

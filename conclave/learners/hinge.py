@@ -3,11 +3,15 @@
 The hinge is rounded off to a hyperbola whose width shrinks as the fit proceeds. Its curvature is taken from
 the primal-dual linearisation of Chan, Golub and Mulet (1999), which lets full Newton steps through where
 rows cross the margin. A fit takes ten to thirty passes, shared by all class pairs, folds and members.
+
+A machine starts with a Hessian that is dense among its leading components and diagonal beyond, which is cheap to
+send. Once a step fails or progress is slow, it takes the whole Hessian. That depends on its own course alone, so a
+machine comes out the same whatever is fitted beside it.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +22,8 @@ from conclave.learners.lockstep import in_lockstep, shorter_step
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import aggregate_batches, matrix, positions_by_value
 
-HESSIAN_CELLS = 1_000_000
-PASS_COEFFICIENTS = 2_000_000
+LEADING = 64
+CHEAP_PASSES = 16
 STEP_CELLS = 32_768
 TOTALS = 4
 
@@ -42,7 +46,7 @@ class Space:
         return self.kernel_map.products(self.view(features), machines[:, 1:].T) + machines[:, 0]
 
 
-class Contest(NamedTuple):
+class PairProblem(NamedTuple):
     """One machine to fit: class ``upper`` against class ``lower`` under the row weights ``masses[mass]``."""
 
     space: int
@@ -51,19 +55,38 @@ class Contest(NamedTuple):
     upper: int
 
 
+class Machine(NamedTuple):
+    """The intercept comes first among the coefficients."""
+
+    coefficients: np.ndarray
+    objective: float
+    converged: bool
+
+
 class _Trial(NamedTuple):
     point: np.ndarray
     width: float
     last_point: np.ndarray
     last_width: float
     steps: int
+    lead: int
+
+
+@lru_cache(maxsize=4)
+def _triangle(size: int) -> np.ndarray:
+    """Flags for the cells of a symmetric matrix that are sent."""
+    return np.tri(size, dtype=bool)
+
+
+def _line_length(size: int, lead: int) -> int:
+    return TOTALS + 2 * size - lead + lead * (lead + 1) // 2
 
 
 def _class_sums(design, weights, signs, trial: _Trial, lead: int) -> np.ndarray:
     """Sums over the rows of one class, with a line per machine that the class takes part in.
 
     A line holds the loss at both widths, the exact hinge loss and its linearisation, then the gradient, the
-    Hessian's diagonal beyond the ``lead`` leading components, and its block among those.
+    Hessian's diagonal beyond the ``lead`` leading components, and the lower half of its block among those.
     """
     slack = 1 - signs * (trial.point @ design.T)
     last_slack = 1 - signs * (trial.last_point @ design.T)
@@ -79,88 +102,113 @@ def _class_sums(design, weights, signs, trial: _Trial, lead: int) -> np.ndarray:
 
     losses = slack + radius, slack + np.sqrt(slack**2 + trial.last_width**2), 2 * np.maximum(slack, 0)
     totals = [np.einsum("ij,ij->i", weights, loss) / 2 for loss in losses] + [np.einsum("ij,ij->i", pull, slack)]
-    blocks = np.empty((len(signs), lead, lead))
-    telling = curvature > 1e-2 * curvature.mean(axis=1, keepdims=True)
-    for block, rows, root in zip(blocks, telling, np.sqrt(curvature)):
-        leading = design[rows, :lead] * root[rows, None]
-        np.matmul(leading.T, leading, out=block)
-    diagonal = curvature @ np.square(design[:, lead:])
-    return np.column_stack([*totals, -signs * (pull @ design), diagonal, blocks.reshape(len(signs), -1)])
+    vectors = np.column_stack([*totals, -signs * (pull @ design), curvature @ np.square(design[:, lead:])])
+    lines = np.empty((len(signs), _line_length(design.shape[1], lead)))
+    lines[:, : vectors.shape[1]] = vectors
+    for line, root in zip(lines, np.sqrt(curvature)):
+        leading = design[root > 0, :lead]
+        leading *= root[root > 0, None]
+        line[vectors.shape[1] :] = (leading.T @ leading)[_triangle(lead)]
+    return lines
+
+
+class _Team(NamedTuple):
+    """Machines of one space whose Hessians have one shape, with an entry per machine in each array."""
+
+    keys: np.ndarray
+    mass: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+    trial: _Trial
+    lead: int
+
+    def sums(self, classes: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """A line per machine, from each class's index, design and masses."""
+        sums = np.zeros((len(self.keys), _line_length(self.trial.point.shape[1], self.lead)))
+        for target, design, masses in classes:
+            at = np.flatnonzero((self.lower == target) | (self.upper == target))
+            step = max(1, STEP_CELLS // len(design))
+            for some in (at[first : first + step] for first in range(0, len(at), step)):
+                signs = np.where(self.upper[some, None] == target, 1.0, -1.0)
+                part = _Trial(*(values[some] for values in self.trial))
+                for machine, line in zip(some, _class_sums(design, masses[self.mass[some]], signs, part, self.lead)):
+                    sums[machine] += line
+        return sums
 
 
 def _search(size: int, tol: float, max_iter: int):
     ridge = np.append(0.0, np.ones(size - 1))
-    trial = _Trial(np.zeros(size), 1.0, np.zeros(size), 1.0, 0)
-    sums, lead = yield trial
-    best, passes = (trial.point, np.inf), 1
+    trial = _Trial(np.zeros(size), 1.0, np.zeros(size), 1.0, 0, min(LEADING, size))
+    sums = yield trial
+    best, passes = Machine(trial.point, np.inf, False), 1
     while True:
-        point, width = trial.point, trial.width
+        point, width, lead = trial.point, trial.width, trial.lead
         penalty = ridge @ np.square(point) / 2
-        totals, gradient, diagonal, block = np.split(sums, np.cumsum([TOTALS, size, size - lead]))
+        totals, gradient, diagonal, half = np.split(sums, np.cumsum([TOTALS, size, size - lead]))
         smooth, _, hinge, linearised = totals
-        best = min(best, (point, hinge + penalty), key=lambda candidate: candidate[1])
+        best = min(best, Machine(point, hinge + penalty, False), key=lambda machine: machine.objective)
 
-        gradient = gradient + ridge * point
-        block = block.reshape(lead, lead) + np.diag(ridge[:lead] + 1e-9)
+        gradient, block = gradient + ridge * point, np.empty((lead, lead))
+        block[_triangle(lead)] = block.T[_triangle(lead)] = half
+        block[range(lead), range(lead)] += ridge[:lead] + 1e-9
         move = -np.append(np.linalg.solve(block, gradient[:lead]), gradient[lead:] / (diagonal + 1))
+        # Thousands of searches wait side by side, and none may hold on to its Hessian meanwhile.
+        del sums, totals, diagonal, half, block
 
         # What the rounding costs and what a step promises add up to an estimate of the duality gap.
         rounding, promised, allowed = hinge - linearised, -gradient @ move, tol * (hinge + penalty) + 1e-9
         if rounding + promised <= allowed:
-            return best
+            return best._replace(converged=True)
         narrower = width / 2 if rounding > allowed / 2 and promised < 2 * rounding else width
         step, steps = 1.0, trial.steps + 1
         while True:
             if passes >= max_iter:
                 return best
-            trial = _Trial(point + step * move, narrower, point, width, steps)
-            sums, lead = yield trial
+            lead = size if step < 1 or passes >= CHEAP_PASSES else lead
+            trial = _Trial(point + step * move, narrower, point, width, steps, lead)
+            sums = yield trial
             passes += 1
             added = ridge @ np.square(trial.point) / 2 - penalty
             change = sums[1] + added - smooth
             if sums[2] + added < hinge or change <= -1e-4 * step * promised:
                 break
-            step = shorter_step(step, promised, change)
+            step, sums = shorter_step(step, promised, change), None
 
 
 def fit_machines(
-    rows: DataFrame, partitions: int, spaces: Sequence[Space], contests: Sequence[Contest], c, tol, max_iter
-) -> list[tuple[np.ndarray, float]]:
-    """Coefficients (intercept first) and objective per contest, on rows of ``features, target, masses``."""
-    widest = max(space.size for space in spaces)
+    rows: DataFrame, partitions: int, spaces: Sequence[Space], problems: Sequence[PairProblem], c, tol, max_iter
+) -> list[Machine]:
+    """A machine per problem, on rows of ``features, target, masses``."""
     shared = rows.sparkSession.sparkContext.broadcast(spaces)
 
+    def sum_bytes(trial: _Trial) -> int:
+        return 8 * _line_length(len(trial.point), trial.lead)
+
     def one_pass(trials: dict[int, _Trial]):
-        most = max(2, math.isqrt(HESSIAN_CELLS // len(trials)))
-        keys = np.array(list(trials))
-        table, work = np.array([contests[key] for key in keys]), []
-        for space, at in positions_by_value(table[:, 0]):
-            stacked = (np.reshape(values, (len(at), -1)) for values in zip(*(trials[key] for key in keys[at])))
-            work.append((space, keys[at], *table[at, 1:].T, _Trial(*stacked)))
+        keys, leads = np.array(list(trials)), np.array([trial.lead for trial in trials.values()])
+        table, work = np.array([problems[key] for key in keys]), {}
+        for space, in_space in positions_by_value(table[:, 0]):
+            for lead, at in positions_by_value(leads[in_space]):
+                at = in_space[at]
+                stacked = (np.reshape(values, (len(at), -1)) for values in zip(*(trials[key] for key in keys[at])))
+                work.setdefault(space, []).append(_Team(keys[at], *table[at, 1:].T, _Trial(*stacked), lead))
 
         def partials(batch):
             features, masses = matrix(batch["features"]), c * matrix(batch["masses"]).T
-            by_class = list(positions_by_value(batch["target"].to_numpy()))
-            for number, machines, mass, lower, upper, trial in work:
-                space = shared.value[number]
-                lead, used = min(most, space.size), masses[np.unique(mass)].any(axis=0)
-                sums = np.zeros((len(machines), TOTALS + 2 * space.size - lead + lead * lead))
-                for target, own in by_class:
-                    at, own = np.flatnonzero((lower == target) | (upper == target)), own[used[own]]
-                    if len(at) and len(own):
-                        design = space.design(features[own])
-                        for some in np.array_split(at, min(len(at), len(at) * len(own) // STEP_CELLS + 1)):
-                            signs = np.where(upper[some, None] == target, 1.0, -1.0)
-                            part = _Trial(*(values[some] for values in trial))
-                            sums[some] += _class_sums(design, masses[np.ix_(mass[some], own)], signs, part, lead)
-                yield from zip(machines.tolist(), sums)
-
-        result_bytes = 8 * len(trials) * (TOTALS + 2 * widest + min(most, widest) ** 2)
-        found = aggregate_batches(rows, partials, partitions=partitions, result_bytes=result_bytes)
-        return {key: (sums, min(most, len(trials[key].point))) for key, sums in found.items()}
+            by_class = dict(positions_by_value(batch["target"].to_numpy()))
+            for space, teams in work.items():
+                used = masses[np.unique(np.concatenate([team.mass for team in teams]))].any(axis=0)
+                playing = np.concatenate([side for team in teams for side in (team.lower, team.upper)])
+                own = {target: at[used[at]] for target, at in by_class.items() if target in playing and used[at].any()}
+                classes = [(k, shared.value[space].design(features[at]), masses[:, at]) for k, at in own.items()]
+                for team in teams:
+                    yield from zip(team.keys.tolist(), team.sums(classes))
+
+        result_bytes = sum(map(sum_bytes, trials.values()))
+        return aggregate_batches(rows, partials, partitions=partitions, result_bytes=result_bytes)
 
     try:
-        searches = [_search(spaces[contest.space].size, tol, max_iter) for contest in contests]
-        return in_lockstep(searches, one_pass, at_once=max(1, PASS_COEFFICIENTS // widest))
+        searches = [_search(spaces[problem.space].size, tol, max_iter) for problem in problems]
+        return in_lockstep(searches, one_pass, sum_bytes)
     finally:
         shared.destroy()

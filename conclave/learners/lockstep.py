@@ -4,17 +4,21 @@ from collections.abc import Callable, Generator, Sequence
 
 import numpy as np
 
+PASS_BYTES = 64 << 20
 
-def in_lockstep(searches: Sequence[Generator], one_pass: Callable[[dict], dict], at_once: int) -> list:
+
+def in_lockstep(searches: Sequence[Generator], one_pass: Callable[[dict], dict], sum_bytes: Callable) -> list:
     """Run the searches to their ends and return their results.
 
-    A search yields the point at which it needs sums over the rows, and is sent those sums. ``one_pass`` gets
-    the points of up to ``at_once`` searches by position, and computes all their sums in one Spark job.
+    A search yields the point at which it needs sums over the rows, and is sent those sums. ``one_pass`` gets the
+    points of several searches by position, as many as have ``PASS_BYTES`` of sums, and computes those in one Spark
+    job. What a search is sent does not depend on the others.
     """
     waiting = {at: next(search) for at, search in enumerate(searches)}
     results = [None] * len(searches)
     while waiting:
-        points = dict(list(waiting.items())[:at_once])
+        fitting = np.searchsorted(np.cumsum([sum_bytes(point) for point in waiting.values()]), PASS_BYTES)
+        points = dict(list(waiting.items())[: max(1, fitting)])
         sums = one_pass(points)
         for at in points:
             try:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conclave.errors import FitError, require_choice, require_positive
+from conclave.errors import FitError, require_choice, require_positive, warn_unconverged
 from conclave.functions.arrays import constant
 from conclave.learners.base import Learner
 from conclave.learners.newton import Likelihood, Optimum, maximize
@@ -18,8 +18,7 @@ from conclave.learners.training import Sample, TrainingSet
 from conclave.operators.labels import ClassWeight
 from conclave.operators.scaling import FeatureView
 
-# Beyond this many coefficients a Hessian costs more than the passes it saves, and MLlib takes over.
-NEWTON_COEFFICIENTS = 1500
+NEWTON_COEFFICIENTS = 2500
 
 
 @dataclass(eq=False)
@@ -33,6 +32,7 @@ class LogisticMember:
     against_rest: bool
     objective: float
     iterations: int
+    converged: bool = True
 
     def predict(self, features: np.ndarray) -> Outputs:
         # Unlike a matrix product, ``einsum`` rounds a row alike wherever it stands in the batch.
@@ -61,7 +61,10 @@ class LogisticRegression(Learner):
     ``penalty``      ``l2`` (half the squared coefficients), ``l1``, ``elasticnet`` (mixed by ``l1_ratio``)
                      or ``none``
     ``multi_class``  ``multinomial``, or ``ovr`` for one model per class against the rest
-    ``tol``          stop once a step promises less than this share of the objective
+    ``solver``       ``newton`` shares about ten passes among all folds and members. ``lbfgs`` is MLlib's, one fit
+                     after another, for models of over ``NEWTON_COEFFICIENTS``, whose Hessian is too large.
+    ``tol``          stop once a step promises (``newton``) or gains (``lbfgs``) less than this share of the objective
+    ``max_iter``     the most steps. A fit that they cut short warns, and its member is not ``converged``.
     """
 
     c: float = 1.0
@@ -71,12 +74,14 @@ class LogisticRegression(Learner):
     fit_intercept: bool = True
     class_weight: ClassWeight = None
     standardize: bool = False
+    solver: str = "newton"
     tol: float = 1e-9
     max_iter: int = 1000
 
     def check_settings(self):
         require_choice("penalty", self.penalty, ("l2", "l1", "elasticnet", "none"))
         require_choice("multi_class", self.multi_class, ("multinomial", "ovr"))
+        require_choice("solver", self.solver, ("newton", "lbfgs"))
         require_positive(c=self.c, tol=self.tol, max_iter=self.max_iter)
         if not 0 <= self.l1_ratio <= 1:
             raise ValueError(f"l1_ratio must lie from 0 to 1, got {self.l1_ratio}")
@@ -92,7 +97,7 @@ class LogisticRegression(Learner):
         views, counts = training.views(samples, self.standardize), training.class_counts(samples)
         problems = [self._problems(training, *settings) for settings in zip(views, masses, counts)]
         flat = [(sample, problem) for sample, some in zip(samples, problems) for problem in some]
-        if all(np.prod(problem.shape) <= NEWTON_COEFFICIENTS for _, problem in flat):
+        if self.solver == "newton":
             optima = iter(self._by_newton(training, rows, flat))
         else:
             optima = (self._by_mllib(rows, problem) for _, problem in flat)
@@ -100,6 +105,7 @@ class LogisticRegression(Learner):
             _member(view, count > 0, [next(optima) for _ in some], sparse=self._mix[1] > 0)
             for view, count, some in zip(views, counts, problems)
         ]
+        warn_unconverged("logistic regressions", [member.converged for member in members])
         return LogisticPanel(training.width, members)
 
     def _problems(self, training, view: FeatureView, mass: int, counts: np.ndarray) -> list[Likelihood]:
@@ -117,6 +123,8 @@ class LogisticRegression(Learner):
 
     def _by_newton(self, training, rows: DataFrame, problems: list[tuple[Sample, Likelihood]]) -> list[Optimum]:
         """Solve on standardized features, whatever the model uses, with the penalty rescaled to match."""
+        if any(np.prod(problem.shape) > NEWTON_COEFFICIENTS for _, problem in problems):
+            raise FitError(f"the model has over {NEWTON_COEFFICIENTS} coefficients; use solver='lbfgs'")
         inner = []
         for (_, problem), view in zip(problems, training.views([s for s, _ in problems], standardize=True)):
             view = view if self.fit_intercept else replace(view, offset=problem.view.offset)
@@ -150,7 +158,8 @@ class LogisticRegression(Learner):
             tol=self.tol,
         ).fit(table)
         objective, iterations = model.summary.objectiveHistory[-1] * weight, model.summary.totalIterations
-        return Optimum(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), objective, iterations)
+        terms = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+        return Optimum(*terms, objective, iterations, iterations < self.max_iter)
 
 
 def _member(view: FeatureView, known: np.ndarray, optima: list[Optimum], sparse: bool) -> LogisticMember:
@@ -167,4 +176,5 @@ def _member(view: FeatureView, known: np.ndarray, optima: list[Optimum], sparse:
         terms = terms[1:] - terms[:1]
     objective, iterations = sum(o.objective for o in optima), max((o.iterations for o in optima), default=0)
     coefficients, intercepts = terms[:, :-1].copy(), terms[:, -1].copy()
-    return LogisticMember(view, known, coefficients, intercepts, len(optima) > 1, float(objective), iterations)
+    outcome = float(objective), iterations, all(optimum.converged for optimum in optima)
+    return LogisticMember(view, known, coefficients, intercepts, len(optima) > 1, *outcome)

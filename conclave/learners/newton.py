@@ -15,7 +15,6 @@ from conclave.learners.panel import log_softmax
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import aggregate_batches, matrix
 
-PASS_BYTES = 64 << 20
 HESSIAN_ROWS = 1024
 
 
@@ -67,6 +66,7 @@ class Optimum:
     intercepts: np.ndarray
     objective: float
     iterations: int
+    converged: bool
 
 
 def maximize(
@@ -87,7 +87,7 @@ def maximize(
         return aggregate_batches(rows, partials, partitions=partitions, result_bytes=each * len(points))
 
     searches = [_search(problem, intercept, tol, max_iter) for problem in problems]
-    return in_lockstep(searches, one_pass, at_once=max(1, PASS_BYTES // each))
+    return in_lockstep(searches, one_pass, lambda _: each)
 
 
 def _search(problem: Likelihood, intercept: bool, tol: float, max_iter: int):
@@ -101,14 +101,15 @@ def _search(problem: Likelihood, intercept: bool, tol: float, max_iter: int):
     point, iterations = np.zeros(scores * terms), 0
     sums = yield point
     objective = first_objective = penalised(sums, point)
-    while iterations < max_iter:
+    while True:
         gradient = sums[1 : len(point) + 1] + ridge * point
         hessian = sums[len(point) + 1 :].reshape(len(point), -1)
         # A trace of damping makes the system solvable despite repeated features and the softmax's free shift.
         hessian = hessian + np.diag(ridge + 1e-12 * hessian.diagonal().max() + 1e-100)
         aim = _quadratic_minimum(point, gradient, hessian, lasso, movable)
         promised = gradient @ (point - aim) + lasso @ (np.abs(point) - np.abs(aim))
-        if promised <= tol * (objective + 1e-4 * first_objective):
+        converged = bool(promised <= tol * (objective + 1e-4 * first_objective))
+        if converged or iterations >= max_iter:
             break
         step, trial = 1.0, aim
         while step > 1e-12:
@@ -122,7 +123,7 @@ def _search(problem: Likelihood, intercept: bool, tol: float, max_iter: int):
             break
         point, objective, iterations = trial, objective + change, iterations + 1
     found = point.reshape(scores, terms)
-    return Optimum(found[:, :-1], found[:, -1], float(objective), iterations)
+    return Optimum(found[:, :-1], found[:, -1], float(objective), iterations, converged)
 
 
 def _quadratic_minimum(start, gradient, hessian, lasso, movable) -> np.ndarray:

@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import functions as F
 
-from conclave.errors import require_choice, require_positive
+from conclave.errors import require_choice, require_positive, warn_unconverged
 from conclave.functions.arrays import constant, indexes
 from conclave.functions.draws import random_key, uniform
 from conclave.functions.kernels import KERNELS, Kernel, KernelMap
 from conclave.learners.base import Learner
-from conclave.learners.hinge import Contest, Space, fit_machines
+from conclave.learners.hinge import PairProblem, Space, fit_machines
 from conclave.learners.newton import Likelihood, maximize
 from conclave.learners.panel import SCORE_ROWS, CompactPanel, Outputs
 from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
@@ -24,9 +24,6 @@ from conclave.runtime.workspace import cached, fresh_name
 # With more samples than this, their row weights are worth caching rather than planning anew in each pass.
 MANY_SAMPLES = 32
 
-# A machine that casts one vote among many needn't be solved as finely as one that decides alone.
-AS_MEMBER = {"landmarks": 128, "calibration_folds": 3, "tol": 0.05}
-
 
 def class_pairs(class_count: int) -> list[tuple[int, int]]:
     """The pairs of class indexes, ordered by the lower, then the upper."""
@@ -41,6 +38,7 @@ class SvmMember:
     known: np.ndarray
     machines: np.ndarray
     objectives: np.ndarray
+    converged: bool = True
     sigmoids: np.ndarray | None = None
 
     def decide(self, margins: np.ndarray) -> Outputs:
@@ -111,7 +109,7 @@ class SupportVectorMachine(Learner):
     ``landmarks``    how many training rows span a non-linear kernel; more are closer to exact, and slower
     ``probability``  fit a sigmoid per pair to margins of rows that the machine didn't see (Platt 1999)
     ``tol``          the share by which the objective may exceed its minimum
-    ``max_iter``     the most passes over the rows
+    ``max_iter``     the most passes over the rows. A fit that they cut short warns, and is not ``converged``.
     """
 
     c: float = 1.0
@@ -159,24 +157,26 @@ class SupportVectorMachine(Learner):
         rows, masses = training.weighted(samples)
         known = [counts > 0 for counts in training.class_counts(samples)]
         pairs = class_pairs(training.class_count)
-        contests = [
-            Contest(space, mass, lower, upper)
+        problems = [
+            PairProblem(space, mass, lower, upper)
             for space, mass, has in zip(space_of, masses, known)
             for lower, upper in pairs
             if has[lower] and has[upper]
         ]
         with cached(rows) if len(samples) > MANY_SAMPLES else nullcontext():
-            solved = iter(fit_machines(rows, training.partitions, spaces, contests, self.c, self.tol, self.max_iter))
+            solved = fit_machines(rows, training.partitions, spaces, problems, self.c, self.tol, self.max_iter)
+        warn_unconverged("support vector machines", [machine.converged for machine in solved])
 
-        members = []
+        members, solved = [], iter(solved)
         for space, has in zip(space_of, known):
             machines, objectives = np.zeros((len(pairs), spaces[space].size)), np.zeros(len(pairs))
+            converged = np.ones(len(pairs), bool)
             for at, (lower, upper) in enumerate(pairs):
                 if has[lower] and has[upper]:
-                    machines[at], objectives[at] = next(solved)
+                    machines[at], objectives[at], converged[at] = next(solved)
                 else:
                     machines[at, 0] = float(has[upper]) - float(has[lower])
-            members.append(SvmMember(space, has, machines, objectives))
+            members.append(SvmMember(space, has, machines, objectives, bool(converged.all())))
         return SvmPanel(training.width, members, spaces)
 
     def _spaces(self, training: TrainingSet, regions: Sequence[Sample]) -> list[Space]:
@@ -227,6 +227,7 @@ def _calibrate(panel: SvmPanel, margins: TrainingSet, samples: Sequence[Sample])
             problems.append(Likelihood(columns.only([len(problems)]), mass, targets, weights, no_penalty, no_penalty))
     with cached(rows):
         optima = maximize(rows, margins.partitions, problems, tol=1e-6, max_iter=100)
+    warn_unconverged("calibrations", [optimum.converged for optimum in optima])
     sigmoids = [(optimum.coefficients.item(), optimum.intercepts.item()) for optimum in optima]
     for member, own in zip(panel.members, np.reshape(sigmoids, (len(samples), len(pairs), 2))):
         member.sigmoids = own

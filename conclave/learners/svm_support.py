@@ -1,0 +1,113 @@
+"""Refitting kernel machines on the rows that they rest on.
+
+Random landmarks give nearly the exact machine's predictions, but not its margins: an outlier that would hold itself up
+has no landmark near it. The exact machine is a combination of its own support rows. So each pair's machine takes its
+support rows as landmarks and is fitted again, until it rests on landmarks alone, which proves it exact.
+"""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from conclave.errors import warn_unconverged
+from conclave.functions.draws import scramble
+from conclave.functions.kernels import KernelMap
+from conclave.learners.base import Model, open_for
+from conclave.learners.hinge import Machine, PairProblem, Space, fit_machines
+from conclave.learners.panel import CompactPanel, Outputs
+from conclave.learners.svm import SvmMember, class_pairs
+from conclave.learners.training import Sample
+from conclave.runtime.tasks import aggregate_batches, matrix
+
+SUPPORT_MARGIN = 1.001
+# Rows this close to the margin are likely to become support rows, and taking them now saves a refit.
+NEAR_MARGIN = 1.25
+TOLERANCE = 1e-4
+
+
+@dataclass(eq=False)
+class OwnLandmarks:
+    """Machines with a space for each class pair."""
+
+    voting: SvmMember
+    spaces: list[Space]
+    machines: list[np.ndarray]
+    objectives: np.ndarray
+    converged: bool
+
+    def predict(self, features: np.ndarray) -> Outputs:
+        margins = [space.margins(features, machine[None]) for space, machine in zip(self.spaces, self.machines)]
+        return self.voting.decide(np.hstack(margins))
+
+
+@dataclass(eq=False)
+class RefittedPanel(CompactPanel):
+    outputs = ("choice", "margins", "votes", "decisions")
+    costly = True
+
+
+def _distinct(points: np.ndarray) -> np.ndarray:
+    """Without repeats, in the order of first appearance."""
+    return points[np.sort(np.unique(points, axis=0, return_index=True)[1])]
+
+
+def _near_margins(rows: DataFrame, partitions: int, work: dict, width: int, most: int) -> dict[int, np.ndarray]:
+    """Per machine, up to ``most`` distinct vectors behind their turn: support rows below 1, at random, then others."""
+    shared = rows.sparkSession.sparkContext.broadcast(work)
+
+    def first(*parts: np.ndarray) -> np.ndarray:
+        return np.unique(np.vstack(parts), axis=0)[:most]
+
+    def partials(batch):
+        features, target = matrix(batch["features"]) + 0.0, batch["target"].to_numpy()
+        weighs = matrix(batch["masses"])[:, 0] > 0
+        for at, (pair, space, machine) in shared.value.items():
+            if len(own := np.flatnonzero(np.isin(target, pair) & weighs)):
+                margin = space.margins(features[own], machine[None])[:, 0] * np.where(target[own] == pair[1], 1, -1)
+                lot = scramble(scramble(features[own].view(np.uint64)).sum(axis=1)) / 2.0**65
+                turn = np.where(margin <= SUPPORT_MARGIN, lot, margin)
+                yield at, first(np.column_stack([turn, features[own]])[margin <= NEAR_MARGIN])
+
+    try:
+        size = 8 * len(work) * most * (width + 1)
+        return aggregate_batches(rows, partials, partitions=partitions, result_bytes=size, merge=first)
+    finally:
+        shared.destroy()
+
+
+def refit_on_support(model: Model, fitted_rows: DataFrame, max_landmarks: int) -> Model:
+    """The exact machines behind a kernel model.
+
+    A pair that rests on more than ``max_landmarks`` distinct rows gets that many of them. The model then is not
+    ``converged``, and a warning says so.
+    """
+    learner, (member,), (start,) = model.learner, model.panel.members, model.panel.spaces
+    pairs, tol = class_pairs(len(model.classes)), min(learner.tol, TOLERANCE)
+    spaces, landmarks = [start] * len(pairs), [np.empty((0, model.width))] * len(pairs)
+    machines = [Machine(*found, False) for found in zip(member.machines, member.objectives)]
+    exact, growing = [False] * len(pairs), list(range(len(pairs)))
+
+    with open_for([learner], fitted_rows) as training:
+        rows, (mass,) = training.weighted([learner.weigh(Sample())])
+        while growing:
+            work = {at: (pairs[at], spaces[at], machines[at].coefficients) for at in growing}
+            found, growing = _near_margins(rows, training.partitions, work, model.width, max_landmarks + 1), []
+            for at, near in sorted(found.items()):
+                needed = _distinct(np.vstack([near[near[:, 0] < 1, 1:], landmarks[at]]))
+                exact[at] = 0 < len(needed) == len(landmarks[at])
+                if not exact[at] and len(landmarks[at]) < max_landmarks:
+                    landmarks[at] = _distinct(np.vstack([needed, near[:, 1:]]))[:max_landmarks]
+                    spaces[at] = Space(start.view, KernelMap.around(start.kernel_map.kernel, start.view(landmarks[at])))
+                    growing.append(at)
+            problems = [PairProblem(number, mass, *pairs[at]) for number, at in enumerate(growing)]
+            own, settings = [spaces[at] for at in growing], (learner.c, tol, learner.max_iter)
+            for at, machine in zip(growing, fit_machines(rows, training.partitions, own, problems, *settings)):
+                machines[at] = machine
+
+    coefficients, objectives, converged = zip(*machines)
+    settled = np.logical_and(exact, converged).tolist()
+    warn_unconverged(f"machines refitted on up to {max_landmarks} support rows", settled)
+    voting = replace(member, sigmoids=None)
+    refitted = OwnLandmarks(voting, spaces, list(coefficients), np.array(objectives), all(settled))
+    return replace(model, panel=RefittedPanel(model.width, [refitted]))

@@ -15,7 +15,7 @@ from conclave.learners.bayes import NaiveBayes
 from conclave.learners.forest import RandomForest, RandomForestRegressor
 from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor
 from conclave.learners.logistic import LogisticRegression
-from conclave.learners.svm import AS_MEMBER, SupportVectorMachine
+from conclave.learners.svm import SupportVectorMachine
 
 Roster = dict[str, ml.Estimator]
 
@@ -28,7 +28,7 @@ def all_presets() -> dict[str, Learner]:
     scaled_gaussian = replace(gaussian, standardize=True)
     multinomial, bernoulli = NaiveBayes("multinomial"), NaiveBayes("bernoulli")
     scaled_multinomial = replace(multinomial, standardize=True)
-    scaled_svm = SupportVectorMachine(**AS_MEMBER)
+    scaled_svm = SupportVectorMachine()
     svm = replace(scaled_svm, standardize=False)
     by_features = {"max_features": 0.8, "bootstrap_features": True}
     return {
@@ -46,7 +46,7 @@ def all_presets() -> dict[str, Learner]:
         "balanced_random_forest": replace(forest, class_weight="balanced"),
         "oob_random_forest": replace(forest, oob=True),
         "random_forest_regressor": RandomForestRegressor(),
-        "svm": SupportVectorMachine(),
+        "svm": scaled_svm,
         "adaboost_knn": AdaBoost(Redrawn(NearestNeighbors(k=3, weighting="distance"))),
         "adaboost_weighted_knn": NeighborBoost(),
         "adaboost_lr": AdaBoost(lr, algorithm="binary", weight_scale="sum"),
@@ -55,7 +55,7 @@ def all_presets() -> dict[str, Learner]:
         "adaboost_multinomial_nb": AdaBoost(replace(scaled_multinomial, shift="global"), algorithm="samme.r"),
         "adaboost_bernoulli_nb": AdaBoost(bernoulli, algorithm="samme.r"),
         "adaboost_rf": AdaBoost(replace(small_forest, max_depth=3)),
-        "adaboost_svm": AdaBoost(replace(svm, landmarks=64, tol=0.1)),
+        "adaboost_svm": AdaBoost(svm),
         "bagging_knn": Bagging(scaled_knn),
         "oob_bagging_knn": Bagging(scaled_knn, oob=True),
         "feature_bagging_knn": Bagging(scaled_knn, **by_features),

@@ -4,9 +4,10 @@ from pyspark.errors import PythonException
 from pyspark.ml import Pipeline
 
 from conclave import FitError, InvalidData, LogisticRegression, NaiveBayes, SupportVectorMachine, cross_validate
+from conclave.errors import ConvergenceWarning
 from conclave.inspection.geometry import decision_grid, support_vectors
 from conclave.inspection.importances import feature_importances
-from conclave.learners import logistic
+from conclave.learners import lockstep
 from conclave.learners.base import open_for
 from conclave.learners.training import Sample
 from tests import brute_force
@@ -56,12 +57,10 @@ def test_shifted_counts_equal_a_fit_on_shifted_rows():
     np.testing.assert_allclose(np.exp(lifted.panel.members[0].log_rate), counted / counted.sum(axis=1, keepdims=True))
 
 
-@pytest.mark.parametrize("route", ["newton", "mllib"])
-def test_elastic_net_reaches_its_minimum_on_both_routes(monkeypatch, route):
-    if route == "mllib":
-        monkeypatch.setattr(logistic, "NEWTON_COEFFICIENTS", 0)
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_elastic_net_reaches_its_minimum_with_both_solvers(solver):
     (points, labels), weights = blobs(150, spread=3), np.arange(150) % 3 * 1.0
-    learner = LogisticRegression(c=0.1, penalty="elasticnet", weight_col="weight", tol=1e-7)
+    learner = LogisticRegression(c=0.1, penalty="elasticnet", weight_col="weight", solver=solver, tol=1e-7)
     (member,) = learner.fit(frame(points, labels, weight=weights)).panel.members
     problem = points, brute_force.one_hot(labels, range(3)), 0.1 * weights, 0.5, 0.5
     for terms in np.column_stack([member.coefficients, member.intercepts]), brute_force.fit_logistic(*problem):
@@ -101,6 +100,27 @@ def test_the_radial_kernel_solves_exclusive_or_and_rests_on_all_four_points():
     assert (found.margin > 0).all() and found.is_support.all()
 
 
+def test_a_machine_is_the_same_alone_and_among_hundreds(monkeypatch):
+    monkeypatch.setattr(lockstep, "PASS_BYTES", 5 << 20)
+    rows, learner = frame(*blobs(90, classes=2, spread=2)), SupportVectorMachine()
+    others = [Sample(weight=f"{1 + number % 7}D") for number in range(300)]
+    with open_for([learner], rows) as training:
+        alone, together = (learner.fit_panel(training, [*more, Sample()]).members[-1] for more in ([], others))
+    np.testing.assert_allclose(together.machines, alone.machines, atol=1e-8)
+
+
+@pytest.mark.parametrize("kind", [LogisticRegression, SupportVectorMachine])
+def test_a_fit_that_is_cut_short_says_so(kind):
+    with pytest.warns(ConvergenceWarning):
+        assert not kind(max_iter=2).fit(frame(*blobs(60))).panel.members[0].converged
+
+
+def test_too_few_landmarks_for_the_support_rows_are_reported():
+    rows = frame(*blobs(60, classes=2, spread=3))
+    with pytest.warns(ConvergenceWarning):
+        assert not support_vectors(SupportVectorMachine(tol=0.1).fit(rows), rows, max_landmarks=5).first().is_exact
+
+
 def test_a_decision_grid_needs_two_features():
     rows = frame(*blobs(20))
     with pytest.raises(InvalidData, match="exactly two features"):
