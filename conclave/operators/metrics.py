@@ -1,21 +1,46 @@
 """Scores of predictions against labels, overall or per group of ``by`` columns.
 
-Rows without a label don't count. Every classification score is derived from the confusion counts, so the
-scored rows are read once and shrink to a few numbers before the first shuffle.
+Rows without a label don't count. Every score of predicted labels is derived from the confusion counts, so the
+scored rows are read once and shrink to a few numbers before the first shuffle. Scores of ``probabilities`` need the
+model's classes, and leave out rows of any other class.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from conclave.errors import require_choice
+from conclave.errors import FitError, InvalidData, require_choice
+from conclave.functions.arrays import TIE_MARGIN
+from conclave.operators.labels import MAX_CLASSES, Classes
 from conclave.operators.validation import is_finite
-from conclave.runtime.workspace import checkpoint
-
-Scorer = str | Callable[[DataFrame, Sequence[str]], DataFrame]
+from conclave.runtime.workspace import cached, checkpoint, small_table
 
 CLASSIFICATION_SCORES = ("accuracy", "macro_f1", "weighted_f1", "macro_precision", "macro_recall")
+LEAST_PROBABILITY = 2.0**-52
+# Probabilities are ranked to nine decimals, in buckets of 2^15 steps, of which there are about as many.
+RANK_STEPS = 10**9
+RANK_BUCKET_BITS = 15
+MAX_EVALUATED_GROUPS = 10_000
+
+ScoreFunction = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+@dataclass(frozen=True)
+class Loss:
+    """Marks a caller's own score as one where less is better."""
+
+    function: ScoreFunction
+
+    def __call__(self, scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return self.function(scored, by)
+
+
+Scorer = str | ScoreFunction | Evaluator
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +52,8 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """The counts for every pair of labels seen as truth or prediction, zeros included."""
     counts = checkpoint(confusion_counts(scored))
+    if counts.select(F.explode(F.array("actual", "predicted"))).distinct().count() > MAX_CLASSES:
+        raise InvalidData(f"there are more than {MAX_CLASSES} labels; use confusion_counts, which omits the zeros")
     seen = counts.agg(F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("labels"))
     lines = seen.withColumn("actual", F.explode("labels"))
     zeros = lines.selectExpr("actual", "explode(labels) AS predicted", "0L AS row_count")
@@ -113,10 +140,92 @@ def regression_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(count.alias("row_count"), r2.alias("r2"))
 
 
-def evaluate(scored: DataFrame, scorer: Scorer, by: Sequence[str] = ()) -> DataFrame:
-    """A table with a ``score`` per group. ``scorer`` names a score, or is a function like this one's."""
+def log_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``row_count`` and ``log_loss``, from ``probabilities`` and the label's ``class_index``."""
+    own = F.get("probabilities", F.col("class_index"))
+    loss = F.when(own.isNotNull(), -F.ln(F.greatest(own, F.lit(LEAST_PROBABILITY))))
+    return scored.groupBy(*by).agg(F.count(loss).alias("row_count"), F.avg(loss).alias("log_loss"))
+
+
+def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``row_count`` and ``roc_auc``: the mean over the labels of the area for that label against the rest.
+
+    The area is the share of pairs in which the row with the label ranks higher, ties counting half. Pairs are counted
+    from running totals, within buckets of the probability and then across them, so no task sorts all rows.
+    """
+
+    def merged(counts: DataFrame, within: list, order: str) -> DataFrame:
+        below = F.sum("others").over(Window.partitionBy(*within).orderBy(order)) - F.col("others")
+        summed = (F.sum(name).alias(name) for name in ("own", "others", "wins"))
+        return counts.withColumn("wins", F.col("wins") + F.col("own") * below).groupBy(*within).agg(*summed)
+
+    cells = scored.where("class_index >= 0").select(*by, "class_index", F.posexplode("probabilities").alias("of", "p"))
+    is_own = (F.col("class_index") == F.col("of")).cast("double")
+    tied = cells.groupBy(*by, "of", F.rint(F.col("p") * RANK_STEPS).cast("long").alias("step"))
+    tied = tied.agg(F.sum(is_own).alias("own"), F.sum(1 - is_own).alias("others"))
+    tied = tied.withColumns({"wins": F.expr("own * others / 2"), "bucket": F.shiftright("step", RANK_BUCKET_BITS)})
+    labels = merged(merged(tied, [*by, "of", "bucket"], "step"), [*by, "of"], "bucket")
+    measures = "bigint(ifnull(sum(own), 0)) AS row_count", "avg(try_divide(wins, own * others)) AS roc_auc"
+    return labels.groupBy(*by).agg(*map(F.expr, measures))
+
+
+PROBABILITY_SCORES = {"log_loss": log_loss, "roc_auc": roc_auc}
+
+
+def _mllib_columns(scored: DataFrame, classes: Classes | None) -> list[Column]:
+    """What an MLlib model would have given: class indexes in place of labels, and vectors in place of lists."""
+    if classes is None:
+        return [F.col(name).cast("double") for name in ("label", "prediction")]
+    columns = [classes.index_of(F.col(name)).cast("double").alias(name) for name in ("label", "prediction")]
+    if "probabilities" in scored.columns:
+        return columns + [array_to_vector("probabilities").alias(name) for name in ("probability", "rawPrediction")]
+    per_class = F.expr("if(size(decisions) = 1, array(-decisions[0], decisions[0]), decisions)")
+    return columns + [array_to_vector(per_class).alias("rawPrediction")] * ("decisions" in scored.columns)
+
+
+def _by_evaluator(scored: DataFrame, evaluator: Evaluator, by: Sequence[str], classes: Classes | None) -> DataFrame:
+    """An MLlib evaluator takes one table at a time, so this suits a few groups such as folds."""
+    known = scored.where("class_index >= 0" if classes else is_finite("label"))
+    with cached(known.select(*by, *_mllib_columns(scored, classes))) as rows:
+        counted = rows.groupBy(*by).agg(F.count("*").alias("row_count"))
+        if len(groups := counted.limit(MAX_EVALUATED_GROUPS + 1).collect()) > MAX_EVALUATED_GROUPS:
+            raise InvalidData(f"an evaluator can score up to {MAX_EVALUATED_GROUPS} groups; use a named score")
+        found = []
+        for group in groups:
+            own = rows
+            for name in by:
+                own = own.where(F.col(name).eqNullSafe(group[name]))
+            found.append((*group, evaluator.evaluate(own) if group.row_count else None))
+    return small_table(f"{counted.schema.toDDL()}, score double", found)
+
+
+def evaluate(scored: DataFrame, scorer: Scorer, by: Sequence[str] = (), classes: Classes | None = None) -> DataFrame:
+    """A table with a ``score`` per group.
+
+    ``scorer`` names a score, or is a ``pyspark.ml`` evaluator, or a function of the rows and ``by``. Given the model's
+    ``classes``, the rows also have ``class_index``: where their label stands in ``probabilities``, or -1.
+    """
+    if classes is not None:
+        scored = scored.withColumn("class_index", classes.index_of(F.col("label")))
+    if isinstance(scorer, Evaluator):
+        return _by_evaluator(scored, scorer, by, classes)
     if callable(scorer):
         return scorer(scored, by)
-    require_choice("score", scorer, (*CLASSIFICATION_SCORES, "r2"))
-    scores = regression_scores(scored, by) if scorer == "r2" else classification_scores(scored, by)
-    return scores.withColumn("score", F.col(scorer))
+    named = dict.fromkeys(CLASSIFICATION_SCORES, classification_scores) | PROBABILITY_SCORES | {"r2": regression_scores}
+    require_choice("score", scorer, named)
+    if scorer in PROBABILITY_SCORES and not {"probabilities", "class_index"} <= set(scored.columns):
+        raise FitError(f"{scorer} needs a model that gives probabilities, and its classes")
+    return named[scorer](scored, by).withColumn("score", F.col(scorer))
+
+
+def ranking(scores: Sequence[float | None], scorer: Scorer) -> list[int]:
+    """Positions from the best score to the worst and missing. Of scores that only rounding separates, the first."""
+    is_loss = not scorer.isLargerBetter() if isinstance(scorer, Evaluator) else isinstance(scorer, Loss)
+    sign = -1 if is_loss or scorer == "log_loss" else 1
+    waiting = {at: -math.inf if s is None or math.isnan(s) else sign * s for at, s in enumerate(scores)}
+    order = []
+    while waiting:
+        best = max(waiting.values())
+        order.append(next(at for at, merit in waiting.items() if merit >= best - TIE_MARGIN))
+        del waiting[order[-1]]
+    return order

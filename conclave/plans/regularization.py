@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conclave.errors import require_positive
-from conclave.functions.arrays import TIE_MARGIN, indexes
+from conclave.functions.arrays import indexes
 from conclave.learners.base import open_for, prediction
 from conclave.learners.logistic import LogisticRegression
 from conclave.learners.training import Sample
-from conclave.operators.metrics import Scorer, evaluate
+from conclave.operators.metrics import Scorer, evaluate, ranking
 from conclave.operators.splits import Folds
 from conclave.plans.cross_validation import assign_folds
 from conclave.runtime.workspace import small_table
@@ -35,7 +35,7 @@ def regularization_path(
 
     ``strengths`` lists the values of ``c``, or says how many to space logarithmically from 1e-4 to 1e4.
     ``folds`` is a number of stratified folds in ``row_id`` order, or a column. ``is_best`` marks the strength
-    with the highest mean score, the smallest on a tie. All fits share the same passes over the rows.
+    with the best mean score, the smallest on a tie. All fits share the same passes over the rows.
     """
     learner = replace(learner or LogisticRegression(), c=1.0)
     strengths = [float(c) for c in (np.logspace(-4, 4, strengths) if isinstance(strengths, int) else strengths)]
@@ -49,12 +49,13 @@ def regularization_path(
         results = panel.score(training.rows, own_fold, "results")
         scored = results.select("fold", training.label(), F.posexplode_outer("results").alias("c_index", "result"))
         scored = scored.select("*", prediction(F.col("result"), training.classes).alias("prediction"), "result.*")
-        measured = evaluate(scored, scorer, ["c_index", "fold"]).collect()
+        measured = evaluate(scored, scorer, ["c_index", "fold"], training.classes).collect()
         sizes = dict(training.rows.groupBy("fold").count().collect())
 
     scores = {(row.c_index, row.fold): row.score for row in measured}
     means = [fmean(scores[at, fold] for fold in found.numbers) for at in range(len(strengths))]
-    best = min((c, at) for at, c in enumerate(strengths) if means[at] >= max(means) - TIE_MARGIN)[1]
+    ascending = sorted(range(len(strengths)), key=strengths.__getitem__)
+    best = ascending[ranking([means[at] for at in ascending], scorer)[0]]
     rows = []
     for number, member in enumerate(panel.members):
         at, fold = number // len(found.numbers), found.numbers[number % len(found.numbers)]
