@@ -33,12 +33,12 @@ from conclave.learners.base import Learner
 from conclave.learners.external import as_learner
 from conclave.learners.panel import Panel, result_of
 from conclave.learners.training import Sample, TrainingSet, members_in_scope
+from conclave.operators.metrics import LEAST_PROBABILITY
 from conclave.operators.validation import quoted
 from conclave.runtime.workspace import checkpoint, fresh_name
 
 CHECKPOINT_INTERVAL = 10
 CHANCE_MARGIN = 1e-9
-LEAST_PROBABILITY = 2.0**-52
 POOR_START_ALPHA = 0.1
 
 
@@ -187,14 +187,15 @@ class AdaBoost(Learner):
         if not masses.all():
             raise FitError("no row has a positive weight")
 
-        running, panels = list(zip(samples, histories)), []
+        base, running, panels = as_learner(self.base), list(zip(samples, histories)), []
         start = (np.sum(counts, axis=1) if self.weight_scale == "mean" else 1) / masses
-        with closing(_Weights(training, start)) as weights:
+        with closing(_Weights(base.prepared(training, samples), start)) as weights:
             while running and len(panels) < self.rounds:
                 seeded = [replace(s, seed=derive_seed(self.seed, s.seed, len(panels))) for s, _ in running]
                 current, weighted = weights.applied_to(seeded)
-                panel = as_learner(self.base).fit_panel(current, weighted)
-                outcomes = weights.assess(panel, weighted, self._stress(panel))
+                panel = base.fit_panel(current, weighted)
+                scored = base.score_fitted(current, weighted, panel, "_outcome")
+                outcomes = weights.assess(scored, weighted, self._stress(panel), shuffled=not panel.map_only)
 
                 first, going_on = sum(earlier.size for earlier in panels), {}
                 for at, ((_, history), (error, growth)) in enumerate(zip(running, outcomes)):
@@ -232,12 +233,12 @@ class _Weights:
         weighted = [replace(s, weight=f"{s.weight} * {self.name}[{at}]") for at, s in enumerate(samples)]
         return self.training.with_rows(self.rows), weighted
 
-    def assess(self, panel: Panel, samples: Sequence[Sample], stress: str) -> list[tuple[float, float]]:
-        """Score the rows. Per sample, return the weighted error and by how much the stress grows the weights."""
+    def assess(self, scored: DataFrame, samples: Sequence[Sample], stress: str, shuffled: bool) -> list[tuple]:
+        """From rows with an ``_outcome``, each sample's weighted error and by how much the stress grows its weights."""
         asked = members_in_scope(samples)
         outcomes = F.expr(f"transform(_outcome, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
-        rows = panel.score(self.rows, asked, "_outcome").withColumn("_outcome", F.map_from_arrays(asked, outcomes))
-        if self.rounds % CHECKPOINT_INTERVAL == 0 or not panel.map_only:
+        rows = scored.withColumn("_outcome", F.map_from_arrays(asked, outcomes))
+        if self.rounds % CHECKPOINT_INTERVAL == 0 or shuffled:
             rows = checkpoint(rows)
         self.rows, self.rounds = rows.persist(), self.rounds + 1
         factors = "1", "int(_outcome[{}].missed)", "_outcome[{}].stress"

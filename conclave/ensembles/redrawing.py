@@ -29,6 +29,12 @@ class Redrawn(Learner):
     def parts(self):
         return [as_learner(self.base)]
 
+    def prepared(self, training, samples):
+        return as_learner(self.base).prepared(training, samples)
+
+    def score_fitted(self, training, samples, panel, output):
+        return as_learner(self.base).score_fitted(training, samples, panel, output)
+
     def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> Panel:
         base, draws = as_learner(self.base), fresh_name("redrawn")
         chances = [f"if({sample.count} > 0, {sample.mass}, NULL)" for sample in samples]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from conclave.functions.arrays import logarithms
 from conclave.learners.panel import Panel
-from conclave.learners.training import Sample, TrainingSet
+from conclave.learners.training import Sample, TrainingSet, members_in_scope
 from conclave.operators.labels import Classes
 from conclave.operators.metrics import Scorer, evaluate
-from conclave.operators.validation import quoted
+from conclave.operators.validation import assemble, quoted
 from conclave.runtime.workspace import fresh_name, spread
 from conclave.sources import model_store
 
@@ -43,6 +43,14 @@ class Learner(ml.Estimator):
     def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> Panel:
         """Fit one member per sample, sharing the passes over the rows."""
 
+    def prepared(self, training: TrainingSet, samples: Sequence[Sample]) -> TrainingSet:
+        """The rows with any columns that fits in these samples' scopes can share, however they weigh the rows."""
+        return training
+
+    def score_fitted(self, training: TrainingSet, samples: Sequence[Sample], panel: Panel, output: str) -> DataFrame:
+        """Score the training rows by the members whose scope holds them, as boosting does in every round."""
+        return panel.score(training.rows, members_in_scope(samples), output)
+
     def parts(self) -> list["Learner"]:
         """The learners that this one is built from."""
         return []
@@ -107,18 +115,32 @@ def prediction(result: Column, classes: Classes | None) -> Column:
 class Model(ml.Model):
     """A fitted learner. ``transform`` adds ``prediction`` and the learner's other outputs to the rows.
 
-    Lists by class, such as ``probabilities``, follow the ascending order of ``classes.labels``.
+    Lists by class, such as ``probabilities``, follow the ascending order of ``classes.labels``. A model that knows
+    its ``feature_names`` also takes a table with those columns, in any order, in place of ``features``.
     """
 
     learner: Learner
     panel: Panel
     classes: Classes | None
     width: int
+    feature_names: tuple[str, ...] | None = None
 
     def __post_init__(self):
         ml.Model.__init__(self)
 
+    def named(self, feature_names: Sequence[str] | None) -> "Model":
+        """The same model, knowing which columns its features came from."""
+        if feature_names and len(feature_names) != self.width:
+            raise ValueError(f"the model has {self.width} features, not {len(feature_names)}")
+        return replace(self, feature_names=tuple(feature_names) if feature_names else None)
+
+    def with_features(self, table: DataFrame) -> DataFrame:
+        if "features" in table.columns or not self.feature_names:
+            return table
+        return table.withColumn("features", assemble(table, self.feature_names))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        dataset = self.with_features(dataset)
         rows = spread(dataset) if self.panel.costly and not dataset.isStreaming else dataset
         results = fresh_name("results")
         result = F.col(results)[0]
@@ -130,7 +152,8 @@ class Model(ml.Model):
 
     def score(self, labelled: DataFrame, scorer: Scorer | None = None) -> float | None:
         """Accuracy of a classifier or R² of a regressor, unless another score is named."""
-        return evaluate(self.transform(labelled), scorer or ("accuracy" if self.classes else "r2")).first().score
+        scorer = scorer or ("accuracy" if self.classes else "r2")
+        return evaluate(self.transform(labelled), scorer, classes=self.classes).first().score
 
     def save(self, path: str) -> None:
         """Add the model to the folder as its newest version. Earlier versions stay."""

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,9 @@ from conclave.learners.base import Learner
 from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
 from conclave.operators.labels import ClassWeight
 from conclave.operators.sampling import Size, check_size, resolve_size
-from conclave.trees.growth import Planting, grow, quantile_cuts
+from conclave.runtime.workspace import cached
+from conclave.trees.cuts import binned, find_cuts
+from conclave.trees.growth import Planting, grow
 from conclave.trees.nodes import Bootstrap
 from conclave.trees.panel import ForestPanel
 from conclave.trees.splits import MAX_DEPTH, Rules
@@ -29,11 +33,13 @@ class RandomForest(Learner):
     ``criterion``              ``gini`` or ``entropy``
     ``max_features``           tried per split: ``sqrt``, ``log2``, a count or a fraction
     ``max_depth``              None means 30, the most that node numbers allow
+    ``min_samples_split``      the rows that a node needs to be split, as a count or a fraction, rounded up
+    ``min_samples_leaf``       the rows that a leaf needs, likewise
     ``max_samples``            the expected size of a bootstrap sample, as a count or a fraction
     ``max_leaf_nodes``         keep only the best splits, as if the tree had been grown best first
     ``min_impurity_decrease``  what a split must gain, with impurity weighted by the node's share of the rows
     ``ccp_alpha``              what each further leaf must gain, in the same unit (cost-complexity pruning)
-    ``bins``                   thresholds lie between this many quantile bins per feature
+    ``bins``                   thresholds lie between this many bins per feature, found from all rows
     ``oob``                    also score every training row by the trees that didn't draw it
     """
 
@@ -41,8 +47,8 @@ class RandomForest(Learner):
     criterion: str = "gini"
     max_features: str | Size = "sqrt"
     max_depth: int | None = None
-    min_samples_split: int = 2
-    min_samples_leaf: int = 1
+    min_samples_split: Size = 2
+    min_samples_leaf: Size = 1
     min_weight_fraction_leaf: float = 0.0
     max_leaf_nodes: int | None = None
     min_impurity_decrease: float = 0.0
@@ -56,8 +62,9 @@ class RandomForest(Learner):
 
     def check_settings(self):
         require_choice("criterion", self.criterion, ("squared_error",) if self.regression else ("gini", "entropy"))
-        require_positive(trees=self.trees, min_samples_leaf=self.min_samples_leaf)
-        check_size(self.max_samples)
+        require_positive(trees=self.trees)
+        for size in self.max_samples, self.min_samples_split, self.min_samples_leaf:
+            check_size(size)
         if self.max_features not in ("sqrt", "log2"):
             check_size(self.max_features)
         if self.max_depth is not None and not 1 <= self.max_depth <= MAX_DEPTH:
@@ -71,15 +78,27 @@ class RandomForest(Learner):
         if self.regression and self.class_weight:
             raise ValueError("a regression has no classes to weigh")
 
-    def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> ForestPanel:
-        rows, masses = self._weighted(training, samples)
+    def _cuts(self, training: TrainingSet, samples: Sequence[Sample]) -> tuple[str, np.ndarray, list[int]]:
+        """The name of the column of bins, the sets of thresholds behind it, and each sample's set."""
         scopes, cut_set = distinct([sample.scope for sample in samples])
-        cuts = training.remembered(("cuts", self.bins), scopes, lambda new: quantile_cuts(training, new, self.bins))
+        cuts = training.remembered(("cuts", self.bins), scopes, lambda new: find_cuts(training, new, self.bins))
+        return f"_bins_{derive_seed(self.bins, *scopes)}", np.array(cuts), cut_set
+
+    def prepared(self, training: TrainingSet, samples: Sequence[Sample]) -> TrainingSet:
+        name, cuts, _ = self._cuts(training, samples)
+        if name in training.rows.columns:
+            return training
+        return training.with_rows(training.rows.withColumn(name, binned(training.spark, cuts)))
+
+    def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> ForestPanel:
+        name, cuts, cut_set = self._cuts(training, samples)
+        rows, masses = self._weighted(self.prepared(training, samples), samples, f"{name} AS bins")
         columns = [sample.columns or range(training.width) for sample in samples]
         seeds = np.array([derive_seed(self.seed, "forest", sample.seed) for sample in samples], np.uint64)
-        bootstrap, rules = Bootstrap(self.trees, seeds, self._rate(training, scopes)), self._rules(training)
+        bootstrap, rules = Bootstrap(self.trees, seeds, self._rate(training, samples)), self._rules(training, samples)
         per_member = map(np.array, (columns, cuts, cut_set, masses))
-        nodes, wave = grow(rows, training, Planting(rules, bootstrap, self._tried(len(columns[0])), *per_member))
+        with nullcontext() if name in training.rows.columns else cached(rows):
+            nodes, wave = grow(rows, training, Planting(rules, bootstrap, self._tried(len(columns[0])), *per_member))
         node_count = nodes.num_rows if isinstance(nodes, pa.Table) else nodes.count()
         if not node_count:
             raise FitError("no tree drew a row of positive weight")
@@ -89,8 +108,8 @@ class RandomForest(Learner):
             panel.keep_out_of_bag(panel.score(training.rows, members, "results", out_of_bag=True), members)
         return panel
 
-    def _weighted(self, training: TrainingSet, samples: Sequence[Sample]) -> tuple[DataFrame, list[int]]:
-        rows, masses = training.weighted(samples)
+    def _weighted(self, training: TrainingSet, samples: Sequence[Sample], bins: str) -> tuple[DataFrame, list[int]]:
+        rows, masses = training.weighted(samples, bins)
         if self.class_weight is None:
             return rows, masses
         counts = training.class_counts([samples[masses.index(at)] for at in range(max(masses) + 1)])
@@ -98,26 +117,32 @@ class RandomForest(Learner):
         factors = constant(by_class, "array<array<double>>")[F.col("target")]
         return rows.withColumn("masses", F.zip_with("masses", factors, lambda mass, factor: mass * factor)), masses
 
-    def _rate(self, training: TrainingSet, scopes: Sequence[str]) -> float | None:
+    def _rate(self, training: TrainingSet, samples: Sequence[Sample]) -> float | None:
         if not self.bootstrap:
             return None
         if isinstance(self.max_samples, float):
             return self.max_samples
-        sizes = training.rows.selectExpr(*(f"count_if({scope})" for scope in scopes)).first()
+        sizes = training.scope_sizes(samples)
         return min(1.0, self.max_samples * len(sizes) / sum(sizes))
 
     def _tried(self, choices: int) -> int:
         named = {"sqrt": math.isqrt(choices), "log2": max(1, choices.bit_length() - 1)}
         return named.get(self.max_features) or resolve_size(self.max_features, choices)
 
-    def _rules(self, training: TrainingSet) -> Rules:
+    def _rules(self, training: TrainingSet, samples: Sequence[Sample]) -> Rules:
+        def in_rows(size: Size) -> tuple[int, ...]:
+            if isinstance(size, int):
+                return (size,) * len(samples)
+            return tuple(math.ceil(Fraction(str(size)) * rows) for rows in training.scope_sizes(samples))
+
         return Rules(
             criterion=self.criterion,
             class_count=training.class_count,
             bins=self.bins,
             max_depth=min(self.max_depth or MAX_DEPTH, (self.max_leaf_nodes or MAX_DEPTH + 1) - 1),
-            min_samples_split=self.min_samples_split,
-            min_samples_leaf=self.min_samples_leaf,
+            trees=self.trees,
+            min_samples_split=in_rows(self.min_samples_split),
+            min_samples_leaf=in_rows(self.min_samples_leaf),
             min_weight_fraction_leaf=self.min_weight_fraction_leaf,
             min_impurity_decrease=self.min_impurity_decrease,
             ccp_alpha=self.ccp_alpha,

@@ -156,10 +156,16 @@ class TrainingSet:
             whole = [FeatureView.unscaled(self.width)] * len(samples)
         return [view.only(sample.columns) for view, sample in zip(whole, samples)]
 
-    def weighted(self, samples: Sequence[Sample]) -> tuple[DataFrame, list[int]]:
+    def scope_sizes(self, samples: Sequence[Sample]) -> list[int]:
+        def compute(scopes):
+            return self.rows.selectExpr(*(f"count_if({scope})" for scope in scopes)).first()
+
+        return self.remembered("scope sizes", [sample.scope for sample in samples], compute)
+
+    def weighted(self, samples: Sequence[Sample], features: str = "features") -> tuple[DataFrame, list[int]]:
         """``row_id, features, target, masses``, and where in ``masses`` each sample's row weight stands."""
         masses, positions = distinct([sample.mass for sample in samples])
-        return self.rows.selectExpr("row_id", "features", "target", f"array({', '.join(masses)}) AS masses"), positions
+        return self.rows.selectExpr("row_id", features, "target", f"array({', '.join(masses)}) AS masses"), positions
 
 
 def _profile(rows: DataFrame, regression: bool, weights: Sequence[str]) -> tuple[Classes | None, list[int], int, int]:

@@ -2,10 +2,10 @@
 
 The top of every tree grows a level per pass: tasks send histograms of their rows, and Spark merges them by
 node. Once a node has few enough rows, they are shuffled to a task that finishes its subtree. Those subtrees
-go straight into a table; only the tops, whose size is bounded per wave of trees, are ever collected.
+go straight into a table; only the tops are ever collected, for as many trees at a time as ``TOP_NODES`` allows.
+All passes read a byte per feature (see ``cuts``).
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,17 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from conclave.functions.draws import scramble, uniform
+from conclave.errors import FitError
+from conclave.functions.draws import scramble
 from conclave.learners.training import TrainingSet
-from conclave.runtime.joins import BROADCAST_BYTES
 from conclave.runtime.tasks import aggregate_batches, entries, map_batches, map_groups, matrix, nest, record_batch
 from conclave.runtime.workspace import checkpoint
+from conclave.trees.cuts import from_bytes, to_bytes
 from conclave.trees.nodes import NODE_SCHEMA, Bootstrap, Router
-from conclave.trees.pruning import prune
+from conclave.trees.pruning import prune, prune_across_shards
 from conclave.trees.splits import NODE_BITS, NODE_MASK, Rules, decide, histogram, left_child, locate, merge_histograms
 
-CUT_SAMPLE_ROWS = 10_000
 SUBTREE_ROWS = 250_000
+LARGEST_SUBTREE_BYTES = 512 << 20
+SUBTREES_PER_TREE = 2000
 SUBTREE_VALUES = 700_000
 SHARD_ENTRIES = 500_000
 STEP_ENTRIES = 60_000
@@ -33,19 +35,6 @@ HISTOGRAM_NODES = 64
 SHALLOW = 4
 
 
-def quantile_cuts(training: TrainingSet, scopes: Sequence[str], bins: int) -> np.ndarray:
-    """Per scope and feature, ``bins - 1`` thresholds spaced evenly among the distinct values of a sample."""
-    size = min(CUT_SAMPLE_ROWS, BROADCAST_BYTES // (8 * training.width))
-    sample = training.rows.where(uniform(0, "cuts") < size / training.row_count)
-    features, *in_scope = sample.selectExpr("features", *scopes).toArrow().columns
-    features, shares = matrix(features, training.width), (np.arange(bins - 1) + 0.5) / (bins - 1)
-    cuts = np.zeros((len(scopes), training.width, bins - 1))
-    for own, flags in zip(cuts, in_scope):
-        if len(rows := features[flags.to_numpy()]):
-            own[:] = [np.interp(shares, np.linspace(0, 1, len(seen)), seen) for seen in map(np.unique, rows.T)]
-    return cuts
-
-
 @dataclass(eq=False)
 class Planting:
     """What every task must know. ``columns``, ``cut_set`` and ``mass`` have an entry per member."""
@@ -91,24 +80,23 @@ class Planting:
 
     def arrivals(self, closed: list[np.ndarray], nodes: np.ndarray):
         """A function that yields, for a batch, ``binned, row, node, weight`` of the draws that reach the nodes."""
-        router = Router(self.table(np.concatenate([*closed, nodes]), 0, True))
+        known = np.concatenate([*closed, nodes])
+        table = self.table(known, 0, True).drop_columns("threshold")
+        router = Router(table.append_column("threshold", pa.array(known["bin"].astype(np.uint8))))
         number, members = locate(nodes["key"], router.keys), np.unique(self.member(nodes))
 
         def of_batch(batch):
-            features, masses, ids = matrix(batch["features"]), matrix(batch["masses"]), batch["row_id"].to_numpy()
-            binned = {}
+            masses, ids = matrix(batch["masses"]), batch["row_id"].to_numpy()
+            binned = list(map(np.ascontiguousarray, np.hsplit(from_bytes(batch["bins"]), len(self.cuts))))
             for member in members:
-                mass, cut_set = masses[:, self.mass[member]], self.cut_set[member]
-                if cut_set not in binned:
-                    bins = [np.searchsorted(cuts, values) for cuts, values in zip(self.cuts[cut_set], features.T)]
-                    binned[cut_set] = np.column_stack(bins).astype(np.uint8)
+                mass, own = masses[:, self.mass[member]], binned[self.cut_set[member]]
                 rows = np.flatnonzero(mass > 0)
-                walks = router.walks(self.bootstrap, features, ids, rows, np.full(len(rows), member), drawn=True)
+                walks = router.walks(self.bootstrap, own, ids, rows, np.full(len(rows), member), drawn=True)
                 for at, end, copies in walks:
                     arrived = np.flatnonzero(number[end] >= 0)
                     if len(arrived):
                         row = rows[at[arrived]]
-                        yield binned[cut_set], row, number[end[arrived]], mass[row] * copies[arrived]
+                        yield own, row, number[end[arrived]], mass[row] * copies[arrived]
 
         return of_batch
 
@@ -165,10 +153,9 @@ def _send_to_shards(rows: DataFrame, arrivals, shard_of: np.ndarray) -> DataFram
         order = np.argsort(trip := shard_of[node] * batch.num_rows + row, kind="stable")
         firsts = np.flatnonzero(np.diff(trip[order], prepend=-1))
         (shard, row), lengths = np.divmod(trip[order[firsts]], batch.num_rows), np.diff(firsts, append=len(order))
-        bins = pa.Array.from_buffers(pa.binary(binned.shape[1]), len(row), [None, pa.py_buffer(binned[row])])
         return record_batch(
             shard=shard.astype(np.int32),
-            bins=bins.cast(pa.binary()),
+            bins=to_bytes(binned[row]),
             target=batch["target"].take(row).cast(pa.float64()),
             nodes=nest(node[order].astype(np.int32), lengths),
             weights=nest(weight[order], lengths),
@@ -190,13 +177,13 @@ def _send_to_shards(rows: DataFrame, arrivals, shard_of: np.ndarray) -> DataFram
 
 def _grow_subtrees(rows: DataFrame, planting: Planting, closed, nodes: np.ndarray, first_shard: int) -> DataFrame:
     """Shuffle the rows of the small nodes to shards of bounded size, and finish the nodes there."""
-    sizes, rules, width = nodes["stats"][:, -1], planting.rules, planting.cuts.shape[1]
+    sizes, rules = nodes["stats"][:, -1], planting.rules
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shard_count = max(min(cores, int(sizes.sum() // STEP_ENTRIES) + 2), int(sizes.sum() // SHARD_ENTRIES) + 1)
     shard_of = ((np.cumsum(sizes) - sizes / 2) * shard_count // sizes.sum()).astype(np.int64)
 
     def finish(shard):
-        binned = np.frombuffer(shard["bins"].buffers()[2], np.uint8, shard.num_rows * width).reshape(-1, width)
+        binned = from_bytes(shard["bins"])
         (row, node), weight = entries(shard["nodes"]), shard["weights"].flatten().to_numpy()
         order = np.argsort(node, kind="stable")
         row, node, weight = row[order], node[order].astype(np.intp), weight[order]
@@ -216,50 +203,71 @@ def _grow_subtrees(rows: DataFrame, planting: Planting, closed, nodes: np.ndarra
 
 
 def _grow_wave(rows: DataFrame, partitions: int, planting: Planting, trees: np.ndarray, few_rows: int):
-    """The closed top nodes of some trees and, unless that is all, the table of their subtrees."""
-    nodes, closed, small = planting.rules.nodes(trees << NODE_BITS), [], []
+    """The nodes of some trees, as a table in memory if they are all top, and how many are top."""
+    spark, rules = rows.sparkSession, planting.rules
+    nodes, closed, small = rules.nodes(trees << NODE_BITS), [], []
     while len(nodes):
         decided = _split_by_histograms(rows, partitions, planting, closed + small, nodes)
-        is_small = (decided["stats"][:, -1] <= few_rows) & (planting.rules.max_depth > SHALLOW)
+        is_small = (decided["stats"][:, -1] <= few_rows) & (rules.max_depth > SHALLOW)
         closed.append(decided[~decided["open"]])
         small.append(decided[decided["open"] & is_small])
         nodes = _by_key(decided[decided["open"] & ~is_small])
+        if (top_count := sum(map(len, [*closed, *small, nodes]))) > 2 * TOP_NODES:
+            raise FitError("the trees are too large; limit them by max_samples, max_depth or min_samples_leaf")
+
     top_shard, small = int(trees[0]) << NODE_BITS, _by_key(np.concatenate(small))
-    top = pa.Table.from_batches([planting.table(np.concatenate(closed), top_shard, True)])
-    return top, _grow_subtrees(rows, planting, closed, small, top_shard + 1) if len(small) else None
+    top = planting.table(np.concatenate(closed), top_shard, True)
+    subtrees = _grow_subtrees(rows, planting, closed, small, top_shard + 1) if len(small) else None
+    if subtrees is None:
+        price = rules.ccp_alpha * np.concatenate(closed)["root_weight"]
+        top = prune(top, rules.max_leaf_nodes, price) if rules.max_leaf_nodes or rules.ccp_alpha else top
+        return pa.Table.from_batches([top]), top_count
+    if rules.ccp_alpha and not rules.max_leaf_nodes:
+        known = np.concatenate([*closed, small])
+        table, price = planting.table(known, top_shard, True), rules.ccp_alpha * known["root_weight"]
+        top, subtrees = prune_across_shards(table, price, small["key"], checkpoint(subtrees))
+    grown = subtrees.union(spark.createDataFrame(pa.Table.from_batches([top]), NODE_SCHEMA).coalesce(1))
+    if rules.max_leaf_nodes:
+        # The subtrees arrive cut to the same number of leaves, which bounds a tree's size here.
+        grown = map_groups(grown, ["tree"], lambda tree: _prune_tree(tree, rules), NODE_SCHEMA)
+    return checkpoint(grown), top_count
 
 
 def _work_sizes(training: TrainingSet, planting: Planting, trees: int) -> tuple[int, int]:
-    """Up to how many rows a node is finished by one task, and how many trees can grow together.
+    """Up to how many rows a node is finished by one task, and how many trees the first wave may have.
 
-    With few trees, nodes stay distributed until every core can have a subtree that is worth a task. A level has
-    at most rows / few_rows nodes with more rows than that, which bounds the tops of a wave.
+    With few trees, nodes stay distributed until every core can have a subtree that is worth a task. On billions of
+    rows subtrees get larger, as far as a task can hold them, so that tops don't. A level has at most rows / few_rows
+    nodes with more rows than that, which bounds the top of the most lopsided tree.
     """
-    fair_share = trees * training.row_count // (2 * training.spark.sparkContext.defaultParallelism)
-    few_rows, depth = min(SUBTREE_ROWS, max(fair_share, SUBTREE_VALUES // planting.tried)), planting.rules.max_depth
-    top_nodes = min(2 << depth, 3 + 2 * depth * (training.row_count // few_rows)) if depth > SHALLOW else 2 << depth
+    rows, depth = training.row_count, planting.rules.max_depth
+    fair_share = trees * rows // (2 * training.spark.sparkContext.defaultParallelism)
+    usual = min(SUBTREE_ROWS, max(fair_share, SUBTREE_VALUES // planting.tried))
+    largest = LARGEST_SUBTREE_BYTES // (training.width + 40 + 24 * planting.tried)
+    few_rows = max(usual, min(rows // SUBTREES_PER_TREE, largest))
+    top_nodes = min(2 << depth, 3 + 2 * depth * (rows // few_rows)) if depth > SHALLOW else 2 << depth
     return few_rows, max(1, TOP_NODES // top_nodes)
 
 
 def grow(rows: DataFrame, training: TrainingSet, planting: Planting) -> tuple[DataFrame | pa.Table, int]:
-    """The node table of all members' trees and the size of a wave, from ``row_id, features, target, masses``.
+    """The node table of all members' trees and the size of the largest wave, from ``row_id, bins, target, masses``.
 
-    A forest that is all top stays in memory. Any other is written to the shared folder.
+    Waves after the first are sized by the tops that have really grown. A forest of one wave that is all top stays in
+    memory. Any other is written to the shared folder.
     """
-    rules, trees = planting.rules, np.arange(len(planting.mass) * planting.bootstrap.trees)
+    trees = np.arange(len(planting.mass) * planting.bootstrap.trees)
     few_rows, wave = _work_sizes(training, planting, len(trees))
-    limited, parts = rules.max_leaf_nodes or rules.ccp_alpha, []
-    for first in range(0, len(trees), wave):
-        top, subtrees = _grow_wave(rows, training.partitions, planting, trees[first : first + wave], few_rows)
-        if subtrees is None and wave >= len(trees) and not limited:
-            return top, wave
-        nodes = training.spark.createDataFrame(top, NODE_SCHEMA).coalesce(1)
-        nodes = nodes if subtrees is None else subtrees.union(nodes)
-        if limited:
-            # The subtrees arrive cut to the same limits, so the limits bound a tree's size here.
-            nodes = map_groups(nodes, ["tree"], lambda tree: _prune_tree(tree, rules), NODE_SCHEMA)
-        parts.append(checkpoint(nodes))
-    return reduce(DataFrame.union, parts), wave
+    parts, sizes, top_count = [], [], 0
+    while len(some := trees[sum(sizes) : sum(sizes) + wave]):
+        nodes, tops = _grow_wave(rows, training.partitions, planting, some, few_rows)
+        if len(some) == len(trees):
+            return nodes, len(trees)
+        in_memory = isinstance(nodes, pa.Table)
+        parts.append(checkpoint(training.spark.createDataFrame(nodes, NODE_SCHEMA)) if in_memory else nodes)
+        sizes.append(len(some))
+        top_count += tops
+        wave = max(1, TOP_NODES * sum(sizes) // max(top_count, 1))
+    return reduce(DataFrame.union, parts), max(sizes)
 
 
 def _prune_tree(tree: pa.RecordBatch, rules: Rules) -> pa.RecordBatch:

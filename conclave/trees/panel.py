@@ -14,10 +14,13 @@ from conclave.functions.arrays import argmax, divided, let, settle_ties
 from conclave.learners.panel import Panel, result_of
 from conclave.runtime.joins import attach_by_member, visit_blocks
 from conclave.runtime.tasks import batch_function, entries, feature_matrix, map_batches, matrix, nest, record_batch
+from conclave.runtime.workspace import checkpoint
+from conclave.trees.growth import TOP_NODES
 from conclave.trees.nodes import NODE_SCHEMA, ROUTING_COLUMNS, Bootstrap, Router
 from conclave.trees.splits import NODE_BITS, NODE_MASK, locate
 
 BROADCAST_BYTES = 128 << 20
+BROADCAST_GROUPS = 32
 VISITOR_ROWS = 20_000
 
 _VISITS = "shard bigint, row_id bigint, features array<double>, starts array<bigint>"
@@ -32,6 +35,16 @@ def _send_on(router: Router, features, ids, row, end) -> pa.RecordBatch:
     return record_batch(shard=router.shard[end[firsts]], row_id=ids[row], features=features[row], starts=starts)
 
 
+def _groups(sizes: np.ndarray, most_nodes: int, most_trees: int) -> list[range]:
+    """Runs of trees within both limits, or of one tree."""
+    groups, first, before = [], 0, np.append(0, np.cumsum(sizes))
+    while first < len(sizes):
+        fitting = int(np.searchsorted(before, before[first] + most_nodes, side="right")) - 1
+        groups.append(range(first, min(max(fitting, first + 1), first + most_trees)))
+        first = groups[-1].stop
+    return groups
+
+
 def _add_leaves(sums: np.ndarray, request: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Add leaf values to their requests' sums, in order, and count them in the last column."""
     for column, addends in zip(sums.T, (*values.T, 1.0)):
@@ -57,8 +70,9 @@ def _results(leaf_sums: str, class_count: int) -> Column:
 class ForestPanel(Panel):
     """The trees of all members in one node table.
 
-    Unpruned trees grow with the data. While the table measures small it is broadcast. Beyond that, rows are
-    routed through the trees' tops, ``wave`` trees at a time, and shuffled to the shards that hold the rest.
+    Unpruned trees grow with the data. While the table measures small it is broadcast, and while it fits into a
+    few broadcasts, one group of trees after another. Beyond that, rows are routed through the trees' tops, at most
+    ``wave`` trees at a time, and shuffled to the shards that hold the rest.
     """
 
     nodes: DataFrame | pa.Table
@@ -82,7 +96,11 @@ class ForestPanel(Panel):
 
     @property
     def map_only(self) -> bool:
-        return self.node_count * (36 + 8 * self._value_count) <= BROADCAST_BYTES
+        return self.node_count <= self._broadcast_nodes
+
+    @property
+    def _broadcast_nodes(self) -> int:
+        return BROADCAST_BYTES // (36 + 8 * self._value_count)
 
     @property
     def _value_count(self) -> int:
@@ -94,6 +112,14 @@ class ForestPanel(Panel):
         router = Router(nodes if isinstance(nodes, pa.Table) else nodes.toArrow())
         return SparkSession.active().sparkContext.broadcast(router)
 
+    @cached_property
+    def _tree_sizes(self) -> np.ndarray:
+        """Per tree, its nodes and those of its top."""
+        found = self.node_table().groupBy("tree").agg(F.count("*"), F.count_if("top")).toArrow()
+        sizes = np.zeros((2, self.tree_count), np.int64)
+        sizes[:, found["tree"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+        return sizes
+
     def node_table(self) -> DataFrame:
         in_memory = isinstance(self.nodes, pa.Table)
         return SparkSession.active().createDataFrame(self.nodes, NODE_SCHEMA) if in_memory else self.nodes
@@ -161,20 +187,31 @@ class ForestPanel(Panel):
 
             return walk_batch
 
+        def in_leaves(router, _, *found):
+            return report(router, *found)
+
+        def by_groups(nodes: DataFrame, groups: list[range], finish: Callable, kind: str) -> DataFrame:
+            parts = []
+            for trees in groups:
+                own = nodes.where(F.col("tree").between(trees[0], trees[-1])).select(ROUTING_COLUMNS)
+                router = rows.sparkSession.sparkContext.broadcast(Router(own.toArrow()))
+                parts.append(checkpoint(map_batches(rows, walk(router, finish), kind)))
+                router.destroy()
+            return reduce(DataFrame.union, parts)
+
         if self.map_only:
-            return map_batches(rows, walk(self._whole, lambda router, _, *found: report(router, *found)), schema)
+            return map_batches(rows, walk(self._whole, in_leaves), schema)
+        nodes, (sizes, top_sizes) = self.node_table(), self._tree_sizes
+        groups = _groups(sizes, self._broadcast_nodes, self.tree_count)
+        if sizes.max() <= self._broadcast_nodes and len(groups) <= BROADCAST_GROUPS:
+            return by_groups(nodes, groups, in_leaves, schema)
 
         def continue_in_shard(visitors, nodes):
             router, (row, starts) = Router(nodes), entries(visitors["starts"])
             leaf = router.descend(matrix(visitors["features"]), row, locate(router.keys, starts))
             return report(router, visitors["row_id"].to_numpy(), row, leaf)
 
-        nodes, visits = self.node_table(), []
-        for first in range(0, self.tree_count, self.wave):
-            tops = nodes.where(F.col("top") & F.col("tree").between(first, first + self.wave - 1))
-            router = rows.sparkSession.sparkContext.broadcast(Router(tops.select(ROUTING_COLUMNS).toArrow()))
-            visits.append(map_batches(rows, walk(router, _send_on), _VISITS))
-        visitors = reduce(DataFrame.union, visits)
+        visitors = by_groups(nodes.where("top"), _groups(top_sizes, TOP_NODES, self.wave), _send_on, _VISITS)
         return visit_blocks(visitors, nodes.select(ROUTING_COLUMNS), "shard", continue_in_shard, schema, VISITOR_ROWS)
 
     @classmethod

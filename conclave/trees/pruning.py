@@ -8,16 +8,20 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from conclave.runtime.tasks import positions_by_value
-from conclave.trees.nodes import node_keys
+from conclave.runtime.tasks import map_batches, positions_by_value, record_batch
+from conclave.trees.nodes import NODE_SCHEMA, node_keys
 from conclave.trees.splits import NODE_MASK, left_child, locate
 
 
-def prune(nodes: pa.RecordBatch, max_leaves: int | None, price: np.ndarray | float) -> pa.RecordBatch:
-    """Cut each (sub)tree to its best ``max_leaves``, then drop the splits that don't earn ``price`` a leaf."""
+def prune(nodes: pa.RecordBatch, max_leaves: int | None, price: np.ndarray | float, beyond=0.0) -> pa.RecordBatch:
+    """Cut each (sub)tree to its best ``max_leaves``, then drop the splits that don't earn ``price`` a leaf.
+
+    ``beyond`` is the profit of the subtrees, stored elsewhere, for which some of the leaves stand.
+    """
     order = np.argsort(node_keys(nodes))
-    nodes, price = nodes.take(order), np.broadcast_to(price, len(order))[order]
+    nodes, price, profit = nodes.take(order), *(np.broadcast_to(each, len(order))[order] for each in (price, beyond))
     keys, gain, feature = node_keys(nodes), nodes["gain"].to_numpy(), nodes["feature"].to_numpy()
     split, left = feature >= 0, locate(keys, left_child(keys))
     reached = np.ones(len(keys), bool)
@@ -27,18 +31,53 @@ def prune(nodes: pa.RecordBatch, max_leaves: int | None, price: np.ndarray | flo
     if max_leaves:
         split = _best_first(np.flatnonzero(reached & split), split, left, gain, max_leaves)
     if price.any():
-        profit = np.zeros(len(keys))
         for level in reversed(levels):
             at = level[split[level]]
             profit[at] = np.maximum(gain[at] - price[at] + profit[left[at]] + profit[left[at] + 1], 0)
-        split = profit > 0
+        split = split & (profit > 0)
     for level in levels:
         at = level[split[level] & reached[level]]
         reached[left[at]] = reached[left[at] + 1] = True
+    return _splitting_only(nodes, split).filter(pa.array(reached))
+
 
-    for name, values in ("feature", np.where(split, feature, np.int32(-1))), ("gain", np.where(split, gain, 0.0)):
+def _splitting_only(nodes: pa.RecordBatch, split: np.ndarray) -> pa.RecordBatch:
+    for name, in_leaves in ("feature", np.int32(-1)), ("gain", 0.0):
+        values = np.where(split, nodes[name].to_numpy(), in_leaves)
         nodes = nodes.set_column(nodes.schema.get_field_index(name), name, pa.array(values))
-    return nodes.filter(pa.array(reached))
+    return nodes
+
+
+def _root_of(keys: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The position among the sorted ``roots`` of the one that each node descends from."""
+    keys, found = keys.copy(), locate(roots, keys)
+    while len(below := np.flatnonzero(found < 0)):
+        keys[below] -= (keys[below] & NODE_MASK) // 2 + 1
+        found[below] = locate(roots, keys[below])
+    return found
+
+
+def prune_across_shards(
+    top: pa.RecordBatch, price: np.ndarray, roots: np.ndarray, subtrees: DataFrame
+) -> tuple[pa.RecordBatch, DataFrame]:
+    """Finish the pruning of trees whose subtrees are pruned already, without bringing a tree into one task.
+
+    ``top`` ends with the subtrees' ``roots``, as leaves. All it needs to know of a subtree is its profit.
+    """
+    root_prices = price[-len(roots) :]
+
+    def profits(batch):
+        splits = batch.filter(batch["feature"].to_numpy() >= 0)
+        root = _root_of(node_keys(splits), roots)
+        yield record_batch(root=root, profit=splits["gain"].to_numpy() - root_prices[root])
+
+    summed = map_batches(subtrees, profits, "root bigint, profit double").groupBy("root").sum("profit").toArrow()
+    beyond = np.zeros(top.num_rows)
+    beyond[summed["root"].to_numpy() - len(roots)] = summed.column(1).to_numpy()
+    top = prune(top, None, price, beyond)
+    reached = np.isin(roots, node_keys(top))
+    kept = map_batches(subtrees, lambda batch: [batch.filter(reached[_root_of(node_keys(batch), roots)])], NODE_SCHEMA)
+    return top.filter(locate(roots, node_keys(top)) < 0), kept
 
 
 def _best_first(roots, split, left, gain, max_leaves: int) -> np.ndarray:

@@ -32,14 +32,18 @@ def _x_log_x(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Rules:
-    """What makes a split good or allowed. Statistics are passed with their kinds along the first axis."""
+    """What makes a split good or allowed. Statistics are passed with their kinds along the first axis.
+
+    The two least sizes have an entry per member, since they may be shares of its rows. A member has ``trees`` trees.
+    """
 
     criterion: str
     class_count: int
     bins: int
     max_depth: int
-    min_samples_split: int
-    min_samples_leaf: int
+    trees: int
+    min_samples_split: tuple[int, ...]
+    min_samples_leaf: tuple[int, ...]
     min_weight_fraction_leaf: float
     min_impurity_decrease: float
     ccp_alpha: float
@@ -77,10 +81,15 @@ class Rules:
             return np.maximum(by_class + _x_log_x(on_left + on_right) - _x_log_x(on_left) - _x_log_x(on_right), 0)
         return np.square(self.value(left) - self.value(right)).sum(axis=0) * on_left * on_right / (on_left + on_right)
 
+    def least_sizes(self, nodes: np.ndarray) -> np.ndarray:
+        """The rows that each node needs to be split, and that each of its children needs."""
+        return np.array([self.min_samples_split, self.min_samples_leaf])[:, (nodes["key"] >> NODE_BITS) // self.trees]
+
     def worth_splitting(self, nodes: np.ndarray) -> np.ndarray:
         stats = nodes["stats"].T
         shallow = nodes["key"] & NODE_MASK < (1 << self.max_depth) - 1
-        large = stats[-1] >= max(self.min_samples_split, 2 * self.min_samples_leaf)
+        to_split, per_leaf = self.least_sizes(nodes)
+        large = stats[-1] >= np.maximum(to_split, 2 * per_leaf)
         # No subtree can gain more than its root costs.
         cost = self.impurity(stats) * self.weight(stats) / nodes["root_weight"]
         return shallow & large & (cost > 0) & (cost >= max(self.min_impurity_decrease, self.ccp_alpha))
@@ -143,7 +152,7 @@ def _best_cuts(rules: Rules, parents: np.ndarray, stats: np.ndarray, by_candidat
     left = running - np.repeat(running[:, starts] - shares[:, starts], lengths, axis=1)
     right = np.repeat(running[:, starts + lengths - 1], lengths, axis=1) - running
     least = np.repeat(rules.min_weight_fraction_leaf * parents["root_weight"] / weight * (1 - 1e-9), widths)
-    allowed = np.minimum(left[-1], right[-1]) >= rules.min_samples_leaf
+    allowed = np.minimum(left[-1], right[-1]) >= np.repeat(rules.least_sizes(parents)[1], widths)
     allowed &= np.minimum(rules.weight(left), rules.weight(right)) > least
     with np.errstate(all="ignore"):
         merit = np.where(allowed, rules.gain(left, right), -1.0)

@@ -1,13 +1,16 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from conclave import RandomForest, RandomForestRegressor, RandomSubspace
+from conclave import DecisionTree, RandomForest, RandomForestRegressor, RandomSubspace
 from conclave.inspection.forests import forest_nodes, forest_paths
 from conclave.inspection.out_of_bag import oob_predictions, oob_score
-from conclave.trees import growth, panel
+from conclave.learners.base import open_for
+from conclave.trees import cuts, growth, panel
 from tests import brute_force
-from tests.support import blobs, frame, in_order, stack
+from tests.support import blobs, frame, in_order, session_settings, stack
 
 
 def cost(criterion, labels, weights):
@@ -67,6 +70,46 @@ def test_the_routes_for_large_tables_give_the_same_forest_and_scores(monkeypatch
         pd.testing.assert_frame_equal(got, wanted)
 
 
+def test_groups_of_trees_score_like_the_whole_forest(monkeypatch):
+    rows = frame(*blobs(120))
+    model = RandomForest(trees=5, max_depth=3).fit(rows)
+    expected = in_order(model.transform(rows))
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 30 * 60)
+    assert not model.panel.map_only
+    pd.testing.assert_frame_equal(in_order(model.transform(rows)), expected)
+
+
+def test_pruning_across_shards_equals_pruning_whole_trees(monkeypatch):
+    rows, learner = frame(*blobs(300, spread=2)), RandomForest(trees=3, max_depth=8, ccp_alpha=0.01)
+    expected = in_order(forest_nodes(replace(learner, max_leaf_nodes=1000).fit(rows)), "tree", "node")
+    monkeypatch.setattr(growth, "SUBTREE_ROWS", 50)
+    pd.testing.assert_frame_equal(in_order(forest_nodes(learner.fit(rows)), "tree", "node"), expected)
+
+
+def test_rare_classes_are_found_among_half_a_million_rows(spark):
+    """Five classes of 20 rows have a flag at 0, and a sixth lies far below a feature of many values."""
+    flags = ", ".join(f"double(id div 20 != {label})" for label in range(5))
+    rows = spark.range(500_000).selectExpr(
+        "id AS row_id", f"array({flags}, sin(id) - 9 * int(id div 20 = 5)) AS features", "least(id div 20, 6) AS label"
+    )
+    assert DecisionTree().fit(rows).score(rows.where("row_id < 2000")) == 1
+
+
+def test_thresholds_do_not_depend_on_batches():
+    rows, found = frame(*blobs(3000, width=2)), []
+    for size in "97", "10000":
+        settings = session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": size})
+        with settings, open_for([DecisionTree()], rows) as training:
+            found.append(cuts.find_cuts(training, ["true", "target = 1"], 16))
+    np.testing.assert_array_equal(*found)
+
+
+def test_least_sizes_may_be_fractions():
+    learner = DecisionTree(min_samples_leaf=0.1, min_samples_split=0.35)
+    nodes = in_order(forest_nodes(learner.fit(frame(*blobs(95, spread=3)))), "node")
+    assert len(nodes) > 3 and nodes.row_count.min() >= 10 and nodes.dropna().row_count.min() >= 34
+
+
 def test_a_node_tries_further_features_when_its_own_are_constant():
     labels = np.arange(40) % 2
     rows = frame(np.column_stack([np.zeros((40, 8)), labels]), labels)
