@@ -1,11 +1,12 @@
 """Boosting nearest-neighbour votes by reweighting the neighbours themselves.
 
 Who is whose neighbour never changes, so the search runs once. A round then only joins the current weights
-to the edges of those rows whose neighbours disagree.
+to the edges of those rows whose neighbours disagree, and writes its own weights once.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -97,23 +98,24 @@ class NeighborBoost(Learner):
         found = index.attach(index.rows, F.col("slots.member"), self.k, "found", exclude_self=True)
         held = checkpoint(
             found.select("row_id", "target", F.inline_outer(F.arrays_zip("slots", "found"))).selectExpr(
-                "row_id", "slots.member", "target", "found", "array(slots.weight) AS weights"
+                "row_id", "slots.member", "target", "found", "slots.weight"
             )
         )
         contested = held.where("size(array_distinct(found.target)) > 1").select(*_ROW, F.posexplode("found"))
         edges = checkpoint(contested.selectExpr(*_ROW, "pos AS neighbor_rank", "col.*"))
         popular = HotKeys(edges, _VOTER, "row_id")
-        state = held.selectExpr(*_ROW, "target", "weights", "int(get(found, 0).target) AS choice")
+        state = held.selectExpr(*_ROW, "target", "weight", "int(get(found, 0).target) AS choice")
 
         counts = training.class_counts(samples)
         histories = [History("samme", self.learning_rate, int(np.count_nonzero(count))) for count in counts]
-        factors = [(1.0, 1.0)] * len(samples)
-        weight, missed = F.element_at("weights", -1), ~F.col("choice").eqNullSafe(F.col("target"))
+        factors, by_round = [(1.0, 1.0)] * len(samples), []
+        weight, missed = F.col("weight"), ~F.col("choice").eqNullSafe(F.col("target"))
         for number in range(self.rounds):
             ballots = _ballots(edges, popular, state.withColumn("weights", F.array(weight)))
             winners = ballots.select(*_ROW, _winner(0, training.class_count).alias("winner"))
             state = state.join(winners, _ROW, "left").withColumn("choice", F.coalesce("winner", "choice"))
             kept = checkpoint(state.drop("winner"))
+            by_round.append(kept.select(*_ROW, F.struct(F.lit(number).alias("round"), weight).alias("entry")))
             sums = kept.groupBy("member").agg(F.sum(weight), F.sum(weight * missed.cast("int"))).collect()
             for member, whole, wrong in sums:
                 if not whole > 0:
@@ -123,7 +125,9 @@ class NeighborBoost(Learner):
             if not any(factors):
                 break
             factor = constant([pair or (1, 1) for pair in factors], "array<array<double>>")[F.col("member")]
-            state = kept.withColumn("weights", F.array_append("weights", weight * factor[missed.cast("int")]))
+            state = kept.withColumn("weight", weight * factor[missed.cast("int")])
 
-        inner = ReweightedNeighbors(index, kept.select(*_ROW, "weights"), self.k, self.rounds, training.class_count)
+        in_order = F.sort_array(F.collect_list("entry")).weight.alias("weights")
+        weights = checkpoint(reduce(DataFrame.union, by_round).groupBy(*_ROW).agg(in_order))
+        inner = ReweightedNeighbors(index, weights, self.k, self.rounds, training.class_count)
         return BoostedPanel(inner, training.class_count, histories, sharp=True)

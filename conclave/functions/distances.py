@@ -1,21 +1,56 @@
 """Distances between feature vectors."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
 from conclave.errors import InvalidData, require_choice
 
-POWERS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": np.inf, "cosine": 2.0}
+POWERS = {"euclidean": 2.0, "manhattan": 1.0, "chebyshev": np.inf, "cosine": 2.0, "seuclidean": 2.0, "mahalanobis": 2.0}
 COSINE_ZERO = 1e-12
 CALL_CELLS = 32_768
 
 
+def _shares(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    return parts / np.where(wholes > 0, wholes, 1)
+
+
+def canberra(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of relative differences, a distance on which small features count as much as large ones."""
+    return _shares(np.abs(a - b), np.abs(a) + np.abs(b)).sum(axis=-1)
+
+
+def braycurtis(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _shares(np.abs(a - b).sum(axis=-1), (np.abs(a) + np.abs(b)).sum(axis=-1))
+
+
+def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a != b).mean(axis=-1)
+
+
+def jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _shares(((a != 0) ^ (b != 0)).sum(axis=-1), ((a != 0) | (b != 0)).sum(axis=-1))
+
+
+# The named distances that are no norm of the difference, and whether each obeys the triangle inequality.
+FUNCTIONS = {
+    "canberra": (canberra, True),
+    "braycurtis": (braycurtis, False),
+    "hamming": (hamming, True),
+    "jaccard": (jaccard, True),
+}
+PARAMETERS = {"minkowski": "weights", "seuclidean": "variances", "mahalanobis": "covariance"}
+
+
 @dataclass(frozen=True)
 class Metric:
     """A named distance, or the caller's own.
 
+    ``minkowski`` takes its power ``p`` and optionally ``weights`` on the features' terms. ``seuclidean`` needs the
+    features' ``variances``, and ``mahalanobis`` their ``covariance`` matrix.
+
     ``function(a, b)`` gets two NumPy arrays that broadcast against each other and returns the distances
     along their last axis. Set ``triangle`` if it is symmetric and obeys the triangle inequality; only then
     can a search on a large table skip the regions far from a query.
@@ -25,12 +60,55 @@ class Metric:
     p: float = 2.0
     function: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     triangle: bool = False
+    weights: tuple[float, ...] | None = field(default=None, kw_only=True)
+    variances: tuple[float, ...] | None = field(default=None, kw_only=True)
+    covariance: tuple[tuple[float, ...], ...] | None = field(default=None, kw_only=True)
 
     def __post_init__(self):
         if self.function is None:
-            require_choice("metric", self.name, [*POWERS, "minkowski"])
+            require_choice("metric", self.name, [*POWERS, "minkowski", *FUNCTIONS])
+            for setting, value in zip(("function", "triangle"), FUNCTIONS.get(self.name, ())):
+                object.__setattr__(self, setting, value)
         if not self.p >= 1:
             raise ValueError(f"the Minkowski power must be at least 1, got {self.p}")
+        for name, parameter in PARAMETERS.items():
+            if (values := getattr(self, parameter)) is not None and name != self.name:
+                raise ValueError(f"only the {name} distance takes {parameter}")
+            if values is None and name == self.name != "minkowski":
+                raise ValueError(f"the {name} distance needs {parameter}")
+            if values is not None:
+                listed = np.asarray(values, float).tolist()
+                object.__setattr__(self, parameter, tuple(map(tuple, listed) if np.ndim(values) > 1 else listed))
+        self.check_width(None)
+
+    @cached_property
+    def _stretch(self) -> np.ndarray | None:
+        """Factors per feature, or a matrix, after which the distance is one without parameters."""
+        given = getattr(self, PARAMETERS.get(self.name, "weights"))
+        if given is None:
+            return None
+        values = np.array(given)
+        if values.shape != (len(values),) * (1 + (self.name == "mahalanobis")) or not np.isfinite(values).all():
+            raise ValueError(f"{PARAMETERS[self.name]} must be finite, with an entry per feature along each axis")
+        if self.name == "minkowski":
+            if values.min() < 0:
+                raise ValueError("weights must not be negative")
+            return np.where(values > 0, values ** (1 / self.p), 0.0)
+        variances = values if self.name == "seuclidean" else values.diagonal()
+        if variances.min() <= 0:
+            raise ValueError("a feature without variance makes the covariance singular")
+        if self.name == "seuclidean":
+            return variances**-0.5
+        # Correlations show singularity whatever the features' units.
+        correlations = values / np.sqrt(np.outer(variances, variances))
+        spreads, axes = np.linalg.eigh(correlations)
+        if spreads[0] <= 1e-12 * spreads[-1] or not np.allclose(correlations, correlations.T):
+            raise ValueError("the covariance matrix is singular, indefinite or not symmetric")
+        return axes / np.sqrt(np.outer(variances, spreads))
+
+    def check_width(self, width: int | None) -> None:
+        if self._stretch is not None and width not in (None, len(self._stretch)):
+            raise InvalidData(f"the distance has parameters for {len(self._stretch)} features, not {width}")
 
     @classmethod
     def of(cls, metric: "Metric | str | Callable") -> "Metric":
@@ -47,7 +125,12 @@ class Metric:
         return self.triangle or self.function is None
 
     def embed(self, vectors: np.ndarray) -> np.ndarray:
-        """The points between which spans are measured: unit vectors for cosine, else the vectors."""
+        """The points between which spans are measured: stretched by any parameters, or unit vectors for cosine."""
+        if self._stretch is not None and self._stretch.ndim == 1:
+            return vectors * self._stretch
+        if self._stretch is not None:
+            # Unlike a matrix product, this rounds a row alike wherever it stands, so that copies stay copies.
+            return sum(values[:, None] * line for values, line in zip(vectors.T, self._stretch))
         if self.name != "cosine":
             return vectors
         peak = np.abs(vectors).max(axis=1, keepdims=True)

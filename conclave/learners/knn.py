@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from conclave.functions.arrays import argmax, let, normalized, tally, total
 from conclave.functions.distances import Metric
 from conclave.learners.base import Learner
 from conclave.learners.panel import Panel, result_of
-from conclave.learners.training import Sample, TrainingSet
-from conclave.neighbors.index import NeighborIndex
+from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
+from conclave.neighbors.index import NeighborIndex, attach_pairs
+from conclave.neighbors.shortlists import Shortlists, complete
 
 DISTANCE_GUARD = 1e-8
 
@@ -85,8 +86,11 @@ class NeighborPanel(Panel):
         return self.index.small
 
     def score(self, rows: DataFrame, members: Column, output: str) -> DataFrame:
-        results = _results(output, self.weighting, self.ties, self.class_count)
-        return self.index.attach(rows, members, self.k, output).withColumn(output, results)
+        return self.vote(self.index.attach(rows, members, self.k, output), output)
+
+    def vote(self, rows: DataFrame, output: str) -> DataFrame:
+        """Replace the lists of neighbours in ``output`` by what they decide."""
+        return rows.withColumn(output, _results(output, self.weighting, self.ties, self.class_count))
 
     @classmethod
     def combine(cls, panels):
@@ -124,6 +128,25 @@ class NearestNeighbors(Learner):
         index = NeighborIndex.build(training, samples, Metric.of(self.metric), self.standardize)
         return NeighborPanel(index, self.k, self.weighting, self.ties, training.class_count)
 
+    def score_fitted(self, training: TrainingSet, samples: Sequence[Sample], panel: NeighborPanel, output: str):
+        """Rows too many to broadcast are searched once, and each round filters those results by its draws."""
+        index, members = panel.index, members_in_scope(samples)
+        if index.small:
+            return panel.score(training.rows, members, output)
+
+        def search(missing):
+            everything = (NeighborIndex.build(training, [one], index.metric, self.standardize) for one in missing)
+            return [Shortlists.of(whole, self.k) for whole in everything]
+
+        regions, region_of = distinct([Sample(sample.scope, columns=sample.columns) for sample in samples])
+        shortlists = training.remembered(("shortlists", index.metric, self.standardize, self.k), regions, search)
+        drawn = (
+            own.drawn(index, [member for member, at in enumerate(region_of) if at == region], self.k)
+            for region, own in enumerate(shortlists)
+        )
+        pairs = complete(reduce(DataFrame.union, drawn), index, training.rows, members, self.k)
+        return panel.vote(attach_pairs(training.rows, pairs, members, output), output)
+
 
 @dataclass(eq=False)
 class NearestNeighborsRegressor(NearestNeighbors):

@@ -21,11 +21,11 @@ def _rank_in_run(starts: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(np.where(starts, positions, 0))
 
 
-def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
+def first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
     return _rank_in_run(np.diff(groups, prepend=-1) != 0) < count
 
 
-def _without_surplus_copies(points: np.ndarray, k: int) -> np.ndarray:
+def without_surplus_copies(points: np.ndarray, k: int) -> np.ndarray:
     """Positions of the points that can be among the nearest k: of equal points, only the first k."""
     signature = np.einsum("ij,j->i", points, np.cos(np.arange(points.shape[1])))
     order, starts = np.argsort(signature, kind="stable"), np.ones(len(points), bool)
@@ -85,7 +85,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: Metric) ->
     if not (len(queries) and len(points)):
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     with np.errstate(over="ignore", invalid="ignore"):
-        kept, found = _without_surplus_copies(points, k), []
+        kept, found = without_surplus_copies(points, k), []
         largest = max(points.max(), queries.max(), -points.min(), -queries.min())
         screen = _Screen(points, kept, metric, np.float32 if largest < 1e15 and not metric.function else np.float64)
         for start in range(0, len(queries), QUERY_ROWS):
@@ -97,7 +97,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: Metric) ->
             slices = (slice(at, at + EXACT_PAIRS) for at in range(0, len(query), EXACT_PAIRS))
             span = np.concatenate([metric.span(chunk[query[some]], points[point[some]]) for some in slices])
             order = np.lexsort((point, metric.distance(span), query))
-            order = order[_first_of_each(query[order], k)]
+            order = order[first_of_each(query[order], k)]
             found.append((start + query[order], point[order], span[order]))
     return tuple(map(np.concatenate, zip(*found)))
 
@@ -125,7 +125,7 @@ class Block:
         if own_ids is not None:
             places[self.ids[row] == own_ids[query]] = 0
         filled = np.repeat(np.arange(len(row)), places)
-        filled = filled[_first_of_each(query[filled], k)]
+        filled = filled[first_of_each(query[filled], k)]
         row, span = row[filled], span[filled]
         columns = {"neighbor_id": self.ids[row], "distance": metric.distance(span)}
         return query[filled], span, columns | {"target": self.targets[row], "weight": self.weights[row]}

@@ -1,12 +1,13 @@
 """Nearest-neighbour search in a table too large to broadcast (after Lu, Shen, Chen and Ooi 2012).
 
-Stored rows are partitioned into cells around pivots, and cells into bounded blocks. A query first meets one
-block nearby, which bounds its k-th distance. It is then sent only to the cells that the triangle inequality
-can't rule out. No pairs are materialised: a task returns at most k rows per query.
+Stored rows are partitioned into cells around pivots, and neighbouring cells are packed into large, bounded blocks. A
+query first meets one cell nearby, which bounds its k-th distance. It is then sent once to each block with cells that
+the triangle inequality can't rule out, and the task searches only those. No pairs are materialised: a task returns at
+most k rows per query.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,22 +16,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conclave.functions.distances import Metric
-from conclave.functions.draws import random_key, uniform
-from conclave.neighbors.block import NEIGHBOR_FIELDS, Block, nearest
+from conclave.functions.draws import random_key, scramble, uniform
+from conclave.neighbors.block import NEIGHBOR_FIELDS, Block, first_of_each, nearest, without_surplus_copies
 from conclave.operators.scaling import FeatureView
-from conclave.runtime.joins import BROADCAST_BYTES, HotKeys, visit_blocks
+from conclave.runtime.joins import BROADCAST_BYTES, visit_blocks
 from conclave.runtime.tasks import entries, feature_matrix, map_batches, matrix, nest, positions_by_value, record_batch
 from conclave.runtime.workspace import checkpoint
 
 CELL_ROWS = 4096
-BLOCK_ROWS = 32_768
-VISITOR_ROWS = 32_768
+BLOCK_ROWS = 262_144
+BLOCK_BYTES = 96 << 20
+# A visit flags the cells that it wants with the bits of one number.
+BLOCK_CELLS = 63
+VISITOR_ROWS = 262_144
 PIVOT_PAIRS = 1 << 17
 REFINEMENTS = 3
 REFINING_ROWS = 64
 
 _STORED = "row_id bigint, target double, copies int, weight double, cell bigint, radius double, point array<double>"
-_VISITS = "row_id bigint, member int, point array<double>, bound double, blocks array<bigint>"
+_STOPS = "array<struct<block: bigint, cells: bigint>>"
+_VISITS = f"row_id bigint, member int, point array<double>, bound double, stops {_STOPS}"
 
 
 @dataclass(eq=False)
@@ -51,24 +56,56 @@ class Geometry:
         return np.arange(len(self.pivots))[among][at], span
 
 
+def _packs(pivots: np.ndarray, sizes: np.ndarray, block_rows: int) -> Iterator[np.ndarray]:
+    """Groups of neighbouring cells that fit into a block, by halving along the widest axis; or single large cells."""
+    pending = [np.flatnonzero(sizes)]
+    while pending:
+        cells = pending.pop()
+        parts = min(len(cells), math.ceil(max(sizes[cells].sum() / block_rows, len(cells) / BLOCK_CELLS)))
+        if parts > 1:
+            cells = cells[np.argsort(pivots[cells, np.ptp(pivots[cells], axis=0).argmax()], kind="stable")]
+            pending.extend(np.split(cells, [len(cells) * (parts // 2) // parts]))
+        elif parts:
+            yield cells
+
+
 @dataclass(eq=False)
 class Layout:
-    """Arrays of members by cells: how many rows a cell has, in how many blocks, and how far they reach."""
+    """Arrays of members by cells: a cell's rows and radius, its first block, its bit there, and its number of blocks.
+
+    Only a cell too large for a block has several, and it has them to itself.
+    """
 
     geometry: Geometry
     sizes: np.ndarray
-    block_counts: np.ndarray
     radii: np.ndarray
+    first_blocks: np.ndarray
+    bits: np.ndarray
+    block_counts: np.ndarray
 
-    def blocks(self, member: int, query: np.ndarray, cell: np.ndarray, query_count: int, whole=True) -> pa.Array:
-        """Per query, the ids of all blocks, or only the first block, of its cells. Queries must ascend."""
+    @classmethod
+    def of(cls, geometry: Geometry, sizes: np.ndarray, radii: np.ndarray, block_rows: int) -> "Layout":
+        (first_blocks, bits, block_counts), taken = np.zeros((3, *sizes.shape), np.int64), 0
+        for member, own in enumerate(sizes):
+            for cells in _packs(geometry.points(member, geometry.pivots), own, block_rows):
+                first_blocks[member, cells], bits[member, cells] = taken, np.arange(len(cells))
+                block_counts[member, cells] = count = math.ceil(own[cells].sum() / block_rows)
+                taken += count
+        return cls(geometry, sizes, radii, first_blocks, bits, block_counts)
+
+    def stops(self, member: int, query: np.ndarray, cell: np.ndarray, query_count: int, whole=True) -> pa.Array:
+        """Per query, all blocks, or only the first, of its cells: each once, with the bits of those cells."""
         counts = self.block_counts[member, cell] if whole else np.ones(len(cell), int)
-        first = (member * self.sizes.shape[1] + cell.astype(np.int64)) << 32
-        ids = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        return nest(ids, np.bincount(query, counts, query_count))
+        first = self.first_blocks[member, cell]
+        block = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        visits, visit = np.unique(np.repeat(query, counts) << 32 | block, return_inverse=True)
+        flags = np.zeros(len(visits), np.int64)
+        np.add.at(flags, visit, 1 << np.repeat(self.bits[member, cell], counts))
+        stops = pa.StructArray.from_arrays([visits & 0xFFFFFFFF, flags], ["block", "cells"])
+        return nest(stops, np.bincount(visits >> 32, minlength=query_count))
 
     def select(self, member: int, points: np.ndarray, choose: Callable) -> pa.Array:
-        """The blocks of the cells that ``choose(rows, spans to the pivots, pivots)`` flags for each point."""
+        """The stops for the cells that ``choose(rows, spans to the pivots, pivots)`` flags for each point."""
         pivots = self.geometry.points(member, self.geometry.pivots)
         step, found = max(1, PIVOT_PAIRS // len(pivots)), []
         for start in range(0, len(points), step):
@@ -76,11 +113,11 @@ class Layout:
             with np.errstate(all="ignore"):
                 spans = self.geometry.metric.spans(pivots, points[rows]).T
                 flagged = choose(rows, spans, pivots) & (self.sizes[member] > 0)
-            found.append(self.blocks(member, *np.nonzero(flagged), len(spans)))
+            found.append(self.stops(member, *np.nonzero(flagged), len(spans)))
         return pa.concat_arrays(found)
 
     def within_reach(self, member: int, points: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The blocks that can hold a row within each point's bound."""
+        """The stops for the cells that can hold a row within each point's bound."""
         metric = self.geometry.metric
 
         def choose(rows, spans, pivots):
@@ -99,7 +136,7 @@ class Layout:
 
 def _with_pivots(stored: DataFrame, row_count: int, geometry: Geometry, cell_rows: int) -> Geometry:
     """Random rows, moved by a few k-means steps on a sample so that the cells come out compact and even."""
-    affordable = BROADCAST_BYTES // (8 * geometry.width + 24 * len(geometry.views))
+    affordable = BROADCAST_BYTES // (8 * geometry.width + 40 * len(geometry.views))
     count = max(1, min(-(-row_count // cell_rows), 4 * math.isqrt(row_count), affordable))
     drawn = stored.select("features", random_key(0, "pivot").alias("turn")).orderBy("turn").limit(count)
     geometry = replace(geometry, pivots=np.unique(matrix(drawn.toArrow()["features"], geometry.width), axis=0))
@@ -118,6 +155,23 @@ def _with_pivots(stored: DataFrame, row_count: int, geometry: Geometry, cell_row
     return geometry
 
 
+def _search_block(visitors: pa.RecordBatch, stored: pa.RecordBatch, k: int, metric: Metric, exclude_self: bool):
+    """``query, span`` and the neighbour columns of each visitor's k nearest within its bound, in the cells it wants."""
+    ids, bounds, wanted = (visitors[name].to_numpy() for name in ("row_id", "bound", "cells"))
+    points, found = matrix(visitors["point"]), []
+    for bit, rows in positions_by_value(stored["bit"].to_numpy()):
+        asking = np.flatnonzero(wanted >> bit & 1)
+        cell, own_ids = Block.of(stored.take(rows)), ids[asking] if exclude_self else None
+        query, span, columns = cell.search(points[asking], k, metric, own_ids)
+        close = ~(span > bounds[asking[query]])
+        found.append([values[close] for values in (asking[query], span, *columns.values())])
+    query, span, *values = map(np.concatenate, zip(*found))
+    columns = dict(zip(columns, values))
+    order = np.lexsort((columns["neighbor_id"], columns["distance"], query))
+    order = order[first_of_each(query[order], k)]
+    return query[order], span[order], {name: values[order] for name, values in columns.items()}
+
+
 def keep_nearest(candidates: DataFrame, k: int) -> DataFrame:
     """The k nearest candidates per query and member, with ``neighbor_rank`` from 1."""
     order = Window.partitionBy("row_id", "member").orderBy("distance", "neighbor_id")
@@ -131,31 +185,43 @@ class Cells:
         geometry = _with_pivots(stored, row_count, geometry, cell_rows or CELL_ROWS)
 
         def place(batch):
+            batch = batch.sort_by("row_id")
             features, slots = matrix(batch["features"]), pa.RecordBatch.from_struct_array(batch["slots"].flatten())
             row = batch["slots"].value_parent_indices().to_numpy()
             for member, at in positions_by_value(slots["member"].to_numpy()):
                 points = geometry.points(member, features[row[at]])
+                kept = without_surplus_copies(points, k + 1)
+                at, points = at[kept], points[kept]
                 cell, radius = geometry.nearest_cell(member, points)
                 columns = {name: batch[name].take(row[at]) for name in ("row_id", "target")}
                 columns |= {name: slots[name].take(at) for name in ("copies", "weight")}
                 yield record_batch(**columns, cell=member * len(geometry.pivots) + cell, radius=radius, point=points)
 
-        # Of equal points, only the first k besides the query itself can be neighbours. Spark applies this
+        # Of equal points, only the first k besides the query itself can be neighbours. Each batch applies this
         # limit before the shuffle as well, so a vector that fills a third of the table overloads no task.
         copy_number = F.row_number().over(Window.partitionBy("radius", "cell", "point").orderBy("row_id"))
         placed = map_batches(stored, place, _STORED).withColumn("_copy", copy_number)
         placed = checkpoint(placed.where(F.col("_copy") <= k + 1).drop("_copy"))
-        sliced = HotKeys(placed, ["cell"], "row_id", BLOCK_ROWS).deal(placed)
-        self.blocks = sliced.withColumn("block", F.shiftleft("cell", 32) + F.col("_slice")).drop("_slice", "radius")
 
         found = placed.groupBy("cell").agg(F.count("*"), F.max("radius")).toArrow()
         measures = np.zeros((2, len(geometry.views) * len(geometry.pivots)))
         measures[:, found["cell"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
         sizes, radii = measures.reshape(2, len(geometry.views), -1)
-        self.layout, self.k = Layout(geometry, sizes, np.ceil(sizes / BLOCK_ROWS).astype(int), radii), k
+        # Blocks by slices of as many visitors should still make a few tasks per core.
+        fair_share = int(sizes.sum() / math.sqrt(2 * stored.sparkSession.sparkContext.defaultParallelism))
+        self.block_rows = min(BLOCK_ROWS, BLOCK_BYTES // (8 * geometry.width + 32), max(CELL_ROWS, fair_share))
+        self.layout = layout = Layout.of(geometry, sizes, radii, self.block_rows)
+
+        def into_blocks(batch):
+            cell, ids = batch["cell"].to_numpy(), batch["row_id"].to_numpy()
+            block = layout.first_blocks.take(cell) + scramble(ids).view(np.int64) % layout.block_counts.take(cell)
+            yield batch.append_column("block", pa.array(block)).append_column("bit", pa.array(layout.bits.take(cell)))
+
+        self.blocks = map_batches(placed, into_blocks, f"{_STORED}, block bigint, bit bigint").drop("radius")
+        self.k = k
 
-    def plan_visits(self, queries: DataFrame, choose_blocks: Callable[[int, np.ndarray], pa.Array]) -> DataFrame:
-        """One row per query (``row_id, features, members``) and member, with the blocks it is to visit."""
+    def plan_visits(self, queries: DataFrame, choose_stops: Callable[[int, np.ndarray], pa.Array]) -> DataFrame:
+        """One row per query (``row_id, features, members``) and member, with the stops it is to make."""
         layout = self.layout
 
         def plan(batch):
@@ -169,7 +235,7 @@ class Cells:
                         member=members[at],
                         point=points,
                         bound=np.full(len(at), np.inf),
-                        blocks=choose_blocks(member, points),
+                        stops=choose_stops(member, points),
                     )
 
         return map_batches(queries, plan, _VISITS)
@@ -178,38 +244,35 @@ class Cells:
         k, metric = self.k, self.layout.geometry.metric
 
         def meet(visitors, stored):
-            own_ids = visitors["row_id"].to_numpy() if exclude_self else None
-            return report(visitors, *Block.of(stored).search(matrix(visitors["point"]), k, metric, own_ids))
+            return report(visitors, *_search_block(visitors, stored, k, metric, exclude_self))
 
-        visitors = checkpoint(visits).withColumn("block", F.explode("blocks")).drop("blocks")
-        return visit_blocks(visitors, self.blocks, "block", meet, schema, VISITOR_ROWS)
+        visitors = checkpoint(visits).select("*", F.inline("stops")).drop("stops")
+        return visit_blocks(visitors, self.blocks, "block", meet, schema, min(VISITOR_ROWS, self.block_rows))
 
     def gather(self, visits: DataFrame, exclude_self: bool = False) -> DataFrame:
         """The k nearest rows of the visited blocks."""
 
-        def within_bound(visitors, query, span, columns):
-            close = ~(span > visitors["bound"].to_numpy()[query])
-            asked = {name: visitors[name].take(query[close]) for name in ("row_id", "member")}
-            return record_batch(**asked, **{name: values[close] for name, values in columns.items()})
+        def listed(visitors, query, _, columns):
+            return record_batch(**{name: visitors[name].take(query) for name in ("row_id", "member")}, **columns)
 
         schema = f"row_id bigint, member int, {NEIGHBOR_FIELDS}"
-        return keep_nearest(self._visit(visits, exclude_self, within_bound, schema), self.k)
+        return keep_nearest(self._visit(visits, exclude_self, listed, schema), self.k)
 
     def search(self, queries: DataFrame, exclude_self: bool) -> DataFrame:
         """The exact k nearest rows per query and member."""
         layout, k = self.layout, self.k
 
-        def one_block_nearby(member, points):
+        def one_cell_nearby(member, points):
             sizes = layout.sizes[member]
             cell, _ = layout.geometry.nearest_cell(member, points, sizes >= min(k + 1, sizes.max()))
-            return layout.blocks(member, np.arange(len(points)), cell, len(points), whole=False)
+            return layout.stops(member, np.arange(len(points)), cell, len(points), whole=False)
 
         def widen(visitors, query, span, _):
             found = np.bincount(query, minlength=visitors.num_rows)
             bounds = np.full(len(found), np.inf)
             bounds[found == k] = layout.geometry.metric.reach(span[np.cumsum(found)[found == k] - 1])
-            blocks = layout.within_reach(visitors["member"][0].as_py(), matrix(visitors["point"]), bounds)
-            return record_batch(**{n: visitors[n] for n in ("row_id", "member", "point")}, bound=bounds, blocks=blocks)
+            stops = layout.within_reach(visitors["member"][0].as_py(), matrix(visitors["point"]), bounds)
+            return record_batch(**{n: visitors[n] for n in ("row_id", "member", "point")}, bound=bounds, stops=stops)
 
-        first_visits = self.plan_visits(queries, one_block_nearby)
+        first_visits = self.plan_visits(queries, one_cell_nearby)
         return self.gather(self._visit(first_visits, exclude_self, widen, _VISITS), exclude_self)

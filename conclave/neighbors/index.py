@@ -34,6 +34,34 @@ _NEIGHBORS = f"array<struct<{NEIGHBOR_FIELDS}>>"
 _SLOT = "named_struct('member', {}, 'copies', int(least({}, 2147483647)), 'weight', double({}))"
 
 
+def attach_pairs(queries: DataFrame, pairs: DataFrame, members: Column, output: str) -> DataFrame:
+    """Add ``output``: per listed member, the list of the neighbours that ``pairs`` gives the query."""
+    neighbor = F.struct("neighbor_id", "distance", "target", "weight").alias("neighbor")
+    in_order = F.sort_array(F.collect_list(F.struct("neighbor_rank", neighbor)))["neighbor"]
+    lists = pairs.groupBy("row_id", "member").agg(in_order.alias("result"))
+    or_empty = F.transform(output, lambda found: F.coalesce(found, F.array().cast(_NEIGHBORS)))
+    return attach_by_member(queries, lists, members, output).withColumn(output, or_empty)
+
+
+class _Whole:
+    """A small index inside a task. It keeps the block of the member asked for last, for the batches to come."""
+
+    def __init__(self, table: pa.Table, geometry: Geometry):
+        self.ids, self.targets = table["row_id"].to_numpy(), table["target"].to_numpy()
+        self.features, slots = matrix(table["features"], geometry.width), table["slots"].combine_chunks()
+        self.holder = slots.value_parent_indices().to_numpy()
+        self.owner, self.copies, self.weights = (field.to_numpy() for field in slots.flatten().flatten())
+        self.geometry, self.last = geometry, {}
+
+    def block(self, member: int) -> Block:
+        if member not in self.last:
+            held = np.flatnonzero(self.owner == member)
+            rows = self.holder[held]
+            stored = self.ids[rows], self.geometry.points(member, self.features[rows]), self.targets[rows]
+            self.last = {member: Block(*stored, self.copies[held], self.weights[held])}
+        return self.last[member]
+
+
 @dataclass(eq=False)
 class NeighborIndex:
     """A table of ``row_id, features, target, slots``; a slot says how a member holds the row.
@@ -63,6 +91,7 @@ class NeighborIndex:
             "row_id", "features", "double(target) AS target", f"filter(array({slots}), s -> s.copies > 0) AS slots"
         )
         views, most = training.views(samples, standardize), training.row_count
+        metric.check_width(len(views[0].columns))
         return cls(rows.where("size(slots) > 0"), most, most * len(samples), training.width, views, metric)._stored()
 
     @classmethod
@@ -109,30 +138,23 @@ class NeighborIndex:
         if self.small:
             own_id = F.col("row_id").cast("bigint") if exclude_self else F.lit(0)
             return queries.withColumn(output, self._broadcast_search(k, exclude_self)("features", members, own_id))
-        neighbor = F.struct("neighbor_id", "distance", "target", "weight").alias("neighbor")
-        in_order = F.sort_array(F.collect_list(F.struct("neighbor_rank", neighbor)))["neighbor"]
-        lists = self.pairs(queries, members, k, exclude_self).groupBy("row_id", "member").agg(in_order.alias("result"))
-        or_empty = F.transform(output, lambda found: F.coalesce(found, F.array().cast(_NEIGHBORS)))
-        return attach_by_member(queries, lists, members, output).withColumn(output, or_empty)
+        return attach_pairs(queries, self.pairs(queries, members, k, exclude_self), members, output)
 
-    def _broadcast_search(self, k: int, exclude_self: bool):
-        table, geometry = self.rows.toArrow().sort_by("row_id"), self.geometry()
-        ids, targets = table["row_id"].to_numpy(), table["target"].to_numpy()
-        stored, slots = matrix(table["features"], self.width), table["slots"].combine_chunks()
-        holder = slots.value_parent_indices().to_numpy()
-        owner, copies, weights = (field.to_numpy() for field in slots.flatten().flatten())
+    @cached_property
+    def _whole(self):
+        """The table, broadcast once for all searches."""
+        whole = _Whole(self.rows.toArrow().sort_by("row_id"), self.geometry())
+        return self.rows.sparkSession.sparkContext.broadcast(whole)
 
-        def block_of(member):
-            held = np.flatnonzero(owner == member)
-            rows = holder[held]
-            return Block(ids[rows], geometry.points(member, stored[rows]), targets[rows], copies[held], weights[held])
+    def _broadcast_search(self, k: int, exclude_self: bool):
+        whole, geometry = self._whole, self.geometry()
 
         def search_batch(vectors, wanted, own_ids):
             features, (row, members), answers = feature_matrix(vectors, geometry.width), entries(wanted), []
             for member, at in positions_by_value(members):
                 points = geometry.points(member, features[row[at]])
                 own = own_ids.to_numpy()[row[at]] if exclude_self else None
-                query, _, found = block_of(member).search(points, k, geometry.metric, own)
+                query, _, found = whole.value.block(member).search(points, k, geometry.metric, own)
                 neighbors = pa.StructArray.from_arrays(list(found.values()), list(found))
                 answers.append((at, nest(neighbors, np.bincount(query, minlength=len(at)))))
             return in_request_order(answers, wanted)

@@ -21,8 +21,6 @@ from conclave.neighbors.index import NeighborIndex
 from conclave.runtime.tasks import feature_matrix, map_batches, matrix, record_batch
 from conclave.runtime.workspace import spread
 
-TRIAL_QUERIES = 256
-
 MetricLike = Metric | str | Callable
 
 
@@ -60,21 +58,27 @@ def as_graph(neighbors: DataFrame) -> DataFrame:
 
 
 def approximate_knn_join(
-    queries: DataFrame, stored: DataFrame, k=5, metric: MetricLike = "euclidean", standardize=False, recall=0.97
+    queries: DataFrame,
+    stored: DataFrame,
+    k: int = 5,
+    metric: MetricLike = "euclidean",
+    standardize: bool = False,
+    recall: float = 0.97,
+    trial_queries: int = 256,
 ) -> DataFrame:
     """Nearly the k nearest stored rows, from only the cells whose pivots are closest to each query.
 
-    How many cells that takes is measured rather than assumed: a few hundred trial queries are answered
+    How many cells that takes is measured rather than assumed: ``trial_queries`` random queries are answered
     exactly, and all queries visit as many cells as would have found the share ``recall`` of those answers.
     Distances are exact, every query gets k rows, and a stored copy of a query is always found.
     """
-    require_positive(k=k)
+    require_positive(k=k, trial_queries=trial_queries)
     if not 0 < recall <= 1:
         raise ValueError(f"recall must lie above 0 and up to 1, got {recall}")
     index = build_index(stored, metric, standardize)
     cells = Cells(index.rows, index.row_count, index.geometry(), k, min(CELL_ROWS, 4 * math.isqrt(index.row_count)))
     queries = spread(queries).select(F.col("row_id").cast("bigint"), "features", F.array(F.lit(0)).alias("members"))
-    layout, probes = cells.layout, _probes_for(cells, queries, recall)
+    layout, probes = cells.layout, _probes_for(cells, queries, recall, trial_queries)
 
     def closest(rows, spans, pivots):
         order = np.argsort(spans, axis=1)
@@ -85,9 +89,9 @@ def approximate_knn_join(
     return _as_join(cells.gather(cells.plan_visits(queries, lambda _, points: layout.select(0, points, closest))))
 
 
-def _probes_for(cells: Cells, queries: DataFrame, recall: float) -> int:
+def _probes_for(cells: Cells, queries: DataFrame, recall: float, trial_queries: int) -> int:
     geometry, k = cells.layout.geometry, cells.k
-    drawn = queries.select("features", random_key(0, "trial").alias("turn")).orderBy("turn").limit(TRIAL_QUERIES)
+    drawn = queries.select("features", random_key(0, "trial").alias("turn")).orderBy("turn").limit(trial_queries)
     trials = geometry.points(0, feature_matrix(drawn.toArrow()["features"].combine_chunks(), geometry.width))
     if not len(trials):
         return 1

@@ -4,11 +4,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from conclave import Bagging, Metric, NearestNeighbors, NearestNeighborsRegressor, knn_join, knn_self_join
+from conclave import AdaBoost, Bagging, Metric, Model, NearestNeighbors, NearestNeighborsRegressor, Redrawn
 from conclave.inspection.structure import member_draws, member_features
-from conclave.neighbors import cells, index
+from conclave.neighbors import cells, index, shortlists
 from conclave.neighbors.block import nearest
-from conclave.neighbors.joins import approximate_knn_join
+from conclave.neighbors.joins import approximate_knn_join, knn_join, knn_self_join
 from tests import brute_force
 from tests.support import ID_STEP, blobs, frame, in_order, physical_plan, stack
 
@@ -24,7 +24,7 @@ def squared_gap(a, b):
 def in_cells(monkeypatch):
     """Take the route of large tables, with everything small enough to be split."""
     monkeypatch.setattr(index, "BROADCAST_ROWS", 0)
-    for name, value in {"CELL_ROWS": 40, "BLOCK_ROWS": 30, "VISITOR_ROWS": 100}.items():
+    for name, value in {"CELL_ROWS": 20, "BLOCK_ROWS": 30, "VISITOR_ROWS": 100}.items():
         monkeypatch.setattr(cells, name, value)
 
 
@@ -70,12 +70,56 @@ def test_other_metrics_through_cells(in_cells, crowded, metric):
     assert_finds(knn_join(frame(queries), frame(points), 3, metric), (near, metric.distance(spans)))
 
 
-def test_cells_far_from_a_query_are_skipped():
+def test_a_query_goes_once_to_each_block_and_skips_far_cells():
     pivots = np.arange(0.0, 100, 10)[:, None]
     geometry = cells.Geometry(1, [index.FeatureView.unscaled(1)], Metric(), pivots)
-    layout = cells.Layout(geometry, np.ones((1, 10)), np.ones((1, 10), int), np.full((1, 10), 5.0))
-    blocks = layout.within_reach(0, np.array([[31.0], [34.0]]), np.array([2.0, 2.0]))
-    assert [[block >> 32 for block in own] for own in blocks.to_pylist()] == [[3], [3, 4]]
+    layout = cells.Layout.of(geometry, np.ones((1, 10)), np.full((1, 10), 5.0), block_rows=5)
+
+    def cells_of(stop):
+        return np.flatnonzero((layout.first_blocks[0] == stop["block"]) & (stop["cells"] >> layout.bits[0])).tolist()
+
+    stops = layout.within_reach(0, np.array([[31.0], [34.0], [44.0]]), np.full(3, 2.0)).to_pylist()
+    assert [sorted(map(cells_of, own)) for own in stops] == [[[3]], [[3, 4]], [[4], [5]]]
+
+
+def test_boosting_from_shortlists_equals_searching_every_round(request, monkeypatch):
+    rows = frame(*blobs(150, width=3, spread=2))
+    learner = AdaBoost(Redrawn(NearestNeighbors(3, "distance")), rounds=2)
+    expected = learner.fit(rows).panel.histories[0].errors
+    request.getfixturevalue("in_cells")
+    monkeypatch.setattr(shortlists, "PLACES_PER_NEIGHBOR", 2)
+    assert learner.fit(rows).panel.histories[0].errors == pytest.approx(expected) and len(expected) == 2
+
+
+def test_distances_with_parameters_serve_learners_and_survive_saving(tmp_path):
+    rows, query = frame([[0.0, 1.0], [2.0, 0.0]], [10.0, 20.0]), frame([[0.0, 0.0]])
+    metric = Metric("mahalanobis", covariance=[[9, 1], [1, 1]])
+    NearestNeighborsRegressor(1, metric=metric).fit(rows).save(str(tmp_path))
+    assert Model.load(str(tmp_path)).transform(query).first().prediction == 20
+    with pytest.raises(ValueError, match="for 3 features, not 2"):
+        knn_join(query, rows, metric=Metric("minkowski", 1, weights=[1, 2, 3]))
+
+
+@pytest.mark.parametrize(
+    "name, parameters",
+    [
+        ("mahalanobis", {"covariance": [[1, 2], [2, 4]]}),
+        ("mahalanobis", {"covariance": [1, 2]}),
+        ("mahalanobis", {}),
+        ("seuclidean", {"variances": [1, 0]}),
+        ("minkowski", {"weights": [1, -1]}),
+        ("euclidean", {"weights": [1, 1]}),
+    ],
+)
+def test_unusable_distance_parameters_are_refused(name, parameters):
+    with pytest.raises(ValueError):
+        Metric(name, **parameters)
+
+
+def test_further_named_distances():
+    a, b = np.array([1.0, 0, 3, 0]), np.array([1.0, 2, 1, 0])
+    found = [Metric(name).span(a, b) for name in ("canberra", "braycurtis", "hamming", "jaccard")]
+    assert found == pytest.approx([1.5, 0.5, 0.5, 1 / 3])
 
 
 @pytest.mark.parametrize("route", ["broadcast", "in_cells"])
