@@ -15,7 +15,6 @@ REQUEST_SCHEMA = (
     "request_id bigint, source_id bigint, measured_at timestamp, received_at timestamp, "
     "features array<double>, label_num int"
 )
-SNAPSHOT_BATCHES = 20
 
 
 def read_requests(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -28,11 +27,6 @@ def labelled_once(requests: DataFrame, width: int) -> DataFrame:
     return requests.where(is_usable("features", width)).dropna(subset="label_num").dropDuplicates(["request_id"])
 
 
-def snapshot_due(batch_number: int) -> bool:
-    """Whether a table that every batch reads back should be written whole this time."""
-    return batch_number % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1
-
-
 class FeedJob(ABC):
     """A job whose tables and progress share one output folder, from which it resumes."""
 

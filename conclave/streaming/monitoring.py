@@ -7,7 +7,7 @@ from conclave.learners.base import Model
 from conclave.operators.metrics import confusion_counts, scores_from_counts
 from conclave.runtime.workspace import cached
 from conclave.sources.keyed_table import KeyedTable
-from conclave.streaming.feed import FeedJob, labelled_once, snapshot_due
+from conclave.streaming.feed import FeedJob, labelled_once
 
 # Counting days from the epoch makes the date independent of the session's time zone.
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(measured_at) / 86400)))"
@@ -35,5 +35,5 @@ class DailyScores(FeedJob):
                 both = counts.unionByName(stored.join(batch.select("day").distinct(), "day", "semi"))
                 counts = both.groupBy(*self.counts.keys).agg(F.sum("row_count").alias("row_count"))
             with cached(counts):
-                self.counts.upsert(counts, number, snapshot_due(number))
-                self.scores.upsert(scores_from_counts(counts, ["day"]), number, snapshot_due(number))
+                self.counts.upsert(counts, number)
+                self.scores.upsert(scores_from_counts(counts, ["day"]), number)

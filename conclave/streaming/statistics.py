@@ -12,7 +12,7 @@ from conclave.operators.scaling import FeatureView
 from conclave.operators.validation import FEATURE_COUNT
 from conclave.runtime.workspace import cached
 from conclave.sources.keyed_table import KeyedTable
-from conclave.streaming.feed import FeedJob, labelled_once, snapshot_due
+from conclave.streaming.feed import FeedJob, labelled_once
 
 # Per class and feature: how a batch is summed up, and how that merges with what is stored (Chan, Golub
 # and LeVeque 1979). ``spread`` is the sum of squared deviations from the mean.
@@ -49,7 +49,7 @@ class RunningBayes(FeedJob):
             if (stored := self.sums.read(before=number)) is not None:
                 merged = (f"coalesce({merge}, new.{name}) AS {name}" for name, (_, merge) in _SUMS.items())
                 changed = changed.alias("new").join(stored.alias("old"), keys, "left").selectExpr(*keys, *merged)
-            self.sums.upsert(changed, number, snapshot_due(number))
+            self.sums.upsert(changed, number)
 
     def statistics(self) -> DataFrame:
         """``label_num, feature_index, row_count, prior, mean, deviation`` as of the last finished batch."""

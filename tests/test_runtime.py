@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conclave.runtime import joins, tasks, workspace
+from conclave.runtime import files, joins, tasks, workspace
+from conclave.runtime.scratch import RELEASE_SHUFFLES, Scratch
+from conclave.sources import keyed_table
 from conclave.sources.keyed_table import KeyedTable
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
 
 
 @pytest.mark.parametrize("fan_in", [64, 3], ids=["collected", "merged on executors"])
@@ -64,3 +66,23 @@ def test_keyed_table_keeps_the_newest_complete_row_of_each_key(spark, tmp_path):
     table.upsert(rows((1, "e")), whole=True)
     assert dict(table.read().collect()) == {1: "e", 2: "c", 3: "d"}
     assert all("-whole/" in path for path in table.read().inputFiles())
+
+
+def test_a_table_written_again_and_again_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_WIDTH", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), [{}]
+    for version in range(7):
+        changes = {version % 3: version, 100 + version: version}
+        table.upsert(workspace.small_table("key int, value int", changes.items()).coalesce(1), version)
+        expected.append(expected[-1] | changes)
+    assert dict(table.read().collect()) == expected[7] and dict(table.read(before=5).collect()) == expected[5]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+
+
+def test_scratch_tables_join_in_place_and_go_with_their_folder(spark):
+    with Scratch(spark, "test") as scratch, session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        left, right = (scratch.bucketed(spark.range(size), "id") for size in (9, 5))
+        assert "Exchange" not in physical_plan(left.join(right, "id")) and not spark.catalog.listTables()
+        result, written = scratch.result(left.join(right, "id")), left.inputFiles()
+    assert result.count() == 5 and not any(files.exists(spark, path) for path in written)
+    assert spark.conf.get(RELEASE_SHUFFLES) == "false"
