@@ -5,7 +5,7 @@ from conclave.ensembles.boosting import AdaBoost
 from conclave.ensembles.neighbor_boosting import NeighborBoost
 from conclave.ensembles.redrawing import Redrawn
 from conclave.ensembles.stacking import Stacking
-from conclave.errors import FitError, InvalidData
+from conclave.errors import ConvergenceWarning, FitError, InvalidData
 from conclave.functions.distances import Metric
 from conclave.learners.base import Learner, Model
 from conclave.learners.bayes import NaiveBayes
@@ -15,21 +15,25 @@ from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor
 from conclave.learners.logistic import LogisticRegression
 from conclave.learners.svm import SupportVectorMachine
 from conclave.neighbors.joins import approximate_knn_join, knn_join, knn_self_join
-from conclave.plans.comparison import choose_and_test, compare_models
+from conclave.operators.metrics import Loss
+from conclave.plans.comparison import choose_and_test, compare_models, compare_raw_files
 from conclave.plans.cross_validation import cross_validate
 from conclave.plans.presets import preset, roster
 from conclave.plans.regularization import regularization_path
+from conclave.plans.tuning import rank_models, search_settings
 from conclave.runtime.session import build_session
 
 __all__ = [
     "AdaBoost",
     "Bagging",
+    "ConvergenceWarning",
     "DecisionTree",
     "External",
     "FitError",
     "InvalidData",
     "Learner",
     "LogisticRegression",
+    "Loss",
     "Metric",
     "Model",
     "NaiveBayes",
@@ -46,10 +50,13 @@ __all__ = [
     "build_session",
     "choose_and_test",
     "compare_models",
+    "compare_raw_files",
     "cross_validate",
     "knn_join",
     "knn_self_join",
     "preset",
+    "rank_models",
     "regularization_path",
     "roster",
+    "search_settings",
 ]

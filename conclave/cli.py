@@ -1,36 +1,40 @@
 """The command line: ``python -m conclave JOB ...``, or this package's ``__main__.py`` under ``spark-submit``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conclave.errors import InvalidData
 from conclave.inspection.structure import summary
 from conclave.learners.base import Model
-from conclave.operators.validation import FEATURE_COUNT, assemble, find_features
+from conclave.operators.validation import FEATURE_COUNT, assemble
 from conclave.plans import presets
-from conclave.plans.comparison import compare_models
+from conclave.plans.comparison import compare_models, compare_raw_files
 from conclave.plans.deployment import score_to_table, train_from_csv
 from conclave.plans.loading import load_csv_lines
+from conclave.plans.tuning import search_settings
 from conclave.runtime.session import build_session
 from conclave.sources.csv_lines import infer_columns, read_lines
+from conclave.sources.keyed_table import KeyedTable
 from conclave.streaming.feed import FeedJob, read_requests
 from conclave.streaming.monitoring import DailyScores
 from conclave.streaming.scoring import FeedScoring
 from conclave.streaming.statistics import RunningBayes
 
-SHOWN_ROWS = 200
-
 OPTIONS = {
     "input": {"help": "a file or folder to read"},
     "model": {"help": "the folder of a saved model"},
     "output": {"help": "the folder for results; run again with the same one to resume"},
-    "--schema": {"help": "the CSV's columns as DDL, such as 'a double, label_num int'; inferred if left out"},
+    "--schema": {"help": "the CSV's columns as DDL, such as 'a double, label_num int'; by default none is needed"},
     "--columns": {"nargs": "+", "help": "the feature columns; by default the first that are no label or id"},
     "--feature-count": {"type": int, "default": FEATURE_COUNT},
     "--models": {"nargs": "+", "default": [], "help": "roster entries or presets; by default the full roster"},
     "--preset": {"default": "gaussian_nb"},
+    "--grid": {"type": json.loads, "required": True, "help": 'the values per setting, such as {"k": [3, 5]}'},
+    "--score": {"help": "such as accuracy, log_loss or roc_auc; by default macro_f1, or r2 for a regressor"},
     "--folds": {"type": int, "default": 5},
     "--seed": {"type": int, "default": 42},
     "--strict": {"action": "store_true", "help": "fail if any line is unusable"},
@@ -44,9 +48,27 @@ def compare(spark: SparkSession, args) -> DataFrame:
     return compare_models(spark, args.input, args.output, args.schema, args.columns, roster, args.folds, args.seed)
 
 
+def compare_files(spark: SparkSession, args) -> DataFrame:
+    """Rank classifiers on a folder of CSV files whose headers differ, finding label_num and --columns by name."""
+    if not args.columns:
+        raise ValueError("name the features with --columns")
+    roster = presets.roster(*args.models)
+    return compare_raw_files(spark, args.input, args.output, args.columns, roster, args.folds, args.seed)
+
+
+def tune(spark: SparkSession, args) -> DataFrame:
+    """Cross-validate a grid of a preset's settings on a Parquet table of row_id, features, label; save the best."""
+    rows = spark.read.parquet(args.input)
+    tuned = search_settings(presets.preset(args.preset), args.grid, rows, args.folds, args.score, args.seed)
+    tuned.model.save(args.output)
+    return tuned.trials
+
+
 def columns(spark: SparkSession, args) -> DataFrame:
-    """Show the column types and roles of raw CSV files."""
-    return infer_columns(read_lines(spark, args.input), args.feature_count).orderBy("file_id", "position")
+    """Write the column types and roles of raw CSV files to a table, and count the columns of each kind."""
+    table = KeyedTable(spark, args.output, ["file_id", "position"])
+    table.upsert(infer_columns(read_lines(spark, args.input), args.feature_count))
+    return table.read().groupBy("role", "inferred_type").count().orderBy("role", "inferred_type")
 
 
 def ingest(spark: SparkSession, args) -> DataFrame:
@@ -67,11 +89,12 @@ def describe(spark: SparkSession, args) -> DataFrame:
 
 
 def score(spark: SparkSession, args) -> DataFrame:
-    """Score a Parquet table that has row_id and either a features array or one column per feature."""
+    """Score a Parquet table that has row_id and either a features array or the columns that the model names."""
     rows = spark.read.parquet(args.input)
-    if args.columns or "features" not in rows.columns:
-        names = args.columns or find_features(rows.columns, Model.load(args.model).width)
-        rows = rows.withColumn("features", assemble(rows, names))
+    if args.columns:
+        rows = rows.withColumn("features", assemble(rows, args.columns))
+    elif "features" not in rows.columns and not Model.load(args.model).feature_names:
+        raise InvalidData("the model does not know its features' names; list them in order with --columns")
     return score_to_table(args.model, rows, args.output).groupBy("status").count()
 
 
@@ -100,7 +123,9 @@ def learn_feed(spark: SparkSession, args) -> None:
 
 JOBS = {
     compare: "input output --schema --columns --models --folds --seed",
-    columns: "input --feature-count",
+    compare_files: "input output --columns --models --folds --seed",
+    tune: "input output --preset --grid --score --folds --seed",
+    columns: "input output --feature-count",
     ingest: "input output --feature-count --strict",
     train: "input output --preset --feature-count",
     describe: "model",
@@ -126,4 +151,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("conclave").setLevel(logging.INFO)
     shown = args.job(SparkSession.getActiveSession() or build_session(master=args.master), args)
     if shown is not None:
-        shown.show(SHOWN_ROWS, truncate=False)
+        shown.show(shown.count(), truncate=False)

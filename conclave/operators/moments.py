@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conclave.runtime.tasks import matrix
+from conclave.runtime.tasks import map_batches, matrix, record_batch
 
 
 @dataclass(eq=False)
@@ -77,3 +77,17 @@ def measure(rows: DataFrame, scopes: Sequence[str], width: int, target="0", clas
     # MLlib divides the variance by one less than the count.
     found[:, 2] *= 1 - 1 / np.maximum(found[:, 0], 1)
     return [Moments(*own) for own in found]
+
+
+def covariance_matrix(rows: DataFrame, width: int) -> np.ndarray:
+    """The population covariances of ``features``, from a pass for the means and one for the products around them."""
+    (moments,) = measure(rows, ["true"], width)
+
+    def products(batch):
+        centred = matrix(batch["features"], width) - moments.mean
+        yield record_batch(cell=np.arange(width * width), product=(centred.T @ centred).ravel())
+
+    parts = map_batches(rows.select("features"), products, "cell bigint, product double")
+    sums = parts.groupBy("cell").sum("product").toArrow()
+    summed = np.bincount(sums["cell"].to_numpy(), sums.column(1).to_numpy(), width * width)
+    return summed.reshape(width, width) / np.maximum(moments.weight, 1)

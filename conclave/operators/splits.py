@@ -14,6 +14,7 @@ from conclave.functions.draws import random_key
 from conclave.operators.labels import Classes, summarize_classes
 from conclave.operators.ranks import RankedClasses
 from conclave.operators.validation import quoted
+from conclave.runtime.workspace import cached
 
 
 def _apportion(places: int, sizes: list[int]) -> list[int]:
@@ -48,6 +49,12 @@ def stratified_fold(rows: DataFrame, folds: int = 5, seed: int | None = 42, labe
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
+    # Finding the cuts takes a few passes, and the rows may be costly to produce.
+    with cached(rows.select(*dict.fromkeys(["row_id", label]))) as keys:
+        return _fold_of(keys, folds, seed, label)
+
+
+def _fold_of(rows: DataFrame, folds: int, seed: int | None, label: str) -> Column:
     if seed is None:
         ranked = RankedClasses(rows, label, F.col("row_id").cast("bigint"))
         return ranked.part([[-(-fold * size // folds) for fold in range(1, folds)] for size in ranked.sizes])

@@ -63,6 +63,11 @@ def find_label(columns: Sequence[str]) -> str:
     raise InvalidData(f"no label column: expected {' or '.join(LABEL_COLUMNS)}")
 
 
+def with_one_label(table: DataFrame, label: str) -> DataFrame:
+    """Rename any column that differs from the label column only in case, and would make its name ambiguous."""
+    return table.toDF(*(f"{c}_" if c != label and c.lower() == label.lower() else c for c in table.columns))
+
+
 def find_features(columns: Sequence[str], count: int = FEATURE_COUNT) -> list[str]:
     """The first ``count`` columns that are neither a label nor the row id."""
     features = [name for name in columns if name not in (*LABEL_COLUMNS, "row_id")][:count]
@@ -86,8 +91,7 @@ def check_table(table: DataFrame, features: Sequence[str] | None = None, keep: S
     The status is ``bad_feature``, ``no_label`` or ``ok``. Values are neither filled in nor clipped.
     """
     label = find_label(table.columns)
-    # A column that differs from the label column only in case would make its name ambiguous.
-    table = table.toDF(*(f"{c}_" if c != label and c.lower() == label.lower() else c for c in table.columns))
+    table = with_one_label(table, label)
     features = list(features or find_features(table.columns))
     rows = table.select("row_id", assemble(table, features).alias("features"), F.col(label).alias("label"), *keep)
 

@@ -10,7 +10,7 @@ from conclave.learners.external import as_learner
 from conclave.operators.validation import FEATURE_COUNT, is_usable
 from conclave.plans.loading import LINE_KEY, Loaded
 from conclave.runtime.workspace import checkpoint
-from conclave.sources.csv_lines import INTEGER, parse_lines, read_lines
+from conclave.sources.csv_lines import INTEGER, parse_lines, read_lines, shared_feature_names
 from conclave.sources.keyed_table import KeyedTable
 
 
@@ -19,21 +19,23 @@ def train_from_csv(
 ) -> str:
     """Load the files' new lines into ``output``, fit on all loaded so far, and return the saved model's path.
 
-    Only whole numbers in ``label_num`` serve as labels, since typed names vary from file to file.
+    Only whole numbers in ``label_num`` serve as labels, since typed names vary from file to file. The model keeps
+    the features' names if all files agree on them.
     """
-    parsed = parse_lines(read_lines(spark, folder), feature_count, labels=["label_num"])
+    layout = read_lines(spark, folder), feature_count, ["label_num"]
+    parsed, names = parse_lines(*layout), shared_feature_names(*layout)
     coded = parsed.withColumn("label", F.when(F.col("label").rlike(INTEGER), F.col("label").try_cast("int")))
     assessed = coded.withColumn("status", F.expr("if(status = 'ok' AND label IS NULL, 'bad_label', status)"))
     lines = Loaded.at(spark, output, LINE_KEY).add(assessed).training.read()
     # Serial numbers depend on the partitioning, so they are written down before anything is drawn from them.
     table = checkpoint(lines.select(F.monotonically_increasing_id().alias("row_id"), "features", "label"))
-    as_learner(estimator or NaiveBayes()).fit(table).save(f"{output}/model")
+    as_learner(estimator or NaiveBayes()).fit(table).named(names).save(f"{output}/model")
     return f"{output}/model"
 
 
 def score_or_reject(model: Model, rows: DataFrame, key: str = "row_id") -> DataFrame:
     """Per key: ``status``, which is ``scored`` or ``rejected``, the ``prediction`` and its ``confidence``."""
-    rows = rows.select(F.col(key).alias("row_id"), "features")
+    rows = model.with_features(rows).select(F.col(key).alias("row_id"), "features")
     usable = is_usable("features", model.width)
     confidence = F.array_max("probabilities") if "probabilities" in model.panel.outputs else F.lit(None)
     scored = model.transform(rows.where(usable)).select(

@@ -1,14 +1,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-from conclave import InvalidData, Model, NaiveBayes, compare_models, regularization_path
+from conclave import Bagging, InvalidData, Model, NaiveBayes, compare_models, cross_validate, regularization_path
 from conclave.cli import main
 from conclave.plans.comparison import Comparison
-from conclave.plans.loading import Loaded
+from conclave.plans.loading import LINE_KEY, Loaded
+from conclave.plans.tuning import search_settings
 from conclave.sources.keyed_table import KeyedTable
 from tests import brute_force
-from tests.support import blobs, frame, in_order
+from tests.support import blobs, frame, in_order, stack
 
 POINTS, LABELS = blobs(60, width=2)
 
@@ -20,8 +23,9 @@ def write_csv(path, label_name, *extra_lines):
 
 
 def test_comparison_from_the_command_line(spark, tmp_path):
-    # The three bad lines are made up for the test.
-    source, output = write_csv(tmp_path / "train.csv", "Label", "NaN,1,2", "1,,2", "1,2,3,4"), str(tmp_path / "out")
+    # The bad lines are made up for the test.
+    bad_lines = "NaN,1,2", "n/a,1,2", "1,1,null", "1,,2", "1,NA,2", "1,2,3,4"
+    source, output = write_csv(tmp_path / "train.csv", "Label", *bad_lines), str(tmp_path / "out")
     main(["compare", source, output, "--columns", "a", "b", "--models", "Adaboost_LR", "NB", "--folds", "2"])
 
     report = pd.read_csv(f"{output}/model_f1_results.csv")
@@ -30,11 +34,34 @@ def test_comparison_from_the_command_line(spark, tmp_path):
     errors = {row.error for row in Comparison(spark, output).scores.read().collect()}
     assert errors == {None, "FitError: binary boosting takes exactly two classes, not 3"}
     statuses = sorted(row.status for row in Loaded.at(spark, output).quarantine.read().collect())
-    assert statuses == ["bad_feature", "bad_line", "no_label"]
+    assert statuses == ["bad_feature"] * 3 + ["bad_line"] + ["no_label"] * 2
     (winner,) = Model.load(f"{output}/best_model").panel.members
     np.testing.assert_allclose(winner.mean, [POINTS[LABELS == label].mean(axis=0) for label in range(3)])
     with pytest.raises(ValueError, match="2 folds from seed 42"):
-        compare_models(spark, source, output, folds=3)
+        compare_models(spark, source, output, features=["a", "b"], folds=3)
+    with pytest.raises(ValueError, match="NB had other settings"):
+        compare_models(spark, source, output, None, ["a", "b"], {"NB": NaiveBayes(fit_prior=False)}, folds=2)
+    with pytest.raises(ValueError, match="other features"):
+        compare_models(spark, source, output, features=["b", "a"], folds=2)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        compare_models(spark, f"{source}.missing", output, features=["a", "b"], folds=2)
+    with pytest.raises(ValueError, match="other files"):
+        compare_models(spark, write_csv(tmp_path / "train.csv", "Label"), output, features=["a", "b"], folds=2)
+
+
+def test_files_with_unlike_headers_are_compared_by_column_name(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    # The bad lines are made up for the test.
+    write_csv(tmp_path / "files" / "1.csv", "label_num", " NA ,1,2", "x,1,2", "1,1.5,2", '1,"1,2', "")
+    (tmp_path / "files" / "2.csv").write_text('b,note,a,label_num\n" 7 ","x, ""y"" z",1e2,0\n')
+    (tmp_path / "files" / "3.csv").write_text("a,B,label_num\n1,2,0\n")
+    main(["compare-files", f"{tmp_path}/files", f"{tmp_path}/out", "--columns", "a", "b", "--models", "NB"])
+
+    loaded = Loaded.at(spark, f"{tmp_path}/out", LINE_KEY)
+    statuses = in_order(loaded.quarantine.read()).status.tolist()
+    assert statuses == ["missing_value", "bad_feature", "bad_label", "bad_shape", "blank", "bad_header"]
+    np.testing.assert_allclose(stack(in_order(loaded.training.read()).features), [*POINTS, [100, 7]])
+    assert Model.load(f"{tmp_path}/out/best_model").feature_names == ("a", "b")
 
 
 def test_a_file_without_a_label_column_is_refused(spark, tmp_path):
@@ -59,6 +86,8 @@ def test_a_restart_fits_only_what_is_missing(spark, tmp_path):
     written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     assert comparison().run(folded) == 0
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
+    with pytest.raises(ValueError, match="other rows"):
+        comparison().run(folded.where("row_id > 0"))
     interrupted, whole = comparison().leaderboard().collect()
     assert interrupted.fold_f1 == pytest.approx(whole.fold_f1) and interrupted.is_best and not whole.is_best
 
@@ -71,7 +100,7 @@ def test_training_and_scoring_are_separate_repeatable_jobs(spark, tmp_path):
     refused = KeyedTable(spark, f"{tmp_path}/out/quarantine", ["file_id", "line_no"]).read()
     assert dict(refused.groupBy("status").count().collect()) == {"bad_header": 60, "bad_label": 1}
 
-    pd.DataFrame({"row_id": [1, 2], "a": [0.5, np.inf], "b": [1.0, 1.0]}).to_parquet(tmp_path / "new.parquet")
+    pd.DataFrame({"b": [1.0, 1.0], "row_id": [1, 2], "a": [0.5, np.inf]}).to_parquet(tmp_path / "new.parquet")
     for _ in range(2):
         main(["score", f"{tmp_path}/out/model", f"{tmp_path}/new.parquet", f"{tmp_path}/scored"])
     scored = in_order(KeyedTable(spark, f"{tmp_path}/scored", ["row_id"]).read())
@@ -85,3 +114,28 @@ def test_a_path_takes_the_callers_strengths_folds_and_score():
     assert path.is_best.tolist() == [True, True, False, False]
     guessed = brute_force.logistic_probabilities(POINTS[1::2], LABELS[1::2], POINTS[::2], 10.0).argmax(axis=1)
     assert path.score[0] == pytest.approx(brute_force.macro_f1(LABELS[::2], guessed))
+
+
+def test_a_loss_is_best_where_least():
+    rows = frame(POINTS, LABELS, site=np.arange(60) % 2)
+    path = in_order(regularization_path(rows, strengths=[1e-6, 1], folds="site", scorer="log_loss"), "c_index", "fold")
+    assert path.is_best.tolist() == [False, False, True, True] and path.score[2] < path.score[0]
+
+    grid = {"base.var_smoothing": [100.0, 0.1]}
+    trials, best = search_settings(Bagging(NaiveBayes(), members=2), grid, rows, "site", "log_loss")
+    assert best.learner.base.var_smoothing == trials.orderBy("mean_score").first().base_var_smoothing == 0.1
+
+
+def test_probability_scores_by_name_and_by_evaluator():
+    rows, truth = frame(POINTS, LABELS + 10, site=np.arange(60) % 2), brute_force.one_hot(LABELS[::2], range(3))
+    shares = brute_force.gaussian_posteriors(POINTS[1::2], LABELS[1::2], POINTS[::2])
+    loss = -np.log(np.maximum((shares * truth).sum(axis=1), 2.0**-52)).mean()
+    evaluator = MulticlassClassificationEvaluator(metricName="logLoss", eps=2.0**-52)
+    for scorer, expected in ("log_loss", loss), (evaluator, loss), ("roc_auc", brute_force.roc_auc(truth, shares)):
+        assert in_order(cross_validate(NaiveBayes(), rows, "site", scorer), "fold").score[0] == pytest.approx(expected)
+
+
+def test_the_columns_of_wide_files_are_all_written(spark, tmp_path):
+    pd.DataFrame(np.ones((2, 250))).add_prefix("c").to_csv(tmp_path / "wide.csv", index=False)
+    main(["columns", f"{tmp_path}/wide.csv", f"{tmp_path}/out"])
+    assert KeyedTable(spark, f"{tmp_path}/out", ["file_id", "position"]).read().count() == 250
