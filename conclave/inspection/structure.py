@@ -27,6 +27,7 @@ def facts(model: Model) -> dict[str, object]:
     known = {
         "learner": type(model.learner).__name__,
         "feature_count": model.width,
+        "feature_names": list(model.feature_names) if model.feature_names else None,
         "classes": list(model.classes.labels) if model.classes else None,
         "class_count": len(model.classes or ()),
         "member_count": model.panel.voter_count,
@@ -86,5 +87,5 @@ def staged_predictions(model: Model, rows: DataFrame) -> DataFrame:
 
 def staged_scores(model: Model, labelled: DataFrame, scorer: Scorer = "accuracy") -> DataFrame:
     """The boosting history with the ``score`` of the rounds so far; null if no row has a label."""
-    scores = evaluate(staged_predictions(model, labelled), scorer, ["round_no"]).select("round_no", "score")
-    return boosting_history(model).join(scores, "round_no", "left")
+    scores = evaluate(staged_predictions(model, labelled), scorer, ["round_no"], model.classes)
+    return boosting_history(model).join(scores.select("round_no", "score"), "round_no", "left")

@@ -1,12 +1,18 @@
 """Assessing a classifier, here Gaussian naive Bayes, on new rows and by cross-validation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conclave.functions.arrays import total
 from conclave.learners.bayes import NaiveBayes
 from conclave.operators import metrics
 from conclave.plans import cross_validation
+from conclave.plans.presets import roster
+from conclave.plans.trials import fit_all
 from conclave.queries import tables
+from conclave.runtime.workspace import checkpoint, small_table
 
 
 def _predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,3 +48,20 @@ def cross_validate_given_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     by_device = rows.withColumn("device_fold", F.pmod("source_id", F.lit(5)).cast("int"))
     scores = cross_validation.cross_validate(NaiveBayes(), by_device, folds="device_fold", scorer="macro_f1")
     return scores.selectExpr("fold", "row_count", "accuracy", "macro_f1", "mean_score AS mean_f1")
+
+
+@metrics.Loss
+def brier(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A score of the caller's own: the mean squared distance of the probabilities from certainty in the truth."""
+    gaps = F.transform("probabilities", lambda share, at: (share - (at == F.col("class_index")).cast("double")) ** 2)
+    return scored.where("class_index >= 0").groupBy(*by).agg(F.avg(total(gaps)).alias("score"))
+
+
+def probability_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How good two models' probabilities are on the new rows of known classes."""
+    (fitted, new), rows = tables.measurements(spark, sf_dir), []
+    for name, model in fit_all(roster("KNN", "NB"), fitted).items():
+        scored = checkpoint(model.transform(new.dropna(subset="label")).select("label", "probabilities"))
+        found = [metrics.evaluate(scored, one, (), model.classes).first() for one in ("log_loss", "roc_auc", brier)]
+        rows.append((name, found[0].row_count, *(row.score for row in found)))
+    return small_table("model string, row_count bigint, log_loss double, roc_auc double, brier double", rows)

@@ -2,15 +2,15 @@
 
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conclave.ensembles.redrawing import Redrawn
-from conclave.functions.distances import Metric
+from conclave.functions.distances import Metric, canberra
 from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor, mean_target
 from conclave.neighbors import joins
 from conclave.operators.metrics import regression_scores
+from conclave.operators.moments import covariance_matrix
 from conclave.plans.presets import preset
 from conclave.queries import tables
 
@@ -51,6 +51,21 @@ def knn_join_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.stacked("metric", found)
 
 
+def knn_metric_params(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest fitted rows under distances that allow for the features' spreads, correlations or worth."""
+    fitted, scored = tables.binary(spark, sf_dir)
+    index = joins.build_index(fitted)
+    covariance = covariance_matrix(index.rows, index.width)
+    metrics = {
+        "mahalanobis": Metric("mahalanobis", covariance=covariance),
+        "seuclidean": Metric("seuclidean", variances=covariance.diagonal()),
+        "weighted_minkowski": Metric("minkowski", 2, weights=range(1, index.width + 1)),
+        "canberra": Metric("canberra"),
+    }
+    found = {name: joins.search(replace(index, metric=metric), scored, k=5) for name, metric in metrics.items()}
+    return tables.stacked("metric", found)
+
+
 def knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New rows classified by the plain vote of five neighbours."""
     return tables.measurements(spark, sf_dir).solve(NearestNeighbors()).select("row_id", "prediction", "probabilities")
@@ -69,19 +84,13 @@ def knn_row_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("row_id", "prediction", F.array_max("tallies").alias("vote"))
 
 
-def canberra(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sum of relative differences, a distance on which small features count as much as large ones."""
-    sizes = np.abs(a) + np.abs(b)
-    return (np.abs(a - b) / np.where(sizes > 0, sizes, 1)).sum(axis=-1)
-
-
 def exponential_decay(distance: Column) -> Column:
     return F.exp(-distance)
 
 
 def knn_custom_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """New rows classified under a distance and a vote weighting that the library doesn't know."""
-    learner = NearestNeighbors(metric=Metric("canberra", function=canberra, triangle=True), weighting=exponential_decay)
+    """New rows classified under a distance and a vote weighting that are passed as functions."""
+    learner = NearestNeighbors(metric=Metric("own", function=canberra, triangle=True), weighting=exponential_decay)
     scored = tables.binary(spark, sf_dir).solve(learner)
     return scored.selectExpr("row_id", "prediction", "probabilities[1] AS probability")
 

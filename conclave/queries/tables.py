@@ -80,10 +80,14 @@ def counts(spark: SparkSession, folder: str) -> Problem:
     return _by_held_out(rows.where(is_usable("features", COUNT_WIDTH) & (F.array_min("counts") >= 0)).drop("counts"))
 
 
+def regression_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = read(spark, folder, "regression_rows").where(is_usable("features", REGRESSION_WIDTH))
+    return rows.withColumn("label", F.when(is_finite("target_value"), F.col("target_value")))
+
+
 def regression(spark: SparkSession, folder: str) -> Problem:
     """A numeric target. One that is not finite counts as missing."""
-    rows = read(spark, folder, "regression_rows").where(is_usable("features", REGRESSION_WIDTH))
-    return _by_held_out(rows.withColumn("label", F.when(is_finite("target_value"), F.col("target_value"))))
+    return _by_held_out(regression_rows(spark, folder))
 
 
 def plane_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,7 @@ def kernel_matrix(kernel, a, b, gamma):
     products = a @ b.T
     if kernel == "rbf":
         return np.exp(-gamma * (np.square(a).sum(axis=1)[:, None] + np.square(b).sum(axis=1) - 2 * products))
-    return products if kernel == "linear" else (gamma * products) ** 3
+    return {"linear": products, "poly": (gamma * products) ** 3, "sigmoid": np.tanh(gamma * products)}[kernel]
 
 
 def solve_dual(gram, signs, c=1.0):
@@ -161,3 +161,56 @@ def samme(vote, labels, rounds=50):
         weights = weights * np.exp(kept[-1][1] * (on_fitted != labels))
         weights /= weights.sum()
     return map(np.array, zip(*kept))
+
+
+def samme_r(posteriors, labels, rounds):
+    """The scored rows' probabilities. ``posteriors(weights)`` gives those of the fitted, then the scored rows."""
+    own, weights, logs = one_hot(labels, np.unique(labels)), np.ones(len(labels)), []
+    for _ in range(rounds):
+        fitted, scored = np.split(np.log(np.maximum(posteriors(weights / weights.mean()), 2.0**-52)), [len(labels)])
+        lead = (fitted * own).sum(axis=1) - (fitted * (1 - own)).sum(axis=1) / (own.shape[1] - 1)
+        weights = weights * np.exp(-(1 - 1 / own.shape[1]) * lead)
+        logs.append(scored)
+    return softmax(np.mean(logs, axis=0))
+
+
+def grow_tree(features, targets, tried, random, least_split=2, least_leaf=1, max_leaves=np.inf, least_gain=0.0):
+    """The squared error that each feature removes, by exact splits, best first. One-hot targets give Gini."""
+
+    def best_split(rows):
+        options, sizes = [], np.arange(1, len(rows))
+        centred = targets[rows] - targets[rows].mean(axis=0)
+        for number, feature in enumerate(random.permutation(features.shape[1])):
+            if len(rows) < least_split or np.allclose(centred, 0) or (options and number >= tried):
+                break
+            order = np.argsort(features[rows, feature])
+            gains = np.square(np.cumsum(centred[order], axis=0)[:-1]).sum(axis=1) * len(rows) / sizes / sizes[::-1]
+            allowed = (np.diff(features[rows[order], feature]) > 0) & (np.minimum(sizes, sizes[::-1]) >= least_leaf)
+            if allowed.any():
+                cut = np.argmax(np.where(allowed, gains, -1))
+                options.append((gains[cut], feature, np.split(rows[order], [cut + 1])))
+        return sorted((one for one in options if one[0] >= least_gain), key=lambda one: one[0])[-1:]
+
+    removed, waiting, leaves = np.zeros(features.shape[1]), best_split(np.arange(len(features))), 1
+    while waiting and leaves < max_leaves:
+        gain, feature, sides = waiting.pop(np.argmax([one[0] for one in waiting]))
+        removed[feature] += gain
+        waiting, leaves = waiting + best_split(sides[0]) + best_split(sides[1]), leaves + 1
+    return removed
+
+
+def forest_importances(features, targets, trees=40):
+    random, shares = np.random.default_rng(0), []
+    for rows in random.integers(len(features), size=(trees, len(features))):
+        removed = grow_tree(features[rows], targets[rows], int(np.sqrt(features.shape[1])), random)
+        shares.append(removed / removed.sum())
+    return np.mean(shares, axis=0)
+
+
+def roc_auc(truth, shares) -> float:
+    """The mean over the classes that occur, from all pairs of rows. ``truth`` is one-hot."""
+    areas = []
+    for own, column in zip(truth.T > 0, shares.round(9).T):
+        if own.any():
+            areas.append((np.sign(column[own, None] - column[~own]).mean() + 1) / 2)
+    return np.mean(areas)

@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
-from conclave.queries import boosting
+from conclave import preset
+from conclave.queries import boosting, tables
 from tests import brute_force
 from tests.brute_force import gaussian_posteriors, one_hot, softmax
-from tests.support import examines, stack
+from tests.support import examines, in_order, stack
 
 
 def assert_votes_decide(result, data):
@@ -72,15 +73,47 @@ def test_boosted_neighbor_weights(result, wide):
 
 @examines(boosting.adaboost_nb)
 def test_boosted_probabilities(result, wide):
-    weights, own, count, logs = np.ones(len(wide.y)), one_hot(wide.y, wide.classes), len(wide.classes), []
-    for _ in range(3):
-        shares = gaussian_posteriors(wide.x, wide.y, np.vstack([wide.x, wide.new]), weights, 1e-9)
-        fitted, scored = np.split(np.log(np.maximum(shares, 2.0**-52)), [len(wide.x)])
-        lead = (fitted * own).sum(axis=1) - (fitted * (1 - own)).sum(axis=1) / (count - 1)
-        weights = weights * np.exp(-(count - 1) / count * lead)
-        logs.append(scored)
+    both = np.vstack([wide.x, wide.new])
+    expected = brute_force.samme_r(lambda weights: gaussian_posteriors(wide.x, wide.y, both, weights, 1e-9), wide.y, 3)
     wide.likeliest(result)
-    np.testing.assert_allclose(stack(result.early_probabilities), softmax(np.mean(logs, axis=0)), atol=1e-6)
+    np.testing.assert_allclose(stack(result.early_probabilities), expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("variant", ["gaussian", "multinomial", "bernoulli"])
+def test_early_rounds_of_the_boosted_bayes_presets(spark, folder, binary, counts, variant):
+    data, problem = (binary, tables.binary) if variant == "gaussian" else (counts, tables.counts)
+    x, both = data.x, np.vstack([data.x, data.new])
+    x, both = (x > 0, both > 0) if variant == "bernoulli" else brute_force.standardize(x, both)
+
+    def posteriors(weights):
+        if variant == "gaussian":
+            return gaussian_posteriors(x, data.y, both, weights, 1e-9)
+        masses = one_hot(data.y, data.classes).T * weights
+        if variant == "bernoulli":
+            rates = (masses @ x + 1) / (masses.sum(axis=1, keepdims=True) + 2)
+            return softmax(np.log(masses.sum(axis=1)) + both @ np.log(rates).T + ~both @ np.log1p(-rates).T)
+        sums, lifted = masses @ (x - x.min() + 1e-8) + 1, np.maximum(both - x.min() + 1e-8, 0)
+        return softmax(np.log(masses.sum(axis=1)) + lifted @ np.log(sums / sums.sum(axis=1, keepdims=True)).T)
+
+    found = in_order(problem(spark, folder).solve(preset(f"adaboost_{variant}_nb", rounds=4)).drop("members"))
+    np.testing.assert_allclose(stack(found.probabilities), brute_force.samme_r(posteriors, data.y, 4), atol=1e-5)
+
+
+@examines(boosting.adaboost_probabilities)
+def test_forests_and_machines_boosted_on_probabilities(result, binary):
+    assert set(result.base) == {"forest", "svm"}
+    for base, own in result.set_index("row_id").groupby("base"):
+        shares, fitted = stack(own.round_probabilities), own.index.isin(binary.fitted.row_id)
+        odds = np.log(np.maximum(shares, 2.0**-52) / np.maximum(1 - shares, 2.0**-52))
+        np.testing.assert_allclose(own.probability, brute_force.sigmoid(odds.mean(axis=1)), atol=1e-9)
+        assert own.prediction.equals(own.probability > 0.5) and fitted.sum() == len(binary.y)
+
+        steps = odds[fitted] * np.where(binary.y, -0.5, 0.5)[:, None]
+        weights = softmax((np.cumsum(steps, axis=1) - steps).T)
+        errors = (weights * ((shares[fitted].T > 0.5) != binary.y)).sum(axis=1)
+        np.testing.assert_allclose(own.errors.iloc[0], errors, atol=1e-6)
+        assert len(errors) == 50 or errors[-1] == 0
+        binary.assert_keeps_up(own.prediction[~fitted] if base == "forest" else shares[~fitted, 0] > 0.5, 0.04)
 
 
 @examines(boosting.boosting_rounds)

@@ -24,3 +24,20 @@ def test_redrawn_neighbors_follow_the_row_weights(result, binary):
     weights = binary.fitted.set_index("row_id").sample_weight
     assert (weights[np.concatenate(result.neighbor_ids)] > 0).all()
     assert any(len(set(ids)) < 3 for ids in result.neighbor_ids)
+
+
+@examines(neighbors.knn_metric_params)
+def test_distances_with_parameters(result, binary):
+    covariance = np.cov(binary.x.T, bias=True)
+    inverse = np.linalg.inv(covariance)
+    distances = {
+        "mahalanobis": lambda a, b: np.sqrt(np.einsum("ij,jk,ik->i", a - b, inverse, a - b)),
+        "seuclidean": lambda a, b: np.sqrt((np.square(a - b) / covariance.diagonal()).sum(axis=1)),
+        "weighted_minkowski": lambda a, b: np.sqrt((np.square(a - b) * np.arange(1, 13)).sum(axis=1)),
+        "canberra": lambda a, b: (np.abs(a - b) / np.where(a == b, 1, np.abs(a) + np.abs(b))).sum(axis=1),
+    }
+    for name, distance in distances.items():
+        near, gaps = brute_force.neighbors(binary.new, binary.x, 5, distance)
+        found = result[result.metric == name].sort_values(["query_id", "neighbor_rank"])
+        np.testing.assert_array_equal(found.neighbor_id, binary.fitted.row_id.to_numpy()[near].ravel())
+        np.testing.assert_allclose(found.distance, gaps.ravel())
