@@ -26,7 +26,7 @@ SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 COMMENT_BLOCK = r"(?ms)/\*.*?(?:\*/|\z)|^[ \t]*+(?:#|//|--|;).*?(?:\n(?![ \t]*+(?:#|//|--|;))|\z)"
 # The holder's name and the year differ from file to file and say nothing about the terms.
-COPYRIGHT = r"(?i)(?:copyright|©)[ \t]*(?:\(c\)|©)?[ \t]*\d{4}.{0,100}?(?=all rights|licen[cs]|released|\. |\n|$)"
+COPYRIGHT = r"(?i)(?:copyright|©)[ \t]*+(?:\(c\)|©)?[ \t]*+\d{4}.{0,100}?(?=all rights|licen[cs]|released|\. |\n|$)"
 WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 
 

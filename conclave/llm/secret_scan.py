@@ -3,7 +3,7 @@
 Three patterns report by looks alone: ``assign`` (the value given to a name such as password), ``access`` (a cloud
 access key id) and ``hex``. Everything else is reported only on structural confirmation: the candidate is decoded from
 base64 or hex and has to parse as a private key, a signed token or a login, or to be text that holds one of those
-(``encoded_...``). A checksum, an image or a certificate therefore stays untouched, however random it looks.
+(``encoded_...``). An image, a public key or a certificate therefore stays untouched, however random it looks.
 
 Every row is scanned by itself and whole, in linear time and without a shuffle. Repeated rows and rows without an id
 each get their result, a null text has no secrets and stays null, and an empty table gives no rows.

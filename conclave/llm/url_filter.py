@@ -21,7 +21,7 @@ from conclave.errors import require_choice
 from conclave.llm.corpus import text_of
 from conclave.runtime.joins import broadcast_if_small
 from conclave.runtime.scratch import Scratch
-from conclave.runtime.workspace import fresh_name
+from conclave.runtime.workspace import checkpoint, fresh_name
 
 VERDICTS = ("allow", "block")
 PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -104,7 +104,7 @@ def _distinct_urls(pages: DataFrame) -> DataFrame:
 
 def listed_urls(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """``url, rule, verdict`` for the URLs that the list decides, which can serve as labels."""
-    return _listed(_distinct_urls(pages), sites)
+    return checkpoint(_listed(_distinct_urls(pages), sites))
 
 
 def _matching(postings: DataFrame, rules: DataFrame) -> DataFrame:
