@@ -1,6 +1,7 @@
 """Finding benchmark items in documents, copied or reworded, by latent semantic retrieval.
 
-1. Word weights (IDF) are counted over all passages of the corpus and the benchmark.
+1. Word weights (IDF) are counted over all passages of the corpus and the benchmark. A word counts once in a
+   benchmark passage, and once in each half of a document passage.
 2. A randomised SVD of the benchmark's TF-IDF passages gives the latent space. It is the space of what is searched
    for: the corpus's own leading directions are its commonest topics, in which a rare test item has no length.
 3. Every passage of every document is folded into that space and compared by cosine with the benchmark's passages.
@@ -32,6 +33,7 @@ from conclave.llm.latent import (
     STRIDE,
     TERMS,
     Strides,
+    distinct_terms,
     inverse_frequencies,
     plain_words,
     randomized_svd,
@@ -97,12 +99,6 @@ def _passages(benchmark: DataFrame) -> DataFrame:
     return map_batches(items.dropna(subset="item_id").distinct(), cut, schema)
 
 
-def _norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The length of each row's TF-IDF vector."""
-    repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-    return np.sqrt((repeats * weights[terms] ** 2).sum(axis=1))
-
-
 def common_subsequences(passages: np.ndarray, gains: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Row by row, the greatest total gain of words of the passage that the region has in the same order."""
     best = np.zeros((len(regions), regions.shape[1] + 1), np.float32)
@@ -131,21 +127,22 @@ class Shelf(NamedTuple):
         if not table.num_rows:
             return None
         words, answers = (matrix(table[name]).view(np.uint64) for name in ("words", "answer"))
-        terms = terms_of(words)
+        terms = distinct_terms(words)
         used = np.union1d(terms, [0])
         column_of_term = np.zeros(TERMS, np.int32)
         column_of_term[used] = np.arange(len(used))
         weight_of_column = weights[used]
 
         def unit_vectors(batch: pa.RecordBatch):
-            columns = np.searchsorted(used, terms_of(matrix(batch["words"]).view(np.uint64)))
-            values = weight_of_column[columns] / _norms(columns, weight_of_column)[:, None]
-            yield record_batch(columns=columns, values=values.astype(np.float64))
+            columns = np.searchsorted(used, distinct_terms(matrix(batch["words"]).view(np.uint64)))
+            values = weight_of_column[columns].astype(np.float64)
+            yield record_batch(columns=columns, values=values / np.linalg.norm(values, axis=1, keepdims=True))
 
         with Scratch(passages.sparkSession, "latent-space") as scratch:
             rows = scratch.table(map_batches(passages, unit_vectors, "columns array<long>, values array<double>"))
             basis = randomized_svd(rows, len(used), search.rank, seed=search.seed)[1]
-        term_vectors, norms = (weight_of_column[:, None] * basis).astype(np.float32), _norms(terms, weights)
+        term_vectors = (weight_of_column[:, None] * basis).astype(np.float32)
+        norms = np.linalg.norm(weights[terms], axis=1)
         vectors = sum(term_vectors[columns] for columns in column_of_term[terms].T) / norms[:, None]
         named = table["item_id"].to_numpy(), table["passage"].to_numpy()
         latent = term_vectors, vectors.astype(np.float32), norms.astype(np.float32)
@@ -153,10 +150,9 @@ class Shelf(NamedTuple):
 
     def candidates(self, strides: Strides, share: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The first rows of document passages, the benchmark passages that they resemble, and the cosines."""
-        terms = terms_of(strides.words)
+        terms = distinct_terms(strides.words)
         energy = np.square(self.weights[terms]).sum(axis=1)
         norms, columns = np.sqrt(energy[:-1] + energy[1:]), self.column_of_term[terms]
-        norms[terms[:-1, 0] == 0] = np.nan
         # The space keeps only a part of each benchmark passage. Dividing by that part puts a copy's cosine back at 1.
         kept = np.maximum(np.linalg.norm(self.vectors, axis=1), 1e-6)
         targets = (self.vectors / kept[:, None] ** 2).T
@@ -167,8 +163,10 @@ class Shelf(NamedTuple):
                 halves += self.term_vectors.take(column, axis=0)
             latent, own = halves[:-1] + halves[1:], norms[first : first + ROWS_AT_ONCE]
             products = latent @ targets
-            near = np.flatnonzero(products.max(axis=1) >= share * np.minimum(own, self.norms.min()))
-            row, passage = np.nonzero(products[near] >= share * np.minimum(own[near, None], self.norms))
+            near = np.flatnonzero(products.max(axis=1) >= share * self.norms.min())
+            near = near[energy[first + near] > 0]
+            # A copy's cosine is the benchmark passage's norm over the document passage's, which cancels out here.
+            row, passage = np.nonzero(products[near] >= share * self.norms)
             row = near[row]
             cosines = products[row, passage] / np.maximum(own[row], np.linalg.norm(latent[row], axis=1) / kept[passage])
             yield first + row, passage, cosines

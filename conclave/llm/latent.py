@@ -40,6 +40,13 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return np.maximum((words >> np.uint64(65 - TERMS.bit_length())).astype(np.int32), words != 0)
 
 
+def distinct_terms(words: np.ndarray) -> np.ndarray:
+    """Row by row, each term once and padding in place of its repeats, so that no chant resembles a passage."""
+    terms = np.sort(terms_of(words), axis=1)
+    terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
+    return terms
+
+
 class Strides(NamedTuple):
     """Texts as rows of ``STRIDE`` words, padded with 0. A passage is a row and the next, so passages overlap by half.
 
@@ -64,9 +71,9 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(TERMS, np.int64)
         for part in slices([batch]):
-            terms = np.sort(terms_of(Strides.of(part["text"]).words), axis=1)
-            counts += np.bincount(terms[np.diff(terms, axis=1, prepend=0) > 0], minlength=TERMS)
-            counts[0] += np.count_nonzero(terms[:, -1])
+            terms = distinct_terms(Strides.of(part["text"]).words)
+            counts[1:] += np.bincount(terms.ravel(), minlength=TERMS)[1:]
+            counts[0] += np.count_nonzero(terms.any(axis=1))
         return counts
 
     # The padding's place counts the stretches themselves.
