@@ -144,11 +144,12 @@ def aggregate_batches(
     result_bytes: int,
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = operator.add,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    collect_bytes: int = COLLECT_BYTES,
 ) -> dict[int, np.ndarray]:
     """Reduce all rows to one model-sized array per key, such as a gradient per model.
 
-    Every task merges the arrays that ``partials`` yields for its batches. A few small task results are
-    collected as they are. Otherwise they are merged by key on the executors, ``FAN_IN`` at a time, and
+    Every task merges the arrays that ``partials`` yields for its batches. Task results of up to ``collect_bytes`` in all
+    are collected as they are. Otherwise they are merged by key on the executors, ``FAN_IN`` at a time, and
     only the output of ``finish`` is collected. ``result_bytes`` bounds what one task can produce.
     """
     schema = "key int, part int, value binary"
@@ -179,7 +180,7 @@ def aggregate_batches(
         return map_groups(coarser, ["key", "part"], merge_group, schema)
 
     parts = map_partitions(rows, within_task, schema)
-    direct = partitions <= FAN_IN and partitions * result_bytes <= COLLECT_BYTES
+    direct = partitions <= FAN_IN and partitions * result_bytes <= collect_bytes
     if not direct:
         parts = parts.withColumn("part", F.spark_partition_id() % partitions)
         while partitions > FAN_IN:
