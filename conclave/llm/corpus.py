@@ -11,6 +11,8 @@ from conclave.runtime.joins import broadcast_if_small
 from conclave.runtime.tasks import aggregate_batches
 from conclave.runtime.workspace import checkpoint, fresh_name, spread
 
+COLLECT_BYTES = 16 << 20
+
 
 def text_of(column: str | Column = "text") -> Column:
     """The text as operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
@@ -30,6 +32,7 @@ def total(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shap
         lambda batch: [(0, partial(batch))],
         partitions=max(1, rows.rdd.getNumPartitions()),
         result_bytes=8 * int(np.prod(shape)),
+        collect_bytes=COLLECT_BYTES,
     )
     return totals.get(0, np.zeros(shape))
 
