@@ -107,17 +107,23 @@ def listed_urls(pages: DataFrame, sites: DataFrame) -> DataFrame:
     return checkpoint(_listed(_distinct_urls(pages), sites))
 
 
-def _matching(postings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each owner of ``token`` postings with every rule of whose ``tokens`` it has all, through an inverted index."""
-    index = rules.withColumn("token", F.explode("tokens"))
+def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with every rule whose ``tokens`` its ``url`` all has.
+
+    The inverted index lists a rule under its first token alone, which is its rarest. A token that every URL has
+    therefore brings up few rules.
+    """
+    index = rules.withColumn("token", F.get("tokens", 0))
+    postings = urls.withColumn("own", F.explode(F.array(tokens_of(F.col("url"))))).withColumn("token", F.explode("own"))
     hits = postings.join(broadcast_if_small(index, 2 * F.octet_length(F.array_join("tokens", " "))), "token")
-    counted = hits.groupBy(*hits.drop("token").columns).count()
-    return counted.where(F.col("count") == F.size("tokens")).drop("count")
+    return hits.where(F.forall("tokens", lambda token: F.array_contains("own", token))).drop("token", "own")
 
 
-def _frequent_combinations(postings: DataFrame, least: int, mining: Mining, scratch: Scratch) -> DataFrame:
+def _frequent_combinations(labelled: DataFrame, least: int, mining: Mining, scratch: Scratch) -> DataFrame:
+    """The combinations of ``tokens``, rarest first, that go with one verdict at least so often."""
+    postings = scratch.table(labelled.withColumn("token", F.explode(tokens_of(F.col("url")))))
     blocked = F.avg((F.col("verdict") == "block").cast("double"))
-    usual = postings.agg(blocked).first()[0] or 0.0
+    usual = labelled.agg(blocked).first()[0] or 0.0
     frequent = postings.groupBy("token").agg(F.count("*").alias("urls"), F.abs(blocked - usual).alias("telling"))
     frequent = broadcast_if_small(scratch.table(frequent.where(F.col("urls") >= least)), F.octet_length("token"))
     ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False).token
@@ -125,10 +131,13 @@ def _frequent_combinations(postings: DataFrame, least: int, mining: Mining, scra
     baskets = scratch.table(postings.join(frequent, "token").groupBy("url", "verdict").agg(items.alias("items")))
     if (filled := baskets.count()) < least:
         return baskets.select(F.col("items").alias("tokens")).limit(0)
+
     itemsets = FPGrowth(minSupport=(least - 0.5) / filled).fit(baskets).freqItemsets
     tokens = F.array_sort(F.filter("items", lambda item: ~item.startswith(LABEL)))
     with_verdict = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, mining.max_tokens))
-    return scratch.table(with_verdict.select(tokens.alias("tokens")).distinct())
+    members = with_verdict.select(tokens.alias("combination")).distinct().withColumn("token", F.explode("combination"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("urls", "token"))).token.alias("tokens")
+    return scratch.table(members.join(frequent, "token").groupBy("combination").agg(by_rarity).select("tokens"))
 
 
 def _without_redundant(rules: DataFrame, mining: Mining) -> DataFrame:
@@ -145,7 +154,7 @@ def _without_redundant(rules: DataFrame, mining: Mining) -> DataFrame:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Rules as ``tokens, verdict, support, confidence``, from rows of ``url`` and ``verdict``.
+    """Rules as ``tokens`` (rarest first), ``verdict, support, confidence``, from rows of ``url`` and ``verdict``.
 
     A URL counts once per verdict however often it is labelled, so one much-fetched page makes no rule.
     """
@@ -154,9 +163,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         known = scratch.table(known.distinct())
         total = known.count()
         least = max(1, mining.min_count, math.ceil(mining.min_support * total))
-        postings = scratch.table(known.withColumn("token", F.explode(tokens_of(F.col("url")))))
-        combinations = _frequent_combinations(postings, least, mining, scratch)
-        counted = _matching(postings, combinations).groupBy("tokens")
+        combinations = _frequent_combinations(known, least, mining, scratch)
+        counted = _matching(known, combinations).groupBy("tokens")
         counted = counted.agg(F.count("*").alias("urls"), F.count_if(F.col("verdict") == "block").alias("blocked"))
         right = F.greatest("blocked", F.col("urls") - F.col("blocked"))
         rules = counted.where((right >= least) & (right / F.col("urls") >= mining.min_confidence)).select(
@@ -179,7 +187,7 @@ def judge(pages: DataFrame, sites: DataFrame, rules: DataFrame, default: str = "
     with Scratch(pages.sparkSession, "url-verdicts") as scratch:
         urls, url = scratch.table(_distinct_urls(pages)), F.col("url")
         rules = rules.select("tokens", "verdict", "support", "confidence")
-        matching = _matching(urls.withColumn("token", F.explode(tokens_of(url))), rules)
+        matching = _matching(urls, rules)
         ranked = F.struct("confidence", "support", "verdict", F.array_join("tokens", " & ").alias("name"))
         mined = matching.groupBy("url").agg(F.max(ranked).alias("mined"))
         key = fresh_name("url")

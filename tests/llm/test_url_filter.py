@@ -40,7 +40,7 @@ def test_rules_equal_those_of_trying_every_combination(rules):
             if sum(right) >= 5 and sum(right) / len(right) >= 0.9:
                 good[tokens, verdict] = sum(right) / len(baskets), sum(right) / len(right)
     shortest = {(t, v): figures for (t, v), figures in good.items() if not any(((x,), v) in good for x in t if t[1:])}
-    assert {(tuple(row.tokens), row.verdict): row[2:] for row in rules.collect()} == shortest
+    assert {(tuple(sorted(row.tokens)), row.verdict): row[2:] for row in rules.collect()} == shortest
     assert (("host:free", "host:prizes"), "block") in shortest
 
 
