@@ -9,6 +9,7 @@ send. Once a step fails or progress is slow, it takes the whole Hessian. That de
 machine comes out the same whatever is fitted beside it.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,9 +22,11 @@ from conclave.functions.kernels import KernelMap
 from conclave.learners.lockstep import in_lockstep, shorter_step
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import aggregate_batches, matrix, positions_by_value
+from conclave.runtime.workspace import concurrently
 
 LEADING = 64
 CHEAP_PASSES = 16
+JOB_BYTES = 3 << 20
 STEP_CELLS = 32_768
 TOTALS = 4
 
@@ -185,6 +188,15 @@ def fit_machines(
         return 8 * _line_length(len(trial.point), trial.lead)
 
     def one_pass(trials: dict[int, _Trial]):
+        """Where the rows leave cores idle, several jobs side by side each take some of the machines."""
+        spare = rows.sparkSession.sparkContext.defaultParallelism // partitions
+        jobs = min(spare, len(trials), sum(map(sum_bytes, trials.values())) // JOB_BYTES)
+        if jobs < 2:
+            return one_job(trials)
+        shares = ({key: trials[key] for key in keys.tolist()} for keys in np.array_split(list(trials), jobs))
+        return dict(ChainMap(*concurrently(rows.sparkSession, one_job, shares)))
+
+    def one_job(trials: dict[int, _Trial]):
         keys, leads = np.array(list(trials)), np.array([trial.lead for trial in trials.values()])
         table, work = np.array([problems[key] for key in keys]), {}
         for space, in_space in positions_by_value(table[:, 0]):
