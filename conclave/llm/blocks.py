@@ -97,9 +97,18 @@ class Block(NamedTuple):
         return unpack_all((answer[field] for answer in self.row[name] or ()), dtype)
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def _coded(kind: int, parts: list[tuple[np.ndarray, pa.StringArray, np.ndarray]]) -> pa.RecordBatch:
     doc_ids, words, counts = zip(*parts)
     doc_ids, coded = np.concatenate(doc_ids), pa.concat_arrays(words).dictionary_encode()
+    # Small codes for common words, and the many equally rare ones in alphabetical order, compress best.
+    uses = pa.table({"uses": np.bincount(coded.indices.to_numpy()), "word": coded.dictionary})
+    order = pc.sort_indices(uses, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     row = {
         "kind": kind,
         "n_docs": len(doc_ids),
@@ -107,9 +116,9 @@ def _coded(kind: int, parts: list[tuple[np.ndarray, pa.StringArray, np.ndarray]]
         "n_distinct": len(coded.dictionary),
         "doc_ids": pack(doc_ids, np.int64),
         "counts": pack(np.concatenate(counts)),
-        "codes": pack(coded.indices.to_numpy()),
+        "codes": pack(_inverse(order).take(coded.indices.to_numpy())),
     }
-    return pa.RecordBatch.from_pylist([row | _pack_words(coded.dictionary)], _STORED)
+    return pa.RecordBatch.from_pylist([row | _pack_words(coded.dictionary.take(order))], _STORED)
 
 
 def store_blocks(docs: DataFrame, scratch: Scratch, split: Splitter, block_bytes: int) -> DataFrame:
@@ -191,9 +200,7 @@ class Tokenized(NamedTuple):
 
 def _word_ids(block: Block, shards: int) -> pa.ListArray:
     asked = np.argsort(_owners(block.words(), shards), kind="stable")
-    answer_of = np.empty_like(asked)
-    answer_of[asked] = np.arange(len(asked))
-    return nest(block.answers("tokens", "ids"), block.answers("tokens", "lengths")).take(answer_of)
+    return nest(block.answers("tokens", "ids"), block.answers("tokens", "lengths")).take(_inverse(asked))
 
 
 def document_ids(block: Block, word_ids: pa.ListArray) -> pa.ListArray:
@@ -235,7 +242,7 @@ def tokenize(
         others = np.setdiff1d(np.arange(len(words.dictionary)), listed, assume_unique=True)
         parts = [entries["ids"].combine_chunks(), encode(words.dictionary.take(others))]
         ids = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in parts])
-        ids = ids.take(pc.sort_indices(np.concatenate([listed, others])))
+        ids = ids.take(_inverse(np.concatenate([listed, others])))
         return pa.Table.from_batches([_answered(questions, words.indices, ids)])
 
     schema = "block long, shard int, n_words long, lengths binary, letters binary"
