@@ -148,8 +148,8 @@ def aggregate_batches(
 ) -> dict[int, np.ndarray]:
     """Reduce all rows to one model-sized array per key, such as a gradient per model.
 
-    Every task merges the arrays that ``partials`` yields for its batches. Task results of up to ``collect_bytes`` in all
-    are collected as they are. Otherwise they are merged by key on the executors, ``FAN_IN`` at a time, and
+    Every task merges the arrays that ``partials`` yields for its batches. Task results of up to ``collect_bytes``
+    in all are collected as they are. Otherwise they are merged by key on the executors, ``FAN_IN`` at a time, and
     only the output of ``finish`` is collected. ``result_bytes`` bounds what one task can produce.
     """
     schema = "key int, part int, value binary"
