@@ -6,6 +6,9 @@ distinct keys to the *shard* that owns the key, and gets the answers back in the
 - a word in every document travels once per block, and no shard is hot;
 - nothing is broadcast or collected, however large the vocabulary;
 - blocks and answers are bucketed alike, and the documents are never shuffled to meet their answers.
+
+There is a row per block and shard. So that these rows stay well filled on a corpus of any size, blocks are dealt into
+*sections* of some gigabytes, each with shards of its own.
 """
 
 from collections import defaultdict
@@ -15,8 +18,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conclave.llm.corpus import total
@@ -27,6 +31,8 @@ from conclave.runtime.tasks import map_batches, map_groups, map_partitions, nest
 BLOCK_BYTES = 8 << 20
 DOCUMENT_BYTES = 16
 SHARD_WORDS = 250_000
+SECTION_BLOCKS = 1024
+MAX_PARTITIONS = 1 << 17
 
 Splitter = Callable[[pa.Array], tuple[pa.StringArray, np.ndarray]]
 Encoder = Callable[[pa.StringArray], pa.ListArray]
@@ -149,8 +155,24 @@ def map_blocks(blocks: DataFrame, function: Callable[[Block], Iterable[pa.Record
     return map_batches(blocks, lambda batch: (rows for block in _each(batch) for rows in function(block)), schema)
 
 
-def shard_count(blocks: DataFrame, keys: int, per_shard: int) -> int:
-    return max(blocks.sparkSession.sparkContext.defaultParallelism, -(-keys // per_shard))
+class Shards(NamedTuple):
+    """How many sections there are, and how many shards each has."""
+
+    sections: int
+    per_section: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, blocks: int, keys: int, per_shard: int) -> "Shards":
+        sections = max(1, -(-blocks // SECTION_BLOCKS))
+        return cls(sections, -(-max(spark.sparkContext.defaultParallelism, keys // per_shard) // sections))
+
+    def first_for(self, block: Block) -> int:
+        """The first shard of the block's section."""
+        return xxhash.xxh3_64_intdigest(block.row["block"].to_bytes(8)) % self.sections * self.per_section
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """A task per shard, or several shards in turn. Left to itself, Spark would size tasks by compressed bytes."""
+        return rows.repartitionById(min(self.sections * self.per_section, MAX_PARTITIONS), "shard")
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame, name: str, scratch: Scratch) -> DataFrame:
@@ -212,19 +234,19 @@ def document_ids(block: Block, word_ids: pa.ListArray) -> pa.ListArray:
 def tokenize(
     blocks: DataFrame, scratch: Scratch, encode: Encoder, lexicon: Callable[[DataFrame], DataFrame] | None = None
 ) -> Tokenized:
-    """Find the token ids of every distinct word of the corpus once, and tell the blocks that have the word.
+    """Find the token ids of every distinct word once per section, and tell the blocks that have the word.
 
     ``lexicon`` turns rows of ``shard, entry, word`` into rows of ``shard, entry, ids``. ``encode`` does the same
     inside a task, for the words that the lexicon leaves out.
     """
-    shards = shard_count(blocks, blocks.agg(F.sum("n_distinct")).first()[0] or 0, SHARD_WORDS)
+    count, asked = blocks.agg(F.count("*"), F.sum("n_distinct")).first()
+    shards = Shards.sized(blocks.sparkSession, count, asked or 0, SHARD_WORDS)
 
     def ask(block: Block):
-        words = block.words()
-        rows = [
-            {"block": block.row["block"], "shard": np.int32(shard), "n_words": len(own)} | _pack_words(words.take(own))
-            for shard, own in positions_by_value(_owners(words, shards))
-        ]
+        words, first, rows = block.words(), shards.first_for(block), []
+        for owner, own in positions_by_value(_owners(words, shards.per_section)):
+            address = {"block": block.row["block"], "shard": np.int32(first + owner), "n_words": len(own)}
+            rows.append(address | _pack_words(words.take(own)))
         return [pa.RecordBatch.from_pylist(rows)] if rows else []
 
     def list_words(questions):
@@ -246,12 +268,12 @@ def tokenize(
         return pa.Table.from_batches([_answered(questions, words.indices, ids)])
 
     schema = "block long, shard int, n_words long, lengths binary, letters binary"
-    questions = map_blocks(blocks.select("block", "lengths", "letters"), ask, schema).repartitionById(shards, "shard")
+    questions = shards.deal(map_blocks(blocks.select("block", "lengths", "letters"), ask, schema))
     if lexicon is None:
         answers = map_groups(questions, ["shard"], answer, _ID_ANSWERS)
     else:
         words = map_groups(questions, ["shard"], list_words, "shard int, entry long, word string")
-        entries = lexicon(words.repartitionById(shards, "shard"))
+        entries = lexicon(shards.deal(words))
         meetings = questions.groupBy("shard").cogroup(entries.groupBy("shard"))
         answers = meetings.applyInArrow(answer_from_entries, _ID_ANSWERS)
-    return Tokenized(with_answers(blocks, answers, "tokens", scratch), shards)
+    return Tokenized(with_answers(blocks, answers, "tokens", scratch), shards.per_section)

@@ -19,11 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.errors import require_choice
-from conclave.llm.blocks import Block, at_spaces, map_blocks, pack, shard_count, store_blocks, unpack, with_answers
+from conclave.llm.blocks import (
+    Block,
+    Shards,
+    at_spaces,
+    map_blocks,
+    pack,
+    store_blocks,
+    unpack,
+    unpack_all,
+    with_answers,
+)
 from conclave.llm.corpus import one_row_per_id, texts
 from conclave.llm.words import MIXERS, bounds, hash_strings, ngram_hashes
 from conclave.runtime.scratch import Scratch
-from conclave.runtime.tasks import map_groups, record_batch
+from conclave.runtime.tasks import map_group_pairs, map_groups, record_batch
 from conclave.runtime.workspace import small_table
 
 RETAINED, DELETED, SCORED_ONLY = range(3)
@@ -37,6 +47,8 @@ LEVELS_PER_OCTAVE = 4
 ZERO_LEVEL = 255
 EM_TOLERANCE = 1e-7
 
+_QUESTIONS = "block long, shard int, gaps binary, retained binary, deleted binary"
+_ANSWERS = "block long, shard int, seen long, training binary, retained binary"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -69,44 +81,81 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_strings(block.words())[block.codes()], bounds(counts)[1:], END), counts + 1
 
 
-def _count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Answers that give each block the training counts of its distinct n-grams, in ascending order of their hashes."""
-    first_keys = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
+def _questions(asker: int, keys: np.ndarray, uses: list, first_shard: int, shards: int) -> pa.RecordBatch:
+    """Ascending keys dealt to shards by range, with their uses in retained and in deleted documents, or None."""
+    owners = (keys // np.uint64(min((1 << 64) // shards + 1, 2**64 - 1))).astype(np.int32)
+    cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+    spans = list(map(slice, cuts, cuts[1:]))
+    retained, deleted = ([b"" if own is None else pack(own[span], np.int64) for span in spans] for own in uses)
+    return record_batch(
+        block=np.full(len(spans), asker),
+        shard=first_shard + owners[cuts[:-1]],
+        gaps=pa.array([pack(np.diff(keys[span], prepend=np.uint64(0)), np.uint64) for span in spans]),
+        retained=pa.array(retained),
+        deleted=pa.array(deleted),
+    )
 
-    def ask(block: Block):
-        keys, uses = np.unique(ngram_hashes(*_tokens(block), order), return_counts=True)
-        cuts = np.append(np.searchsorted(keys, first_keys), len(keys))
-        asked = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-        spans = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
-        yield record_batch(
-            block=np.full(len(asked), block.row["block"]),
-            shard=asked,
-            kind=np.full(len(asked), block.row["kind"]),
-            gaps=pa.array([pack(np.diff(keys[span], prepend=np.uint64(0)), np.uint64) for span in spans]),
-            uses=pa.array([pack(uses[span]) for span in spans]),
-        )
 
-    def answer(questions: pa.RecordBatch) -> pa.RecordBatch:
+class _Tally:
+    """The questions that reach one shard: their distinct keys, and the summed uses of each."""
+
+    def __init__(self, questions: pa.RecordBatch):
         asked = [np.cumsum(unpack(gaps, np.uint64)) for gaps in questions["gaps"].to_pylist()]
-        keys, positions = np.unique(np.concatenate(asked), return_inverse=True)
-        positions = np.split(positions, bounds(list(map(len, asked)))[1:-1])
-        kinds, counts = questions["kind"].to_pylist(), np.zeros((3, len(keys)), np.int64)
-        for kind, own, uses in zip(kinds, positions, questions["uses"].to_pylist()):
-            counts[kind, own] += unpack(uses)
-        training, retained = counts[RETAINED] + counts[DELETED], counts[RETAINED]
-        without = [pack(retained[own], np.int64) if kind == DELETED else b"" for kind, own in zip(kinds, positions)]
+        self.keys, positions = np.unique(np.concatenate(asked), return_inverse=True)
+        self.questions, self.positions = questions, np.split(positions, bounds(list(map(len, asked)))[1:-1])
+        self.retained, self.deleted = np.zeros((2, len(self.keys)), np.int64)
+        for summed, name in (self.retained, "retained"), (self.deleted, "deleted"):
+            for own, uses in zip(self.positions, questions[name].to_pylist()):
+                if uses:
+                    summed[own] += unpack(uses, np.int64)
+
+    def answers(self, from_above: pa.RecordBatch | None = None) -> pa.RecordBatch:
+        """The counts for each question, from this tally or from the answers that it got for its own keys.
+
+        Only deleted documents need the ``retained`` counts. Over all answers, ``seen`` adds up to the number of
+        distinct n-grams in training.
+        """
+        if from_above is None:
+            training, retained = self.retained + self.deleted, self.retained
+            seen = np.count_nonzero(training)
+        else:
+            whole = from_above.sort_by("source").to_pydict()
+            training, retained = (unpack_all(whole[name], np.int64) for name in ("training", "retained"))
+            seen = sum(whole["seen"])
+        asking = zip(self.positions, self.questions["deleted"].to_pylist())
         return record_batch(
-            block=questions["block"],
-            shard=questions["shard"],
-            # The first answer also tells how many distinct n-grams of the training documents the shard has.
-            seen=np.count_nonzero(training) * (np.arange(len(kinds)) == 0),
-            training=pa.array([pack(training[own], np.int64) for own in positions]),
-            retained=pa.array(without),
+            block=self.questions["block"],
+            shard=self.questions["shard"],
+            seen=seen * (np.arange(len(self.positions)) == 0),
+            training=pa.array([pack(training[own], np.int64) for own in self.positions]),
+            retained=pa.array([pack(retained[own], np.int64) if deleted else b"" for own, deleted in asking]),
         )
 
-    questions = map_blocks(blocks, ask, "block long, shard int, kind long, gaps binary, uses binary")
-    schema = "block long, shard int, seen long, training binary, retained binary"
-    return map_groups(questions.repartitionById(shards, "shard"), ["shard"], answer, schema)
+
+def _count_ngrams(blocks: DataFrame, order: int, shards: Shards) -> DataFrame:
+    """Answers that give each block the corpus's counts of its distinct n-grams, in ascending order of their hashes.
+
+    Where there are several sections, each shard in turn asks the shards of the whole corpus, as a block would.
+    """
+
+    def ask(block: Block):
+        keys, uses = np.unique(ngram_hashes(*_tokens(block), order), return_counts=True)
+        by_kind = [uses if block.row["kind"] == kind else None for kind in (RETAINED, DELETED)]
+        yield _questions(block.row["block"], keys, by_kind, shards.first_for(block), shards.per_section)
+
+    def pass_on(questions: pa.RecordBatch) -> pa.RecordBatch:
+        tally, everywhere = _Tally(questions), shards.sections * shards.per_section
+        return _questions(questions["shard"][0].as_py(), tally.keys, [tally.retained, tally.deleted], 0, everywhere)
+
+    def answered(questions: DataFrame) -> DataFrame:
+        return map_groups(questions, ["shard"], lambda asked: _Tally(asked).answers(), _ANSWERS)
+
+    questions = shards.deal(map_blocks(blocks, ask, _QUESTIONS))
+    if shards.sections == 1:
+        return answered(questions)
+    above = answered(shards.deal(map_groups(questions, ["shard"], pass_on, _QUESTIONS)))
+    above = above.selectExpr("int(block) AS shard", "shard AS source", "seen", "training", "retained")
+    return map_group_pairs(questions, above, ["shard"], lambda asked, whole: _Tally(asked).answers(whole), _ANSWERS)
 
 
 def _estimates(block: Block, order: int, counted: str, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
@@ -192,15 +241,16 @@ def score_documents(
     with Scratch(docs.sparkSession, "language-model") as scratch:
         rows = texts(one_row_per_id(docs), kind.alias("kind"))
         plain = store_blocks(rows, scratch, lambda column: at_spaces(pc.ascii_lower(column)), block_bytes)
-        sizes = np.zeros((3, 3), np.int64)
-        for row in plain.groupBy("kind").sum("n_docs", "n_words", "n_distinct").collect():
-            sizes[row[0]] = row[1], row[1] + row[2], row[3]
-        retained, totals = Totals(*sizes[RETAINED, :2]), Totals(*(sizes[RETAINED] + sizes[DELETED])[:2].tolist())
-        _, all_tokens, all_distinct = sizes.sum(axis=0).tolist()
+        sizes = np.zeros((3, 4), np.int64)
+        measures = F.sum("n_docs"), F.sum(F.col("n_docs") + F.col("n_words")), F.sum("n_distinct"), F.count("*")
+        for row in plain.groupBy("kind").agg(*measures).collect():
+            sizes[row.kind] = row[1:]
+        retained, totals = (Totals(*own[:2].tolist()) for own in (sizes[RETAINED], sizes[RETAINED] + sizes[DELETED]))
+        _, all_tokens, all_distinct, all_blocks = sizes.sum(axis=0).tolist()
 
         blocks = plain
         for n in range(1, order + 1):
-            shards = shard_count(plain, all_distinct if n == 1 else all_tokens, SHARD_KEYS)
+            shards = Shards.sized(docs.sparkSession, all_blocks, all_distinct if n == 1 else all_tokens, SHARD_KEYS)
             blocks = with_answers(blocks, _count_ngrams(plain, n, shards), f"order_{n}", scratch)
             if n == 1:
                 distinct = blocks.select(F.explode("order_1.seen")).groupBy().sum().first()[0] or 0

@@ -122,8 +122,8 @@ def _with_starts(shards: DataFrame) -> DataFrame:
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_bytes: int = BLOCK_BYTES) -> None:
     """Write every whole text's ids, each followed by ``end_id``, in ascending order of ``doc_id``.
 
-    ``tokenizer`` is a file of the tokenizers library. If it ignores white space, each distinct word of the corpus is
-    encoded once, and otherwise each distinct text. A shard holds the ids of about ``block_bytes`` of text.
+    ``tokenizer`` is a file of the tokenizers library. If it ignores white space, distinct words are encoded in
+    place of texts (see ``blocks``). A shard holds the ids of about ``block_bytes`` of text.
 
     A null or empty text is the end id alone. Rows without an id or with a repeated one follow ``one_row_per_id``.
     An empty table gives an empty manifest. A folder that is finished already is refused.

@@ -2,7 +2,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings, strategies
 
 from conclave.llm import jaccard, set_trie
@@ -23,7 +22,8 @@ def corpus() -> dict[int, str]:
     drifting = prose(1, 300)
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 80, 4)]
     texts += [" ".join(prose(2, 60) + prose(seed, 30)) for seed in range(100, 130)]
-    texts += [texts[-1].replace("k", "K").replace(" ", "\t\n")] * 10 + ["one", "One two", "one  TWO", "two one", "Ñ", "ñ"]
+    texts += [texts[-1].replace("k", "K").replace(" ", "\t\n")] * 10
+    texts += ["one", "One two", "one  TWO", "two one", "Ñ", "ñ"]
     # Sets of 9 and 10, and of 8 and 10, shingles lie exactly on the thresholds.
     texts += [" ".join(prose(3, 12)[:size]) for size in (11, 12)] + [" ".join(prose(4, 14)[:size]) for size in (12, 14)]
     return dict(zip((random.permutation(len(texts)) * 3 - 50).tolist(), texts)) | odd_texts()

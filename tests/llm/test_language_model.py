@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conclave.llm import blocks
 from conclave.llm.language_model import COUNT_BITS, maximise, score_documents
 from tests.llm.samples import ascii_lower, by_id, documents, odd_texts, prose, with_odd_ids, words_of
 
@@ -38,10 +39,12 @@ def model(doc_ids, uniform):
     return estimate
 
 
-@pytest.fixture(scope="module")
-def scored():
+@pytest.fixture(scope="module", params=[1024, 3], ids=["one section", "several sections"])
+def scored(request):
     training, deleted = F.col("doc_id") % 5 != 0, F.col("doc_id") % 5 == 1
-    return score_documents(documents(with_odd_ids(TEXTS)), training, deleted=deleted, block_bytes=20_000)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(blocks, "SECTION_BLOCKS", request.param)
+        return score_documents(documents(with_odd_ids(TEXTS)), training, deleted=deleted, block_bytes=20_000)
 
 
 def test_scores_equal_those_from_plain_counts(scored):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from conclave.llm import pieces
+from conclave.llm import blocks, pieces
 from conclave.llm.piece_model import load_model
 from conclave.llm.queries import PIECE_MODEL
 from conclave.llm.vocabulary import read_file
@@ -38,7 +38,8 @@ def unigram_model(scores: dict[str, float], kind: int = 1) -> bytes:
     return b"".join([*fixed, *(piece(text, score, kind) for text, score in scores.items()), byte_fallback])
 
 
-def test_byte_pair_ids_are_the_librarys_and_decode_to_the_text():
+def test_byte_pair_ids_are_the_librarys_and_decode_to_the_text(monkeypatch):
+    monkeypatch.setattr(blocks, "SECTION_BLOCKS", 4)
     texts = TEXTS | {82: "a mark ▁ stays a▁mark"}
     encoded = pieces.encode(documents(with_odd_ids(texts)), PIECE_MODEL, block_bytes=10_000)
     found, library = by_id(pieces.decode(encoded, PIECE_MODEL)), load_model(read_file(PIECE_MODEL)).processor

@@ -13,7 +13,8 @@ from tests.llm.samples import by_id, documents, odd_texts
 
 def der(tag: int, *parts: bytes) -> bytes:
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def integers(*numbers: int) -> bytes:
@@ -97,7 +98,9 @@ def test_patterns_report_the_secret_itself():
     assert secret_scan.spans_in(text) == [("assign", 14, 46), ("hex", 14, 46), ("access", 76, 92)]
 
 
-@pytest.mark.parametrize("unit", ["a", "A/", "ey", "eyJhbGciOiJ9.", "-----BEGIN A-----", "token=", "G" * 39 + " ", "Basic "])
+@pytest.mark.parametrize(
+    "unit", ["a", "A/", "ey", "eyJhbGciOiJ9.", "-----BEGIN A-----", "token=", "G" * 39 + " ", "G" * 40 + " ", "Basic "]
+)
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()
     secret_scan.spans_in(unit * (300_000 // len(unit)))
