@@ -101,8 +101,8 @@ class NeighborBoost(Learner):
                 "row_id", "slots.member", "target", "found", "slots.weight"
             )
         )
-        contested = held.where("size(array_distinct(found.target)) > 1").select(*_ROW, F.posexplode("found"))
-        edges = checkpoint(contested.selectExpr(*_ROW, "pos AS neighbor_rank", "col.*"))
+        disputed = held.where("size(array_distinct(found.target)) > 1").select(*_ROW, F.posexplode("found"))
+        edges = checkpoint(disputed.selectExpr(*_ROW, "pos AS neighbor_rank", "col.*"))
         popular = HotKeys(edges, _VOTER, "row_id")
         state = held.selectExpr(*_ROW, "target", "weight", "int(get(found, 0).target) AS choice")
 
