@@ -142,6 +142,9 @@ def store_blocks(docs: DataFrame, scratch: Scratch, split: Splitter, block_bytes
                     yield _coded(kind, waiting.pop(kind))
         for kind, parts in waiting.items():
             yield _coded(kind, parts)
+        waiting.clear()
+        # The worker lives on, and would keep the memory that Arrow has freed from the JVM beside it.
+        pa.default_memory_pool().release_unused()
 
     blocks = map_partitions(docs, code, _STORED_DDL)
     return scratch.bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
@@ -225,22 +228,26 @@ def _word_ids(block: Block, shards: int) -> pa.ListArray:
     return nest(block.answers("tokens", "ids"), block.answers("tokens", "lengths")).take(_inverse(asked))
 
 
-def document_ids(block: Block, word_ids: pa.ListArray) -> pa.ListArray:
-    """The token ids of each document of a block."""
-    occurrences = word_ids.take(block.codes())
-    return pa.ListArray.from_arrays(occurrences.offsets.take(bounds(block.counts())), occurrences.values)
+def document_ids(word_ids: pa.ListArray, codes: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """The token ids of each document, from the codes of the words and how many each document has."""
+    occurrences = word_ids.take(codes)
+    return pa.ListArray.from_arrays(occurrences.offsets.take(bounds(counts)), occurrences.values)
 
 
 def tokenize(
-    blocks: DataFrame, scratch: Scratch, encode: Encoder, lexicon: Callable[[DataFrame], DataFrame] | None = None
+    blocks: DataFrame,
+    scratch: Scratch,
+    encode: Encoder,
+    lexicon: Callable[[DataFrame], DataFrame] | None = None,
+    shard_words: int = SHARD_WORDS,
 ) -> Tokenized:
     """Find the token ids of every distinct word once per section, and tell the blocks that have the word.
 
     ``lexicon`` turns rows of ``shard, entry, word`` into rows of ``shard, entry, ids``. ``encode`` does the same
-    inside a task, for the words that the lexicon leaves out.
+    inside a task, for the words that the lexicon leaves out. A shard is asked for about ``shard_words`` words.
     """
     count, asked = blocks.agg(F.count("*"), F.sum("n_distinct")).first()
-    shards = Shards.sized(blocks.sparkSession, count, asked or 0, SHARD_WORDS)
+    shards = Shards.sized(blocks.sparkSession, count, asked or 0, shard_words)
 
     def ask(block: Block):
         words, first, rows = block.words(), shards.first_for(block), []

@@ -29,7 +29,9 @@ from conclave.runtime.scratch import Scratch
 from conclave.runtime.tasks import batch_function, nest, record_batch
 from conclave.runtime.workspace import small_table
 
-OUTPUT_TOKENS = 1 << 18
+OUTPUT_WORDS = 1 << 17
+# A word has some dozens of edges, and a task sorts those of all its words.
+SHARD_WORDS = 80_000
 
 
 class Costs(NamedTuple):
@@ -151,13 +153,12 @@ def encode(
     model.check_supported()
 
     def assemble(block: Block, word_ids: pa.ListArray):
-        doc_ids, ids = block.doc_ids(), document_ids(block, word_ids)
-        words, codes, counts = block.words(), block.codes(), block.counts()
-        starts, word_starts = ids.offsets.to_numpy(), bounds(counts)
-        cuts = [0, *(np.flatnonzero(np.diff(starts[:-1] // OUTPUT_TOKENS)) + 1), len(ids)]
+        doc_ids, words, codes, counts = block.doc_ids(), block.words(), block.codes(), block.counts()
+        starts = bounds(counts)
+        cuts = [0, *(np.flatnonzero(np.diff(starts[:-1] // OUTPUT_WORDS)) + 1), len(counts)]
         for first, last in zip(cuts, cuts[1:]):
-            own = ids.take(np.arange(first, last))
-            original = nest(words.take(codes[word_starts[first] : word_starts[last]]), counts[first:last])
+            some = codes[starts[first] : starts[last]]
+            own, original = document_ids(word_ids, some, counts[first:last]), nest(words.take(some), counts[first:last])
             same = pc.equal(load_model(content.value).spell(own), pc.binary_join(original, "").cast(pa.binary()))
             lengths = np.diff(own.offsets).astype(np.int64)
             yield record_batch(doc_id=doc_ids[first:last], ids=own, n_tokens=lengths, round_trip=same)
@@ -168,6 +169,7 @@ def encode(
         scratch,
         encode=lambda words: load_model(content.value).encode_words(words),
         lexicon=lambda words: segment(words, ["entry", "shard"], model),
+        shard_words=SHARD_WORDS,
     )
     return corpus.map(assemble, "doc_id long, ids array<int>, n_tokens long, round_trip boolean")
 

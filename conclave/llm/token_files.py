@@ -145,7 +145,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, bloc
         rank_of_id = np.argsort(id_of_rank).astype(np.uint32)
 
         def write(block: Block, word_ids: pa.ListArray):
-            doc_ids, ids = block.doc_ids(), document_ids(block, word_ids)
+            doc_ids, ids = block.doc_ids(), document_ids(word_ids, block.codes(), block.counts())
             ranks = rank_of_id.take(np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id))
             shard, name = encode_shard(doc_ids, np.diff(ids.offsets) + 1, ranks), f"{block.row['block']:019d}.svb"
             system, path = FileSystem.from_uri(uri)
