@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from conclave.llm.corpus import text_of
-from conclave.llm.vocabulary import broadcast_file, load_tokenizer
+from conclave.llm.span_tokenizer import SpanTokenizer
+from conclave.llm.vocabulary import read_file
 from conclave.runtime.tasks import map_partitions
 
 START, SEPARATOR, END = MARKERS = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -78,11 +78,11 @@ class ChatFormat:
 
 
 def escape(text: str) -> str:
-    return re.sub(r"<(?=\\*+\|)", r"<\\", text)
+    return re.sub(r"<(?=\\*+\|)", r"<\\", text) if "|" in text else text
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"<\\(?=\\*+\|)", "<", text)
+    return re.sub(r"<\\(?=\\*+\|)", "<", text) if "|" in text else text
 
 
 def render(turns: Iterable[tuple[str, str]], settings: ChatFormat) -> tuple[str, np.ndarray]:
@@ -111,17 +111,20 @@ def mask_of(token_spans: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def _chat_tokenizer(content: bytes) -> Tokenizer:
-    tokenizer = load_tokenizer(content, MARKERS)
-    # A post-processor may trim the spaces off offsets, which would leave tokens of spaces without a span.
-    tokenizer.post_processor = None
-    return tokenizer
+def _cells(column: pa.Array) -> list:
+    """A column's values. Lists become NumPy arrays, which saves making an object of every token."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    ends = np.cumsum(column.value_lengths().to_numpy())
+    return np.split(column.flatten().to_numpy(zero_copy_only=False), ends[:-1])
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
+        names = batch.schema.names
         for first in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield from batch.slice(first, ROWS_AT_ONCE).to_pylist()
+            for cells in zip(*map(_cells, batch.slice(first, ROWS_AT_ONCE).columns)):
+                yield dict(zip(names, cells))
 
 
 def _map_rows(rows: DataFrame, function, schema: pa.Schema) -> DataFrame:
@@ -147,19 +150,17 @@ def _pieces(rows: Iterable[dict], limit: int) -> Iterator[list[tuple[str, str]]]
 
 def format_conversations(turns: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFrame:
     """``conv_id, part, piece, n_turns, formatted, input_ids, loss_mask``; rows follow ``part`` and ``piece``."""
-    content = broadcast_file(turns.sparkSession, settings.tokenizer)
-    added = _chat_tokenizer(content.value).get_added_tokens_decoder().values()
-    if unsafe := [token.content for token in added if token.special and escape(token.content) == token.content]:
+    tokenizer = SpanTokenizer(read_file(settings.tokenizer), MARKERS)
+    if unsafe := [token for token in tokenizer.special if escape(token) == token]:
         raise ValueError(f"texts could forge the tokenizer's special tokens {unsafe}")
+    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(rows):
-        tokenizer = _chat_tokenizer(content.value)
         for key, own in groupby(rows, itemgetter("conv_id", "part")):
             for number, piece in enumerate(_pieces(own, settings.piece_chars)):
                 text, spans = render(piece, settings)
-                encoded = tokenizer.encode(text, add_special_tokens=False)
-                mask = mask_of(np.array(encoded.offsets), spans)
-                yield *key, number, len(piece), text, np.array(encoded.ids, np.int32), mask
+                ids, token_spans = shared.value.encode(text)
+                yield *key, number, len(piece), text, ids, mask_of(token_spans, spans)
 
     part = F.coalesce(F.floor(F.col("turn") / settings.part_turns), F.lit(2**63 - 1)).cast("long").alias("part")
     said = text_of("role").alias("role"), text_of().alias("text")
@@ -175,18 +176,18 @@ def audit(sequences: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFram
     describe all text under the mask, unescaped. A digest has to see its rows in order, so a conversation's rows
     stream through one task, which holds a few of them at a time.
     """
-    content = broadcast_file(sequences.sparkSession, settings.tokenizer)
+    shared = sequences.sparkSession.sparkContext.broadcast(SpanTokenizer(read_file(settings.tokenizer), MARKERS))
 
     def digest(rows):
-        tokenizer = _chat_tokenizer(content.value)
+        decode = shared.value.decode
         for conv_id, own in groupby(rows, itemgetter("conv_id")):
             said, learned, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(5, np.int64)
             for row in own:
-                ids, mask = row["input_ids"], np.array(row["loss_mask"])
-                formatted = tokenizer.decode(ids, skip_special_tokens=False)
+                ids, mask = row["input_ids"], row["loss_mask"]
+                formatted = decode(ids)
                 turns = parse(formatted)
                 runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-                masked = "".join(unescape(tokenizer.decode(ids[first:last])) for first, last in runs)
+                masked = "".join(unescape(decode(ids[first:last], skip_special=True)) for first, last in runs)
                 said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
                 learned.update(masked.encode())
                 totals += len(turns), len(masked), len(formatted), len(ids), mask.sum()
