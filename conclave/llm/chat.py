@@ -30,7 +30,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from conclave.llm.corpus import text_of
 from conclave.llm.span_tokenizer import SpanTokenizer
 from conclave.llm.vocabulary import read_file
+from conclave.runtime.joins import broadcast_if_small
 from conclave.runtime.tasks import map_partitions
+from conclave.runtime.workspace import checkpoint
 
 START, SEPARATOR, END = MARKERS = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}\n", re.DOTALL)
@@ -173,8 +175,8 @@ def audit(sequences: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFram
     """What a model would see, decoded from ``input_ids`` and ``loss_mask`` alone, as a row per conversation.
 
     ``turns_sha256`` digests role, line feed, text and line feed of every turn. ``loss_chars`` and ``loss_sha256``
-    describe all text under the mask, unescaped. A digest has to see its rows in order, so a conversation's rows
-    stream through one task, which holds a few of them at a time.
+    describe all text under the mask, unescaped. Give it a stored table. A conversation of one row is audited where it
+    lies. A digest has to see its input in order, so a longer one streams through one task, a few rows at a time.
     """
     shared = sequences.sparkSession.sparkContext.broadcast(SpanTokenizer(read_file(settings.tokenizer), MARKERS))
 
@@ -193,5 +195,9 @@ def audit(sequences: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFram
                 totals += len(turns), len(masked), len(formatted), len(ids), mask.sum()
             yield conv_id, totals[0], said.hexdigest(), totals[1], learned.hexdigest(), *totals[2:]
 
-    rows = sequences.select("conv_id", "part", "piece", "input_ids", "loss_mask").repartition("conv_id")
-    return _map_rows(rows.sortWithinPartitions("conv_id", "part", "piece"), digest, AUDITS)
+    rows = sequences.select("conv_id", "part", "piece", "input_ids", "loss_mask")
+    continued = rows.groupBy(F.col("conv_id").alias("continued")).count().where("count > 1").drop("count")
+    continued, same = broadcast_if_small(checkpoint(continued)), F.col("conv_id").eqNullSafe(F.col("continued"))
+    ordered = rows.join(continued, same, "left_semi").repartition("conv_id")
+    ordered = ordered.sortWithinPartitions("conv_id", "part", "piece")
+    return _map_rows(rows.join(continued, same, "left_anti"), digest, AUDITS).union(_map_rows(ordered, digest, AUDITS))
