@@ -7,6 +7,8 @@
 3. Every passage of every document is folded into that space and compared by cosine with the benchmark's passages.
 4. A candidate is confirmed by the longest common subsequence of words, counted both plainly and by weight, so that
    function words alone never convict. A looser match does where the item's answer stands nearby.
+5. A long unbroken run of an item's words convicts wherever in the item it lies. Runs are looked up by their hashes,
+   so finding them depends neither on the latent space nor on where the item was cut into passages.
 
 Case and punctuation are ignored. No text is shuffled. The benchmark is searched in *shelves* of a bounded number of
 passages, each with a space of its own, which bounds the broadcast and keeps the rank adequate for any benchmark.
@@ -39,7 +41,7 @@ from conclave.llm.latent import (
     randomized_svd,
     terms_of,
 )
-from conclave.llm.words import bounds, slices
+from conclave.llm.words import bounds, ngram_hashes, places, slices
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.tasks import map_batches, map_partitions, matrix, record_batch
 from conclave.runtime.workspace import small_table
@@ -60,6 +62,8 @@ class Search:
     ``candidate_cosine`` is a share of the cosine that a verbatim copy would reach in the same surroundings.
     ``overlap`` is the share of a benchmark passage that must recur in order, and ``overlap_with_answer`` the share
     that does next to the answer. Without the answer, ``common_words`` words must recur, or all of a shorter passage.
+    An unbroken run of ``run_words`` words is enough whatever its share, if its distinct words weigh ``run_weight``
+    times as much as that many average words of its passage. Those weights are squared, as in a cosine.
     """
 
     rank: int = 192
@@ -69,13 +73,19 @@ class Search:
     overlap_with_answer: float = 0.5
     common_words: int = 11
     seed: int = 0
+    run_words: int = 13
+    run_weight: float = 0.5
 
 
-def _passages(benchmark: DataFrame) -> DataFrame:
-    """Items cut evenly into passages of at most ``PASSAGE_WORDS``: ``item_id, passage, words, answer``."""
+def _passages(benchmark: DataFrame, run_words: int) -> DataFrame:
+    """Items cut evenly into passages of at most ``PASSAGE_WORDS`` that overlap by half.
 
-    def padded(words: np.ndarray) -> np.ndarray:
-        return np.pad(words, (0, PASSAGE_WORDS - len(words))).view(np.int64)
+    Rows are ``item_id, passage, words, reach, answer``. ``reach`` goes on to the end of the last run that starts in
+    the passage.
+    """
+
+    def padded(words: np.ndarray, more: int = 0) -> np.ndarray:
+        return np.pad(words, (0, PASSAGE_WORDS + more - len(words))).view(np.int64)
 
     def each(column: pa.Array) -> list[np.ndarray]:
         words, counts = plain_words(column)
@@ -84,18 +94,21 @@ def _passages(benchmark: DataFrame) -> DataFrame:
     def cut(batch: pa.RecordBatch):
         for item, words, answer in zip(batch["item_id"].to_numpy(), each(batch["text"]), each(batch["answer"])):
             if len(words) >= LEAST_WORDS:
-                parts = np.array_split(words, -(-len(words) // PASSAGE_WORDS))
+                cuts = bounds([len(part) for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS))])
+                cuts = np.union1d(cuts, (cuts[:-1] + cuts[1:]) // 2)
+                parts, more = list(zip(cuts, cuts[2:])), run_words - 1
                 answer = answer[-PASSAGE_WORDS:] if len(answer) else words[2 * CLOSING_WORDS :][-CLOSING_WORDS:]
                 yield record_batch(
                     item_id=np.full(len(parts), item),
                     passage=np.arange(len(parts), dtype=np.int32),
-                    words=np.array([padded(part) for part in parts]),
+                    words=np.array([padded(words[first:last]) for first, last in parts]),
+                    reach=np.array([padded(words[first : last + more], more) for first, last in parts]),
                     answer=np.tile(padded(answer), (len(parts), 1)),
                 )
 
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"), answer.alias("answer"))
-    schema = "item_id long, passage int, words array<long>, answer array<long>"
+    schema = "item_id long, passage int, words array<long>, reach array<long>, answer array<long>"
     return map_batches(items.dropna(subset="item_id").distinct(), cut, schema)
 
 
@@ -108,8 +121,25 @@ def common_subsequences(passages: np.ndarray, gains: np.ndarray, regions: np.nda
     return best[:, -1]
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the run that starts at each word, with the rows read one after another."""
+    return ngram_hashes(words.ravel(), np.array([words.size]), length)[length - 1 :]
+
+
+def _weighty_runs(words: np.ndarray, reach: np.ndarray, weights: np.ndarray, search: Search) -> tuple[np.ndarray, ...]:
+    """The sorted hashes of the runs that convict, and the passages in which they start."""
+    runs = sliding_window_view(reach, search.run_words, axis=1)
+    passages, starts = np.nonzero(runs[:, :, -1])
+    average = weights[terms_of(words)].sum(axis=1) / np.count_nonzero(words, axis=1)
+    weight = weights[distinct_terms(runs[passages, starts])].sum(axis=1)
+    weighty = weight >= search.run_weight * search.run_words * average[passages]
+    hashes = _run_hashes(reach, search.run_words)[(passages * reach.shape[1] + starts)[weighty]]
+    order = np.argsort(hashes)
+    return hashes[order], passages[weighty][order]
+
+
 class Shelf(NamedTuple):
-    """Benchmark passages and their latent space, as tasks need them."""
+    """Benchmark passages, their latent space and their runs, as tasks need them."""
 
     items: np.ndarray
     numbers: np.ndarray
@@ -120,13 +150,15 @@ class Shelf(NamedTuple):
     term_vectors: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
+    run_hashes: np.ndarray
+    passage_of_run: np.ndarray
 
     @classmethod
     def of(cls, passages: DataFrame, weights: np.ndarray, search: Search) -> "Shelf | None":
         table = passages.toArrow()
         if not table.num_rows:
             return None
-        words, answers = (matrix(table[name]).view(np.uint64) for name in ("words", "answer"))
+        words, reach, answers = (matrix(table[name]).view(np.uint64) for name in ("words", "reach", "answer"))
         terms = distinct_terms(words)
         used = np.union1d(terms, [0])
         column_of_term = np.zeros(TERMS, np.int32)
@@ -146,10 +178,24 @@ class Shelf(NamedTuple):
         vectors = sum(term_vectors[columns] for columns in column_of_term[terms].T) / norms[:, None]
         named = table["item_id"].to_numpy(), table["passage"].to_numpy()
         latent = term_vectors, vectors.astype(np.float32), norms.astype(np.float32)
-        return cls(*named, words, answers, weights, column_of_term, *latent)
-
-    def candidates(self, strides: Strides, share: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The first rows of document passages, the benchmark passages that they resemble, and the cosines."""
+        runs = _weighty_runs(words, reach, np.square(weights), search)
+        return cls(*named, words, answers, weights, column_of_term, *latent, *runs)
+
+    def shared_runs(self, strides: Strides, length: int) -> np.ndarray:
+        """The rows and benchmark passages in which a common run starts, sorted, as ``row * passages + passage``."""
+        if not len(self.run_hashes):
+            return np.zeros(0, np.int64)
+        hashes = _run_hashes(strides.words, length)
+        firsts = np.searchsorted(self.run_hashes, hashes)
+        starts = np.flatnonzero(self.run_hashes.take(firsts, mode="clip") == hashes)
+        counts = np.searchsorted(self.run_hashes, hashes[starts], "right") - firsts[starts]
+        passages = self.passage_of_run[np.repeat(firsts[starts], counts) + places(counts)]
+        return np.unique(np.repeat(starts // STRIDE, counts) * len(self.items) + passages)
+
+    def candidates(self, strides: Strides, share: float, runs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The first rows of document passages, the benchmark passages that they resemble or share one of ``runs``
+        with, the cosines, and whether they share a run.
+        """
         terms = distinct_terms(strides.words)
         energy = np.square(self.weights[terms]).sum(axis=1)
         norms, columns = np.sqrt(energy[:-1] + energy[1:]), self.column_of_term[terms]
@@ -167,9 +213,12 @@ class Shelf(NamedTuple):
             near = near[energy[first + near] > 0]
             # A copy's cosine is the benchmark passage's norm over the document passage's, which cancels out here.
             row, passage = np.nonzero(products[near] >= share * self.norms)
-            row = near[row]
+            offset = first * len(self.items)
+            verbatim = runs[slice(*np.searchsorted(runs, [offset, offset + products.size]))] - offset
+            pairs = np.union1d(near[row] * len(self.items) + passage, verbatim)
+            row, passage = np.divmod(pairs, len(self.items))
             cosines = products[row, passage] / np.maximum(own[row], np.linalg.norm(latent[row], axis=1) / kept[passage])
-            yield first + row, passage, cosines
+            yield first + row, passage, cosines, np.isin(pairs, verbatim)
 
     def overlaps(self, strides: Strides, rows: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For candidates, the words of the longest common subsequence, and the lesser of its two shares."""
@@ -191,9 +240,10 @@ class Shelf(NamedTuple):
 
     def matches(self, batch: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
         strides = Strides.of(batch["text"])
-        found = [np.concatenate(parts) for parts in zip(*self.candidates(strides, search.candidate_cosine))]
+        runs = self.shared_runs(strides, search.run_words)
+        found = [np.concatenate(parts) for parts in zip(*self.candidates(strides, search.candidate_cosine, runs))]
         for first in range(0, len(found[0]) if found else 0, CANDIDATES_AT_ONCE):
-            rows, passages, cosines = (values[first : first + CANDIDATES_AT_ONCE] for values in found)
+            rows, passages, cosines, verbatim = (values[first : first + CANDIDATES_AT_ONCE] for values in found)
             common, overlaps = self.overlaps(strides, rows, passages)
             enough = np.minimum(search.common_words, np.count_nonzero(self.words[passages], axis=1))
             copied, answered = (overlaps >= search.overlap) & (common >= enough), overlaps >= search.overlap_with_answer
@@ -205,7 +255,7 @@ class Shelf(NamedTuple):
                 cosine=cosines.astype(np.float64).round(4),
                 overlap=overlaps.astype(np.float64).round(4),
                 answer_found=answered,
-            ).filter(copied | answered)
+            ).filter(copied | answered | verbatim)
 
 
 def _around(strides: Strides, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -224,7 +274,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search(
     """
     spark, corpus = docs.sparkSession, texts(docs).dropna(subset="doc_id")
     with Scratch(spark, "decontamination") as scratch:
-        passages = scratch.table(_passages(benchmark))
+        passages = scratch.table(_passages(benchmark, search.run_words))
         shelves = -(-passages.count() // search.shelf_passages)
         weights = inverse_frequencies(corpus.select("text").union(benchmark.select(text_of())))
         found = [small_table(_MATCHES, [])]

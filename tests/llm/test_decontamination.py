@@ -45,6 +45,25 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone():
     assert found[2301]["answer_found"] and found[2301]["overlap"] < search.overlap
 
 
+def test_excerpts_are_found_wherever_they_lie_in_an_item():
+    item = prose(77, 59)
+    excerpts = [item[first : first + length] for length in (13, 20, 34) for first in range(60 - length)]
+    texts = {at: hidden(100 + at, words) for at, words in enumerate([*excerpts, reworded(item[13:47])])}
+    clean = {1000: hidden(1, item[24:36]), 1001: " ".join(item[20:30]), 1002: " ".join(item[30:40])}
+    items = benchmark([(0, " ".join(item), None), (1, " ".join(prose(78, 9) + item), None)])
+    found = decontamination.find_matches(documents(texts | clean), items).collect()
+    assert {row[:2] for row in found} == {(doc_id, item_id) for doc_id in texts for item_id in (0, 1)}
+
+
+def test_a_run_needs_weight_but_no_help_from_the_latent_space():
+    common = "it is not as if he had been to all of them at".split()
+    item = prose(79, 25) + common + prose(80, 26)
+    texts = {seed: hidden(seed, common) for seed in range(100, 200)} | {0: hidden(3, item[45:58])}
+    search = decontamination.Search(rank=1, candidate_cosine=100)
+    found = decontamination.find_matches(documents(texts), benchmark([(0, " ".join(item), None)]), search)
+    assert list(by_id(found)) == [0]
+
+
 def test_rows_are_flagged_or_dropped_by_id():
     leak, fine = hidden(1, ITEMS[0]), hidden(2, [])
     docs = documents([(1, leak), (1, leak), (2, fine), (2, fine), (3, None), (None, leak)])
