@@ -1,8 +1,12 @@
 """The licence of every file: its own notice, or else the licence file of the nearest directory above it.
 
-A *notice* is any sentence, paragraph or comment block that speaks of licensing, wherever in the text it stands, and
-the whole text of a licence file. Notices and templates are sparse TF-IDF vectors of words and word pairs, and an
-equi-join on the term gives their cosines. Equal notices, of which a corpus of code has very many, are scored once.
+A *notice* is any sentence, paragraph or comment block, wherever in the text it stands, and the whole text of a licence
+file. Notices and templates are sparse TF-IDF vectors of words and word pairs, and an equi-join on the term gives their
+cosines. Equal notices, of which a corpus of code has very many, are scored once.
+
+One rare word can carry a cosine: the German "mit" is near "MIT License". So a notice must also have half of the
+template's terms, unless it is *declared* to be about licensing, by its wording or by being a whole licence file.
+Only text that the templates' own words prove unable to match is left unscored.
 
 Files are rows of ``doc_id, path, text``. A null text has no notice, and a null path neither gives nor inherits a
 licence. Rows without an id or with a repeated one follow ``one_row_per_id``. Ties go to the licence, and then the
@@ -28,60 +32,94 @@ COMMENT_BLOCK = r"(?ms)/\*.*?(?:\*/|\z)|^[ \t]*+(?:#|//|--|;).*?(?:\n(?![ \t]*+(
 # The holder's name and the year differ from file to file and say nothing about the terms.
 COPYRIGHT = r"(?i)(?:copyright|©)[ \t]*+(?:\(c\)|©)?[ \t]*+\d{4}.{0,100}?(?=all rights|licen[cs]|released|\. |\n|$)"
 WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+# So much of the corpus is read to guess which words are rare. A poor guess costs time and changes no result.
+GLANCE_FILES, GLANCE_CHARACTERS = 1000, 4000
+TEMPLATE = ("license", "family", "form")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """``term`` and its dampened frequency ``tf`` for the words and word pairs of each ``text``."""
-    words, found = F.col("words"), F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    words, found = F.col("words"), _words(F.col("text"))
     pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.concat_ws(" ", words[before], word))
     terms = rows.select(*keys, F.explode(F.array(found)).alias("words"))
     terms = terms.select(*keys, F.explode(F.concat(words, pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
-def _notices(files: DataFrame, cue: str) -> DataFrame:
-    """``doc_id, notice, text``, where ``notice`` is the digest of the text."""
-    is_license_file = F.col("path").rlike(LICENSE_FILE)
-    speaking = files.where(F.col("text").rlike(cue) | is_license_file)
-    speaking = speaking.withColumn("text", F.explode(F.array(F.regexp_replace("text", COPYRIGHT, ""))))
+def _template_terms(templates: DataFrame) -> DataFrame:
+    templates = templates.select("license", "family", "text").dropna(subset=["license", "text"]).distinct()
+    return _term_counts(templates.withColumn("form", F.md5("text")), *TEMPLATE)
+
+
+def _unavoidable_words(terms: DataFrame, files: DataFrame) -> list[str]:
+    """Words of which a text has at least one if it has half of any template's terms.
+
+    Such a text cannot lack all of any majority of the terms. That of the terms with the rarest words is taken.
+    """
+    glance = files.select(F.substring("text", 1, GLANCE_CHARACTERS).alias("text")).limit(GLANCE_FILES)
+    seen = glance.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
+    members = terms.withColumn("word", F.explode(F.split("term", " "))).join(seen, "word", "left")
+    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("word"), "word")
+    rarest = members.groupBy(*TEMPLATE, "term").agg(F.min(rarity).alias("rarest"))
+    majority = F.slice(F.sort_array(F.collect_list("rarest")).word, 1, F.expr("int(count(*) div 2) + 1"))
+    words = rarest.groupBy(*TEMPLATE).agg(majority.alias("words")).select(F.explode("words")).distinct()
+    return [word for (word,) in words.collect()]
+
+
+def _notices(files: DataFrame, unavoidable: list[str], cue: str) -> DataFrame:
+    """``doc_id, text, declared, notice`` for all that could match, where ``notice`` is the digest of the two before."""
+
+    def could_match(text: Column) -> Column:
+        return F.exists(_words(text), lambda word: word.isin(unavoidable)) | text.rlike(cue)
+
+    is_license_file, text = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)), F.col("text")
+    bare = F.array(F.regexp_replace("text", COPYRIGHT, ""))
+    hopeful = files.withColumn("text", F.explode(F.filter(bare, lambda whole: is_license_file | could_match(whole))))
     blocks = F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0)
-    parts = F.concat(F.split("text", SENTENCE_END), F.split("text", PARAGRAPH_END), blocks)
-    whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
-    notices = F.array_union(F.filter(parts, lambda part: part.rlike(cue)), whole)
-    return speaking.select("doc_id", F.explode(notices).alias("text")).withColumn("notice", F.unhex(F.md5("text")))
+    parts = F.array_distinct(F.concat(F.split("text", SENTENCE_END), F.split("text", PARAGRAPH_END), blocks))
+    parts = F.filter(parts, could_match)
+    parts = F.transform(parts, lambda part: F.struct(part.alias("text"), part.rlike(cue).alias("declared")))
+    whole = F.when(is_license_file, F.array(F.struct(text, F.lit(True).alias("declared")))).otherwise(F.array())
+    notices = hopeful.select("doc_id", F.inline(F.concat(parts, whole)))
+    return notices.withColumn("notice", F.unhex(F.md5(F.concat(F.col("declared").cast("string"), text))))
 
 
-def match_notices(notices: DataFrame, templates: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
-    """For rows of ``notice, text``, the nearest template within ``min_cosine``: ``license, family, cosine, evidence``.
+def match_notices(notices: DataFrame, terms: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """For each notice, the nearest template within ``min_cosine``: ``license, family, cosine, evidence``.
 
+    ``notices`` has ``notice, text, declared``, and ``terms`` is the stored table of the templates' terms.
     A term's IDF is taken over the licences, so what tells them apart weighs most, and a term that none has weighs
     like the rarest. ``evidence`` is the length of the notice's vector along the template's.
     """
-    templates = templates.select("license", "family", "text").dropna(subset=["license", "text"]).distinct()
-    terms = scratch.table(_term_counts(templates.withColumn("form", F.md5("text")), "license", "family", "form"))
     licenses = F.lit(float(terms.select("license").distinct().count()))
     idf = scratch.table(terms.groupBy("term").agg(F.log1p(licenses / F.count_distinct("license")).alias("idf")))
     weighted = terms.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("license", "form").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    index = weighted.join(norms, ["license", "form"])
-    index = scratch.table(index.selectExpr("term", "license", "family", "form", "weight / norm AS unit"))
+    sizes = terms.groupBy("license", "form").agg(F.count_distinct("term").alias("size"))
+    index = weighted.join(norms, ["license", "form"]).join(sizes, ["license", "form"])
+    index = scratch.table(index.selectExpr("term", "license", "family", "form", "size", "weight / norm AS unit"))
 
     # Partitioned by notice, the terms of a notice are counted, joined and summed without another shuffle.
-    vectors = _term_counts(notices.repartition("notice"), "notice")
+    vectors = _term_counts(notices.repartition("notice"), "notice", "declared")
     vectors = vectors.join(broadcast_if_small(idf, F.octet_length("term")), "term", "left")
     weight = (F.col("tf") * F.coalesce("idf", F.log1p(licenses))).alias("weight")
-    vectors = vectors.groupBy("notice").agg(
+    vectors = vectors.groupBy("notice", "declared").agg(
         F.sqrt(F.sum(weight**2)).alias("norm"),
         F.sqrt(F.sum(F.when(F.isnotnull("idf"), weight**2))).alias("known_norm"),
         F.collect_list(F.when(F.isnotnull("idf"), F.struct("term", weight))).alias("known"),
     )
     # No cosine exceeds the share of a vector that lies in the templates' vocabulary.
     hopeful = vectors.where(F.col("known_norm") >= min_cosine * F.col("norm"))
-    products = hopeful.select("notice", "norm", F.inline("known")).join(
+    products = hopeful.select("notice", "declared", "norm", F.inline("known")).join(
         broadcast_if_small(index, F.octet_length(F.concat_ws("", "term", "license", "family", "form"))), "term"
     )
-    scores = products.groupBy("notice", "norm", "license", "family", "form")
-    scores = scores.agg(F.sum(F.col("weight") * F.col("unit")).alias("along"))
+    scores = products.groupBy("notice", "declared", "norm", *TEMPLATE, "size")
+    scores = scores.agg(F.sum(F.col("weight") * F.col("unit")).alias("along"), F.count("*").alias("shared"))
+    scores = scores.where(F.col("declared") | (2 * F.col("shared") >= F.col("size")))
     scores = scores.withColumns({"cosine": F.round(F.col("along") / F.col("norm"), 9), "evidence": F.round("along", 6)})
     best = F.max(F.struct("cosine", "evidence", "license", "family")).alias("best")
     return scores.where(F.col("cosine") >= min_cosine).groupBy("notice").agg(best).select("notice", "best.*")
@@ -112,15 +150,16 @@ def scan_licenses(
     ``origin`` is ``notice``, ``inherited`` or ``none``, and ``source_path`` names the file that decided. Of a file's
     notices a grant outranks "all rights reserved", and then the one with the most evidence wins. Files without a
     recognised licence get ``NOASSERTION``. ``templates`` has ``license, family, text``, and ``cue`` is the pattern
-    by which a part of an ordinary file becomes a notice.
+    of wording that lets a notice match with less than half of a template's terms.
     """
     if templates is None:
         templates = small_table("license string, family string, text string", standard_templates())
     files = texts(one_row_per_id(files), F.col("path").cast("string").alias("path"))
     with Scratch(files.sparkSession, "licenses") as scratch:
-        notices = scratch.table(_notices(files, cue))
-        distinct = notices.select("notice", "text").distinct()
-        matches = scratch.table(match_notices(distinct, templates, min_cosine, scratch))
+        terms = scratch.table(_template_terms(templates))
+        notices = scratch.table(_notices(files, _unavoidable_words(terms, files), cue))
+        distinct = notices.drop("doc_id").distinct()
+        matches = scratch.table(match_notices(distinct, terms, min_cosine, scratch))
         ranked = F.struct((F.col("license") != RESERVED).alias("grants"), "evidence", "license", "family", "cosine")
         own = notices.drop("text").join(matches, "notice").groupBy("doc_id").agg(F.max(ranked).alias("own"))
         directory = F.array_join(F.array_prepend(_directory(F.col("path")), ""), "/").alias("directory")

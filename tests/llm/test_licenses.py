@@ -79,5 +79,27 @@ def test_a_licence_file_at_the_top_and_own_templates():
     assert [row.license for row in licenses.scan_licenses(files(rows), templates).collect()] == ["House"] * 3
 
 
+def test_every_template_is_found_in_an_ordinary_file():
+    templates = list(standard_templates())
+    rows = [(at, f"src/{at}.c", f"/* {text} */\n{CODE}") for at, (_, _, text) in enumerate(templates)]
+    deep = (-2, "notes.txt", f"{LONG}\nReleased under the GPLv3\n{LONG}")
+    found = by_id(licenses.scan_licenses(files([*rows, deep, (-1, "LICENSE", TEXTS["MIT"])])))
+    expected = {at: (name, "notice", 1) for at, (name, _, _) in enumerate(templates)} | {-2: ("GPL-3.0", "notice", 1)}
+    assert {at: (found[at]["license"], found[at]["origin"], found[at]["cosine"]) for at in expected} == expected
+
+
+def test_own_templates_are_found_in_ordinary_files_whichever_word_is_missing():
+    words = "Use it in our own house only and nowhere else".split()
+    templates = small_table("license string, family string, text string", [("House", None, " ".join(words))])
+    rows = [(at, f"{at}.c", " ".join(words[:at] + words[at + 1 :]) + CODE) for at in range(len(words) + 1)]
+    assert [row.license for row in licenses.scan_licenses(files(rows), templates).collect()] == ["House"] * len(rows)
+
+
+def test_a_scrap_of_a_name_counts_only_where_licensing_is_meant():
+    rows = [(0, "a.txt", "Ohne Zucker? Mit."), (1, "needs.txt", "curl\nzlib\n"), (2, "b.txt", "Apache License")]
+    found = by_id(licenses.scan_licenses(files([*rows, (3, "c/LICENSE", "MIT")])))
+    assert [found[at]["license"] for at in range(4)] == [UNKNOWN, UNKNOWN, "Apache-2.0", "MIT"]
+
+
 def test_empty_table():
     assert licenses.scan_licenses(files([])).count() == 0
