@@ -10,8 +10,9 @@ rules, and an empty table gives no rows.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from conclave.errors import require_choice
 from conclave.llm.corpus import text_of
 from conclave.runtime.joins import broadcast_if_small
 from conclave.runtime.scratch import Scratch
-from conclave.runtime.workspace import checkpoint, fresh_name
+from conclave.runtime.workspace import checkpoint, fresh_name, spread
 
 VERDICTS = ("allow", "block")
 PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -36,8 +37,9 @@ class Mining:
 
     It has at most ``max_tokens`` tokens, and holds for a share of ``min_support`` of the labelled URLs, at least
     ``min_count`` of them, and a share of ``min_confidence`` of those that have its tokens. It must beat every rule
-    made of some of its tokens by ``min_improvement``. A URL proposes combinations of its ``basket_tokens`` most
-    telling tokens, since FP-growth lists every subset of a frequent basket; all its tokens count in the figures.
+    made of some of its tokens by ``min_improvement``. FP-growth lists every subset of a frequent basket, so the
+    combinations of URLs with over ``basket_tokens`` frequent tokens are counted level by level. That setting divides
+    the work and does not change the rules.
     """
 
     min_support: float = 0.002
@@ -107,28 +109,44 @@ def listed_urls(pages: DataFrame, sites: DataFrame) -> DataFrame:
     return checkpoint(_listed(_distinct_urls(pages), sites))
 
 
-def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every rule whose ``tokens`` its ``url`` all has.
+def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with every rule whose ``tokens`` are all among its ``own``.
 
     The inverted index lists a rule under its first token alone, which is its rarest. A token that every URL has
     therefore brings up few rules.
     """
     index = rules.withColumn("token", F.get("tokens", 0))
-    postings = urls.withColumn("own", F.explode(F.array(tokens_of(F.col("url"))))).withColumn("token", F.explode("own"))
+    postings = rows.withColumn("token", F.explode("own"))
     hits = postings.join(broadcast_if_small(index, 2 * F.octet_length(F.array_join("tokens", " "))), "token")
     return hits.where(F.forall("tokens", lambda token: F.array_contains("own", token))).drop("token", "own")
 
 
-def _frequent_combinations(labelled: DataFrame, least: int, mining: Mining, scratch: Scratch) -> DataFrame:
-    """The combinations of ``tokens``, rarest first, that go with one verdict at least so often."""
+def _baskets(labelled: DataFrame, least: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Per labelled URL its ``own`` frequent tokens, rarest first, and ``verdict``; per such ``token`` its ``urls``."""
     postings = scratch.table(labelled.withColumn("token", F.explode(tokens_of(F.col("url")))))
-    blocked = F.avg((F.col("verdict") == "block").cast("double"))
-    usual = labelled.agg(blocked).first()[0] or 0.0
-    frequent = postings.groupBy("token").agg(F.count("*").alias("urls"), F.abs(blocked - usual).alias("telling"))
+    frequent = postings.groupBy("token").agg(F.count("*").alias("urls"))
     frequent = broadcast_if_small(scratch.table(frequent.where(F.col("urls") >= least)), F.octet_length("token"))
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False).token
-    items = F.array_append(F.slice(ranked, 1, mining.basket_tokens), F.concat(F.lit(LABEL), "verdict"))
-    baskets = scratch.table(postings.join(frequent, "token").groupBy("url", "verdict").agg(items.alias("items")))
+    baskets = postings.join(frequent, "token").groupBy("url", "verdict").agg(_by_rarity().alias("own"))
+    return scratch.table(baskets.drop("url")), frequent
+
+
+def _by_rarity() -> Column:
+    return F.sort_array(F.collect_list(F.struct("urls", "token"))).token
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("urls", "blocked")]
+
+
+def _majority() -> Column:
+    """How many of the counted URLs have the commoner verdict."""
+    return F.greatest("blocked", F.col("urls") - F.col("blocked"))
+
+
+def _short_combinations(baskets: DataFrame, frequent: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """The combinations of ``tokens``, rarest first, that go with one verdict at least so often in short baskets."""
+    items = F.array_append("own", F.concat(F.lit(LABEL), "verdict"))
+    baskets = baskets.where(F.size("own") <= mining.basket_tokens).select(items.alias("items"))
     if (filled := baskets.count()) < least:
         return baskets.select(F.col("items").alias("tokens")).limit(0)
 
@@ -136,8 +154,41 @@ def _frequent_combinations(labelled: DataFrame, least: int, mining: Mining, scra
     tokens = F.array_sort(F.filter("items", lambda item: ~item.startswith(LABEL)))
     with_verdict = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, mining.max_tokens))
     members = with_verdict.select(tokens.alias("combination")).distinct().withColumn("token", F.explode("combination"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("urls", "token"))).token.alias("tokens")
-    return scratch.table(members.join(frequent, "token").groupBy("combination").agg(by_rarity).select("tokens"))
+    return members.join(frequent, "token").groupBy("combination").agg(_by_rarity().alias("tokens")).select("tokens")
+
+
+def _long_combinations(tallies: DataFrame, least: int, mining: Mining, scratch: Scratch) -> Iterator[DataFrame]:
+    """Size by size, ``tokens, urls, blocked`` of the frequent combinations that occur in any long basket.
+
+    Short baskets count too, since a combination may be frequent only in both kinds together. A rule is not extended
+    if no longer one could improve on it and too few of its URLs are left for the other verdict.
+    """
+    tallies = tallies.withColumn("is_long", F.size("own") > mining.basket_tokens)
+    if tallies.where("is_long").isEmpty():
+        return
+    confidence = _majority() / F.col("urls")
+    unbeatable = (confidence >= mining.min_confidence) & (confidence + mining.min_improvement > 1)
+    settled = unbeatable & (F.col("urls") - _majority() < least)
+    step = {"tokens": F.array_append("tokens", F.col("token")), "own": F.slice("own", F.col("at") + 2, F.size("own"))}
+    growing = spread(tallies).withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(mining.max_tokens):
+        grown = growing.select("*", F.posexplode("own").alias("at", "token")).withColumns(step).drop("at", "token")
+        counted = grown.groupBy("tokens").agg(*_sums(), F.max("is_long").alias("is_long"))
+        counted = scratch.table(counted.where(F.col("is_long") & (_majority() >= least)).drop("is_long"))
+        yield counted
+        stems, size = counted.where(~settled).select("tokens"), 2 * F.octet_length(F.array_join("tokens", " "))
+        growing = grown.join(broadcast_if_small(stems, size), "tokens", "left_semi")
+
+
+def _frequent_combinations(labelled: DataFrame, least: int, mining: Mining, scratch: Scratch) -> DataFrame:
+    """``tokens`` (rarest first), ``urls, blocked`` of the combinations that go with one verdict at least so often."""
+    baskets, frequent = _baskets(labelled, least, scratch)
+    # The URLs of one site's template have equal baskets, which are then taken apart only once.
+    counts = F.count("*").alias("urls"), F.count_if(F.col("verdict") == "block").alias("blocked")
+    tallies = scratch.table(baskets.groupBy("own").agg(*counts))
+    short = scratch.table(_short_combinations(baskets, frequent, least, mining))
+    counted = _matching(tallies, short).groupBy("tokens").agg(*_sums())
+    return reduce(DataFrame.union, _long_combinations(tallies, least, mining, scratch), counted).distinct()
 
 
 def _without_redundant(rules: DataFrame, mining: Mining) -> DataFrame:
@@ -163,10 +214,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         known = scratch.table(known.distinct())
         total = known.count()
         least = max(1, mining.min_count, math.ceil(mining.min_support * total))
-        combinations = _frequent_combinations(known, least, mining, scratch)
-        counted = _matching(known, combinations).groupBy("tokens")
-        counted = counted.agg(F.count("*").alias("urls"), F.count_if(F.col("verdict") == "block").alias("blocked"))
-        right = F.greatest("blocked", F.col("urls") - F.col("blocked"))
+        counted, right = _frequent_combinations(known, least, mining, scratch), _majority()
         rules = counted.where((right >= least) & (right / F.col("urls") >= mining.min_confidence)).select(
             "tokens",
             F.when(F.col("blocked") == right, "block").otherwise("allow").alias("verdict"),
@@ -187,7 +235,7 @@ def judge(pages: DataFrame, sites: DataFrame, rules: DataFrame, default: str = "
     with Scratch(pages.sparkSession, "url-verdicts") as scratch:
         urls, url = scratch.table(_distinct_urls(pages)), F.col("url")
         rules = rules.select("tokens", "verdict", "support", "confidence")
-        matching = _matching(urls, rules)
+        matching = _matching(urls.withColumn("own", F.explode(F.array(tokens_of(url)))), rules)
         ranked = F.struct("confidence", "support", "verdict", F.array_join("tokens", " & ").alias("name"))
         mined = matching.groupBy("url").agg(F.max(ranked).alias("mined"))
         key = fresh_name("url")

@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 from itertools import combinations, product
 
 import pytest
@@ -74,6 +75,42 @@ def test_long_frequent_urls_do_not_explode():
     assert any(row.tokens == ["path:kl"] for row in url_filter.mine_rules(labelled, mining).collect())
 
 
+@pytest.mark.parametrize("basket_tokens", [4, 12])
+def test_rules_of_long_urls_equal_those_of_trying_every_combination(spark, basket_tokens):
+    # Made-up pages. Colour and shape decide only together, and each word of the template tells more alone.
+    template, pages = [f"part{letter}" for letter in "abcdefghijklmn"], []
+    for colour, shape in product(["red", "blue"], ["ring", "cube"]):
+        pages += [([*template, colour, shape], "block" if (colour == "red") == (shape == "ring") else "allow")] * 6
+    for picks in product(range(2), repeat=3):
+        words = [pair[pick] for pair, pick in zip([("up", "down"), ("in", "out"), ("on", "off")], picks)]
+        pages += [([*template, *words], url_filter.VERDICTS[sum(picks) % 2])] * 5
+    # "free" with "prizes" is frequent only in long and short URLs together.
+    pages += [([*template, "free", "prizes"], "block")] * 2 + [(["free", "prizes"], "block")] * 3
+    pages += [([word], "allow") for word in ("free", "prizes", "news")] * 8
+
+    seen = defaultdict(list)
+    for (words, verdict), size in product(pages, (1, 2, 3)):
+        for tokens in combinations(["host:site", "tld:test", *(f"path:{word}" for word in words)], size):
+            seen[frozenset(tokens)].append(verdict)
+    good = {
+        (tokens, verdict): (right / len(pages), right / len(verdicts))
+        for (tokens, verdicts), verdict in product(seen.items(), url_filter.VERDICTS)
+        if (right := verdicts.count(verdict)) >= 5 and right / len(verdicts) >= 0.8
+    }
+    expected = {
+        (tokens, verdict): figures
+        for (tokens, verdict), figures in good.items()
+        if not any(t < tokens and v == verdict and figures[1] < rival + 0.02 for (t, v), (_, rival) in good.items())
+    }
+
+    rows = [(f"https://site.test/{'/'.join(words)}/{at}", verdict) for at, (words, verdict) in enumerate(pages)]
+    rules = url_filter.mine_rules(labels(rows), url_filter.Mining(basket_tokens=basket_tokens))
+    assert {(frozenset(row.tokens), row.verdict): row[2:] for row in rules.collect()} == expected
+    assert rules.count() == len(expected) and (frozenset({"path:free", "path:prizes"}), "block") in expected
+    judged = url_filter.judge(labels(rows), url_filter.site_list(spark, []), rules)
+    assert {row.url: row.verdict for row in judged.collect()} == dict(rows)
+
+
 def test_empty_tables(spark):
     rules = url_filter.mine_rules(labels([]))
     assert rules.count() == url_filter.judge(labels([]), url_filter.site_list(spark, []), rules).count() == 0
