@@ -55,6 +55,18 @@ def to_arrow(values: np.ndarray | pa.Array) -> pa.Array:
     return nest(values.ravel(), np.full(len(values), values.shape[1]))
 
 
+def to_bytes(rows: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix of bytes as a binary column."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(rows, np.uint8))]
+    return pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers).cast(pa.binary())
+
+
+def from_bytes(column: pa.BinaryArray) -> np.ndarray:
+    _, offsets, data = column.buffers()
+    first, last = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(data, np.uint8)[first:last].reshape(len(column), -1)
+
+
 def record_batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: to_arrow(values) for name, values in columns.items()})
 

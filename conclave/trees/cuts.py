@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 
 from conclave.functions.draws import scramble
 from conclave.learners.training import TrainingSet
-from conclave.runtime.tasks import aggregate_batches, batch_function, matrix
+from conclave.runtime.tasks import aggregate_batches, batch_function, matrix, to_bytes
 
 SKETCH_VALUES_PER_BIN = 32
 BINS_PER_GAP = 16
@@ -63,17 +63,6 @@ def find_cuts(training: TrainingSet, scopes: Sequence[str], bins: int) -> np.nda
     return cuts.reshape(len(scopes), width, -1)
 
 
-def to_bytes(binned: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(binned, np.uint8))]
-    return pa.Array.from_buffers(pa.binary(binned.shape[1]), len(binned), buffers).cast(pa.binary())
-
-
-def from_bytes(bins: pa.BinaryArray) -> np.ndarray:
-    _, offsets, data = bins.buffers()
-    first, last = np.frombuffer(offsets, np.int32)[[bins.offset, bins.offset + len(bins)]]
-    return np.frombuffer(data, np.uint8)[first:last].reshape(len(bins), -1)
-
-
 def binned(spark: SparkSession, cuts: np.ndarray) -> Column:
     """A byte per set of cuts and feature: how many of the thresholds the value exceeds."""
 

@@ -16,9 +16,18 @@ from pyspark.sql import DataFrame
 from conclave.errors import FitError
 from conclave.functions.draws import scramble
 from conclave.learners.training import TrainingSet
-from conclave.runtime.tasks import aggregate_batches, entries, map_batches, map_groups, matrix, nest, record_batch
+from conclave.runtime.tasks import (
+    aggregate_batches,
+    entries,
+    from_bytes,
+    map_batches,
+    map_groups,
+    matrix,
+    nest,
+    record_batch,
+    to_bytes,
+)
 from conclave.runtime.workspace import checkpoint
-from conclave.trees.cuts import from_bytes, to_bytes
 from conclave.trees.nodes import NODE_SCHEMA, Bootstrap, Router
 from conclave.trees.pruning import prune, prune_across_shards
 from conclave.trees.splits import NODE_BITS, NODE_MASK, Rules, decide, histogram, left_child, locate, merge_histograms
