@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from conclave.llm import (
     chat,
+    clustering,
     decontamination,
     jaccard,
+    language_id,
     language_model,
     licenses,
+    periodic_runs,
     pieces,
     quality,
     secret_scan,
@@ -33,6 +36,12 @@ OPTIONS = {
     "--threshold": {"type": float, "default": 0.8},
     "--learn-end": {"action": "store_true", "help": "put the assistant's end markers under the loss mask"},
     "--benchmark": {"required": True, "help": "a table of item_id, text and optionally answer"},
+    "--labelled": {"required": True, "help": "a table of text and lang"},
+    "--min-words": {"type": int, "default": periodic_runs.RunRule.min_words},
+    "--min-repeats": {"type": int, "default": periodic_runs.RunRule.min_repeats},
+    "--dimensions": {"type": int, "default": clustering.Clustering.width},
+    "--clusters": {"type": int, "default": clustering.Clustering.clusters},
+    "--rounds": {"type": int, "default": clustering.Clustering.rounds},
 }
 
 
@@ -95,6 +104,24 @@ def write_tokens(docs: DataFrame, args) -> None:
     token_files.write_tokens(docs, args.output, args.tokenizer, args.end_id)
 
 
+def cluster(embeddings: DataFrame, args) -> None:
+    """Cluster a table of vec_id and embedding, and write the members and the centroids."""
+    settings = clustering.Clustering(args.dimensions, args.clusters, args.rounds)
+    for name, table in clustering.cluster_embeddings(embeddings, settings)._asdict().items():
+        table.write.parquet(f"{args.output}/{name}")
+
+
+def collapse_runs(docs: DataFrame, args) -> DataFrame:
+    """List each document's periodic runs, and give its words without their repeats."""
+    return periodic_runs.find_runs(docs, periodic_runs.RunRule(args.min_words, args.min_repeats))
+
+
+def identify_languages(docs: DataFrame, args) -> DataFrame:
+    """Tell the language of each document, having learned from labelled ones."""
+    languages = language_id.learn_languages(docs.sparkSession.read.parquet(args.labelled))
+    return language_id.identify_languages(docs, languages)
+
+
 JOBS = {
     measure: "--policy",
     keep_good: "--policy",
@@ -107,6 +134,9 @@ JOBS = {
     format_chats: "--tokenizer --learn-end",
     encode_pieces: "--tokenizer",
     write_tokens: "--tokenizer --end-id",
+    cluster: "--dimensions --clusters --rounds",
+    collapse_runs: "--min-words --min-repeats",
+    identify_languages: "--labelled",
 }
 
 

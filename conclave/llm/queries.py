@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conclave.llm import decontamination, jaccard, language_model, pieces, quality, secret_scan, token_files, url_filter
+from conclave.llm import (
+    clustering,
+    decontamination,
+    jaccard,
+    language_id,
+    language_model,
+    periodic_runs,
+    pieces,
+    quality,
+    secret_scan,
+    token_files,
+    url_filter,
+)
 from conclave.queries.tables import read
 from conclave.runtime.workspace import new_folder
 
@@ -83,3 +95,34 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         secret_scan.listed(F.col("spans")).alias("spans"),
         (F.size("spans") - F.size(by_pattern)).cast("long").alias("n_confirmed"),
     )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put each embedding into one of sixteen clusters, with its distance, the inertias and a digest of its centroid."""
+    members, centroids = clustering.cluster_embeddings(read(spark, sf_dir, "embeddings"))
+    overall = F.lit(centroids.agg(F.try_sum("inertia")).first()[0]).cast("long")
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    described = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), overall.alias("inertia"), digest)
+    joined = members.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", *described.columns[1:], "candidates")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs it has, the most repeated one, and digests of all and of what remains."""
+    found = periodic_runs.find_runs(docs).withColumn("top", periodic_runs.most_repeated(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run["length"], run.period))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell the language of every document, having learned from two thirds of them."""
+    docs, held_out = read(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")

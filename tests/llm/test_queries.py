@@ -1,3 +1,4 @@
+import hashlib
 import re
 import zlib
 
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 from conclave.llm import queries, queries_sql
 from conclave.llm.vocabulary import read_file
+from tests.llm.test_clustering import lloyd
 from tests.support import assert_same_rows, examines, run_sql
 
 STATED = {
@@ -67,3 +69,30 @@ def test_copied_items_are_flagged_and_only_documents_with_a_run_of_one(table, fo
     for words, flagged in zip(map(plain, texts_of(folder)), table.sort_by("doc_id")["contaminated"].to_pylist()):
         text = " ".join(words)
         assert any(" ".join(item) in text for item in items) <= flagged <= bool(runs(words) & known)
+
+
+@examines(queries.embedding_clusters)
+def test_clusters_equal_those_of_comparing_every_vector_with_every_centroid(table, folder):
+    given = pq.read_table(f"{folder}/embeddings.parquet", columns=["vec_id", "embedding"]).sort_by("vec_id").to_pydict()
+    vectors = {vec_id: np.array(vector or [], float) for vec_id, vector in zip(*given.values())}
+    usable = {vec_id: vector for vec_id, vector in vectors.items() if len(vector) == np.isfinite(vector).sum() == 64}
+    cluster, distance, centroids = lloyd(usable, np.floor(64 * np.array(list(usable.values()))).astype(np.int64))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    assert table.sort_by("vec_id").drop_columns("candidates").to_pydict() == {
+        "vec_id": list(usable),
+        "cluster": cluster.tolist(),
+        "distance": distance.tolist(),
+        "cluster_inertia": np.bincount(cluster, distance)[cluster].tolist(),
+        "inertia": [distance.sum()] * len(usable),
+        "centroid_sha256": [digests[number] for number in cluster],
+    }
+
+
+@examines(queries.document_languages)
+def test_held_out_documents_get_their_language(table, folder):
+    rows = table.join(pq.read_table(f"{folder}/documents.parquet"), "doc_id").to_pandas()
+    assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in rows.doc_id]
+    has_letter = rows.text.fillna("").map(lambda text: any(map(str.isalpha, text)))
+    assert ((rows.lang_pred != "und") == has_letter).all() and rows.score.between(0, 1).all()
+    judged = rows[rows.held_out & has_letter & rows.lang.notna()]
+    assert (judged.lang_pred == judged.lang).mean() > 0.95
