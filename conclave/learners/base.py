@@ -4,24 +4,26 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 
+import numpy as np
 from pyspark import ml
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.functions.arrays import logarithms
-from conclave.learners.panel import Panel
+from conclave.learners.panel import CompactPanel, Panel
 from conclave.learners.training import Sample, TrainingSet, members_in_scope
 from conclave.operators.labels import Classes
 from conclave.operators.metrics import Scorer, evaluate
-from conclave.operators.validation import assemble, quoted
+from conclave.operators.validation import assemble, feature_array, quoted
 from conclave.runtime.workspace import fresh_name, spread
-from conclave.sources import model_store
+from conclave.sources.model_store import Storable
 
 
 @dataclass(eq=False, kw_only=True)
-class Learner(ml.Estimator):
-    """Fits a table of ``row_id`` (unique), ``features`` (finite, equally long) and ``label``.
+class Learner(ml.Estimator, Storable):
+    """Fits a table of ``row_id`` (unique), ``features`` (finite, equally long arrays or vectors) and ``label``.
 
     ``weight_col`` names an optional column of row weights. Settings are dataclass fields; ``param`` turns
     one into a ``pyspark.ml`` parameter for use in a tuning grid.
@@ -77,6 +79,18 @@ class Learner(ml.Estimator):
         """``fit_samples`` under this learner's own row weights."""
         return self.fit_samples(training, [self.weigh(sample) for sample in samples])
 
+    def fit_resumably(self, training: TrainingSet, samples: Sequence[Sample], folder: str) -> Panel:
+        """``fit_panel``. A learner of many rounds keeps each in the folder, and goes on from those that it finds."""
+        return self.fit_panel(training, samples)
+
+    def fits_in_task(self, width: int, class_count: int) -> bool:
+        """Whether ``fit_arrays`` can fit such a model."""
+        return False
+
+    def fit_arrays(self, features: np.ndarray, target: np.ndarray, weights: np.ndarray, classes) -> CompactPanel:
+        """Fit one member on a bounded group of rows inside a task, so that very many groups take one job."""
+        raise NotImplementedError
+
     def fit_on(self, training: TrainingSet) -> "Model":
         """Fit on an open training set, which several learners can share."""
         return Model(self, self.fit_panel(training, [Sample()]), training.classes, training.width)
@@ -112,7 +126,7 @@ def prediction(result: Column, classes: Classes | None) -> Column:
 
 
 @dataclass(eq=False, repr=False)
-class Model(ml.Model):
+class Model(ml.Model, Storable):
     """A fitted learner. ``transform`` adds ``prediction`` and the learner's other outputs to the rows.
 
     Lists by class, such as ``probabilities``, follow the ascending order of ``classes.labels``. A model that knows
@@ -141,6 +155,10 @@ class Model(ml.Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         dataset = self.with_features(dataset)
+        if "features" in dataset.columns and isinstance(dataset.schema["features"].dataType, VectorUDT):
+            given = fresh_name("features")
+            as_arrays = dataset.withColumns({given: F.col("features"), "features": feature_array(dataset)})
+            return self._transform(as_arrays).withColumn("features", F.col(given)).drop(given)
         rows = spread(dataset) if self.panel.costly and not dataset.isStreaming else dataset
         results = fresh_name("results")
         result = F.col(results)[0]
@@ -154,11 +172,3 @@ class Model(ml.Model):
         """Accuracy of a classifier or R² of a regressor, unless another score is named."""
         scorer = scorer or ("accuracy" if self.classes else "r2")
         return evaluate(self.transform(labelled), scorer, classes=self.classes).first().score
-
-    def save(self, path: str) -> None:
-        """Add the model to the folder as its newest version. Earlier versions stay."""
-        model_store.save(SparkSession.active(), self, path)
-
-    @classmethod
-    def load(cls, path: str) -> "Model":
-        return model_store.load(SparkSession.active(), path)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -85,6 +87,13 @@ def assemble(table: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
 
 
+def feature_array(table: DataFrame) -> Column:
+    """The ``features`` column as an array of doubles, also if it holds the vectors that ``pyspark.ml`` stages make."""
+    if isinstance(table.schema["features"].dataType, VectorUDT):
+        return vector_to_array("features")
+    return F.col("features").cast("array<double>")
+
+
 def check_table(table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Assess every row of a wide table: ``row_id, features, label, bad_cells, first_bad, status``.
 

@@ -1,6 +1,6 @@
 """Models as folders: settings and structure in JSON, small arrays in one ``.npz``, row tables in Parquet.
 
-Nothing is pickled. A caller's own function is stored by its import path, and a ``pyspark.ml`` stage by its
+Nothing is pickled. A caller's own function or dataclass is stored by its import path, and a ``pyspark.ml`` stage by its
 own writer. Loading imports what the folder names, so load only models from sources that you trust.
 """
 
@@ -12,18 +12,21 @@ from dataclasses import fields, is_dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.ml.util import MLWritable
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from conclave.runtime import files
 
-FORMAT = 1
-PACKAGE = __name__.partition(".")[0]
+FORMAT = 2
+
+
+class NotStorable(ValueError):
+    """The model holds something that could not be found again on loading, such as a lambda."""
 
 
 def _import_path(thing) -> str:
     if not thing.__qualname__.isidentifier():
-        raise ValueError(f"can't save {thing.__qualname__}: only top-level functions and classes can be found again")
+        raise NotStorable(f"can't save {thing.__qualname__}: only top-level functions and classes can be found again")
     return f"{thing.__module__}:{thing.__qualname__}"
 
 
@@ -32,11 +35,13 @@ def _imported(path: str):
     return getattr(importlib.import_module(module), name)
 
 
-def save(spark: SparkSession, model: object, path: str) -> None:
-    versions = files.Versions(spark, path)
-    folder, arrays, parts = versions.begin(), {}, []
+def _encode(model: object, spark: SparkSession | None, folder: str | None, known: list) -> tuple[str, dict]:
+    """The description and its arrays. Tables go into the folder, and each object is described only once."""
+    arrays, parts, numbers = {}, [], {id(value): at for at, value in enumerate(known)}
 
     def part(kind: str, write) -> dict:
+        if folder is None:
+            raise NotStorable("a model that holds tables or Spark's own stages needs a folder")
         parts.append(f"{kind}-{len(parts)}")
         write(f"{folder}/{parts[-1]}")
         return {kind: parts[-1]}
@@ -46,11 +51,18 @@ def save(spark: SparkSession, model: object, path: str) -> None:
         pq.write_table(table, content)
         files.write_bytes(spark, target, content.getvalue())
 
+    def numbered(value, description: dict) -> dict:
+        numbers[id(value)] = len(known)
+        known.append(value)
+        return description
+
     def encode(value):
         if isinstance(value, np.generic):
             return value.item()
         if value is None or isinstance(value, int | float | str):
             return value
+        if id(value) in numbers:
+            return {"known": numbers[id(value)]}
         if isinstance(value, list):
             return [encode(item) for item in value]
         if isinstance(value, tuple):
@@ -61,57 +73,136 @@ def save(spark: SparkSession, model: object, path: str) -> None:
             arrays[str(len(arrays))] = value
             return {"array": str(len(arrays) - 1)}
         if isinstance(value, DataFrame):
-            return part("rows", value.write.parquet)
+            return numbered(value, part("rows", value.write.parquet) | {"schema": value.schema.toDDL()})
         if isinstance(value, pa.Table):
             return part("table", lambda target: write_table(value, target))
-        if isinstance(value, MLWritable):
-            return part("stage", value.write().save) | {"class": _import_path(type(value))}
-        if is_dataclass(value) and type(value).__module__.startswith(f"{PACKAGE}."):
-            content = {field.name: encode(getattr(value, field.name)) for field in fields(value)}
-            return {"class": _import_path(type(value)), "fields": content}
         if hasattr(value, "__qualname__"):
             return {"function": _import_path(value)}
-        raise ValueError(f"can't save a {type(value).__name__}; make it MLWritable")
+        if is_dataclass(value):
+            content = {field.name: encode(getattr(value, field.name)) for field in fields(value)}
+            return numbered(value, {"class": _import_path(type(value)), "fields": content})
+        if isinstance(value, MLWritable):
+            return part("stage", value.write().save) | {"class": _import_path(type(value))}
+        raise NotStorable(f"can't save a {type(value).__name__}; make it MLWritable")
 
-    description = json.dumps({"format": FORMAT, "model": encode(model)})
-    packed = io.BytesIO()
-    np.savez(packed, **arrays)
-    files.write_bytes(spark, f"{folder}/arrays.npz", packed.getvalue())
-    files.write_bytes(spark, f"{folder}/model.json", description.encode())
-    versions.finish(folder)
+    return json.dumps({"format": FORMAT, "model": encode(model)}), arrays
 
 
-def load(spark: SparkSession, path: str):
-    folder = files.Versions(spark, path).latest()
-    if folder is None:
-        raise FileNotFoundError(f"no saved model in {path}")
-    description = json.loads(files.read_bytes(spark, f"{folder}/model.json"))
+def _decode(text: str | bytes, arrays, spark: SparkSession | None, folder: str | None, known: list):
+    description = json.loads(text)
     if description["format"] != FORMAT:
-        raise ValueError(f"{path} has format {description['format']}; this release reads format {FORMAT}")
-    arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/arrays.npz")))
+        raise ValueError(f"the model has format {description['format']}; this release reads format {FORMAT}")
+
+    def numbered(value):
+        known.append(value)
+        return value
 
     def decode(value):
         match value:
             case list():
                 return [decode(item) for item in value]
+            case {"known": number}:
+                return known[number]
             case {"tuple": items}:
                 return tuple(decode(items))
             case {"mapping": items}:
                 return dict(decode(items))
             case {"array": name}:
                 return arrays[name]
-            case {"rows": name}:
-                return spark.read.parquet(f"{folder}/{name}")
+            case {"rows": name, "schema": schema}:
+                return numbered(spark.read.schema(schema).parquet(f"{folder}/{name}"))
             case {"table": name}:
                 return pq.read_table(io.BytesIO(files.read_bytes(spark, f"{folder}/{name}")))
             case {"stage": name, "class": kind}:
                 return _imported(kind).load(f"{folder}/{name}")
-            case {"class": kind, "fields": content} if kind.startswith(f"{PACKAGE}."):
-                return _imported(kind)(**{name: decode(item) for name, item in content.items()})
+            case {"class": kind, "fields": content} if is_dataclass(_imported(kind)):
+                return numbered(_imported(kind)(**{name: decode(item) for name, item in content.items()}))
             case {"function": name}:
                 return _imported(name)
             case dict():
-                raise ValueError(f"{path} holds something that is not part of a model: {sorted(value)}")
+                raise ValueError(f"the description holds something that is not part of a model: {sorted(value)}")
         return value
 
     return decode(description["model"])
+
+
+def _packed(arrays: dict) -> bytes:
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
+
+
+def to_bytes(model: object) -> bytes:
+    """A model without tables as one value, to be kept in a table of models. This works inside a task."""
+    description, arrays = _encode(model, None, None, [])
+    return _packed(arrays | {"description": np.frombuffer(description.encode(), np.uint8)})
+
+
+def from_bytes(content: bytes):
+    arrays = np.load(io.BytesIO(content))
+    return _decode(arrays["description"].tobytes(), arrays, None, None, [])
+
+
+def write(spark: SparkSession, model: object, folder: str, known: list | None = None) -> None:
+    """Fill a new folder. ``known`` gathers what a series of folders holds, so that later ones only refer to it."""
+    description, arrays = _encode(model, spark, folder, [] if known is None else known)
+    files.write_bytes(spark, f"{folder}/arrays.npz", _packed(arrays))
+    files.write_bytes(spark, f"{folder}/model.json", description.encode())
+
+
+def read(spark: SparkSession, folder: str, known: list | None = None):
+    """What ``write`` was given. The folders of a series are read in their order, with one ``known`` list."""
+    arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/arrays.npz")))
+    description = files.read_bytes(spark, f"{folder}/model.json")
+    return _decode(description, arrays, spark, folder, [] if known is None else known)
+
+
+def save(spark: SparkSession, model: object, path: str) -> None:
+    versions = files.Versions(spark, path)
+    write(spark, model, folder := versions.begin())
+    versions.finish(folder)
+
+
+def load(spark: SparkSession, path: str):
+    folder = files.Versions(spark, path).latest()
+    if folder is None:
+        raise FileNotFoundError(f"no saved model in {path}")
+    return read(spark, folder)
+
+
+class _Writer(MLWriter):
+    """Adds the metadata by which Spark finds a stage's class. Overwriting adds a version and deletes nothing."""
+
+    def __init__(self, stage: "Storable"):
+        super().__init__()
+        self.stage = stage
+
+    def save(self, path: str) -> None:
+        if not self.shouldOverwrite and files.exists(self.sparkSession, path):
+            raise FileExistsError(f"{path} already exists; use write().overwrite().save(path) to supersede it")
+        self.saveImpl(path)
+
+    def saveImpl(self, path: str) -> None:
+        save(self.sparkSession, self.stage, path)
+        if not files.exists(self.sparkSession, f"{path}/metadata"):
+            DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+
+
+class _Reader(MLReader):
+    def load(self, path: str):
+        return load(self.sparkSession, path)
+
+
+class Storable(MLWritable, MLReadable):
+    """A dataclass that Spark can save and load, alone or as a stage of a ``Pipeline`` or ``PipelineModel``."""
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
+    def save(self, path: str) -> None:
+        """Add this to the folder as its newest version. Earlier versions stay."""
+        save(SparkSession.active(), self, path)
