@@ -15,6 +15,11 @@ class Kernel:
     gamma: float
     degree: int
 
+    @property
+    def ignores_origin(self) -> bool:
+        """Whether a machine is the same wherever the origin is. Moving it among the rows then saves digits."""
+        return self.name in ("linear", "rbf")
+
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if self.name == "rbf":
             exponent = a @ (2 * self.gamma * b.T)
@@ -31,26 +36,29 @@ class KernelMap:
 
     Components come in order of falling variance. The map is exact for the linear kernel, and for the RBF
     and polynomial kernels once the landmarks span the training rows' images.
+
+    The sigmoid kernel is indefinite, and so is the dot product that stands for it: each component counts with its entry
+    of ``signs``. A machine that penalises all components alike is the Kreĭn machine of Loosli, Canu and Ong (2016). Its
+    problem is convex, and its solution is a combination of the whole kernel's values.
     """
 
     kernel: Kernel
     centre: np.ndarray
     landmarks: np.ndarray
     basis: np.ndarray
+    signs: np.ndarray | float = 1.0
 
     @classmethod
     def around(cls, kernel: Kernel, landmarks: np.ndarray) -> "KernelMap":
-        # Where the origin doesn't matter, moving it among the rows keeps large offsets from costing digits.
-        centre = np.median(landmarks, axis=0) * (kernel.name in ("linear", "rbf"))
+        centre = np.median(landmarks, axis=0) * kernel.ignores_origin
         landmarks = landmarks - centre
         if kernel.name == "linear":
             return cls(kernel, centre, landmarks[:0], np.linalg.eigh(landmarks.T @ landmarks)[1][:, ::-1].copy())
         values, axes = np.linalg.eigh(kernel(landmarks, landmarks))
-        # The sigmoid kernel is indefinite. Its negative part is dropped, and with it the faint positive
-        # directions, which would magnify what the negative part leaks into them.
-        floor = max(1e-10 * values[-1], -1e-2 * values[0], 0.0)
-        kept = np.flatnonzero(values > floor)[::-1]
-        return cls(kernel, centre, landmarks, axes[:, kept] / np.sqrt(values[kept]))
+        # Where positive and negative parts cancel, a value can be near 0 by chance, and dividing by it magnifies noise.
+        sizes, floor = np.abs(values), max(1e-10 * values[-1], -2e-3 * values[0], 0.0)
+        kept = np.argsort(sizes, kind="stable")[::-1][: np.count_nonzero(sizes > floor)]
+        return cls(kernel, centre, landmarks, axes[:, kept] / np.sqrt(sizes[kept]), np.sign(values[kept]))
 
     @property
     def size(self) -> int:

@@ -102,6 +102,16 @@ class NaiveBayes(Learner):
                 member.log_prior = _log_shares(counts > 0)
         return BayesPanel(training.width, members)
 
+    def fits_in_task(self, width: int, class_count: int) -> bool:
+        return self.variant == "gaussian"
+
+    def fit_arrays(self, features, target, weights, classes) -> BayesPanel:
+        plain, weighted = (Moments.of(features, target, len(classes), mass) for mass in (1.0, weights))
+        member = self._gaussian_member(FeatureView.fitted(plain.pooled(), self.standardize), plain, weighted)
+        if not self.fit_prior:
+            member.log_prior = _log_shares(plain.weight[:, 0] > 0)
+        return BayesPanel(features.shape[1], [member])
+
     def _fit_gaussian(self, training, samples, views):
         plain = weighted = training.moments(samples)
         if any(sample.mass != Sample(sample.scope).mass for sample in samples):
@@ -110,12 +120,14 @@ class NaiveBayes(Learner):
             gaps = {scope: _less_class_centre(centre) for scope, centre in centres.items()}
             sums = _summarize_samples(training, samples, gaps, ["mean", "normL2", "min", "max"])
             weighted = [_around(centres[sample.scope], *found) for sample, found in zip(samples, sums)]
-        for view, unweighted, found in zip(views, plain, weighted):
-            at, unit = view.columns, np.square(view.scale)
-            smoothing = self.var_smoothing * (unweighted.pooled().variance[at] / unit).max()
-            variance = found.variance[:, at] / unit + smoothing
-            deviation = np.where(variance > 0, np.sqrt(variance), CONSTANT_DEVIATION)
-            yield GaussianMember(view, _log_shares(found.weight[:, 0]), view(found.mean), deviation)
+        return map(self._gaussian_member, views, plain, weighted)
+
+    def _gaussian_member(self, view: FeatureView, unweighted: Moments, found: Moments) -> GaussianMember:
+        at, unit = view.columns, np.square(view.scale)
+        smoothing = self.var_smoothing * (unweighted.pooled().variance[at] / unit).max()
+        variance = found.variance[:, at] / unit + smoothing
+        deviation = np.where(variance > 0, np.sqrt(variance), CONSTANT_DEVIATION)
+        return GaussianMember(view, _log_shares(found.weight[:, 0]), view(found.mean), deviation)
 
     def _fit_counts(self, training, samples, views):
         scopes = [Sample(scope) for scope in dict.fromkeys(sample.scope for sample in samples)]

@@ -2,33 +2,54 @@
 
 The hinge is rounded off to a hyperbola whose width shrinks as the fit proceeds. Its curvature is taken from
 the primal-dual linearisation of Chan, Golub and Mulet (1999), which lets full Newton steps through where
-rows cross the margin. A fit takes ten to thirty passes, shared by all class pairs, folds and members.
+rows cross the margin. A fit takes ten to twenty passes, shared by all class pairs, folds and members.
 
-A machine starts with a Hessian that is dense among its leading components and diagonal beyond, which is cheap to
-send. Once a step fails or progress is slow, it takes the whole Hessian. That depends on its own course alone, so a
-machine comes out the same whatever is fitted beside it.
+Nearly all curvature comes from the few rows close to the margin. Those enter the Hessian whole, as rows while they are
+fewer than its side. The others enter it fully among the leading components and by their diagonal beyond. Each step that
+fails makes more rows count as close, and slow progress makes all. That depends on a machine's own course alone, so it
+comes out the same whatever is fitted beside it.
+
+The rows are mapped once, and the passes read the mapped blocks. Where all mapped rows measure under ``TASK_BYTES``,
+there is more to share out in the machines than in the rows: each task then makes all the passes for some machines.
 """
 
-from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from conclave.functions.arrays import constant_sql
 from conclave.functions.kernels import KernelMap
 from conclave.learners.lockstep import in_lockstep, shorter_step
 from conclave.operators.scaling import FeatureView
-from conclave.runtime.tasks import aggregate_batches, matrix, positions_by_value
-from conclave.runtime.workspace import concurrently
-
-LEADING = 64
-CHEAP_PASSES = 16
-JOB_BYTES = 3 << 20
+from conclave.runtime.tasks import (
+    aggregate,
+    batch_function,
+    cached_blocks,
+    from_bytes,
+    map_groups,
+    matrix,
+    merge_by_key,
+    positions_by_value,
+    record_batch,
+    to_bytes,
+)
+
+LEADING = 48
+# A row is close if its curvature beyond the leading components exceeds this share of the penalty's.
+CLOSE = 0.05
+CHEAP_PASSES = 30
 STEP_CELLS = 32_768
 TOTALS = 4
+TASK_BYTES = 32 << 20
+TASK_MACHINES = 64
+# How much of a row's mapped forms is kept at a time. Further spaces wait for their turn.
+MAPPED_ROW_BYTES = 24 << 10
 
 
 @dataclass(eq=False)
@@ -45,6 +66,18 @@ class Space:
     def design(self, features: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(features)), self.kernel_map(self.view(features))])
 
+    def stored_design(self, spark: SparkSession, features: Column) -> Column:
+        """The bytes of each row's design, or null for null features."""
+
+        def of_batch(vectors: pa.Array) -> pa.Array:
+            given = vectors.is_valid().to_numpy(zero_copy_only=False)
+            if not given.any():
+                return pa.nulls(len(given), pa.binary())
+            designs = to_bytes(self.design(matrix(vectors.drop_null())).view(np.uint8))
+            return designs.take(pa.array(np.cumsum(given) - 1, mask=~given))
+
+        return batch_function(spark, of_batch, "binary")(features)
+
     def margins(self, features: np.ndarray, machines: np.ndarray) -> np.ndarray:
         return self.kernel_map.products(self.view(features), machines[:, 1:].T) + machines[:, 0]
 
@@ -72,25 +105,53 @@ class _Trial(NamedTuple):
     last_point: np.ndarray
     last_width: float
     steps: int
-    lead: int
+    close: float
 
 
-@lru_cache(maxsize=4)
-def _triangle(size: int) -> np.ndarray:
-    """Flags for the cells of a symmetric matrix that are sent."""
-    return np.tri(size, dtype=bool)
-
-
-def _line_length(size: int, lead: int) -> int:
-    return TOTALS + 2 * size - lead + lead * (lead + 1) // 2
-
-
-def _class_sums(design, weights, signs, trial: _Trial, lead: int) -> np.ndarray:
-    """Sums over the rows of one class, with a line per machine that the class takes part in.
+@dataclass(eq=False)
+class _Sums:
+    """What some rows tell one machine.
 
-    A line holds the loss at both widths, the exact hinge loss and its linearisation, then the gradient, the
-    Hessian's diagonal beyond the ``lead`` leading components, and the lower half of its block among those.
+    ``line`` holds the loss at both widths, the exact hinge loss and its linearisation, then the gradient and the far
+    rows' diagonal beyond their leading ``block``. ``close`` holds the close rows, scaled by the roots of their
+    curvatures, or if it is square their part of the Hessian.
     """
+
+    line: np.ndarray
+    block: np.ndarray
+    close: np.ndarray
+
+    @classmethod
+    def of_nothing(cls, size: int) -> "_Sums":
+        lead = min(LEADING, size)
+        return cls(np.zeros(TOTALS + 2 * size - lead), np.zeros((lead, lead)), np.zeros((0, size)))
+
+    def _close_hessian(self) -> np.ndarray:
+        return self.close if len(self.close) == self.close.shape[1] else self.close.T @ self.close
+
+    def __add__(self, other: "_Sums") -> "_Sums":
+        few = len(self.close) + len(other.close) < self.close.shape[1]
+        close = np.vstack([self.close, other.close]) if few else self._close_hessian() + other._close_hessian()
+        return _Sums(self.line + other.line, self.block + other.block, close)
+
+    def newton_move(self, gradient: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+        size, lead = len(gradient), len(self.block)
+        block, diagonal = self.block + np.diag(ridge[:lead] + 1e-9), self.line[TOTALS + size :] + ridge[lead:]
+        if len(self.close) == size:
+            hessian = self.close.copy()
+            hessian[:lead, :lead] += block
+            hessian[range(lead, size), range(lead, size)] += diagonal
+            return -np.linalg.solve(hessian, gradient)
+        # The trailing components are eliminated through a system with one unknown per close row (Woodbury 1950).
+        heads, tails = self.close[:, :lead], self.close[:, lead:] / np.sqrt(diagonal)
+        rest = gradient[lead:] / np.sqrt(diagonal)
+        solved = np.linalg.solve(tails @ tails.T + np.eye(len(tails)), np.column_stack([heads, tails @ rest]))
+        leading = np.linalg.solve(block + heads.T @ solved[:, :-1], gradient[:lead] - heads.T @ solved[:, -1])
+        return -np.append(leading, (rest - solved @ np.append(leading, 1) @ tails) / np.sqrt(diagonal))
+
+
+def _class_sums(design, weights, signs, trial: _Trial) -> Iterator[_Sums]:
+    """Sums over the rows of one class, for each machine that the class takes part in."""
     slack = 1 - signs * (trial.point @ design.T)
     last_slack = 1 - signs * (trial.last_point @ design.T)
     radius = np.sqrt(slack**2 + trial.width**2)
@@ -105,58 +166,49 @@ def _class_sums(design, weights, signs, trial: _Trial, lead: int) -> np.ndarray:
 
     losses = slack + radius, slack + np.sqrt(slack**2 + trial.last_width**2), 2 * np.maximum(slack, 0)
     totals = [np.einsum("ij,ij->i", weights, loss) / 2 for loss in losses] + [np.einsum("ij,ij->i", pull, slack)]
-    vectors = np.column_stack([*totals, -signs * (pull @ design), curvature @ np.square(design[:, lead:])])
-    lines = np.empty((len(signs), _line_length(design.shape[1], lead)))
-    lines[:, : vectors.shape[1]] = vectors
-    for line, root in zip(lines, np.sqrt(curvature)):
-        leading = design[root > 0, :lead]
-        leading *= root[root > 0, None]
-        line[vectors.shape[1] :] = (leading.T @ leading)[_triangle(lead)]
-    return lines
+    heads, squares = np.ascontiguousarray(design[:, :LEADING].T), np.square(design[:, LEADING:])
+    is_close = curvature * squares.sum(axis=1) > trial.close
+    lines = np.column_stack([*totals, -signs * (pull @ design), (curvature * ~is_close) @ squares])
+    for line, root, close in zip(lines, np.sqrt(curvature), is_close):
+        far, near = heads * (root * ~close), design[close] * root[close, None]
+        yield _Sums(line, far @ far.T, near if len(near) < design.shape[1] else near.T @ near)
 
 
 class _Team(NamedTuple):
-    """Machines of one space whose Hessians have one shape, with an entry per machine in each array."""
+    """Machines of one space, with an entry per machine in each array."""
 
     keys: np.ndarray
     mass: np.ndarray
     lower: np.ndarray
     upper: np.ndarray
     trial: _Trial
-    lead: int
 
-    def sums(self, classes: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
-        """A line per machine, from each class's index, design and masses."""
-        sums = np.zeros((len(self.keys), _line_length(self.trial.point.shape[1], self.lead)))
+    def sums(self, classes: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, _Sums]]:
+        """By key, the sums of each class, from its index, design and masses."""
         for target, design, masses in classes:
             at = np.flatnonzero((self.lower == target) | (self.upper == target))
             step = max(1, STEP_CELLS // len(design))
             for some in (at[first : first + step] for first in range(0, len(at), step)):
                 signs = np.where(self.upper[some, None] == target, 1.0, -1.0)
                 part = _Trial(*(values[some] for values in self.trial))
-                for machine, line in zip(some, _class_sums(design, masses[self.mass[some]], signs, part, self.lead)):
-                    sums[machine] += line
-        return sums
+                yield from zip(self.keys[some].tolist(), _class_sums(design, masses[self.mass[some]], signs, part))
 
 
 def _search(size: int, tol: float, max_iter: int):
     ridge = np.append(0.0, np.ones(size - 1))
-    trial = _Trial(np.zeros(size), 1.0, np.zeros(size), 1.0, 0, min(LEADING, size))
+    trial = _Trial(np.zeros(size), 1.0, np.zeros(size), 1.0, 0, CLOSE)
     sums = yield trial
     best, passes = Machine(trial.point, np.inf, False), 1
     while True:
-        point, width, lead = trial.point, trial.width, trial.lead
+        point, width, close = trial.point, trial.width, trial.close
         penalty = ridge @ np.square(point) / 2
-        totals, gradient, diagonal, half = np.split(sums, np.cumsum([TOTALS, size, size - lead]))
-        smooth, _, hinge, linearised = totals
+        smooth, _, hinge, linearised = sums.line[:TOTALS]
         best = min(best, Machine(point, hinge + penalty, False), key=lambda machine: machine.objective)
 
-        gradient, block = gradient + ridge * point, np.empty((lead, lead))
-        block[_triangle(lead)] = block.T[_triangle(lead)] = half
-        block[range(lead), range(lead)] += ridge[:lead] + 1e-9
-        move = -np.append(np.linalg.solve(block, gradient[:lead]), gradient[lead:] / (diagonal + 1))
+        gradient = sums.line[TOTALS : TOTALS + size] + ridge * point
+        move = sums.newton_move(gradient, ridge)
         # Thousands of searches wait side by side, and none may hold on to its Hessian meanwhile.
-        del sums, totals, diagonal, half, block
+        del sums
 
         # What the rounding costs and what a step promises add up to an estimate of the duality gap.
         rounding, promised, allowed = hinge - linearised, -gradient @ move, tol * (hinge + penalty) + 1e-9
@@ -167,60 +219,120 @@ def _search(size: int, tol: float, max_iter: int):
         while True:
             if passes >= max_iter:
                 return best
-            lead = size if step < 1 or passes >= CHEAP_PASSES else lead
-            trial = _Trial(point + step * move, narrower, point, width, steps, lead)
+            trial = _Trial(point + step * move, narrower, point, width, steps, close * (passes < CHEAP_PASSES))
             sums = yield trial
             passes += 1
             added = ridge @ np.square(trial.point) / 2 - penalty
-            change = sums[1] + added - smooth
-            if sums[2] + added < hinge or change <= -1e-4 * step * promised:
+            change = sums.line[1] + added - smooth
+            if sums.line[2] + added < hinge or change <= -1e-4 * step * promised:
                 break
-            step, sums = shorter_step(step, promised, change), None
+            step, close, sums = shorter_step(step, promised, change), close / 3, None
 
 
-def fit_machines(
-    rows: DataFrame, partitions: int, spaces: Sequence[Space], problems: Sequence[PairProblem], c, tol, max_iter
-) -> list[Machine]:
-    """A machine per problem, on rows of ``features, target, masses``."""
-    shared = rows.sparkSession.sparkContext.broadcast(spaces)
+class _Workload:
+    """Some machines of one space, by key. Their ``mass`` counts among ``masses``, the row weights that they use."""
+
+    def __init__(self, problems: Sequence[PairProblem], keys: np.ndarray):
+        self.space, self.masses = problems[keys[0]].space, sorted({problems[key].mass for key in keys})
+        self.problems = {int(key): problems[key]._replace(mass=self.masses.index(problems[key].mass)) for key in keys}
+
+    def block(self, target: np.ndarray, masses: np.ndarray, design_of: Callable) -> tuple[int, list]:
+        """The space, and the index, design and masses of each class, for the rows that any of the machines weighs."""
+        playing = [side for problem in self.problems.values() for side in (problem.lower, problem.upper)]
+        used = np.flatnonzero(masses.any(axis=1) & np.isin(target, playing))
+        by_class = ((index, used[at]) for index, at in positions_by_value(target[used]))
+        return self.space, [(index, design_of(rows), masses[rows].T) for index, rows in by_class]
+
+
+def _solve(problems: dict[int, PairProblem], spaces: Sequence[Space], sum_up: Callable, tol, max_iter) -> dict:
+    """The machines by key. ``sum_up(partials, bytes)`` adds up by key what ``partials`` yields for all blocks."""
+    keys, table = list(problems), np.array(list(problems.values()))
 
     def sum_bytes(trial: _Trial) -> int:
-        return 8 * _line_length(len(trial.point), trial.lead)
+        return 8 * (len(trial.point) ** 2 + LEADING**2)
 
     def one_pass(trials: dict[int, _Trial]):
-        """Where the rows leave cores idle, several jobs side by side each take some of the machines."""
-        spare = rows.sparkSession.sparkContext.defaultParallelism // partitions
-        jobs = min(spare, len(trials), sum(map(sum_bytes, trials.values())) // JOB_BYTES)
-        if jobs < 2:
-            return one_job(trials)
-        shares = ({key: trials[key] for key in keys.tolist()} for keys in np.array_split(list(trials), jobs))
-        return dict(ChainMap(*concurrently(rows.sparkSession, one_job, shares)))
-
-    def one_job(trials: dict[int, _Trial]):
-        keys, leads = np.array(list(trials)), np.array([trial.lead for trial in trials.values()])
-        table, work = np.array([problems[key] for key in keys]), {}
-        for space, in_space in positions_by_value(table[:, 0]):
-            for lead, at in positions_by_value(leads[in_space]):
-                at = in_space[at]
-                stacked = (np.reshape(values, (len(at), -1)) for values in zip(*(trials[key] for key in keys[at])))
-                work.setdefault(space, []).append(_Team(keys[at], *table[at, 1:].T, _Trial(*stacked), lead))
-
-        def partials(batch):
-            features, masses = matrix(batch["features"]), c * matrix(batch["masses"]).T
-            by_class = dict(positions_by_value(batch["target"].to_numpy()))
-            for space, teams in work.items():
-                used = masses[np.unique(np.concatenate([team.mass for team in teams]))].any(axis=0)
-                playing = np.concatenate([side for team in teams for side in (team.lower, team.upper)])
-                own = {target: at[used[at]] for target, at in by_class.items() if target in playing and used[at].any()}
-                classes = [(k, shared.value[space].design(features[at]), masses[:, at]) for k, at in own.items()]
-                for team in teams:
-                    yield from zip(team.keys.tolist(), team.sums(classes))
-
-        result_bytes = sum(map(sum_bytes, trials.values()))
-        return aggregate_batches(rows, partials, partitions=partitions, result_bytes=result_bytes)
+        asking, teams = np.array(list(trials)), {}
+        for space, at in positions_by_value(table[asking, 0]):
+            stacked = (np.reshape(values, (len(at), -1)) for values in zip(*(trials[one] for one in asking[at])))
+            teams[space] = _Team(asking[at], *table[asking[at], 1:].T, _Trial(*stacked))
+
+        def partials(block):
+            space, classes = block
+            return teams[space].sums(classes) if space in teams else ()
+
+        found = sum_up(partials, sum(map(sum_bytes, trials.values())))
+        return {at: found.get(at) or _Sums.of_nothing(len(trial.point)) for at, trial in trials.items()}
 
+    searches = [_search(spaces[problem.space].size, tol, max_iter) for problem in problems.values()]
+    return dict(zip(keys, in_lockstep(searches, one_pass, sum_bytes)))
+
+
+def _share_rows(rows: DataFrame, spaces: Broadcast, loads: Sequence[_Workload], c, tol, max_iter) -> dict[int, Machine]:
+    def mapped(batch: pa.RecordBatch):
+        features, target, masses = matrix(batch["features"]), batch["target"].to_numpy(), c * matrix(batch["masses"])
+        for load in loads:
+
+            def design_of(at: np.ndarray) -> np.ndarray:
+                if (stored := f"design{load.space}") in batch.schema.names:
+                    return from_bytes(batch[stored].take(at)).view(np.float64)
+                return spaces.value[load.space].design(features[at])
+
+            yield load.block(target, masses[:, load.masses], design_of)
+
+    with cached_blocks(rows, mapped) as blocks:
+        problems = {key: problem for load in loads for key, problem in load.problems.items()}
+        return _solve(problems, spaces.value, lambda partials, size: aggregate(blocks, partials, size), tol, max_iter)
+
+
+def _share_machines(rows: DataFrame, spaces: Broadcast, loads: list[_Workload], c, tol, max_iter) -> dict[int, Machine]:
+    def fit(group: pa.RecordBatch) -> pa.RecordBatch:
+        group, load = group.sort_by("row_id"), loads[group["load"][0].as_py()]
+        features, masses, space = matrix(group["features"]), c * matrix(group["masses"]), spaces.value[load.space]
+        block = load.block(group["target"].to_numpy(), masses, lambda at: space.design(features[at]))
+        solved = _solve(load.problems, spaces.value, lambda sums_of, _: merge_by_key({}, sums_of(block)), tol, max_iter)
+        described = dict(zip(Machine._fields, map(np.array, zip(*solved.values()))))
+        return record_batch(key=np.array(list(solved)), **described)
+
+    positions = constant_sql([load.masses for load in loads], "array<array<int>>")
+    weights = f"posexplode_outer(transform({positions}, own -> transform(own, at -> masses[at]))) AS (load, masses)"
+    dealt = rows.selectExpr("row_id", "features", "target", weights)
+    schema = "key bigint, coefficients array<double>, objective double, converged boolean"
+    found = map_groups(dealt.repartitionById(len(loads), "load"), ["load"], fit, schema).toArrow()
+    keys, *described = (column.to_numpy() for column in found.columns)
+    return dict(zip(keys.tolist(), map(Machine, *described)))
+
+
+def fits_one_task(row_count: int, spaces: Sequence[Space]) -> bool:
+    widest = max(space.size + len(space.view.columns) for space in spaces)
+    return 8 * row_count * (widest + TASK_MACHINES) <= TASK_BYTES
+
+
+def spaces_at_once(spaces: Sequence[Space]) -> int:
+    return max(1, MAPPED_ROW_BYTES // (8 * max(space.size for space in spaces)))
+
+
+def fit_machines(
+    rows: DataFrame, row_count: int, spaces: Sequence[Space], problems: Sequence[PairProblem], c, tol, max_iter
+) -> list[Machine]:
+    """A machine per problem, on rows of ``row_id, features, target, masses``.
+
+    Rows that have been mapped before bring their ``stored_design`` in space i as a column ``design<i>``.
+    """
+    if not problems:
+        return []
+    context, solved = rows.sparkSession.sparkContext, {}
+    by_space = [keys for _, keys in positions_by_value(np.array([problem.space for problem in problems]))]
+    shared = context.broadcast(spaces)
     try:
-        searches = [_search(spaces[problem.space].size, tol, max_iter) for problem in problems]
-        return in_lockstep(searches, one_pass, sum_bytes)
+        if fits_one_task(row_count, spaces):
+            fair_share = min(TASK_MACHINES, -(-len(problems) // (2 * context.defaultParallelism)))
+            hands = [(keys, -(-len(keys) // fair_share)) for keys in by_space]
+            loads = [_Workload(problems, keys[hand::count]) for keys, count in hands for hand in range(count)]
+            solved = _share_machines(rows, shared, loads, c, tol, max_iter)
+        else:
+            for some in batched(by_space, spaces_at_once(spaces)):
+                solved |= _share_rows(rows, shared, [_Workload(problems, keys) for keys in some], c, tol, max_iter)
     finally:
         shared.destroy()
+    return [solved[key] for key in range(len(problems))]

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from conclave.errors import FitError, require_choice, require_positive, warn_unconverged
 from conclave.functions.arrays import constant
 from conclave.learners.base import Learner
-from conclave.learners.newton import Likelihood, Optimum, maximize
+from conclave.learners.newton import Arrays, Likelihood, Optimum, maximize
 from conclave.learners.panel import CompactPanel, Outputs, from_log_scores
 from conclave.learners.training import Sample, TrainingSet
-from conclave.operators.labels import ClassWeight
+from conclave.operators.labels import Classes, ClassWeight
+from conclave.operators.moments import Moments
 from conclave.operators.scaling import FeatureView
+from conclave.runtime.workspace import concurrently
 
 NEWTON_COEFFICIENTS = 2500
 
@@ -61,8 +63,8 @@ class LogisticRegression(Learner):
     ``penalty``      ``l2`` (half the squared coefficients), ``l1``, ``elasticnet`` (mixed by ``l1_ratio``)
                      or ``none``
     ``multi_class``  ``multinomial``, or ``ovr`` for one model per class against the rest
-    ``solver``       ``newton`` shares about ten passes among all folds and members. ``lbfgs`` is MLlib's, one fit
-                     after another, for models of over ``NEWTON_COEFFICIENTS``, whose Hessian is too large.
+    ``solver``       ``newton`` shares about ten passes among all folds and members. ``lbfgs`` is MLlib's, for models
+                     of over ``NEWTON_COEFFICIENTS``, whose Hessian is too large. ``auto`` chooses by that size.
     ``tol``          stop once a step promises (``newton``) or gains (``lbfgs``) less than this share of the objective
     ``max_iter``     the most steps. A fit that they cut short warns, and its member is not ``converged``.
     """
@@ -74,14 +76,14 @@ class LogisticRegression(Learner):
     fit_intercept: bool = True
     class_weight: ClassWeight = None
     standardize: bool = False
-    solver: str = "newton"
+    solver: str = "auto"
     tol: float = 1e-9
     max_iter: int = 1000
 
     def check_settings(self):
         require_choice("penalty", self.penalty, ("l2", "l1", "elasticnet", "none"))
         require_choice("multi_class", self.multi_class, ("multinomial", "ovr"))
-        require_choice("solver", self.solver, ("newton", "lbfgs"))
+        require_choice("solver", self.solver, ("auto", "newton", "lbfgs"))
         require_positive(c=self.c, tol=self.tol, max_iter=self.max_iter)
         if not 0 <= self.l1_ratio <= 1:
             raise ValueError(f"l1_ratio must lie from 0 to 1, got {self.l1_ratio}")
@@ -95,20 +97,40 @@ class LogisticRegression(Learner):
     def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> LogisticPanel:
         rows, masses = training.weighted(samples)
         views, counts = training.views(samples, self.standardize), training.class_counts(samples)
-        problems = [self._problems(training, *settings) for settings in zip(views, masses, counts)]
-        flat = [(sample, problem) for sample, some in zip(samples, problems) for problem in some]
-        if self.solver == "newton":
-            optima = iter(self._by_newton(training, rows, flat))
+        problems = [self._problems(training.classes, *settings) for settings in zip(views, masses, counts)]
+        flat = [problem for some in problems for problem in some]
+        if self._takes_newton(max((np.prod(problem.shape) for problem in flat), default=0)):
+            owners = [sample for sample, some in zip(samples, problems) for _ in some]
+            optima = self._by_newton(rows, flat, training.views(owners, standardize=True))
         else:
-            optima = (self._by_mllib(rows, problem) for _, problem in flat)
+            optima = concurrently(training.spark, lambda problem: self._by_mllib(rows, problem), flat)
+        return self._panel(training.width, views, counts, problems, optima)
+
+    def fits_in_task(self, width: int, class_count: int) -> bool:
+        return self.solver != "lbfgs" and class_count * (width + 1) <= NEWTON_COEFFICIENTS
+
+    def fit_arrays(self, features, target, weights, classes: Classes) -> LogisticPanel:
+        overall, counts = Moments.of(features, target, len(classes)).pooled(), np.bincount(target, None, len(classes))
+        view, standardized = (FeatureView.fitted(overall, scaled) for scaled in (self.standardize, True))
+        problems = self._problems(classes, view, 0, counts)
+        optima = self._by_newton((features, target, weights[:, None]), problems, [standardized] * len(problems))
+        return self._panel(features.shape[1], [view], [counts], [problems], optima)
+
+    def _takes_newton(self, coefficients: int) -> bool:
+        if self.solver == "newton" and coefficients > NEWTON_COEFFICIENTS:
+            raise FitError(f"the model has over {NEWTON_COEFFICIENTS} coefficients; use solver='auto'")
+        return self.solver != "lbfgs" and coefficients <= NEWTON_COEFFICIENTS
+
+    def _panel(self, width: int, views, counts, problems, optima: list[Optimum]) -> LogisticPanel:
+        solved = iter(optima)
         members = [
-            _member(view, count > 0, [next(optima) for _ in some], sparse=self._mix[1] > 0)
+            _member(view, count > 0, [next(solved) for _ in some], sparse=self._mix[1] > 0)
             for view, count, some in zip(views, counts, problems)
         ]
         warn_unconverged("logistic regressions", [member.converged for member in members])
-        return LogisticPanel(training.width, members)
+        return LogisticPanel(width, members)
 
-    def _problems(self, training, view: FeatureView, mass: int, counts: np.ndarray) -> list[Likelihood]:
+    def _problems(self, classes: Classes, view: FeatureView, mass: int, counts: np.ndarray) -> list[Likelihood]:
         indicators = np.eye(len(counts))[:, counts > 0]
         present = indicators.shape[1]
         if not present:
@@ -117,21 +139,19 @@ class LogisticRegression(Learner):
             targets = [indicators[:, 1:]] * (present - 1)
         else:
             targets = np.hsplit(indicators, present) if self.multi_class == "ovr" else [indicators]
-        weights = self.c * training.classes.weights(self.class_weight, counts)
+        weights = self.c * classes.weights(self.class_weight, counts)
         ridge, lasso = (np.full(len(view.columns), factor) for factor in self._mix)
         return [Likelihood(view, mass, target, weights, ridge, lasso) for target in targets]
 
-    def _by_newton(self, training, rows: DataFrame, problems: list[tuple[Sample, Likelihood]]) -> list[Optimum]:
+    def _by_newton(self, rows: DataFrame | Arrays, problems, standardized: Sequence[FeatureView]) -> list[Optimum]:
         """Solve on standardized features, whatever the model uses, with the penalty rescaled to match."""
-        if any(np.prod(problem.shape) > NEWTON_COEFFICIENTS for _, problem in problems):
-            raise FitError(f"the model has over {NEWTON_COEFFICIENTS} coefficients; use solver='lbfgs'")
         inner = []
-        for (_, problem), view in zip(problems, training.views([s for s, _ in problems], standardize=True)):
+        for problem, view in zip(problems, standardized):
             view = view if self.fit_intercept else replace(view, offset=problem.view.offset)
             unit = problem.view.scale / view.scale
             inner.append(replace(problem, view=view, ridge=problem.ridge * unit**2, lasso=problem.lasso * unit))
-        optima = maximize(rows, training.partitions, inner, self.fit_intercept, self.tol, self.max_iter)
-        for (_, outer), solved, optimum in zip(problems, inner, optima):
+        optima = maximize(rows, inner, self.fit_intercept, self.tol, self.max_iter)
+        for outer, solved, optimum in zip(problems, inner, optima):
             per_raw_unit = optimum.coefficients / solved.view.scale
             optimum.intercepts = optimum.intercepts + per_raw_unit @ (outer.view.offset - solved.view.offset)
             optimum.coefficients = per_raw_unit * outer.view.scale

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from conclave.learners.lockstep import in_lockstep, shorter_step
 from conclave.learners.panel import log_softmax
 from conclave.operators.scaling import FeatureView
-from conclave.runtime.tasks import aggregate_batches, matrix
+from conclave.runtime.tasks import aggregate, cached_blocks, matrix
 
 HESSIAN_ROWS = 1024
 
+Arrays = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(eq=False)
 class Likelihood:
@@ -70,24 +72,25 @@ class Optimum:
 
 
 def maximize(
-    rows: DataFrame, partitions: int, problems: Sequence[Likelihood], intercept=True, tol=1e-9, max_iter=1000
+    rows: DataFrame | Arrays, problems: Sequence[Likelihood], intercept=True, tol=1e-9, max_iter=1000
 ) -> list[Optimum]:
-    """Fit all problems on rows of ``features, target, masses``."""
+    """Fit all problems on ``features, target, masses``: the columns of a table, or arrays inside a task."""
     if not problems:
         return []
-    each = 8 * (max(np.prod(problem.shape) for problem in problems) + 1) ** 2
+    each = 8 * int(max(np.prod(problem.shape) for problem in problems) + 1) ** 2
+    searches = [_search(problem, intercept, tol, max_iter) for problem in problems]
 
-    def one_pass(points):
+    def partials_at(points: dict[int, np.ndarray]):
         asked = {at: (problems[at], point) for at, point in points.items()}
+        return lambda arrays: ((at, problem.sums(point, *arrays)) for at, (problem, point) in asked.items())
 
-        def partials(batch):
-            columns = matrix(batch["features"]), batch["target"].to_numpy(), matrix(batch["masses"])
-            return ((at, problem.sums(point, *columns)) for at, (problem, point) in asked.items())
+    def as_arrays(batch):
+        yield matrix(batch["features"]), batch["target"].to_numpy(), matrix(batch["masses"])
 
-        return aggregate_batches(rows, partials, partitions=partitions, result_bytes=each * len(points))
-
-    searches = [_search(problem, intercept, tol, max_iter) for problem in problems]
-    return in_lockstep(searches, one_pass, lambda _: each)
+    if not isinstance(rows, DataFrame):
+        return in_lockstep(searches, lambda points: dict(partials_at(points)(rows)), lambda _: each)
+    with cached_blocks(rows, as_arrays) as blocks:
+        return in_lockstep(searches, lambda own: aggregate(blocks, partials_at(own), each * len(own)), lambda _: each)
 
 
 def _search(problem: Likelihood, intercept: bool, tol: float, max_iter: int):

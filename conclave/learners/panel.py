@@ -97,6 +97,15 @@ def result_of(**outputs: Column) -> Column:
     return F.struct(*(column.alias(name) for name, column in outputs.items()))
 
 
+def as_struct(found: Outputs, names: Sequence[str]) -> pa.StructArray:
+    typed = (found[name].astype("i4" if "int" in OUTPUT_TYPES[name] else "f8") for name in names)
+    return pa.StructArray.from_arrays([to_arrow(values) for values in typed], names)
+
+
+def struct_type(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'{name} {OUTPUT_TYPES[name]}' for name in names)}>"
+
+
 @dataclass(eq=False)
 class CompactPanel(Panel):
     """Members whose size doesn't depend on the number of training rows. They travel with the task."""
@@ -120,16 +129,11 @@ class CompactPanel(Panel):
                 yield some, self.members[number].predict(features[row[some]])
 
     def score(self, rows: DataFrame, members: Column, output: str) -> DataFrame:
-        def as_struct(found):
-            typed = (found[name].astype("i4" if "int" in OUTPUT_TYPES[name] else "f8") for name in self.outputs)
-            return pa.StructArray.from_arrays([to_arrow(values) for values in typed], self.outputs)
-
         def score_batch(vectors, wanted):
             answers = self.predict(feature_matrix(vectors, self.width), *entries(wanted))
-            return in_request_order([(at, as_struct(found)) for at, found in answers], wanted)
+            return in_request_order([(at, as_struct(found, self.outputs)) for at, found in answers], wanted)
 
-        fields = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in self.outputs)
-        scorer = batch_function(rows.sparkSession, score_batch, f"array<struct<{fields}>>")
+        scorer = batch_function(rows.sparkSession, score_batch, f"array<{struct_type(self.outputs)}>")
         return rows.withColumn(output, scorer("features", members))
 
     @classmethod

@@ -1,7 +1,6 @@
 """Support vector machines: one per pair of classes, with optional calibrated probabilities."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,20 +8,17 @@ from pyspark.sql import functions as F
 
 from conclave.errors import require_choice, require_positive, warn_unconverged
 from conclave.functions.arrays import constant, indexes
-from conclave.functions.draws import random_key, uniform
+from conclave.functions.draws import derive_seed, random_key, uniform
 from conclave.functions.kernels import KERNELS, Kernel, KernelMap
 from conclave.learners.base import Learner
-from conclave.learners.hinge import PairProblem, Space, fit_machines
+from conclave.learners.hinge import PairProblem, Space, fit_machines, fits_one_task, spaces_at_once
 from conclave.learners.newton import Likelihood, maximize
 from conclave.learners.panel import SCORE_ROWS, CompactPanel, Outputs
 from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
 from conclave.operators.moments import Moments
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import matrix, positions_by_value
-from conclave.runtime.workspace import cached, fresh_name
-
-# With more samples than this, their row weights are worth caching rather than planning anew in each pass.
-MANY_SAMPLES = 32
+from conclave.runtime.workspace import fresh_name
 
 
 def class_pairs(class_count: int) -> list[tuple[int, int]]:
@@ -101,15 +97,11 @@ class SvmPanel(CompactPanel):
 
 
 @dataclass(eq=False)
-class SupportVectorMachine(Learner):
+class KernelLearner(Learner):
     """Minimises ``c`` times the summed weighted hinge loss plus half the squared coefficients, per class pair.
 
-    ``kernel``       ``linear``, ``rbf``, ``poly`` or ``sigmoid``
-    ``gamma``        a number, ``auto`` for 1 / features, or ``scale`` for 1 / (features * cell variance)
-    ``landmarks``    how many training rows span a non-linear kernel; more are closer to exact, and slower
-    ``probability``  fit a sigmoid per pair to margins of rows that the machine didn't see (Platt 1999)
-    ``tol``          the share by which the objective may exceed its minimum
-    ``max_iter``     the most passes over the rows. A fit that they cut short warns, and is not ``converged``.
+    ``kernel``  ``linear``, ``rbf``, ``poly`` or ``sigmoid``
+    ``gamma``   a number, ``auto`` for 1 / features, or ``scale`` for 1 / (features * cell variance)
     """
 
     c: float = 1.0
@@ -117,6 +109,32 @@ class SupportVectorMachine(Learner):
     gamma: float | str = "scale"
     degree: int = 3
     standardize: bool = True
+
+    def check_settings(self):
+        require_choice("kernel", self.kernel, KERNELS)
+        require_positive(c=self.c, degree=self.degree)
+        if isinstance(self.gamma, str):
+            require_choice("gamma", self.gamma, ("scale", "auto"))
+        else:
+            require_positive(gamma=self.gamma)
+
+    def kernel_for(self, view: FeatureView, overall: Moments) -> Kernel:
+        cell_variance = np.mean(overall.variance[view.columns] / view.scale**2) + view(overall.mean[None]).var()
+        width = len(view.columns)
+        named = {"auto": 1 / width, "scale": 1 / (width * float(cell_variance)) if cell_variance else 1.0}
+        return Kernel(self.kernel, float(named.get(self.gamma, self.gamma)), self.degree)
+
+
+@dataclass(eq=False)
+class SupportVectorMachine(KernelLearner):
+    """A ``KernelLearner`` whose cost and size follow from its landmarks, however many rows there are.
+
+    ``landmarks``    how many training rows span a non-linear kernel; more are closer to exact, and slower
+    ``probability``  fit a sigmoid per pair to margins of rows that the machine didn't see (Platt 1999)
+    ``tol``          the share by which the objective may exceed its minimum
+    ``max_iter``     the most passes over the rows. A fit that they cut short warns, and is not ``converged``.
+    """
+
     probability: bool = False
     calibration_folds: int = 5
     landmarks: int = 256
@@ -125,12 +143,8 @@ class SupportVectorMachine(Learner):
     seed: int = 42
 
     def check_settings(self):
-        require_choice("kernel", self.kernel, KERNELS)
-        require_positive(c=self.c, degree=self.degree, landmarks=self.landmarks, tol=self.tol)
-        if isinstance(self.gamma, str):
-            require_choice("gamma", self.gamma, ("scale", "auto"))
-        else:
-            require_positive(gamma=self.gamma)
+        super().check_settings()
+        require_positive(landmarks=self.landmarks, tol=self.tol)
         if self.calibration_folds < 2 or self.max_iter < 2:
             raise ValueError("calibration_folds and max_iter must be at least 2")
 
@@ -150,11 +164,28 @@ class SupportVectorMachine(Learner):
         _calibrate(whole, training.with_rows(scored.withColumn("features", F.flatten("features.margins"))), samples)
         return whole
 
-    def _fit_pairs(self, training: TrainingSet, samples: Sequence[Sample]) -> SvmPanel:
+    def _located(self, training: TrainingSet, samples: Sequence[Sample]) -> tuple[dict[str, Sample], list, list[int]]:
+        """The samples' distinct regions by the name of their column of mapped rows, their spaces, and each sample's."""
         regions, space_of = distinct([Sample(sample.scope, columns=sample.columns) for sample in samples])
         settings = "space", self.kernel, self.gamma, self.degree, self.standardize, self.landmarks, self.seed
         spaces = training.remembered(settings, regions, lambda missing: self._spaces(training, missing))
-        rows, masses = training.weighted(samples)
+        return {f"_design_{derive_seed(*settings, region)}": region for region in regions}, spaces, space_of
+
+    def prepared(self, training: TrainingSet, samples: Sequence[Sample]) -> TrainingSet:
+        """Map the rows of each scope once, for all the passes of all rounds."""
+        regions, spaces, _ = self._located(training, samples)
+        if fits_one_task(training.row_count, spaces) or len(spaces) > spaces_at_once(spaces):
+            return training
+        designs = {
+            name: space.stored_design(training.spark, F.expr(f"if({region.scope}, features, NULL)"))
+            for (name, region), space in zip(regions.items(), spaces)
+        }
+        return training.with_rows(training.rows.withColumns(designs))
+
+    def _fit_pairs(self, training: TrainingSet, samples: Sequence[Sample]) -> SvmPanel:
+        regions, spaces, space_of = self._located(training, samples)
+        stored = (f"{name} AS design{at}" for at, name in enumerate(regions) if name in training.rows.columns)
+        rows, masses = training.weighted(samples, "features", *stored)
         known = [counts > 0 for counts in training.class_counts(samples)]
         pairs = class_pairs(training.class_count)
         problems = [
@@ -163,8 +194,7 @@ class SupportVectorMachine(Learner):
             for lower, upper in pairs
             if has[lower] and has[upper]
         ]
-        with cached(rows) if len(samples) > MANY_SAMPLES else nullcontext():
-            solved = fit_machines(rows, training.partitions, spaces, problems, self.c, self.tol, self.max_iter)
+        solved = fit_machines(rows, training.row_count, spaces, problems, self.c, self.tol, self.max_iter)
         warn_unconverged("support vector machines", [machine.converged for machine in solved])
 
         members, solved = [], iter(solved)
@@ -190,8 +220,7 @@ class SupportVectorMachine(Learner):
         for view, found, candidates in zip(views, moments, drawn):
             points = view(candidates)
             points = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[: self.landmarks]]
-            kernel = Kernel(self.kernel, self._gamma(view, found.pooled()), self.degree)
-            spaces.append(Space(view, KernelMap.around(kernel, points)))
+            spaces.append(Space(view, KernelMap.around(self.kernel_for(view, found.pooled()), points)))
         return spaces
 
     def _draw_landmarks(self, training: TrainingSet, scopes: Sequence[str]) -> list[np.ndarray]:
@@ -207,12 +236,6 @@ class SupportVectorMachine(Learner):
         features = matrix(table["features"], training.width)
         return [features[table["scope"].to_numpy() == at] for at in range(len(scopes))]
 
-    def _gamma(self, view: FeatureView, overall: Moments) -> float:
-        if self.gamma != "scale":
-            return 1 / len(view.columns) if self.gamma == "auto" else float(self.gamma)
-        cell_variance = np.mean(overall.variance[view.columns] / view.scale**2) + view(overall.mean[None]).var()
-        return 1 / (len(view.columns) * float(cell_variance)) if cell_variance else 1.0
-
 
 def _calibrate(panel: SvmPanel, margins: TrainingSet, samples: Sequence[Sample]) -> None:
     """Give each machine its sigmoid. The features of ``margins`` are out-of-fold margins by member and pair."""
@@ -225,8 +248,7 @@ def _calibrate(panel: SvmPanel, margins: TrainingSet, samples: Sequence[Sample])
             targets[lower], targets[upper] = 1 / (counts[lower] + 2), 1 - 1 / (counts[upper] + 2)
             weights[[lower, upper]] = 1
             problems.append(Likelihood(columns.only([len(problems)]), mass, targets, weights, no_penalty, no_penalty))
-    with cached(rows):
-        optima = maximize(rows, margins.partitions, problems, tol=1e-6, max_iter=100)
+    optima = maximize(rows, problems, tol=1e-6, max_iter=100)
     warn_unconverged("calibrations", [optimum.converged for optimum in optima])
     sigmoids = [(optimum.coefficients.item(), optimum.intercepts.item()) for optimum in optima]
     for member, own in zip(panel.members, np.reshape(sigmoids, (len(samples), len(pairs), 2))):

@@ -13,11 +13,12 @@ from conclave.errors import InvalidData
 from conclave.operators.labels import Classes, summarize_classes
 from conclave.operators.moments import Moments, measure
 from conclave.operators.scaling import FeatureView
-from conclave.operators.validation import is_finite, is_usable, is_weight
+from conclave.operators.validation import feature_array, is_finite, is_usable, is_weight
 from conclave.runtime.workspace import SPLIT_BYTES, cached, checkpoint
 
 MIN_TASK_ROWS = 2500
 SHORT_TASK_BYTES = 4 << 20
+COMPILED_SAMPLES = 32
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,12 @@ def distinct(values: Sequence[Hashable]) -> tuple[list, list[int]]:
     return list(positions), [positions[value] for value in values]
 
 
+def _array_sql(expressions: Sequence[str]) -> str:
+    # Spark would compile very many of them into one method too large for the JVM. Under a lambda it does not try.
+    listed = f"array({', '.join(expressions)})"
+    return f"transform({listed}, own -> own)" if len(expressions) > COMPILED_SAMPLES else listed
+
+
 def members_in_scope(samples: Sequence[Sample]) -> Column:
     """The positions of the samples whose scope holds the row."""
     listed = ", ".join(f"if({sample.scope}, {at}, NULL)" for at, sample in enumerate(samples))
@@ -66,13 +73,17 @@ def members_in_scope(samples: Sequence[Sample]) -> Column:
 
 @dataclass(eq=False)
 class TrainingSet:
-    """Rows of ``row_id, features, target``: the class index, or for a regression the number to predict."""
+    """Rows of ``row_id, features, target``: the class index, or for a regression the number to predict.
+
+    ``vectors`` is set once the rows are ``anchored``: their ids and features, as a table that outlives the fit.
+    """
 
     rows: DataFrame
     classes: Classes | None
     row_count: int
     width: int
     partitions: int
+    vectors: DataFrame | None = None
     _known: dict = field(default_factory=dict)
     _locks: dict = field(default_factory=dict)
 
@@ -85,7 +96,7 @@ class TrainingSet:
         extra = list(dict.fromkeys([*weights, *keep]))
         if missing := [name for name in ("row_id", "features", "label", *extra) if name not in table.columns]:
             raise InvalidData(f"the training table lacks {', '.join(missing)}")
-        rows = table.select(F.col("row_id").cast("bigint"), F.col("features").cast("array<double>"), "label", *extra)
+        rows = table.select(F.col("row_id").cast("bigint"), feature_array(table).alias("features"), "label", *extra)
         classes, sizes, width, partitions = _profile(rows, regression, weights)
         row_count, known = sum(sizes), {("class counts", Sample().count): np.array(sizes, float)}
         target = F.col("label").cast("double") if regression else classes.index_of(F.col("label"))
@@ -102,7 +113,7 @@ class TrainingSet:
             # makes Spark forget the order, since it can't always cache a checkpoint that has one.
             rows = checkpoint(rows.coalesce(partitions))
         with cached(rows) if cache else nullcontext():
-            yield cls(rows, classes, row_count, width, partitions, known)
+            yield cls(rows, classes, row_count, width, partitions, _known=known)
 
     @property
     def spark(self) -> SparkSession:
@@ -116,6 +127,25 @@ class TrainingSet:
         """The same training set over the same rows with further columns."""
         return replace(self, rows=rows)
 
+    @contextmanager
+    def anchored(self, prepare: Callable[["TrainingSet"], "TrainingSet"]) -> Iterator["TrainingSet"]:
+        """Write the rows down once, lay them out by id, and cache them with whatever ``prepare`` adds.
+
+        What changes from round to round can then be a narrow table of its own, and ``joined`` where the rows lie.
+        """
+        training = prepare(self.with_rows(self.by_id(checkpoint(self.rows)).sortWithinPartitions("row_id")))
+        with cached(training.rows) as rows:
+            # Spark knows the layout of cached rows only once it has them.
+            rows.count()
+            yield replace(training, vectors=rows.select("row_id", "features"))
+
+    def by_id(self, table: DataFrame) -> DataFrame:
+        return table.repartition(self.partitions, "row_id")
+
+    def joined(self, narrow: DataFrame) -> "TrainingSet":
+        """Anchored rows with the columns of a table that has one row for each ``row_id``. Only that table moves."""
+        return self.with_rows(self.rows.join(narrow.hint("shuffle_hash"), "row_id"))
+
     def label(self) -> Column:
         target = F.col("target")
         return (self.classes.label_at(target) if self.classes else target).alias("label")
@@ -140,7 +170,7 @@ class TrainingSet:
         """How many drawn rows each sample has of each class."""
 
         def compute(counts):
-            parts = self.rows.selectExpr("target", f"posexplode(array({', '.join(counts)})) AS (part, copies)")
+            parts = self.rows.selectExpr("target", f"posexplode({_array_sql(counts)}) AS (part, copies)")
             result = np.zeros((len(counts), self.class_count))
             for part, target, copies in parts.groupBy("part", "target").sum("copies").collect():
                 result[part, target] = copies
@@ -162,10 +192,10 @@ class TrainingSet:
 
         return self.remembered("scope sizes", [sample.scope for sample in samples], compute)
 
-    def weighted(self, samples: Sequence[Sample], features: str = "features") -> tuple[DataFrame, list[int]]:
+    def weighted(self, samples: Sequence[Sample], features: str = "features", *more: str) -> tuple[DataFrame, list]:
         """``row_id, features, target, masses``, and where in ``masses`` each sample's row weight stands."""
         masses, positions = distinct([sample.mass for sample in samples])
-        return self.rows.selectExpr("row_id", features, "target", f"array({', '.join(masses)}) AS masses"), positions
+        return self.rows.selectExpr("row_id", features, *more, "target", f"{_array_sql(masses)} AS masses"), positions
 
 
 def _profile(rows: DataFrame, regression: bool, weights: Sequence[str]) -> tuple[Classes | None, list[int], int, int]:

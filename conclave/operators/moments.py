@@ -29,6 +29,18 @@ class Moments:
         self.mean = np.where(equal, self.low, self.mean)
         self.variance = np.where(equal, 0.0, np.maximum(self.variance, 0.0))
 
+    @classmethod
+    def of(cls, features: np.ndarray, target: np.ndarray, class_count: int, weights=1.0) -> "Moments":
+        """The statistics of rows that are all at hand, inside a task."""
+        found, weights = np.zeros((5, class_count, features.shape[1])), np.broadcast_to(weights, len(target))
+        for index in np.unique(target[weights > 0]):
+            own = (target == index) & (weights > 0)
+            rows, mass = features[own], weights[own]
+            mean = np.average(rows, axis=0, weights=mass)
+            variance = np.average(np.square(rows - mean), axis=0, weights=mass)
+            found[0, index], found[1:, index] = mass.sum(), (mean, variance, rows.min(axis=0), rows.max(axis=0))
+        return cls(*found)
+
     def pooled(self) -> "Moments":
         """The statistics of all classes together, as arrays by feature."""
         weight, seen = self.weight.sum(axis=0), self.weight > 0

@@ -1,13 +1,16 @@
 """Running NumPy on Arrow batches inside Spark tasks."""
 
 import gc
+import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, reduce
+from contextlib import contextmanager
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,7 @@ from conclave.errors import InvalidData
 from conclave.runtime.workspace import ship_package
 
 COLLECT_BYTES = 256 << 20
-TASK_BYTES = 256 << 20
-FAN_IN = 64
+LEAST_RESULT_BYTES = 4 << 20
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -148,58 +150,62 @@ def map_group_pairs(left: DataFrame, right: DataFrame, keys: list[str], function
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(on_groups, schema)
 
 
-def aggregate_batches(
-    rows: DataFrame,
-    partials: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
-    *,
-    partitions: int,
+def as_batches(rows: DataFrame) -> RDD:
+    """The rows as an RDD of Arrow batches. It is planned once, however many passes then read it."""
+
+    def unpack(packed):
+        _settle_worker()
+        return (pickle.loads(content) for (content,) in packed)
+
+    packed = map_batches(rows, lambda batch: [record_batch(batch=pa.array([pickle.dumps(batch)]))], "batch binary")
+    return packed.rdd.mapPartitions(unpack)
+
+
+def from_batches(spark: SparkSession, batches: RDD, schema: str) -> DataFrame:
+    packed = spark.createDataFrame(batches.map(lambda batch: (pickle.dumps(batch),)), "batch binary")
+    return map_batches(packed, lambda batch: map(pickle.loads, batch["batch"].to_pylist()), schema)
+
+
+@contextmanager
+def cached_blocks(rows: DataFrame, prepare: Callable[[pa.RecordBatch], Iterable]) -> Iterator[RDD]:
+    """What ``prepare`` yields for the rows' batches, kept on the executors for the passes of one fit."""
+    blocks = as_batches(rows).flatMap(prepare).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
+def merge_by_key(totals: dict, pairs: Iterable[tuple], merge: Callable = operator.add) -> dict:
+    for key, value in pairs:
+        totals[key] = merge(totals[key], value) if key in totals else value
+    return totals
+
+
+def aggregate(
+    blocks: RDD,
+    partials: Callable[..., Iterable[tuple[int, np.ndarray]]],
     result_bytes: int,
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = operator.add,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
-    collect_bytes: int = COLLECT_BYTES,
 ) -> dict[int, np.ndarray]:
-    """Reduce all rows to one model-sized array per key, such as a gradient per model.
+    """One model-sized array per key, such as a gradient per model, from the arrays that each block yields.
 
-    Every task merges the arrays that ``partials`` yields for its batches. Task results of up to ``collect_bytes``
-    in all are collected as they are. Otherwise they are merged by key on the executors, ``FAN_IN`` at a time, and
-    only the output of ``finish`` is collected. ``result_bytes`` bounds what one task can produce.
+    ``result_bytes`` bounds all merged arrays together, and so sets the depth of Spark's tree aggregation. Arrays too
+    large for the driver to take a few sets of are reduced by key, and only the output of ``finish`` is collected.
     """
-    schema = "key int, part int, value binary"
-
-    def pack(totals, part=0):
-        return record_batch(
-            key=np.array(list(totals), np.int32),
-            part=np.full(len(totals), part, np.int32),
-            value=pa.array([pickle.dumps(value) for value in totals.values()], pa.binary()),
-        )
-
-    def within_task(batches):
-        totals = {}
-        for batch in batches:
-            for key, value in partials(batch):
-                totals[key] = merge(totals[key], value) if key in totals else value
-            if sum(value.nbytes for value in totals.values()) > TASK_BYTES:
-                yield pack(totals)
-                totals = {}
-        yield pack(totals)
-
-    def across_tasks(parts, last_step):
-        def merge_group(group):
-            total = reduce(merge, map(pickle.loads, group["value"].to_pylist()))
-            return pack({group["key"][0].as_py(): last_step(total)}, group["part"][0].as_py())
-
-        coarser = parts.withColumn("part", F.expr(f"int(part div {FAN_IN})"))
-        return map_groups(coarser, ["key", "part"], merge_group, schema)
-
-    parts = map_partitions(rows, within_task, schema)
-    direct = partitions <= FAN_IN and partitions * result_bytes <= collect_bytes
-    if not direct:
-        parts = parts.withColumn("part", F.spark_partition_id() % partitions)
-        while partitions > FAN_IN:
-            parts, partitions = across_tasks(parts, np.asarray), -(-partitions // FAN_IN)
-        parts = across_tasks(parts, finish)
-
-    table, merged = parts.toArrow(), {}
-    for key, value in zip(table["key"].to_pylist(), map(pickle.loads, table["value"].to_pylist())):
-        merged[key] = merge(merged[key], value) if key in merged else value
-    return {key: finish(value) for key, value in merged.items()} if direct else merged
+
+    def keyed(partition):
+        _settle_worker()
+        return (pair for block in partition for pair in partials(block))
+
+    pairs, at_once = blocks.mapPartitions(keyed), COLLECT_BYTES // max(result_bytes, LEAST_RESULT_BYTES)
+    if at_once < 4:
+        return pairs.reduceByKey(merge).mapValues(finish).collectAsMap()
+    totals = pairs.treeAggregate(
+        {},
+        lambda own, pair: merge_by_key(own, [pair], merge),
+        lambda own, other: merge_by_key(own, other.items(), merge),
+        depth=math.ceil(math.log(max(2, blocks.getNumPartitions()), at_once)),
+    )
+    return {key: finish(total) for key, total in totals.items()}

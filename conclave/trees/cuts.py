@@ -1,4 +1,9 @@
-"""The thresholds that trees may split at, from one aggregate over all rows, and the rows as bins between them."""
+"""The thresholds that trees may split at, from a summary of all rows, and the rows as bins between them.
+
+The summary of a feature is a list of *cells*: ranges of values, each with its exact number of rows. A first pass picks
+the *marks* that bound the cells, and a second counts the rows on and between them. Both merge in any order to the same
+result, so thresholds depend on no partitioning.
+"""
 
 from collections.abc import Sequence
 
@@ -8,56 +13,100 @@ from pyspark.sql import Column, SparkSession
 
 from conclave.functions.draws import scramble
 from conclave.learners.training import TrainingSet
-from conclave.runtime.tasks import aggregate_batches, batch_function, matrix, to_bytes
+from conclave.runtime.tasks import aggregate, as_batches, batch_function, matrix, to_bytes
 
-SKETCH_VALUES_PER_BIN = 32
+MARKS_PER_BIN = 8
 BINS_PER_GAP = 16
 
 
-def _sketch(values: np.ndarray, bins: int) -> np.ndarray:
-    """The ascending distinct values; of very many, the ``bins`` lowest and highest and those with the least hashes.
+def _marks(values: np.ndarray, lots: np.ndarray, bins: int) -> np.ndarray:
+    """Of ascending values, the ``bins`` lowest and highest and those whose rows drew the lowest lots, with those lots.
+
+    Every row draws, so marks lie densely where rows do, and a common value is all but sure to be one.
+    """
+    firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    marks, size = np.array([values[firsts], np.minimum.reduceat(lots, firsts)]), MARKS_PER_BIN * bins
+    if len(firsts) <= size:
+        return marks
+    kept = marks[1] < np.partition(marks[1], size)[size]
+    kept[:bins] = kept[-bins:] = True
+    return marks[:, kept]
+
+
+def _merge_marks(first: np.ndarray, second: np.ndarray, bins: int) -> np.ndarray:
+    both = np.hstack([first, second])
+    return _marks(*both[:, np.argsort(both[0], kind="stable")], bins)
+
 
-    Sketching the union of sketches gives the sketch of the union, so the result does not depend on partitioning.
+def _cells(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The count, the least and the greatest of the ascending values on each mark and between each two."""
+    edges = np.column_stack([np.searchsorted(values, marks, side) for side in ("left", "right")]).ravel()
+    counts = np.diff(edges)
+    lows, highs = values.take(edges[:-1], mode="clip"), values.take(edges[1:] - 1, mode="clip")
+    return np.array([counts, np.where(counts, lows, np.inf), np.where(counts, highs, -np.inf)])
+
+
+def _merge_cells(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.array([first[0] + second[0], np.minimum(first[1], second[1]), np.maximum(first[2], second[2])])
+
+
+def _by_rows(counts: np.ndarray, cuts: int) -> np.ndarray:
+    """Up to so many gaps between cells that deal the rows evenly.
+
+    A cell of two shares or more is worth the two cuts that set it apart, which leaves the rest to the others.
     """
-    values, size = np.unique(values), SKETCH_VALUES_PER_BIN * bins
-    if len(values) <= size:
-        return values
-    kept = np.zeros(len(values), bool)
-    kept[:bins] = kept[-bins:] = kept[np.argpartition(scramble(values.view(np.uint64)), size)[:size]] = True
-    return values[kept]
+    heaviest = np.sort(counts)[::-1][: (cuts + 1) // 2]
+    shares = (counts.sum() - np.cumsum(heaviest) + heaviest) / (cuts - 2 * np.arange(len(heaviest)))
+    worth = np.cumulative_sum(np.minimum(counts / shares.min(), 2), include_initial=True)
+    edges = np.interp((np.arange(cuts) + 0.5) * worth[-1] / cuts, worth, np.arange(len(worth)))
+    return np.rint(edges).astype(int).clip(1, len(counts) - 1) - 1
 
 
-def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
-    """One in every gap between few values. Among many, most at even ranks and some in the widest gaps.
+def _thresholds(cells: np.ndarray, bins: int) -> np.ndarray:
+    """One in every gap between few cells. Among many, most follow the rows, and some take the widest gaps.
 
-    Those set apart rare values far from the others, which would otherwise share a bin with common ones.
+    Those, and the outermost two, set apart rare values far from the others, which would else share a bin with common
+    ones. Thresholds are repeated to make up ``bins - 1``.
     """
-    widest = np.argsort(-np.diff(values / 2), kind="stable")[: bins // BINS_PER_GAP if len(values) > bins else 0]
-    typical = np.sort(values[np.argsort(scramble(values.view(np.uint64)))[: SKETCH_VALUES_PER_BIN * bins]])
-    even = bins - 1 - len(widest)
-    at_ranks = np.interp((np.arange(even) + 0.5) / even, np.linspace(0, 1, len(typical)), typical)
-    return np.sort(np.append(at_ranks, values[widest] / 2 + values[widest + 1] / 2))
+    counts, lows, highs = cells[:, cells[0] > 0]
+    if len(counts) == 1:
+        return np.full(bins - 1, highs[0])
+    below, above, gaps = highs[:-1], lows[1:], np.arange(len(counts) - 1)
+    if len(gaps) >= bins:
+        widths = above / 2 - below / 2
+        widths[[0, -1]] = np.inf
+        widest = np.argsort(-widths, kind="stable")[: bins // BINS_PER_GAP]
+        gaps = np.union1d(widest, _by_rows(counts, bins - 1 - len(widest)))
+    middles = np.clip(below / 2 + above / 2, below, np.nextafter(above, -np.inf))
+    return middles[gaps[np.arange(bins - 1) * len(gaps) // (bins - 1)]]
 
 
 def find_cuts(training: TrainingSet, scopes: Sequence[str], bins: int) -> np.ndarray:
     """Per scope and feature, ``bins - 1`` ascending thresholds."""
     width, cuts = training.width, np.zeros((len(scopes) * training.width, bins - 1))
-
-    def partials(batch):
-        features = matrix(batch["features"], width)
-        for scope, flags in enumerate(batch.columns[1:]):
-            # Adding 0 turns -0.0 into 0.0, so that equal values have equal hashes.
-            if len(rows := features[flags.to_numpy(zero_copy_only=False)] + 0.0):
-                yield from enumerate((_sketch(values, bins) for values in rows.T), scope * width)
-
-    found = aggregate_batches(
-        training.rows.selectExpr("features", *(f"{scope} AS scope{at}" for at, scope in enumerate(scopes))),
-        partials,
-        partitions=training.partitions,
-        result_bytes=8 * len(cuts) * (SKETCH_VALUES_PER_BIN + 2) * bins,
-        merge=lambda first, second: _sketch(np.append(first, second), bins),
-        finish=lambda values: _thresholds(values, bins),
-    )
+    flags = (f"{scope} AS scope{at}" for at, scope in enumerate(scopes))
+    batches = as_batches(training.rows.selectExpr("row_id", "features", *flags))
+
+    def ascending(batch: pa.RecordBatch):
+        """Per scope and feature, its key, its values in order, and their rows' lots."""
+        lots = scramble(batch["row_id"].to_numpy()).astype(np.float64)
+        held = [column.to_numpy(zero_copy_only=False) for column in batch.columns[2:]]
+        # Adding 0 turns -0.0 into 0.0.
+        for feature, values in enumerate(matrix(batch["features"], width).T + 0.0):
+            order = np.argsort(values)
+            for scope, inside in enumerate(held):
+                if len(rows := order[inside[order]]):
+                    yield scope * width + feature, values[rows], lots[rows]
+
+    def marked(batch: pa.RecordBatch):
+        return ((key, _marks(values, lots, bins)) for key, values, lots in ascending(batch))
+
+    def counted(batch: pa.RecordBatch):
+        return ((key, _cells(values, marks[key])) for key, values, _ in ascending(batch))
+
+    mark_bytes = 8 * len(cuts) * (MARKS_PER_BIN + 2) * bins
+    marks = aggregate(batches, marked, 2 * mark_bytes, lambda a, b: _merge_marks(a, b, bins), lambda found: found[0])
+    found = aggregate(batches, counted, 6 * mark_bytes, _merge_cells, lambda cells: _thresholds(cells, bins))
     for key, thresholds in found.items():
         cuts[key] = thresholds
     return cuts.reshape(len(scopes), width, -1)

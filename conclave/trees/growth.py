@@ -11,13 +11,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from conclave.errors import FitError
 from conclave.functions.draws import scramble
 from conclave.learners.training import TrainingSet
 from conclave.runtime.tasks import (
-    aggregate_batches,
+    aggregate,
+    as_batches,
     entries,
     from_bytes,
     map_batches,
@@ -114,7 +116,7 @@ def _by_key(nodes: np.ndarray) -> np.ndarray:
     return nodes[np.argsort(nodes["key"])]
 
 
-def _split_by_histograms(rows: DataFrame, partitions: int, planting: Planting, closed, nodes) -> np.ndarray:
+def _split_by_histograms(batches: RDD, planting: Planting, closed, nodes) -> np.ndarray:
     rules, candidates, arrivals = planting.rules, planting.candidates(nodes), planting.arrivals(closed, nodes)
     node_cells = planting.tried * rules.bins
 
@@ -125,10 +127,9 @@ def _split_by_histograms(rows: DataFrame, partitions: int, planting: Planting, c
             groups, starts = np.unique(found[0].astype(np.int64) // (node_cells * HISTOGRAM_NODES), return_index=True)
             yield from zip(groups.tolist(), np.hsplit(found, starts[1:]))
 
-    decided = aggregate_batches(
-        rows,
+    decided = aggregate(
+        batches,
         partials,
-        partitions=partitions,
         result_bytes=len(nodes) * node_cells * (nodes["stats"].shape[1] + 1) * 8,
         merge=merge_histograms,
         finish=lambda found: planting.decide(nodes, candidates, found),
@@ -211,12 +212,12 @@ def _grow_subtrees(rows: DataFrame, planting: Planting, closed, nodes: np.ndarra
     return map_groups(sent.repartitionById(shard_count, "shard"), ["shard"], finish, NODE_SCHEMA)
 
 
-def _grow_wave(rows: DataFrame, partitions: int, planting: Planting, trees: np.ndarray, few_rows: int):
+def _grow_wave(rows: DataFrame, planting: Planting, trees: np.ndarray, few_rows: int):
     """The nodes of some trees, as a table in memory if they are all top, and how many are top."""
-    spark, rules = rows.sparkSession, planting.rules
+    spark, rules, batches = rows.sparkSession, planting.rules, as_batches(rows)
     nodes, closed, small = rules.nodes(trees << NODE_BITS), [], []
     while len(nodes):
-        decided = _split_by_histograms(rows, partitions, planting, closed + small, nodes)
+        decided = _split_by_histograms(batches, planting, closed + small, nodes)
         is_small = (decided["stats"][:, -1] <= few_rows) & (rules.max_depth > SHALLOW)
         closed.append(decided[~decided["open"]])
         small.append(decided[decided["open"] & is_small])
@@ -268,7 +269,7 @@ def grow(rows: DataFrame, training: TrainingSet, planting: Planting) -> tuple[Da
     few_rows, wave = _work_sizes(training, planting, len(trees))
     parts, sizes, top_count = [], [], 0
     while len(some := trees[sum(sizes) : sum(sizes) + wave]):
-        nodes, tops = _grow_wave(rows, training.partitions, planting, some, few_rows)
+        nodes, tops = _grow_wave(rows, planting, some, few_rows)
         if len(some) == len(trees):
             return nodes, len(trees)
         in_memory = isinstance(nodes, pa.Table)

@@ -100,15 +100,15 @@ def test_cubic_machine(result, binary):
 
 
 @examines(svm.svm_sigmoid_classify)
-def test_sigmoid_machine_agrees_with_the_exact_one_on_the_kernels_positive_part(result, binary):
+def test_sigmoid_machine_agrees_with_the_exact_one_on_the_whole_kernel(result, binary):
     (x, new), signs = standardize(binary.x, binary.new), np.where(binary.y, 1.0, -1.0)
     gram, towards = (brute_force.kernel_matrix("sigmoid", rows, x, 1 / x.shape[1]) for rows in (x, new))
     values, axes = np.linalg.eigh(gram)
-    positive = axes[:, values > 0] @ axes[:, values > 0].T
-    signed, intercept, _ = brute_force.solve_dual(gram @ positive, signs)
+    flip = axes * np.sign(values) @ axes.T
+    signed, intercept, _ = brute_force.solve_dual(gram @ flip, signs)
     assert result.prediction.equals(result.decision > 0) and result.prediction.nunique() == 2
     noise = 0.5 / np.sqrt(len(new))
-    assert np.mean(result.prediction == (towards @ positive @ signed + intercept > 0)) >= 0.95 - noise
+    assert np.mean(result.prediction == (towards @ flip @ signed + intercept > 0)) >= 0.95 - noise
     assert binary.accuracy(result.prediction) >= 1 - binary.truth.mean() - noise
 
     # On the indefinite kernel itself the problem is not convex, and the usual solver stops somewhere no better.
@@ -163,4 +163,4 @@ def test_support_counts_follow_the_exact_machines_margins(result, wide):
     assert ordered.row_count.tolist() == by_class.sum(axis=0).tolist()
     assert ordered.is_exact.all()
     for counted, margin in (ordered.beaten_count, 0), (ordered.support_count, 1):
-        assert counted.between((least <= margin - 0.2) @ by_class, (least <= margin + 0.2) @ by_class).all()
+        assert counted.between((least <= margin - 0.01) @ by_class, (least <= margin + 0.01) @ by_class).all()

@@ -8,6 +8,7 @@ from conclave import DecisionTree, RandomForest, RandomForestRegressor, RandomSu
 from conclave.inspection.forests import forest_nodes, forest_paths
 from conclave.inspection.out_of_bag import oob_predictions, oob_score
 from conclave.learners.base import open_for
+from conclave.queries.forests import tree_splits
 from conclave.trees import cuts, growth, panel
 from tests import brute_force
 from tests.support import blobs, frame, in_order, session_settings, stack
@@ -95,6 +96,51 @@ def test_rare_classes_are_found_among_half_a_million_rows(spark):
     assert DecisionTree().fit(rows).score(rows.where("row_id < 2000")) == 1
 
 
+@pytest.mark.parametrize("size", [2000, 100_000])
+def test_a_rare_long_tail_does_not_take_the_bins_of_the_common_values(size):
+    random = np.random.default_rng(0)
+    x = np.where(random.random(size) < 0.97, random.integers(0, 2, size), 2 + random.lognormal(3, 1.5, size))
+    rows = frame(x[:, None], (x > 0) * 1.0)
+    for learner in DecisionTree(), RandomForest(trees=3), RandomForestRegressor(trees=3):
+        assert learner.fit(rows).score(rows) == 1
+
+
+def test_common_values_get_bins_of_their_own_and_the_others_even_shares():
+    random = np.random.default_rng(0)
+    x = np.concatenate([random.lognormal(0, 3, 30_000), np.repeat([0.5, 1.0, 7.0], [40_000, 5000, 1500])])
+    with open_for([DecisionTree()], frame(x[:, None], np.zeros(len(x), int))) as training:
+        bins = np.searchsorted(cuts.find_cuts(training, ["true"], 64)[0, 0], x)
+    assert not set(bins[:30_000]) & set(bins[30_000:]) and len(set(bins[30_000:])) == 3
+    assert np.bincount(bins[:30_000]).max() < 2 * 30_000 / 64
+
+
+def assert_splits_are_nearly_best(splits, x, y):
+    """Counts, impurities and gains are exact, and no threshold gains 0.01 more in a node with a tenth of the rows."""
+    nodes, classes = in_order(splits, "node").set_index("node"), brute_force.one_hot(y, np.unique(y))
+    waiting = [(0, np.arange(len(y)))]
+    for number, rows in waiting:
+        node, gain = nodes.loc[number], 0
+        assert node.row_count == len(rows)
+        assert node.impurity == pytest.approx(1 - np.square(classes[rows].mean(axis=0)).sum())
+        if not np.isnan(node.threshold):
+            left = x[rows, int(node.feature_index)] <= node.threshold
+            waiting += [(int(node.left_node), rows[left]), (int(node.right_node), rows[~left])]
+            gain = node.impurity - sum(len(own) * nodes.impurity[child] for child, own in waiting[-2:]) / len(rows)
+        assert node.gain == pytest.approx(gain, abs=1e-9)
+        for values in x[rows].T if len(rows) >= len(y) / 10 else ():
+            order, sizes = np.argsort(values), np.arange(1, len(rows))
+            excess = np.cumsum(classes[rows[order]] - classes[rows].mean(axis=0), axis=0)[:-1]
+            gains = np.square(excess).sum(axis=1) / sizes / sizes[::-1]
+            assert gains.max(where=np.diff(values[order]) > 0, initial=0) <= gain + 0.01
+    assert len(waiting) == len(nodes)
+
+
+def test_splits_on_skewed_features_are_nearly_the_best():
+    x, y = blobs(6000, spread=0.8)
+    x = np.select([x <= 0, x <= 1], [0, 1], np.exp(x))
+    assert_splits_are_nearly_best(tree_splits(frame(x, y)), x, y)
+
+
 def test_thresholds_do_not_depend_on_batches():
     rows, found = frame(*blobs(3000, width=2)), []
     for size in "97", "10000":

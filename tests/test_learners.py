@@ -10,6 +10,7 @@ from conclave.inspection.importances import feature_importances
 from conclave.learners import lockstep
 from conclave.learners.base import open_for
 from conclave.learners.training import Sample
+from conclave.plans.comparison import Comparison
 from tests import brute_force
 from tests.support import blobs, frame, in_order, physical_plan, session_settings, stack
 
@@ -115,10 +116,15 @@ def test_a_fit_that_is_cut_short_says_so(kind):
         assert not kind(max_iter=2).fit(frame(*blobs(60))).panel.members[0].converged
 
 
-def test_too_few_landmarks_for_the_support_rows_are_reported():
-    rows = frame(*blobs(60, classes=2, spread=3))
-    with pytest.warns(ConvergenceWarning):
-        assert not support_vectors(SupportVectorMachine(tol=0.1).fit(rows), rows, max_landmarks=5).first().is_exact
+def test_a_comparison_ranks_a_logistic_model_that_is_too_wide_for_newtons_method(spark, tmp_path):
+    labels, random = np.arange(252) % 63, np.random.default_rng(0)
+    points = random.normal(size=(63, 39))[labels] + random.normal(0, 0.1, (252, 39))
+    rows = frame(points, labels, fold=np.arange(252) % 2)
+    roster = {"LR": LogisticRegression(tol=1e-4), "Newton": LogisticRegression(solver="newton")}
+    comparison = Comparison(spark, str(tmp_path), roster)
+    comparison.run(rows)
+    ranked, refused = comparison.leaderboard().collect()
+    assert ranked.mean_f1 > 0.99 and "coefficients" in refused.error
 
 
 def test_a_decision_grid_needs_two_features():
