@@ -6,7 +6,7 @@ from conclave.learners.base import Model
 from conclave.operators.validation import is_usable, vector_verdict
 from conclave.plans.deployment import score_or_reject
 from conclave.runtime.workspace import cached
-from conclave.sources.keyed_table import KeyedTable
+from conclave.sources.keyed_table import MANY_BUCKETS, KeyedTable
 from conclave.streaming.feed import FeedJob
 
 
@@ -19,8 +19,8 @@ class FeedScoring(FeedJob):
     def __init__(self, spark: SparkSession, model_path: str, output: str):
         super().__init__(output)
         self.model = Model.load(model_path)
-        self.predictions = KeyedTable(spark, f"{output}/predictions", ["request_id"])
-        self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["request_id"])
+        self.predictions = KeyedTable(spark, f"{output}/predictions", ["request_id"], MANY_BUCKETS)
+        self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["request_id"], MANY_BUCKETS)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         with cached(batch.dropDuplicates(["request_id"])) as requests:

@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 
 from conclave.runtime import files, joins, tasks, workspace
 from conclave.runtime.scratch import RELEASE_SHUFFLES, Scratch
-from conclave.sources import keyed_table
 from conclave.sources.keyed_table import KeyedTable
 from tests.support import physical_plan, session_settings
 
 
-@pytest.mark.parametrize("fan_in", [64, 3], ids=["collected", "merged on executors"])
-def test_batch_sums_are_the_same_on_both_routes(spark, monkeypatch, fan_in):
-    monkeypatch.setattr(tasks, "FAN_IN", fan_in)
-
+@pytest.mark.parametrize("result_bytes", [16, 64 << 20, 1 << 30], ids=["one level", "two levels", "by key"])
+def test_batch_sums_are_the_same_whatever_their_size(spark, result_bytes):
     def partials(batch):
         ids = batch["id"].to_numpy()
         return ((parity, np.array([np.sum(ids[ids % 2 == parity])])) for parity in (0, 1))
 
-    rows = spark.range(100, numPartitions=7)
-    found = tasks.aggregate_batches(rows, partials, partitions=7, result_bytes=16, finish=np.negative)
+    batches = tasks.as_batches(spark.range(100, numPartitions=7))
+    found = tasks.aggregate(batches, partials, result_bytes, finish=np.negative)
     assert {key: value.item() for key, value in found.items()} == {0: -2450, 1: -2500}
 
 
@@ -63,20 +60,21 @@ def test_keyed_table_keeps_the_newest_complete_row_of_each_key(spark, tmp_path):
     assert dict(table.read().collect()) == {1: "a", 2: "c", 3: "d"}
     assert dict(table.read(before=1).collect()) == {1: "a", 2: "b"}
 
-    table.upsert(rows((1, "e")), whole=True)
+    table.upsert(rows((1, "e")))
     assert dict(table.read().collect()) == {1: "e", 2: "c", 3: "d"}
-    assert all("-whole/" in path for path in table.read().inputFiles())
+    assert all("/0000000003-" in path for path in table.read().inputFiles())
 
 
-def test_a_table_written_again_and_again_is_read_from_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGE_WIDTH", 2)
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), [{}]
-    for version in range(7):
-        changes = {version % 3: version, 100 + version: version}
+def test_a_write_replaces_only_the_buckets_that_it_touches(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"], buckets=4).upsert(spark.range(40).selectExpr("id AS key", "-1 AS value"))
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), [dict.fromkeys(range(40), -1)]
+    for version, changes in enumerate([{3: 1}, {100: 2}, {}, {3: 4}], 1):
+        before = set(table.read().inputFiles())
         table.upsert(workspace.small_table("key int, value int", changes.items()).coalesce(1), version)
         expected.append(expected[-1] | changes)
-    assert dict(table.read().collect()) == expected[7] and dict(table.read(before=5).collect()) == expected[5]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+        assert len(before - set(table.read().inputFiles())) == len(changes)
+    assert sorted(table.read().collect()) == sorted(expected[4].items()) and len(table.read().inputFiles()) == 4
+    assert dict(table.read(before=2).collect()) == expected[1] and "Exchange" not in physical_plan(table.read())
 
 
 def test_scratch_tables_join_in_place_and_go_with_their_folder(spark):
