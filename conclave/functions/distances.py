@@ -34,10 +34,30 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _shares(((a != 0) ^ (b != 0)).sum(axis=-1), ((a != 0) | (b != 0)).sum(axis=-1))
 
 
-# The named distances that are no norm of the difference, and whether each obeys the triangle inequality.
+def least_braycurtis(queries: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """A row at some Manhattan distance from a query is at most so much larger than the query."""
+    return _shares(gaps, 2 * np.abs(queries).sum(axis=1, keepdims=True) + gaps)
+
+
+@dataclass(frozen=True)
+class LowerBound:
+    """What a cheap distance proves about one that is costly or breaks the triangle inequality.
+
+    ``guide`` is a distance without parameters that obeys it. ``function(queries, gaps)`` gets query points as rows, and
+    a row of guide distances for each. It returns how near, under the true distance, a point that far away can be at
+    best, and must not fall as the gap grows. Without it the guide itself is the bound.
+
+    A search then skips cells and rows by the bound, and measures only the rest (Seidl and Kriegel 1998).
+    """
+
+    guide: "Metric | str" = "euclidean"
+    function: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+
+
+# The named distances that are no norm of the difference, whether each obeys the triangle inequality, or else its bound.
 FUNCTIONS = {
     "canberra": (canberra, True),
-    "braycurtis": (braycurtis, False),
+    "braycurtis": (braycurtis, False, LowerBound("manhattan", least_braycurtis)),
     "hamming": (hamming, True),
     "jaccard": (jaccard, True),
 }
@@ -52,14 +72,15 @@ class Metric:
     features' ``variances``, and ``mahalanobis`` their ``covariance`` matrix.
 
     ``function(a, b)`` gets two NumPy arrays that broadcast against each other and returns the distances
-    along their last axis. Set ``triangle`` if it is symmetric and obeys the triangle inequality; only then
-    can a search on a large table skip the regions far from a query.
+    along their last axis. Set ``triangle`` if it is symmetric and obeys the triangle inequality, or else give a
+    ``lower_bound``. Only with one of them can a search on a large table skip the regions far from a query.
     """
 
     name: str = "euclidean"
     p: float = 2.0
     function: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     triangle: bool = False
+    lower_bound: LowerBound | None = field(default=None, kw_only=True)
     weights: tuple[float, ...] | None = field(default=None, kw_only=True)
     variances: tuple[float, ...] | None = field(default=None, kw_only=True)
     covariance: tuple[tuple[float, ...], ...] | None = field(default=None, kw_only=True)
@@ -67,7 +88,7 @@ class Metric:
     def __post_init__(self):
         if self.function is None:
             require_choice("metric", self.name, [*POWERS, "minkowski", *FUNCTIONS])
-            for setting, value in zip(("function", "triangle"), FUNCTIONS.get(self.name, ())):
+            for setting, value in zip(("function", "triangle", "lower_bound"), FUNCTIONS.get(self.name, ())):
                 object.__setattr__(self, setting, value)
         if not self.p >= 1:
             raise ValueError(f"the Minkowski power must be at least 1, got {self.p}")
@@ -80,6 +101,10 @@ class Metric:
                 listed = np.asarray(values, float).tolist()
                 object.__setattr__(self, parameter, tuple(map(tuple, listed) if np.ndim(values) > 1 else listed))
         self.check_width(None)
+        if self.lower_bound:
+            guide = self.guide
+            if not (self.function and guide.prunable) or guide.name == "cosine" or guide._stretch is not None:
+                raise ValueError("a lower bound is for a distance function, and its guide must be a plain metric")
 
     @cached_property
     def _stretch(self) -> np.ndarray | None:
@@ -124,6 +149,17 @@ class Metric:
     def prunable(self) -> bool:
         return self.triangle or self.function is None
 
+    @property
+    def guide(self) -> "Metric":
+        """The distance by which rows are sorted into cells."""
+        return Metric.of(self.lower_bound.guide) if self.lower_bound else self
+
+    def at_least(self, queries: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """How far from each query a point lies at least, if the guide puts it at least ``gaps`` away."""
+        if self.lower_bound and self.lower_bound.function:
+            return self.lower_bound.function(queries, np.maximum(gaps, 0))
+        return gaps
+
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         """The points between which spans are measured: stretched by any parameters, or unit vectors for cosine."""
         if self._stretch is not None and self._stretch.ndim == 1:

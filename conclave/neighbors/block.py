@@ -80,6 +80,25 @@ class _Screen:
         return np.repeat(query, self.bundle)[at < len(self.kept)], self.kept[at[at < len(self.kept)]]
 
 
+class _Filter:
+    """Keeps the points that a metric's lower bound can't prove to be beyond the k that are nearest by its guide."""
+
+    precision = np.float64
+
+    def __init__(self, points: np.ndarray, kept: np.ndarray, metric: Metric):
+        self.points, self.kept, self.metric = points[kept], kept, metric
+
+    def candidates(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        metric, found = self.metric, []
+        query, point, _ = nearest(queries, self.points, k, metric.guide)
+        limits = metric.reach(metric.span(queries[query], self.points[point]).reshape(len(queries), -1).max(axis=1))
+        for start in range(0, len(self.points), TILE_ROWS // 4):
+            floors = metric.at_least(queries, metric.guide.spans(queries, self.points[start : start + TILE_ROWS // 4]))
+            query, point = np.nonzero(~(floors > limits[:, None]))
+            found.append((query, self.kept[start + point]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: Metric) -> tuple[np.ndarray, ...]:
     """``query, point, span`` for each query's k nearest points, in order. Ties go to the earlier point."""
     if not (len(queries) and len(points)):
@@ -87,7 +106,8 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: Metric) ->
     with np.errstate(over="ignore", invalid="ignore"):
         kept, found = without_surplus_copies(points, k), []
         largest = max(points.max(), queries.max(), -points.min(), -queries.min())
-        screen = _Screen(points, kept, metric, np.float32 if largest < 1e15 and not metric.function else np.float64)
+        precision = np.float32 if largest < 1e15 and not metric.function else np.float64
+        screen = _Filter(points, kept, metric) if metric.lower_bound else _Screen(points, kept, metric, precision)
         for start in range(0, len(queries), QUERY_ROWS):
             chunk = queries[start : start + QUERY_ROWS]
             query, point = screen.candidates(chunk, k)

@@ -51,7 +51,7 @@ class Geometry:
         return self.metric.embed(self.views[member](features))
 
     def nearest_cell(self, member: int, points: np.ndarray, among=slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        metric = Metric() if self.metric.power == 2 else self.metric
+        metric = Metric() if self.metric.guide.power == 2 else self.metric.guide
         _, at, span = nearest(points, self.points(member, self.pivots[among]), 1, metric)
         return np.arange(len(self.pivots))[among][at], span
 
@@ -111,14 +111,14 @@ class Layout:
         for start in range(0, len(points), step):
             rows = slice(start, start + step)
             with np.errstate(all="ignore"):
-                spans = self.geometry.metric.spans(pivots, points[rows]).T
+                spans = self.geometry.metric.guide.spans(pivots, points[rows]).T
                 flagged = choose(rows, spans, pivots) & (self.sizes[member] > 0)
             found.append(self.stops(member, *np.nonzero(flagged), len(spans)))
         return pa.concat_arrays(found)
 
     def within_reach(self, member: int, points: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The stops for the cells that can hold a row within each point's bound."""
-        metric = self.geometry.metric
+        metric, at_least = self.geometry.metric.guide, self.geometry.metric.at_least
 
         def choose(rows, spans, pivots):
             if not metric.prunable:
@@ -129,7 +129,7 @@ class Layout:
                 # A cell lies wholly beyond the plane halfway between its pivot and the query's nearest.
                 homes, home = np.unique(spans.argmin(axis=1), return_inverse=True)
                 floor = np.fmax(floor, (spans**2 - nearest_span**2) / (2 * metric.spans(pivots[homes], pivots)[home]))
-            return ~(floor > bounds[rows, None]) | np.isinf(spans)
+            return ~(at_least(points[rows], floor) > bounds[rows, None]) | np.isinf(spans)
 
         return self.select(member, points, choose)
 
@@ -140,7 +140,7 @@ def _with_pivots(stored: DataFrame, row_count: int, geometry: Geometry, cell_row
     count = max(1, min(-(-row_count // cell_rows), 4 * math.isqrt(row_count), affordable))
     drawn = stored.select("features", random_key(0, "pivot").alias("turn")).orderBy("turn").limit(count)
     geometry = replace(geometry, pivots=np.unique(matrix(drawn.toArrow()["features"], geometry.width), axis=0))
-    if geometry.metric.function or geometry.metric.name == "cosine":
+    if geometry.metric.guide.function or geometry.metric.name == "cosine":
         return geometry
 
     def assign(batch):

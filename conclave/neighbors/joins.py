@@ -106,6 +106,6 @@ def _probes_for(cells: Cells, queries: DataFrame, recall: float, trial_queries:
     pivots = geometry.points(0, geometry.pivots)
     trial_of, cell_of, needed = found["row_id"].to_numpy(), found["cell"].to_numpy(), []
     for trial, point in enumerate(trials):
-        spans = geometry.metric.span(point, pivots)
+        spans = geometry.metric.guide.span(point, pivots)
         needed.extend(np.searchsorted(np.sort(spans), spans[cell_of[trial_of == trial]], side="right"))
     return int(np.quantile(needed, recall, method="higher"))
