@@ -10,19 +10,25 @@ from conclave.learners.external import as_learner
 from conclave.operators.validation import FEATURE_COUNT, is_usable
 from conclave.plans.loading import LINE_KEY, Loaded
 from conclave.runtime.workspace import checkpoint
-from conclave.sources.csv_lines import INTEGER, parse_lines, read_lines, shared_feature_names
-from conclave.sources.keyed_table import KeyedTable
+from conclave.sources.csv_lines import INTEGER, parse_lines, shared_feature_names
+from conclave.sources.csv_records import read_records
+from conclave.sources.keyed_table import MANY_BUCKETS, KeyedTable
 
 
 def train_from_csv(
-    spark: SparkSession, folder: str, output: str, estimator: ml.Estimator | None = None, feature_count=FEATURE_COUNT
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    estimator: ml.Estimator | None = None,
+    feature_count: int = FEATURE_COUNT,
+    multiline: bool | None = None,
 ) -> str:
     """Load the files' new lines into ``output``, fit on all loaded so far, and return the saved model's path.
 
     Only whole numbers in ``label_num`` serve as labels, since typed names vary from file to file. The model keeps
-    the features' names if all files agree on them.
+    the features' names if all files agree on them. ``multiline`` is that of ``read_records``.
     """
-    layout = read_lines(spark, folder), feature_count, ["label_num"]
+    layout = read_records(spark, folder, multiline), feature_count, ["label_num"]
     parsed, names = parse_lines(*layout), shared_feature_names(*layout)
     coded = parsed.withColumn("label", F.when(F.col("label").rlike(INTEGER), F.col("label").try_cast("int")))
     assessed = coded.withColumn("status", F.expr("if(status = 'ok' AND label IS NULL, 'bad_label', status)"))
@@ -47,6 +53,6 @@ def score_or_reject(model: Model, rows: DataFrame, key: str = "row_id") -> DataF
 
 def score_to_table(model_path: str, rows: DataFrame, output: str) -> DataFrame:
     """Score rows with a saved model into a table with one row per ``row_id``, however often the job runs."""
-    predictions = KeyedTable(rows.sparkSession, output, ["row_id"])
+    predictions = KeyedTable(rows.sparkSession, output, ["row_id"], MANY_BUCKETS)
     predictions.upsert(score_or_reject(Model.load(model_path), rows))
     return predictions.read()
