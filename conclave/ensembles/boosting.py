@@ -1,7 +1,8 @@
 """AdaBoost (Freund and Schapire 1997) and its multi-class forms SAMME and SAMME.R (Zhu et al. 2009).
 
-Row weights are a column of the training table. A round is one distributed fit and one pass that scores the
-rows and sums the error; only that sum leaves the executors. The folds of a cross-validation advance together.
+The features are stored once, and the row weights are a narrow table laid out like them. A round is one distributed fit
+and one pass that scores the rows and sums the error; only that sum leaves the executors. The folds of a
+cross-validation advance together. With a ``Journal``, a fit that is stopped goes on after its last finished round.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.ensembles.committee import Committees
+from conclave.ensembles.journal import Journal, Round
 from conclave.errors import FitError, require_choice, require_positive
 from conclave.functions.arrays import (
     argmax,
@@ -34,10 +36,8 @@ from conclave.learners.external import as_learner
 from conclave.learners.panel import Panel, result_of
 from conclave.learners.training import Sample, TrainingSet, members_in_scope
 from conclave.operators.metrics import LEAST_PROBABILITY
-from conclave.operators.validation import quoted
 from conclave.runtime.workspace import checkpoint, fresh_name
 
-CHECKPOINT_INTERVAL = 10
 CHANCE_MARGIN = 1e-9
 POOR_START_ALPHA = 0.1
 
@@ -105,18 +105,19 @@ class BoostedPanel(Committees):
 
         return self.consult(rows, F.transform(members, lambda member: seats[member]), conclude, output)
 
-    def stages(self, results: Column, rounds: int | None = None) -> Column:
-        """From the first member's ``members`` output, its result after each of its (first) rounds."""
-        alphas = self.histories[0].alphas[:rounds]
-        results = F.slice(results, 1, len(alphas))
+    def stages(self, results: Column, rounds: int | None = None, member: Column | int = 0) -> Column:
+        """From a member's ``members`` output, its result after each of its (first) rounds."""
+        listed = [history.alphas[:rounds] for history in self.histories]
+        alphas = constant(listed, "array<array<double>>")[member]
+        says = constant([np.cumsum(own).tolist() for own in listed], "array<array<double>>")[member]
+        results = F.slice(results, 1, F.size(alphas))
 
         def extend(sums, support):
             return F.array_append(sums, F.zip_with(F.element_at(sums, -1), support, lambda a, b: a + b))
 
         nothing = constant([[0.0] * self.class_count], "array<array<double>>")
-        running = F.aggregate(F.zip_with(results, constant(alphas), self._support), nothing, extend)
-        so_far = F.slice(running, 2, len(alphas))
-        return F.zip_with(so_far, constant(np.cumsum(alphas)), lambda support, say: self._conclude(support, say))
+        running = F.aggregate(F.zip_with(results, alphas, self._support), nothing, extend)
+        return F.zip_with(F.slice(running, 2, F.size(alphas)), says, lambda support, say: self._conclude(support, say))
 
     def _support(self, result: Column, alpha: Column) -> Column:
         """What one round adds to each class."""
@@ -179,32 +180,54 @@ class AdaBoost(Learner):
             raise ValueError("only classifiers can be boosted")
 
     def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> BoostedPanel:
+        return self._boost(training, samples, Journal(), self.rounds)
+
+    def fit_resumably(self, training, samples, folder: str, stop_after: int | None = None) -> BoostedPanel:
+        """``stop_after`` ends this run once that round is finished, for work that must fit into a time slot."""
+        last = min(self.rounds, stop_after or self.rounds)
+        return self._boost(training, list(map(self.weigh, samples)), Journal.at(training.spark, folder), last)
+
+    def _boost(self, training: TrainingSet, samples: Sequence[Sample], journal: Journal, last: int) -> BoostedPanel:
         counts = training.class_counts(samples)
+        progress = self._progress(counts, journal.rounds)
+        if not progress.running or len(progress.panels) >= last:
+            return progress.panel(training.class_count)
+
+        # Rounds that were finished after the last stored weights are scored again, but not fitted again.
+        base, progress = as_learner(self.base), self._progress(counts, journal.rounds[: journal.weighed_rounds])
+        with (
+            training.anchored(lambda rows: base.prepared(rows, samples)) as anchored,
+            closing(_Weights(anchored, self._first_weights(anchored, samples, counts))) as weights,
+        ):
+            if journal.weighed_rounds:
+                weights.restore(journal.weights)
+            while progress.running and (number := len(progress.panels)) < last:
+                running = [samples[at] for at in progress.running]
+                seeded = [replace(sample, seed=derive_seed(self.seed, sample.seed, number)) for sample in running]
+                current, weighted = weights.applied_to(seeded, progress.factors)
+                is_new = number == len(journal.rounds)
+                panel = base.fit_panel(current, weighted) if is_new else journal.rounds[number].panel
+                scored = base.score_fitted(current, weighted, panel, "_outcome")
+                errors, growths = weights.assess(scored, weighted, self._stress(panel))
+                if is_new:
+                    journal.add(Round(panel, errors, growths), weights.outcomes)
+                progress.record(journal.rounds[number])
+            return progress.panel(training.class_count)
+
+    def _progress(self, counts: Sequence[np.ndarray], finished: Sequence[Round]) -> "_Progress":
         histories = [History(self.algorithm, self.learning_rate, int(np.count_nonzero(c))) for c in counts]
-        if self.algorithm == "binary" and {training.class_count, *(h.class_count for h in histories)} != {2}:
+        if self.algorithm == "binary" and {len(counts[0]), *(h.class_count for h in histories)} != {2}:
             raise FitError(f"binary boosting takes exactly two classes, not {histories[0].class_count}")
+        progress = _Progress(histories)
+        for one in finished:
+            progress.record(one)
+        return progress
+
+    def _first_weights(self, training: TrainingSet, samples: Sequence[Sample], counts) -> np.ndarray:
         masses = np.array(training.rows.selectExpr(*(f"sum({sample.mass})" for sample in samples)).collect()[0])
         if not masses.all():
             raise FitError("no row has a positive weight")
-
-        base, running, panels = as_learner(self.base), list(zip(samples, histories)), []
-        start = (np.sum(counts, axis=1) if self.weight_scale == "mean" else 1) / masses
-        with closing(_Weights(base.prepared(training, samples), start)) as weights:
-            while running and len(panels) < self.rounds:
-                seeded = [replace(s, seed=derive_seed(self.seed, s.seed, len(panels))) for s, _ in running]
-                current, weighted = weights.applied_to(seeded)
-                panel = base.fit_panel(current, weighted)
-                scored = base.score_fitted(current, weighted, panel, "_outcome")
-                outcomes = weights.assess(scored, weighted, self._stress(panel), shuffled=not panel.map_only)
-
-                first, going_on = sum(earlier.size for earlier in panels), {}
-                for at, ((_, history), (error, growth)) in enumerate(zip(running, outcomes)):
-                    if factors := history.record(first + at, error):
-                        going_on[at] = [factor / growth for factor in factors]
-                weights.advance(going_on)
-                running = [running[at] for at in going_on]
-                panels.append(panel)
-        return BoostedPanel(type(panels[0]).combine(panels), training.class_count, histories)
+        return (np.sum(counts, axis=1) if self.weight_scale == "mean" else 1) / masses
 
     def _stress(self, panel: Panel) -> str:
         """SQL for the factor that a round's result ``r`` puts on a row's weight, whether missed or not."""
@@ -218,46 +241,65 @@ class AdaBoost(Learner):
         return f"exp({float(self.learning_rate)!r}D * ({mean} - {logarithm('r.probabilities[target]')}))"
 
 
+class _Progress:
+    """Where the boosting of several samples stands.
+
+    ``running`` lists the samples that go on. ``factors`` has, by their positions in the last round, the factors on the
+    weights of right and of missed rows.
+    """
+
+    def __init__(self, histories: list[History]):
+        self.histories, self.running, self.factors, self.panels = histories, list(range(len(histories))), {}, []
+
+    def record(self, finished: Round) -> None:
+        first, self.factors = sum(panel.size for panel in self.panels), {}
+        for at, (sample, error, growth) in enumerate(zip(self.running, finished.errors, finished.growths, strict=True)):
+            if factors := self.histories[sample].record(first + at, error):
+                self.factors[at] = [factor / growth for factor in factors]
+        self.running = [self.running[at] for at in self.factors]
+        self.panels.append(finished.panel)
+
+    def panel(self, class_count: int) -> BoostedPanel:
+        return BoostedPanel(type(self.panels[0]).combine(self.panels), class_count, self.histories)
+
+
 class _Weights:
-    """The training rows with an array of weights, one for each sample that is still being boosted.
+    """The row weights of the samples that are being boosted.
 
-    Only the latest round's rows are cached. Now and then they are checkpointed, so that a lost executor costs
-    a few rounds of scoring rather than all.
+    ``outcomes`` has ``row_id`` and, by sample, the last round's ``weights``, ``masses`` and ``outcome``. It is written
+    down every round, so a lost executor costs no scoring, and it never holds a feature.
     """
 
-    def __init__(self, training: TrainingSet, start: np.ndarray):
-        self.training, self.name, self.rounds, self.held = training, fresh_name("boost"), 0, None
-        self.rows = training.rows.withColumn(self.name, constant(start))
+    def __init__(self, anchored: TrainingSet, first: np.ndarray):
+        self.training, self.first, self.name, self.outcomes = anchored, first, fresh_name("boost"), None
 
-    def applied_to(self, samples: Sequence[Sample]) -> tuple[TrainingSet, list[Sample]]:
+    def applied_to(self, samples: Sequence[Sample], factors: dict[int, list]) -> tuple[TrainingSet, list[Sample]]:
+        """The rows and samples of the next round."""
         weighted = [replace(s, weight=f"{s.weight} * {self.name}[{at}]") for at, s in enumerate(samples)]
-        return self.training.with_rows(self.rows), weighted
-
-    def assess(self, scored: DataFrame, samples: Sequence[Sample], stress: str, shuffled: bool) -> list[tuple]:
-        """From rows with an ``_outcome``, each sample's weighted error and by how much the stress grows its weights."""
-        asked = members_in_scope(samples)
-        outcomes = F.expr(f"transform(_outcome, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
-        rows = scored.withColumn("_outcome", F.map_from_arrays(asked, outcomes))
-        if self.rounds % CHECKPOINT_INTERVAL == 0 or shuffled:
-            rows = checkpoint(rows)
-        self.rows, self.rounds = rows.persist(), self.rounds + 1
-        factors = "1", "int(_outcome[{}].missed)", "_outcome[{}].stress"
-        sums = (f"sum({s.mass} * {factor.format(at)})" for at, s in enumerate(samples) for factor in factors)
-        try:
-            found = np.reshape(rows.selectExpr(*sums).collect()[0], (len(samples), len(factors))).tolist()
-        finally:
-            self.close()
-            self.held = rows
-        return [(missed / whole, stressed / whole) for whole, missed, stressed in found]
-
-    def advance(self, going_on: dict[int, list[float]]) -> None:
-        """Keep the samples at the given positions, with their factors for right and for missed rows."""
-        listed = [{"at": at, "factors": factors} for at, factors in going_on.items()]
+        if self.outcomes is None:
+            return self.training.with_rows(self.training.rows.withColumn(self.name, constant(self.first))), weighted
+        listed = [{"at": at, "factors": own} for at, own in factors.items()]
         kept = constant_sql(listed, "array<struct<at int, factors array<double>>>")
-        weight = f"{self.name}[s.at] * _outcome[s.at].stress * s.factors[int(_outcome[s.at].missed)]"
-        columns = map(quoted, self.training.rows.columns)
-        self.rows = self.rows.selectExpr(*columns, f"transform({kept}, s -> {weight}) AS {self.name}")
+        weight = "weights[s.at] * outcome[s.at].stress * s.factors[int(outcome[s.at].missed)]"
+        narrow = self.outcomes.selectExpr("row_id", f"transform({kept}, s -> {weight}) AS {self.name}")
+        return self.training.joined(narrow), weighted
+
+    def assess(self, scored: DataFrame, samples: Sequence[Sample], stress: str) -> tuple[list[float], list[float]]:
+        """From rows with an ``_outcome``, the samples' weighted errors and by how much the stress grows the weights."""
+        results = F.expr(f"transform(_outcome, r -> named_struct('missed', r.choice != target, 'stress', {stress}))")
+        outcome = F.map_from_arrays(members_in_scope(samples), results).alias("outcome")
+        masses = F.expr(f"array({', '.join(sample.mass for sample in samples)}) AS masses")
+        self.restore(checkpoint(scored.select("row_id", F.col(self.name).alias("weights"), masses, outcome)))
+
+        factors = "1", "int(outcome[{}].missed)", "outcome[{}].stress"
+        sums = (f"sum(masses[{at}] * {factor.format(at)})" for factor in factors for at in range(len(samples)))
+        whole, missed, stressed = np.reshape(self.outcomes.selectExpr(*sums).collect()[0], (len(factors), -1))
+        return (missed / whole).tolist(), (stressed / whole).tolist()
+
+    def restore(self, stored: DataFrame) -> None:
+        self.close()
+        self.outcomes = self.training.by_id(stored).sortWithinPartitions("row_id").persist()
 
     def close(self) -> None:
-        if self.held is not None:
-            self.held.unpersist()
+        if self.outcomes is not None:
+            self.outcomes.unpersist()

@@ -17,7 +17,10 @@ from conclave.runtime.workspace import cached, fresh_name
 
 @dataclass(eq=False)
 class Redrawn(Learner):
-    """Fits ``base`` on as many rows as there are, drawn with replacement in proportion to their weights."""
+    """Fits ``base`` on as many rows as there are, drawn with replacement in proportion to their weights.
+
+    Only ids and weights are shuffled for the draw. The counts then go to where the features lie.
+    """
 
     base: ml.Estimator
     seed: int = 42
@@ -36,10 +39,13 @@ class Redrawn(Learner):
         return as_learner(self.base).score_fitted(training, samples, panel, output)
 
     def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> Panel:
+        if training.vectors is None:
+            with training.anchored(lambda rows: self.prepared(rows, samples)) as anchored:
+                return self.fit_samples(anchored, samples)
         base, draws = as_learner(self.base), fresh_name("redrawn")
-        chances = [f"if({sample.count} > 0, {sample.mass}, NULL)" for sample in samples]
-        seeds = [derive_seed(self.seed, sample.seed) for sample in samples]
-        rows = redraw(training.rows, chances, seeds, training.row_count, draws)
+        chances = (f"if({sample.count} > 0, {sample.mass}, NULL) AS chance{at}" for at, sample in enumerate(samples))
+        narrow, seeds = training.rows.selectExpr("row_id", *chances), [derive_seed(self.seed, s.seed) for s in samples]
+        counts = redraw(narrow, narrow.columns[1:], seeds, training.row_count, draws).select("row_id", draws)
         redrawn = [replace(sample, copies=f"{draws}[{at}]", weight="1D") for at, sample in enumerate(samples)]
-        with cached(rows) if base.iterative else nullcontext():
-            return base.fit_panel(training.with_rows(rows), redrawn)
+        with cached(counts) if base.iterative else nullcontext():
+            return base.fit_panel(training.joined(counts), redrawn)

@@ -67,32 +67,40 @@ class NeighborIndex:
     """A table of ``row_id, features, target, slots``; a slot says how a member holds the row.
 
     Neighbours are exact and ordered by distance, then id. If the table measures small it is broadcast and
-    the queries stay where they are. Otherwise both sides are shuffled to cells.
+    the queries stay where they are. Otherwise both sides are shuffled to cells. Indexes over anchored rows, such as
+    those of all boosting rounds, share one table of ``vectors`` and store only the other columns.
     """
 
-    rows: DataFrame
+    stored: DataFrame
     row_count: int
     slot_count: int
     width: int
     views: list[FeatureView]
     metric: Metric
+    vectors: DataFrame | None = None
 
-    def _stored(self) -> "NeighborIndex":
+    @property
+    def rows(self) -> DataFrame:
+        return self.stored if self.vectors is None else self.vectors.join(self.stored.hint("shuffle_hash"), "row_id")
+
+    def _written(self) -> "NeighborIndex":
         """Write the rows down. The counts start as upper bounds, and are measured unless those prove small."""
-        self.rows = checkpoint(self.rows)
+        self.stored = checkpoint(self.stored)
         if not self.small:
-            self.row_count, self.slot_count = self.rows.selectExpr("count(*)", "ifnull(sum(size(slots)), 0)").first()
+            self.row_count, self.slot_count = self.stored.selectExpr("count(*)", "ifnull(sum(size(slots)), 0)").first()
         return self
 
     @classmethod
     def build(cls, training: TrainingSet, samples: Sequence[Sample], metric: Metric, standardize: bool):
         slots = ", ".join(_SLOT.format(at, sample.count, sample.weight) for at, sample in enumerate(samples))
+        own = ["features"] if training.vectors is None else []
         rows = training.rows.selectExpr(
-            "row_id", "features", "double(target) AS target", f"filter(array({slots}), s -> s.copies > 0) AS slots"
+            "row_id", *own, "double(target) AS target", f"filter(array({slots}), s -> s.copies > 0) AS slots"
         )
         views, most = training.views(samples, standardize), training.row_count
         metric.check_width(len(views[0].columns))
-        return cls(rows.where("size(slots) > 0"), most, most * len(samples), training.width, views, metric)._stored()
+        sizes = most, most * len(samples), training.width
+        return cls(rows.where("size(slots) > 0"), *sizes, views, metric, training.vectors)._written()
 
     @classmethod
     def combine(cls, indexes: Sequence["NeighborIndex"]) -> "NeighborIndex":
@@ -100,12 +108,12 @@ class NeighborIndex:
         parts = []
         for index, first in zip(indexes, accumulate((len(index.views) for index in indexes), initial=0)):
             renumbered = _SLOT.format(f"s.member + {first}", "s.copies", "s.weight")
-            parts.append(index.rows.withColumn("slots", F.expr(f"transform(slots, s -> {renumbered})")))
-        merged = F.first("features"), F.first("target"), F.flatten(F.collect_list("slots"))
+            parts.append(index.stored.withColumn("slots", F.expr(f"transform(slots, s -> {renumbered})")))
+        merged = *map(F.first, parts[0].columns[1:-1]), F.flatten(F.collect_list("slots"))
         rows = reduce(DataFrame.union, parts).groupBy("row_id").agg(*merged).toDF(*parts[0].columns)
         views = [view for index in indexes for view in index.views]
         most = sum(index.row_count for index in indexes), sum(index.slot_count for index in indexes)
-        return cls(rows, *most, indexes[0].width, views, indexes[0].metric)._stored()
+        return cls(rows, *most, indexes[0].width, views, indexes[0].metric, indexes[-1].vectors)._written()
 
     @property
     def small(self) -> bool:

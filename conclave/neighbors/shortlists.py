@@ -42,4 +42,6 @@ def complete(drawn: DataFrame, index: NeighborIndex, queries: DataFrame, members
     done = answered.groupBy("row_id").agg(F.collect_list("member").alias("_done"))
     asking = queries.select("row_id", "features", members.alias("_open")).join(done, "row_id", "left")
     asking = asking.withColumn("_open", F.coalesce(F.array_except("_open", "_done"), "_open")).where("size(_open) > 0")
+    if asking.drop("features").isEmpty():
+        return listed
     return listed.join(answered, ["row_id", "member"], "semi").unionByName(index.pairs(asking, F.col("_open"), k))

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -142,3 +144,15 @@ def test_boosted_importances(result, binary):
     np.testing.assert_allclose(stack(models["forest"].round_values).sum(axis=0), 1)
     first = brute_force.fit_logistic(binary.x, one_hot(binary.y, [True]), 1 / len(binary.y))
     np.testing.assert_allclose(stack(models["lr"].round_values)[:, 0], np.abs(first[0, :-1]), atol=1e-4)
+
+
+@examines(boosting.boosting_resume)
+def test_a_restarted_validation_gives_each_folds_rounds(result, wide):
+    folds = wide.fitted.row_id % 5
+    assert set(result.fold) == set(folds)
+    for fold, own in result.sort_values("round_no").groupby("fold"):
+        side = replace(wide, fitted=wide.fitted[folds != fold], scored=wide.fitted[folds == fold])
+        errors, alphas, support = boosted_bayes(side)
+        scores = [brute_force.macro_f1(side.truth, side.classes[stage.argmax(axis=1)]) for stage in support]
+        assert own.round_no.tolist() == [*range(1, len(errors) + 1)] and set(own.row_count) == {len(side.truth)}
+        np.testing.assert_allclose(own[["error", "alpha", "macro_f1"]].T, [errors, alphas, scores], atol=1e-9)

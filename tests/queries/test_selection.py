@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conclave.plans.presets import all_presets
+from conclave import Model, compare_models
+from conclave.plans.presets import ROSTER, all_presets
 from conclave.queries import evaluation, selection
 from tests import brute_force
 from tests.support import examines
@@ -127,3 +128,14 @@ def test_importances_of_unlike_models(result, binary):
     np.testing.assert_allclose(shares[list(methods)], 1 / 12)
     sizes = np.abs(brute_force.fit_logistic(binary.x, brute_force.one_hot(binary.y, [True]))[0, :-1])
     np.testing.assert_allclose(shares.LR, sizes / sizes.sum(), atol=1e-3)
+
+
+def test_all_twenty_models_are_ranked_at_their_full_settings(spark, tmp_path, wide):
+    delivered = pd.DataFrame(wide.x).add_prefix("f").assign(label_num=wide.y.astype(int))
+    delivered.to_csv(tmp_path / "train.csv", index=False)
+    ranked = compare_models(spark, f"{tmp_path}/train.csv", f"{tmp_path}/out").toPandas()
+    assert ranked.model.tolist() == list(ROSTER) and ranked.model[ranked.failed].tolist() == ["Adaboost_LR"]
+    commonest = wide.fitted.label.value_counts(normalize=True).max()
+    assert ranked.mean_f1.min() > 2 * commonest / (1 + commonest) / len(wide.classes)
+    assert ranked.index[ranked.is_best].tolist() == [ranked.mean_f1.idxmax()]
+    assert Model.load(f"{tmp_path}/out/best_model").width == 39

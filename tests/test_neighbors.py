@@ -5,12 +5,13 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from conclave import AdaBoost, Bagging, Metric, Model, NearestNeighbors, NearestNeighborsRegressor, Redrawn
+from conclave.functions.distances import LowerBound
 from conclave.inspection.structure import member_draws, member_features
 from conclave.neighbors import cells, index, shortlists
 from conclave.neighbors.block import nearest
 from conclave.neighbors.joins import approximate_knn_join, knn_join, knn_self_join
 from tests import brute_force
-from tests.support import ID_STEP, blobs, frame, in_order, physical_plan, stack
+from tests.support import ID_STEP, blobs, frame, in_order, physical_plan, shuffled_bytes, stack
 
 VALUES = st.sampled_from([0.0, -0.0, 1.0, -1.0, 2.5, 250_000.0, 250_000.5, 1e-9, 1e12])
 
@@ -63,13 +64,55 @@ def test_self_join_through_cells_is_exact_with_a_hot_vector(in_cells, crowded):
     assert_finds(joined, brute_force.neighbors(points, points, 4, exclude_self=True))
 
 
-@pytest.mark.parametrize("metric", [*map(Metric.of, ["chebyshev", "cosine", squared_gap])], ids=lambda m: m.name)
+@pytest.mark.parametrize(
+    "metric", [*map(Metric.of, ["chebyshev", "cosine", "braycurtis", squared_gap])], ids=lambda metric: metric.name
+)
 def test_other_metrics_through_cells(in_cells, crowded, metric):
     points, queries = crowded[0], np.vstack([blobs(40, width=3, seed=1)[0], crowded[0][:3]])
     near, spans = brute_force.neighbors(metric.embed(queries), metric.embed(points), 3, metric.span)
     assert_finds(knn_join(frame(queries), frame(points), 3, metric), (near, metric.distance(spans)))
 
 
+def test_a_lower_bound_saves_visits_and_measurements_and_changes_no_neighbor(spark, in_cells, monkeypatch):
+    points, queries = np.split(np.random.default_rng(0).random((650, 2)), [600])
+    visits, visit = [], cells.visit_blocks
+    monkeypatch.setattr(cells, "visit_blocks", lambda rows, *more: visits.append(rows.count()) or visit(rows, *more))
+
+    def work(bound):
+        measured = spark.sparkContext.accumulator(0)
+
+        def counted_gap(a, b):
+            gaps = np.square(a - b).sum(axis=-1)
+            measured.add(gaps.size)
+            return gaps
+
+        joined = knn_join(frame(queries), frame(points), 3, Metric("own", function=counted_gap, lower_bound=bound))
+        assert_finds(joined, brute_force.neighbors(queries, points, 3, squared_gap))
+        return np.array([visits[-1], measured.value])
+
+    assert np.all(5 * work(LowerBound("manhattan", lambda _, gaps: gaps**2 / 2)) < work(None))
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(arrays(float, (200, 3), elements=VALUES), arrays(float, (4, 3), elements=VALUES))
+def test_filtering_by_the_bray_curtis_bound_is_exact(points, queries):
+    metric = Metric("braycurtis")
+    expected, _ = brute_force.neighbors(queries, points, 4, metric.span)
+    np.testing.assert_array_equal(nearest(queries, points, 4, metric)[1], expected.ravel())
+
+
+def test_boosting_rounds_shuffle_no_features():
+    def per_round(width):
+        points, labels = blobs(1000, width=2, spread=3)
+        rows = frame(np.column_stack([points, 1e-6 * np.random.default_rng(0).random((1000, width))]), labels)
+        learners = (AdaBoost(Redrawn(NearestNeighbors(3, "distance")), rounds=rounds) for rounds in (1, 3))
+        one, three = (shuffled_bytes(lambda: learner.fit(rows)) for learner in learners)
+        return (three - one) / 2
+
+    narrow, wide = per_round(1), per_round(300)
+    assert 0 < wide < 1.2 * narrow and wide < 0.1 * 8 * 300 * 1000
+
+
 def test_a_query_goes_once_to_each_block_and_skips_far_cells():
     pivots = np.arange(0.0, 100, 10)[:, None]
     geometry = cells.Geometry(1, [index.FeatureView.unscaled(1)], Metric(), pivots)
@@ -109,6 +152,8 @@ def test_distances_with_parameters_serve_learners_and_survive_saving(tmp_path):
         ("seuclidean", {"variances": [1, 0]}),
         ("minkowski", {"weights": [1, -1]}),
         ("euclidean", {"weights": [1, 1]}),
+        ("euclidean", {"lower_bound": LowerBound()}),
+        ("own", {"function": squared_gap, "lower_bound": LowerBound("braycurtis")}),
     ],
 )
 def test_unusable_distance_parameters_are_refused(name, parameters):
