@@ -9,8 +9,10 @@ from conclave.ensembles.redrawing import Redrawn
 from conclave.functions.distances import Metric, canberra
 from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor, mean_target
 from conclave.neighbors import joins
+from conclave.neighbors.descent import approximate_knn_graph
 from conclave.operators.metrics import regression_scores
 from conclave.operators.moments import covariance_matrix
+from conclave.operators.validation import is_usable
 from conclave.plans.presets import preset
 from conclave.queries import tables
 
@@ -37,6 +39,18 @@ def knn_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     return joins.as_graph(joins.knn_self_join(tables.plane_points(spark, sf_dir)))
 
 
+def knn_graph_approximate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nearly the five nearest other rows of every usable training row, labelled or not, on standardized features."""
+    rows = tables.as_vectors(tables.read(spark, sf_dir, "train_rows")).where(is_usable("features"))
+    return approximate_knn_graph(rows, standardize=True).edges
+
+
+def knn_braycurtis_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five fitted rows whose counts are most alike by Bray-Curtis dissimilarity, which is no metric."""
+    fitted, scored = tables.counts(spark, sf_dir)
+    return joins.knn_join(scored, fitted, metric="braycurtis")
+
+
 def knn_cosine_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five embeddings that point most nearly the same way as each embedding."""
     return joins.knn_self_join(tables.embeddings(spark, sf_dir), metric="cosine")
