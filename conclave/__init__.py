@@ -6,7 +6,7 @@ from conclave.ensembles.neighbor_boosting import NeighborBoost
 from conclave.ensembles.redrawing import Redrawn
 from conclave.ensembles.stacking import Stacking
 from conclave.errors import ConvergenceWarning, FitError, InvalidData
-from conclave.functions.distances import Metric
+from conclave.functions.distances import LowerBound, Metric
 from conclave.learners.base import Learner, Model
 from conclave.learners.bayes import NaiveBayes
 from conclave.learners.external import External
@@ -14,13 +14,19 @@ from conclave.learners.forest import DecisionTree, RandomForest, RandomForestReg
 from conclave.learners.knn import NearestNeighbors, NearestNeighborsRegressor
 from conclave.learners.logistic import LogisticRegression
 from conclave.learners.svm import SupportVectorMachine
+from conclave.learners.svm_exact import ExactSupportVectorMachine
+from conclave.neighbors.descent import approximate_knn_graph
 from conclave.neighbors.joins import approximate_knn_join, knn_join, knn_self_join
+from conclave.operators.imputation import MeanFiller
 from conclave.operators.metrics import Loss
 from conclave.plans.comparison import choose_and_test, compare_models, compare_raw_files
 from conclave.plans.cross_validation import cross_validate
+from conclave.plans.per_group import GroupModels, train_per_group
 from conclave.plans.presets import preset, roster
 from conclave.plans.regularization import regularization_path
+from conclave.plans.round_validation import RoundValidation
 from conclave.plans.tuning import rank_models, search_settings
+from conclave.plans.workflow import score_workflow, train_workflow
 from conclave.runtime.session import build_session
 
 __all__ = [
@@ -28,12 +34,16 @@ __all__ = [
     "Bagging",
     "ConvergenceWarning",
     "DecisionTree",
+    "ExactSupportVectorMachine",
     "External",
     "FitError",
+    "GroupModels",
     "InvalidData",
     "Learner",
     "LogisticRegression",
     "Loss",
+    "LowerBound",
+    "MeanFiller",
     "Metric",
     "Model",
     "NaiveBayes",
@@ -44,8 +54,10 @@ __all__ = [
     "RandomForestRegressor",
     "RandomSubspace",
     "Redrawn",
+    "RoundValidation",
     "Stacking",
     "SupportVectorMachine",
+    "approximate_knn_graph",
     "approximate_knn_join",
     "build_session",
     "choose_and_test",
@@ -58,5 +70,8 @@ __all__ = [
     "rank_models",
     "regularization_path",
     "roster",
+    "score_workflow",
     "search_settings",
+    "train_per_group",
+    "train_workflow",
 ]

@@ -6,19 +6,23 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from conclave.errors import InvalidData
 from conclave.inspection.structure import summary
 from conclave.learners.base import Model
-from conclave.operators.validation import FEATURE_COUNT, assemble
-from conclave.plans import presets
+from conclave.operators.splits import with_folds
+from conclave.operators.validation import FEATURE_COUNT, assemble, find_features
+from conclave.plans import per_group, presets, workflow
 from conclave.plans.comparison import compare_models, compare_raw_files
 from conclave.plans.deployment import score_to_table, train_from_csv
-from conclave.plans.loading import load_csv_lines
+from conclave.plans.loading import load_annotated_csv, load_csv_lines
+from conclave.plans.round_validation import RoundValidation
 from conclave.plans.tuning import search_settings
 from conclave.runtime.session import build_session
-from conclave.sources.csv_lines import infer_columns, read_lines
-from conclave.sources.keyed_table import KeyedTable
+from conclave.sources.csv_lines import infer_columns
+from conclave.sources.csv_records import read_records
+from conclave.sources.keyed_table import MANY_BUCKETS, KeyedTable
 from conclave.streaming.feed import FeedJob, read_requests
 from conclave.streaming.monitoring import DailyScores
 from conclave.streaming.scoring import FeedScoring
@@ -38,6 +42,11 @@ OPTIONS = {
     "--folds": {"type": int, "default": 5},
     "--seed": {"type": int, "default": 42},
     "--strict": {"action": "store_true", "help": "fail if any line is unusable"},
+    "--keep": {"type": json.loads, "default": {}, "help": 'with --columns, more to load, such as {"note": "string"}'},
+    "--label": {"default": "label_num", "help": "the column to predict"},
+    "--by": {"required": True, "help": "the column whose values get models of their own"},
+    "--least-rows": {"type": int, "default": 50, "help": "the rows that a group needs for a model of its own"},
+    "--stop-after": {"type": int, "help": "the last round of this run; a later one goes on from there"},
     "--every": {"help": "keep running at this interval, such as '1 minute', rather than stop when caught up"},
 }
 
@@ -67,13 +76,16 @@ def tune(spark: SparkSession, args) -> DataFrame:
 def columns(spark: SparkSession, args) -> DataFrame:
     """Write the column types and roles of raw CSV files to a table, and count the columns of each kind."""
     table = KeyedTable(spark, args.output, ["file_id", "position"])
-    table.upsert(infer_columns(read_lines(spark, args.input), args.feature_count))
+    table.upsert(infer_columns(read_records(spark, args.input), args.feature_count))
     return table.read().groupBy("role", "inferred_type").count().orderBy("role", "inferred_type")
 
 
 def ingest(spark: SparkSession, args) -> DataFrame:
     """Load raw CSV files into a training table, and count the quarantined lines."""
-    loaded = load_csv_lines(read_lines(spark, args.input), args.output, args.feature_count, args.strict)
+    if args.columns:
+        loaded = load_annotated_csv(spark, args.input, args.output, args.columns, args.keep, args.strict)
+    else:
+        loaded = load_csv_lines(read_records(spark, args.input), args.output, args.feature_count, args.strict)
     return loaded.quarantine.read().groupBy("status").count()
 
 
@@ -98,6 +110,40 @@ def score(spark: SparkSession, args) -> DataFrame:
     return score_to_table(args.model, rows, args.output).groupBy("status").count()
 
 
+def validate_rounds(spark: SparkSession, args) -> DataFrame:
+    """Cross-validate a boosted preset round by round on a Parquet table of row_id, features, label."""
+    folded = with_folds(spark.read.parquet(args.input), args.folds, args.seed)
+    scores = RoundValidation(spark, args.output, presets.preset(args.preset)).run(folded, args.stop_after)
+    return scores.groupBy("round_no").agg(F.count("*").alias("folds"), F.avg("macro_f1").alias("mean_f1")).orderBy(1)
+
+
+def train_workflow(spark: SparkSession, args) -> DataFrame:
+    """Fit filling, rescaling and a preset on a wide Parquet table with row_id, and save them as one pipeline."""
+    rows = spark.read.parquet(args.input)
+    features = args.columns or find_features(rows.drop(args.label).columns)
+    stages = [*workflow.fill_and_rescale(features), presets.preset(args.preset)]
+    return summary(workflow.train_workflow(stages, rows, args.output, args.label).stages[-1])
+
+
+def score_workflow(spark: SparkSession, args) -> DataFrame:
+    """Score the raw rows of a Parquet table with a saved pipeline."""
+    return workflow.score_workflow(args.model, spark.read.parquet(args.input), args.output).groupBy().count()
+
+
+def train_groups(spark: SparkSession, args) -> DataFrame:
+    """Fit a preset per value of a column, and once on all rows, on a Parquet table of row_id, features, label."""
+    rows, learner = spark.read.parquet(args.input), presets.preset(args.preset)
+    per_group.train_per_group(rows, args.by, learner, args.output, args.least_rows)
+    return per_group.GroupModels(spark, args.output).groups.selectExpr("count(*) AS models", "sum(fit_count) AS rows")
+
+
+def score_groups(spark: SparkSession, args) -> DataFrame:
+    """Score each row of a Parquet table with the saved model of its group, or else the shared one."""
+    predictions = KeyedTable(spark, args.output, ["row_id"], MANY_BUCKETS)
+    predictions.upsert(per_group.GroupModels(spark, args.model).transform(spark.read.parquet(args.input)))
+    return predictions.read().groupBy("own_model").count()
+
+
 def _follow(job: FeedJob, spark: SparkSession, args) -> None:
     job.start(read_requests(spark, args.input), args.every).awaitTermination()
 
@@ -126,10 +172,15 @@ JOBS = {
     compare_files: "input output --columns --models --folds --seed",
     tune: "input output --preset --grid --score --folds --seed",
     columns: "input output --feature-count",
-    ingest: "input output --feature-count --strict",
+    ingest: "input output --feature-count --columns --keep --strict",
     train: "input output --preset --feature-count",
     describe: "model",
     score: "model input output --columns",
+    validate_rounds: "input output --preset --folds --seed --stop-after",
+    train_workflow: "input output --preset --columns --label",
+    score_workflow: "model input output",
+    train_groups: "input output --by --preset --least-rows",
+    score_groups: "model input output",
     score_feed: "model input output --every",
     monitor_feed: "model input output --every",
     learn_feed: "input output --feature-count --every",

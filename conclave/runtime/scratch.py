@@ -61,6 +61,12 @@ class Scratch:
             rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def partitioned(self, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``table``, laid out so that a filter on one value of ``key`` reads no other rows."""
+        path = self._path()
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(key).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def bucketed(self, rows: DataFrame, key: str) -> DataFrame:
         """Like ``table``, laid out so that joins on ``key`` leave these rows where they are."""
         conf, name = self.spark.conf, f"scratch_{uuid.uuid4().hex}"

@@ -1,8 +1,11 @@
 import numpy as np
+import pandas as pd
 
 from conclave.queries import neighbors
+from conclave.queries.tables import MEASUREMENTS
 from tests import brute_force
 from tests.support import examines
+from tests.test_descent import recall_of
 
 
 @examines(neighbors.knn_join_approximate)
@@ -41,3 +44,21 @@ def test_distances_with_parameters(result, binary):
         found = result[result.metric == name].sort_values(["query_id", "neighbor_rank"])
         np.testing.assert_array_equal(found.neighbor_id, binary.fitted.row_id.to_numpy()[near].ravel())
         np.testing.assert_allclose(found.distance, gaps.ravel())
+
+
+@examines(neighbors.knn_graph_approximate)
+def test_approximate_graph_has_most_true_edges(result, folder):
+    rows = pd.read_parquet(f"{folder}/train_rows.parquet").set_index("row_id").sort_index()[list(MEASUREMENTS)]
+    rows = rows[np.isfinite(rows).all(axis=1)]
+    assert recall_of(result, rows.index.to_numpy(), *brute_force.standardize(rows.to_numpy()), 5) >= 0.95
+
+
+@examines(neighbors.knn_braycurtis_neighbors)
+def test_bray_curtis_neighbors(result, counts):
+    def dissimilarity(a, b):
+        return np.abs(a - b).sum(axis=1) / np.maximum((a + b).sum(axis=1), 1)
+
+    near, gaps = brute_force.neighbors(counts.new, counts.x, 5, dissimilarity)
+    found = result.sort_values(["query_id", "neighbor_rank"])
+    np.testing.assert_array_equal(found.neighbor_id, counts.fitted.row_id.to_numpy()[near].ravel())
+    np.testing.assert_allclose(found.distance, gaps.ravel())
