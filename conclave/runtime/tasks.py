@@ -184,15 +184,15 @@ def merge_by_key(totals: dict, pairs: Iterable[tuple], merge: Callable = operato
 
 def aggregate(
     blocks: RDD,
-    partials: Callable[..., Iterable[tuple[int, np.ndarray]]],
+    partials: Callable[..., Iterable[tuple]],
     result_bytes: int,
-    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = operator.add,
-    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
-) -> dict[int, np.ndarray]:
-    """One model-sized array per key, such as a gradient per model, from the arrays that each block yields.
+    merge: Callable = operator.add,
+    finish: Callable = lambda total: total,
+) -> dict:
+    """One model-sized total per key, such as a gradient per model, from the pairs that ``partials`` yields per block.
 
-    ``result_bytes`` bounds all merged arrays together, and so sets the depth of Spark's tree aggregation. Arrays too
-    large for the driver to take a few sets of are reduced by key, and only the output of ``finish`` is collected.
+    ``result_bytes`` bounds all totals together, and so sets the depth of Spark's tree aggregation. Totals too large for
+    the driver to take a few sets of are reduced by key, and only the output of ``finish`` is collected.
     """
 
     def keyed(partition):
