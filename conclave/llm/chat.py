@@ -10,8 +10,8 @@ marker: ``<|`` is escaped with a backslash between its characters, and where bac
 more is added, which makes the escape reversible.
 
 Input rows are ``conv_id, turn, role, text``. Turns follow their numbers, null last, and then role and text; repeated
-rows are repeated turns. A null role or text is empty, the rows without a ``conv_id`` are one conversation, and an
-empty table gives no rows. No conversation or text is cut short.
+rows are repeated turns. A null role or text is empty, the rows without a ``conv_id`` are one conversation, other
+columns are ignored, and an empty table gives no rows. No conversation or text is cut short.
 """
 
 import hashlib
@@ -23,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,7 +42,6 @@ SEQUENCES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
-        "piece": pa.int64(),
         "n_turns": pa.int64(),
         "formatted": pa.string(),
         "input_ids": pa.list_(pa.int32()),
@@ -67,16 +66,17 @@ AUDITS = pa.schema(
 class ChatFormat:
     """``tokenizer`` is a file of the tokenizers library that decodes without loss, such as a byte-level one.
 
-    The texts of ``learned_roles`` are under the mask, and with ``learn_end`` their end markers too. A conversation
-    continues in a further row every ``part_turns`` turn numbers and after ``piece_chars`` characters. Its rows'
-    ids, one after another, are those of the whole, so one endless conversation is shared among tasks.
+    The texts of ``learned_roles`` are under the mask, and with ``learn_end`` their end markers too.
+
+    A conversation is one row, and so has to fit into one task, unless ``window_chars`` is set. A longer one then goes
+    on in a further row after about so many characters: between two turns, and never between a prompt and the reply
+    to it. Its rows' ids, one after another, are those of the whole, and one endless conversation is shared among tasks.
     """
 
     tokenizer: str = "byte_bpe_50k.json"
     learned_roles: tuple[str, ...] = ("assistant",)
     learn_end: bool = False
-    part_turns: int = 1024
-    piece_chars: int = 1 << 19
+    window_chars: int | None = None
 
 
 def escape(text: str) -> str:
@@ -139,19 +139,42 @@ def _map_rows(rows: DataFrame, function, schema: pa.Schema) -> DataFrame:
     return map_partitions(rows, on_partition, from_arrow_schema(schema))
 
 
-def _pieces(rows: Iterable[dict], limit: int) -> Iterator[list[tuple[str, str]]]:
-    turns, length = [], 0
-    for row in rows:
-        if length >= limit:
-            yield turns
-            turns, length = [], 0
-        turns.append((row["role"], row["text"]))
-        length += sum(map(len, (*turns[-1], *MARKERS)))
-    yield turns
+def _apart(rows: DataFrame, conv_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the conversations that are not listed, and of those that are."""
+    listed = broadcast_if_small(checkpoint(conv_ids.select(F.col("conv_id").alias("listed"))))
+    same = F.col("conv_id").eqNullSafe(F.col("listed"))
+    return rows.join(listed, same, "left_anti"), rows.join(listed, same, "left_semi")
+
+
+def _in_windows(turns: DataFrame, settings: ChatFormat) -> DataFrame:
+    """Add ``part``, the window in which a turn starts or, for a reply, the window in which its prompt does."""
+    size = F.length("role") + F.length("text") + len("".join(MARKERS))
+    learned = F.col("role").isin(*settings.learned_roles)
+    lengths = turns.groupBy("conv_id").agg(F.sum(size).alias("length"))
+    short, long = _apart(turns, lengths.where(F.col("length") > settings.window_chars))
+
+    # The running length is summed in two levels, within and across the tasks of a sort.
+    long = checkpoint(long.orderBy("conv_id", *_turn_order()).withColumn("serial", F.monotonically_increasing_id()))
+    long = long.withColumn("stretch", F.struct("conv_id", F.shiftright("serial", 33).alias("task")))
+    as_prompt = F.when(learned, 0).otherwise(size)
+    across = Window.partitionBy("stretch.conv_id").orderBy("stretch.task")
+    stretches = long.groupBy("stretch").agg(F.sum(size).alias("length"), F.max_by(as_prompt, "serial").alias("last"))
+    earlier = (F.sum("length").over(across) - F.col("length")).alias("earlier")
+    stretches = stretches.select("stretch", earlier, F.lag("last", 1, 0).over(across).alias("prompt"))
+
+    within = Window.partitionBy("stretch").orderBy("serial")
+    prompt = F.when(learned, F.coalesce(F.lag(as_prompt).over(within), "prompt")).otherwise(0)
+    start = F.col("earlier") + F.sum(size).over(within) - size - prompt
+    long = long.join(stretches, "stretch").select(*turns.columns, F.floor(start / settings.window_chars).alias("part"))
+    return long.union(short.withColumn("part", F.lit(0)))
+
+
+def _turn_order() -> list:
+    return [F.asc_nulls_last("turn"), "role", "text"]
 
 
 def format_conversations(turns: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFrame:
-    """``conv_id, part, piece, n_turns, formatted, input_ids, loss_mask``; rows follow ``part`` and ``piece``."""
+    """``conv_id, part, n_turns, formatted, input_ids, loss_mask``. A conversation's windows ascend by ``part``."""
     tokenizer = SpanTokenizer(read_file(settings.tokenizer), MARKERS)
     if unsafe := [token for token in tokenizer.special if escape(token) == token]:
         raise ValueError(f"texts could forge the tokenizer's special tokens {unsafe}")
@@ -159,15 +182,14 @@ def format_conversations(turns: DataFrame, settings: ChatFormat = ChatFormat())
 
     def encode(rows):
         for key, own in groupby(rows, itemgetter("conv_id", "part")):
-            for number, piece in enumerate(_pieces(own, settings.piece_chars)):
-                text, spans = render(piece, settings)
-                ids, token_spans = shared.value.encode(text)
-                yield *key, number, len(piece), text, ids, mask_of(token_spans, spans)
-
-    part = F.coalesce(F.floor(F.col("turn") / settings.part_turns), F.lit(2**63 - 1)).cast("long").alias("part")
-    said = text_of("role").alias("role"), text_of().alias("text")
-    rows = turns.select(F.col("conv_id").cast("long"), part, "turn", *said).repartition("conv_id", "part")
-    rows = rows.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+            said = list(map(itemgetter("role", "text"), own))
+            text, spans = render(said, settings)
+            ids, token_spans = shared.value.encode(text)
+            yield *key, len(said), text, ids, mask_of(token_spans, spans)
+
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", text_of("role").alias("role"), text_of().alias("text"))
+    rows = _in_windows(rows, settings) if settings.window_chars else rows.withColumn("part", F.lit(0))
+    rows = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())
     return _map_rows(rows, encode, SEQUENCES)
 
 
@@ -195,9 +217,7 @@ def audit(sequences: DataFrame, settings: ChatFormat = ChatFormat()) -> DataFram
                 totals += len(turns), len(masked), len(formatted), len(ids), mask.sum()
             yield conv_id, totals[0], said.hexdigest(), totals[1], learned.hexdigest(), *totals[2:]
 
-    rows = sequences.select("conv_id", "part", "piece", "input_ids", "loss_mask")
-    continued = rows.groupBy(F.col("conv_id").alias("continued")).count().where("count > 1").drop("count")
-    continued, same = broadcast_if_small(checkpoint(continued)), F.col("conv_id").eqNullSafe(F.col("continued"))
-    ordered = rows.join(continued, same, "left_semi").repartition("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", "part", "piece")
-    return _map_rows(rows.join(continued, same, "left_anti"), digest, AUDITS).union(_map_rows(ordered, digest, AUDITS))
+    rows = sequences.select("conv_id", "part", "input_ids", "loss_mask")
+    whole, continued = _apart(rows, rows.groupBy("conv_id").count().where("count > 1"))
+    ordered = continued.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(whole, digest, AUDITS).union(_map_rows(ordered, digest, AUDITS))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conclave.llm import (
+    chat,
     clustering,
     decontamination,
     jaccard,
@@ -22,6 +23,8 @@ from conclave.runtime.workspace import new_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 PIECE_MODEL = "piece_bpe_32k.model"
+# Longer than any real dialogue. The window only keeps a runaway conversation from filling one task.
+CHAT_FORMAT = chat.ChatFormat(window_chars=1 << 21)
 SITES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 

@@ -8,6 +8,7 @@ from conclave.llm import chat
 from conclave.llm.vocabulary import load_tokenizer, read_file
 from conclave.runtime.workspace import small_table
 from tests.llm.samples import by_id, prose, with_clashing_columns
+from tests.support import session_settings
 
 # All turns are made up for the test.
 TURNS = [
@@ -57,8 +58,9 @@ def test_the_mask_marks_the_tokens_that_overlap_a_span(cuts, ends):
 
 
 def test_exactly_the_assistants_texts_are_under_the_mask():
-    settings = chat.ChatFormat(part_turns=64, piece_chars=2000)
-    sequences = chat.format_conversations(conversations(TURNS), settings)
+    settings = chat.ChatFormat(window_chars=700)
+    with session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sequences = chat.format_conversations(conversations(TURNS), settings)
     found = by_id(chat.audit(sequences, settings), "conv_id")
     assert found.keys() == {row[0] for row in TURNS}
     for conv_id, row in found.items():
@@ -69,9 +71,20 @@ def test_exactly_the_assistants_texts_are_under_the_mask():
         assert row["loss_sha256"] == sha256(learned.encode()).hexdigest()
         assert row["formatted_chars"] == len(chat.render(turns, settings)[0])
 
-    rows = sequences.where("conv_id = 5").orderBy("part", "piece").collect()
+    rows = sequences.where("conv_id = 5").orderBy("part").collect()
     whole = load_tokenizer(read_file(settings.tokenizer), chat.MARKERS).encode(chat.render(said(5), settings)[0])
     assert len(rows) > 10 and [token for row in rows for token in row.input_ids] == whole.ids
+    assert {(chat.parse(row.formatted)[0][0], row.n_turns % 2) for row in rows} == {("user", 0)}
+    assert max(len(row.formatted) for row in rows) < 1.4 * settings.window_chars
+
+
+@pytest.mark.parametrize("window_chars", [None, 1000])
+def test_a_conversation_is_one_row_however_its_turns_are_numbered(window_chars):
+    numberings = [(1023, 1024), (0, None), (-1, 0), (-(2**62), 2**62)]
+    turns = [("user", "Why?"), ("assistant", "Because.")]
+    rows = [(at, number, *turn) for at, numbers in enumerate(numberings) for number, turn in zip(numbers, turns)]
+    found = chat.format_conversations(conversations(rows), chat.ChatFormat(window_chars=window_chars))
+    assert [chat.parse(row["formatted"]) for row in by_id(found, "conv_id").values()] == [turns] * len(numberings)
 
 
 def test_the_end_marker_can_be_learned():
