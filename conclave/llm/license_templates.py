@@ -37,7 +37,8 @@ FAMILIES = {name: family for name, (family, *_) in LICENSES.items()} | {RESERVED
 
 # The ways in which a line declares a licence, by name and by identifier.
 NAMED = ("{}", "Licensed under the {}", "Released under the {}", "Distributed under the terms of the {}")
-IDENTIFIED = ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}")
+SPDX_FORM = "SPDX-License-Identifier: {}"
+IDENTIFIED = (SPDX_FORM, "License: {}", "Licensed under {}")
 
 # The standard notices and texts, as their stewards publish them.
 _GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU

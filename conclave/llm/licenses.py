@@ -8,23 +8,36 @@ One rare word can carry a cosine: the German "mit" is near "MIT License". So a n
 template's terms, unless it is *declared* to be about licensing, by its wording or by being a whole licence file.
 Only text that the templates' own words prove unable to match is left unscored.
 
-Files are rows of ``doc_id, path, text``. A null text has no notice, and a null path neither gives nor inherits a
-licence. Rows without an id or with a repeated one follow ``one_row_per_id``. Ties go to the licence, and then the
-path, that sorts last. An empty table gives no rows.
+A file that claims a licence of its own never inherits one: if the claim matches no template, it is ``NOASSERTION``.
+Each identifier of an SPDX expression is scored by itself and has to match exactly, and the strictest one decides.
+
+Files are rows of ``doc_id, path, text``; other columns are ignored. A null text has no notice, and a null path neither
+gives nor inherits a licence. Rows without an id or with a repeated one follow ``one_row_per_id``. Ties go to the
+licence, and then the path, that sorts last. An empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.llm.corpus import one_row_per_id, texts
-from conclave.llm.license_templates import RESERVED, standard_templates
+from conclave.llm.license_templates import RESERVED, SPDX_FORM, standard_templates
 from conclave.runtime.joins import broadcast_if_small
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.workspace import small_table
 
 UNKNOWN = "NOASSERTION"
 CUE = r"(?i)licen[cs]|rights reserved|permission|redistribut|public domain"
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_]([\w-]|\.(?=\d))*+)?(\.(txt|md|rst|lesser|lib))?$"
+CLAIM = (
+    r"(?m)(?i:licen[cs]ed\s+under|under\s+the\s+terms\s+of|^\W{0,9}licen[cs]e\s*:)"
+    r"|(?i:(?:released|distributed|published|available)\s+under\s+(?:the\s+|an?\s+)?)(?:\p{Lu}|.{0,60}(?i:licen[cs]e))"
+)
+IDENTIFIER = r"[A-Za-z0-9][\w.+:-]*+"
+SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t(]*+({IDENTIFIER}(?:[ \t)]++(?:AND|OR|WITH)[ \t(]++{IDENTIFIER})*+)"
+# What an expression holds besides licences: its operators, exceptions, and leave to take later versions.
+SPDX_QUALIFIER = rf"(?i)\sWITH[\s(]++{IDENTIFIER}|(?<=[\s)])(?:AND|OR)(?=[\s(])|-only\b|-or-later\b"
+# From the laxest to the strictest. An unknown family counts as stricter still.
+STRICTNESS = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted")
 SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
 # A line without letters or digits, such as a bare comment mark, also ends a paragraph.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -71,10 +84,17 @@ def _unavoidable_words(terms: DataFrame, files: DataFrame) -> list[str]:
 
 
 def _notices(files: DataFrame, unavoidable: list[str], cue: str) -> DataFrame:
-    """``doc_id, text, declared, notice`` for all that could match, where ``notice`` is the digest of the two before."""
+    """``doc_id, text, declared`` and their digest ``notice`` for all that could match or that ``claims`` a licence.
+
+    ``tagged`` marks the identifiers of SPDX expressions.
+    """
 
     def could_match(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(unavoidable)) | text.rlike(cue)
+        return F.exists(_words(text), lambda word: word.isin(*unavoidable, "under")) | text.rlike(cue)
+
+    def notice(text: Column, declared: Column | bool, claims: Column | bool, tagged: bool = False) -> Column:
+        flags = {"declared": declared, "claims": claims, "tagged": tagged}
+        return F.struct(text.alias("text"), *(F.lit(flag).alias(name) for name, flag in flags.items()))
 
     is_license_file, text = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)), F.col("text")
     bare = F.array(F.regexp_replace("text", COPYRIGHT, ""))
@@ -82,9 +102,12 @@ def _notices(files: DataFrame, unavoidable: list[str], cue: str) -> DataFrame:
     blocks = F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0)
     parts = F.array_distinct(F.concat(F.split("text", SENTENCE_END), F.split("text", PARAGRAPH_END), blocks))
     parts = F.filter(parts, could_match)
-    parts = F.transform(parts, lambda part: F.struct(part.alias("text"), part.rlike(cue).alias("declared")))
-    whole = F.when(is_license_file, F.array(F.struct(text, F.lit(True).alias("declared")))).otherwise(F.array())
-    notices = hopeful.select("doc_id", F.inline(F.concat(parts, whole)))
+    parts = F.transform(parts, lambda part: notice(part, part.rlike(cue), part.rlike(CLAIM)))
+    whole = F.when(is_license_file, F.array(notice(text, True, False))).otherwise(F.array())
+    expressions = F.regexp_replace(F.array_join(F.regexp_extract_all("text", F.lit(SPDX_TAG)), " "), SPDX_QUALIFIER, "")
+    names = F.array_distinct(F.regexp_extract_all(expressions, F.lit(IDENTIFIER), 0))
+    tags = F.transform(names, lambda name: notice(F.concat(F.lit(SPDX_FORM.format("")), name), True, True, True))
+    notices = hopeful.select("doc_id", F.inline(F.concat(parts, whole, tags)))
     return notices.withColumn("notice", F.unhex(F.md5(F.concat(F.col("declared").cast("string"), text))))
 
 
@@ -104,7 +127,10 @@ def match_notices(notices: DataFrame, terms: DataFrame, min_cosine: float, scrat
     index = scratch.table(index.selectExpr("term", "license", "family", "form", "size", "weight / norm AS unit"))
 
     # Partitioned by notice, the terms of a notice are counted, joined and summed without another shuffle.
-    vectors = _term_counts(notices.repartition("notice"), "notice", "declared")
+    # The count keeps Spark from merging partitions by their size before the terms multiply it.
+    spark = notices.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    vectors = _term_counts(notices.repartition(tasks, "notice"), "notice", "declared")
     vectors = vectors.join(broadcast_if_small(idf, F.octet_length("term")), "term", "left")
     weight = (F.col("tf") * F.coalesce("idf", F.log1p(licenses))).alias("weight")
     vectors = vectors.groupBy("notice", "declared").agg(
@@ -125,6 +151,17 @@ def match_notices(notices: DataFrame, terms: DataFrame, min_cosine: float, scrat
     return scores.where(F.col("cosine") >= min_cosine).groupBy("notice").agg(best).select("notice", "best.*")
 
 
+def _own_licenses(notices: DataFrame, matches: DataFrame) -> DataFrame:
+    """``doc_id`` and ``own``, the deciding one of the file's notices. Its ``license`` is null if it matched nothing."""
+    near_miss = F.col("tagged") & (F.col("cosine") < 1)
+    found = notices.drop("text").join(matches, "notice", "left").where(F.isnotnull("license") | F.col("claims"))
+    found = found.withColumns({name: F.when(~near_miss, F.col(name)) for name in ("license", "family", "cosine")})
+    strictness = F.nullif(F.array_position(F.lit(list(STRICTNESS)), F.col("family")), F.lit(0))
+    by_tag = F.when(F.col("tagged"), F.coalesce(strictness, F.lit(len(STRICTNESS) + 1))).alias("by_tag")
+    ranked = F.struct(by_tag, (F.col("license") != RESERVED).alias("grants"), "evidence", "license", "family", "cosine")
+    return found.groupBy("doc_id").agg(F.max(ranked).alias("own"))
+
+
 def _directory(path: Column) -> Column:
     """The names of the directories on the way to a file. Empty names and single dots are no directories."""
     names = F.split(path, "/")
@@ -148,9 +185,9 @@ def scan_licenses(
     """Per file ``doc_id, path, license, family, origin, source_path, cosine``.
 
     ``origin`` is ``notice``, ``inherited`` or ``none``, and ``source_path`` names the file that decided. Of a file's
-    notices a grant outranks "all rights reserved", and then the one with the most evidence wins. Files without a
-    recognised licence get ``NOASSERTION``. ``templates`` has ``license, family, text``, and ``cue`` is the pattern
-    of wording that lets a notice match with less than half of a template's terms.
+    notices an SPDX tag outranks prose, a grant outranks "all rights reserved", and then the one with the most evidence
+    wins. Files without a recognised licence get ``NOASSERTION``. ``templates`` has ``license, family, text``, and
+    ``cue`` is the pattern of wording that lets a notice match with less than half of a template's terms.
     """
     if templates is None:
         templates = small_table("license string, family string, text string", standard_templates())
@@ -158,10 +195,8 @@ def scan_licenses(
     with Scratch(files.sparkSession, "licenses") as scratch:
         terms = scratch.table(_template_terms(templates))
         notices = scratch.table(_notices(files, _unavoidable_words(terms, files), cue))
-        distinct = notices.drop("doc_id").distinct()
-        matches = scratch.table(match_notices(distinct, terms, min_cosine, scratch))
-        ranked = F.struct((F.col("license") != RESERVED).alias("grants"), "evidence", "license", "family", "cosine")
-        own = notices.drop("text").join(matches, "notice").groupBy("doc_id").agg(F.max(ranked).alias("own"))
+        distinct = notices.select("notice", "text", "declared").distinct()
+        own = _own_licenses(notices, scratch.table(match_notices(distinct, terms, min_cosine, scratch)))
         directory = F.array_join(F.array_prepend(_directory(F.col("path")), ""), "/").alias("directory")
         files = scratch.table(files.select("doc_id", "path", directory).join(own, "doc_id", "left"))
 

@@ -3,6 +3,7 @@ import re
 import textwrap
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from conclave.llm import licenses
@@ -36,7 +37,22 @@ FILES = [
     ("b/page.txt", HOLDER, RESERVED, "b/page.txt"),
     (None, "Released under the MIT License.", "MIT", None),
     (None, CODE, UNKNOWN, None),
+    ("g/COPYING-GPL-3.0-only.txt", TEXTS["GPL-3.0"], "GPL-3.0", "g/COPYING-GPL-3.0-only.txt"),
+    ("g/src/license_check.py", CODE, "GPL-3.0", "g/COPYING-GPL-3.0-only.txt"),
+    ("g/src/x.c", CODE, "GPL-3.0", "g/COPYING-GPL-3.0-only.txt"),
+    ("a/story.txt", "The steam was released under pressure.", "MIT", "a/LICENSE"),
 ]
+EXPRESSIONS = {
+    "GPL-2.0 WITH Linux-syscall-note": "GPL-2.0",
+    "MIT AND GPL-3.0": "GPL-3.0",
+    "(Apache-2.0 OR (LGPL-2.1-or-later AND MIT))": "LGPL-2.1",
+    "GPL-3.0+ see the file COPYING": "GPL-3.0",
+    **dict.fromkeys(["LGPL-2.0-or-later", "SSPL-1.0", "BUSL-1.1", "CC-BY-NC-3.0", "BSD-4-Clause"], UNKNOWN),
+    "MIT AND SSPL-1.0": UNKNOWN,
+}
+HEADERS = {f"SPDX-License-Identifier: {expression}": name for expression, name in EXPRESSIONS.items()}
+HEADERS |= dict.fromkeys(["Licensed under the GPL", "Released under the EUPL", "License: Proprietary"], UNKNOWN)
+FILES += [(f"a/{at}.c", f"/* {text} */{CODE}", name, f"a/{at}.c") for at, (text, name) in enumerate(HEADERS.items())]
 
 
 def files(rows):
@@ -55,7 +71,7 @@ def test_own_notices_come_before_the_nearest_licence_file(found):
     assert found[1]["family"] == "permissive"
 
 
-def test_the_cosine_is_that_of_the_tf_idf_vectors(found):
+def test_matches_equal_those_of_scoring_every_notice_against_every_template():
     def terms(text):
         words = re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower())
         return Counter([*words, *zip(words, words[1:])])
@@ -68,9 +84,24 @@ def test_the_cosine_is_that_of_the_tf_idf_vectors(found):
         vector = {term: (1 + math.log(count)) * rarity[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*vector.values()) for term, weight in vector.items()}
 
-    notice = unit(SENTENCE)
-    cosines = (sum(weight * notice.get(term, 0) for term, weight in unit(text).items()) for _, text in templates)
-    assert found[14]["cosine"] == pytest.approx(max(cosines))
+    def garbled(text):
+        words = re.findall(r"[\w.]+", text.lower())
+        return " ".join(random.choice([word, "also", ""], p=[0.7, 0.1, 0.2]) for word in words)
+
+    random, vectors = np.random.default_rng(0), [(name, unit(text)) for name, text in templates]
+    notices = [garbled(text) for _, text in templates * 2]
+    found = by_id(licenses.scan_licenses(files([(at, f"{at}.c", text) for at, text in enumerate(notices)])))
+    for at, text in enumerate(notices):
+        notice, declared = unit(text), re.search(licenses.CUE, text)
+        scores = [
+            (sum(weight * vector.get(term, 0) for term, weight in notice.items()), name)
+            for name, vector in vectors
+            if declared or 2 * len(vector.keys() & notice.keys()) >= len(vector)
+        ]
+        best = max([cosine for cosine, _ in scores if cosine >= 0.6], default=None)
+        assert found[at]["cosine"] == pytest.approx(best)
+        assert found[at]["license"] in ([name for cosine, name in scores if cosine == pytest.approx(best)] or [UNKNOWN])
+    assert 100 < sum(row["license"] == UNKNOWN for row in found.values()) < len(notices) - 100
 
 
 def test_a_licence_file_at_the_top_and_own_templates():
