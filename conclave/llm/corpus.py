@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conclave.runtime.joins import broadcast_if_small
-from conclave.runtime.tasks import aggregate_batches
+from conclave.runtime.tasks import map_partitions, record_batch
 from conclave.runtime.workspace import checkpoint, fresh_name, spread
 
-COLLECT_BYTES = 16 << 20
-
 
 def text_of(column: str | Column = "text") -> Column:
     """The text as operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
@@ -26,15 +24,14 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def total(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of an array of fixed shape over all batches. Each task sends one array."""
-    totals = aggregate_batches(
-        rows,
-        lambda batch: [(0, partial(batch))],
-        partitions=max(1, rows.rdd.getNumPartitions()),
-        result_bytes=8 * int(np.prod(shape)),
-        collect_bytes=COLLECT_BYTES,
-    )
-    return totals.get(0, np.zeros(shape))
+    """The sum of an array of fixed shape over all batches. Each task sends the cells that it has anything in."""
+
+    def within_task(batches):
+        summed = np.ravel(sum(map(partial, batches))).astype(np.float64)
+        yield record_batch(cell=np.flatnonzero(summed), value=summed[summed != 0])
+
+    found = map_partitions(rows, within_task, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    return np.bincount(found["cell"].to_numpy(), found.column(1).to_numpy(), np.prod(shape)).reshape(shape)
 
 
 def _by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -9,13 +9,15 @@
    function words alone never convict. A looser match does where the item's answer stands nearby.
 5. A long unbroken run of an item's words convicts wherever in the item it lies. Runs are looked up by their hashes,
    so finding them depends neither on the latent space nor on where the item was cut into passages.
+6. An item of under ``LEAST_WORDS`` words is looked up whole in the same way (see ``Search``).
 
-Case and punctuation are ignored. No text is shuffled. The benchmark is searched in *shelves* of a bounded number of
-passages, each with a space of its own, which bounds the broadcast and keeps the rank adequate for any benchmark.
+Case and punctuation are ignored, and scripts without spaces are cut into characters or syllables. No text is shuffled.
+The benchmark is divided into *shelves* of a bounded number of passages, each with a space of its own, which keeps the
+rank adequate for any benchmark. One scan of the corpus searches as many shelves as a measured broadcast holds.
 
-Null and empty texts match nothing. Each row is searched by itself; rows without an id cannot be reported and are
-ignored, and rows that share an id share their findings. Items without an id or with under ``LEAST_WORDS`` words are
-ignored, since chance repeats them. An empty benchmark finds nothing, and an empty corpus gives no rows.
+Null and empty texts match nothing. Each row is searched by itself and has to fit into one task, and other columns are
+ignored. Rows that share an id share their findings. Rows and items without an id cannot be reported and are not
+searched. An empty benchmark finds nothing, and an empty corpus gives no rows.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conclave.llm.corpus import text_of, texts, without_ids
@@ -47,12 +49,13 @@ from conclave.runtime.tasks import map_batches, map_partitions, matrix, record_b
 from conclave.runtime.workspace import small_table
 
 LEAST_WORDS = 5
+LEAST_PHRASE_WORDS = 3
 CLOSING_WORDS = 5
 ANSWER_DISTANCE = 3 * PASSAGE_WORDS
 ROWS_AT_ONCE = 512
 CANDIDATES_AT_ONCE = 2048
 
-_MATCHES = "doc_id long, item_id long, passage int, cosine double, overlap double, answer_found boolean"
+_MATCHES = "doc_id long, item_id long, passage int, cosine double, overlap double, answer_found boolean, route string"
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,10 @@ class Search:
     that does next to the answer. Without the answer, ``common_words`` words must recur, or all of a shorter passage.
     An unbroken run of ``run_words`` words is enough whatever its share, if its distinct words weigh ``run_weight``
     times as much as that many average words of its passage. Those weights are squared, as in a cosine.
+
+    An item of three or four words convicts wherever it stands whole, if the rarity of its words adds up to
+    ``phrase_bits``. Chance repeats any shorter or commoner one, so that convicts only a text which says nothing else.
+    ``scan_bytes`` bounds the shelves that are broadcast for one scan.
     """
 
     rank: int = 192
@@ -75,6 +82,8 @@ class Search:
     seed: int = 0
     run_words: int = 13
     run_weight: float = 0.5
+    phrase_bits: float = 16.0
+    scan_bytes: int = 256 << 20
 
 
 def _passages(benchmark: DataFrame, run_words: int) -> DataFrame:
@@ -93,10 +102,10 @@ def _passages(benchmark: DataFrame, run_words: int) -> DataFrame:
 
     def cut(batch: pa.RecordBatch):
         for item, words, answer in zip(batch["item_id"].to_numpy(), each(batch["text"]), each(batch["answer"])):
-            if len(words) >= LEAST_WORDS:
+            if len(words):
                 cuts = bounds([len(part) for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS))])
                 cuts = np.union1d(cuts, (cuts[:-1] + cuts[1:]) // 2)
-                parts, more = list(zip(cuts, cuts[2:])), run_words - 1
+                parts, more = list(zip(cuts, cuts[2:])) or [(0, 1)], run_words - 1
                 answer = answer[-PASSAGE_WORDS:] if len(answer) else words[2 * CLOSING_WORDS :][-CLOSING_WORDS:]
                 yield record_batch(
                     item_id=np.full(len(parts), item),
@@ -126,16 +135,38 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return ngram_hashes(words.ravel(), np.array([words.size]), length)[length - 1 :]
 
 
-def _weighty_runs(words: np.ndarray, reach: np.ndarray, weights: np.ndarray, search: Search) -> tuple[np.ndarray, ...]:
-    """The sorted hashes of the runs that convict, and the passages in which they start."""
-    runs = sliding_window_view(reach, search.run_words, axis=1)
+class Runs(NamedTuple):
+    """The sorted hashes of runs of one length, and the benchmark passages in which they start."""
+
+    length: int
+    hashes: np.ndarray
+    passages: np.ndarray
+
+    @classmethod
+    def of(cls, reach: np.ndarray, passages: np.ndarray, starts: np.ndarray | int, length: int) -> "Runs":
+        hashes = _run_hashes(reach, length)[passages * reach.shape[1] + starts]
+        order = np.argsort(hashes)
+        return cls(length, hashes[order], passages[order])
+
+    def find(self, strides: Strides) -> tuple[np.ndarray, np.ndarray]:
+        """For every occurrence of a run, the row in which it starts and its benchmark passage."""
+        hashes = _run_hashes(strides.words, self.length)
+        firsts = np.searchsorted(self.hashes, hashes)
+        starts = np.flatnonzero(self.hashes.take(firsts, mode="clip") == hashes)
+        counts = np.searchsorted(self.hashes, hashes[starts], "right") - firsts[starts]
+        return np.repeat(starts // STRIDE, counts), self.passages[np.repeat(firsts[starts], counts) + places(counts)]
+
+
+def _convicting_runs(words: np.ndarray, reach: np.ndarray, weights: np.ndarray, search: Search) -> list[Runs]:
+    """The long runs of enough weight, and the short items whole."""
+    runs, lengths = sliding_window_view(reach, search.run_words, axis=1), np.count_nonzero(words, axis=1)
     passages, starts = np.nonzero(runs[:, :, -1])
-    average = weights[terms_of(words)].sum(axis=1) / np.count_nonzero(words, axis=1)
+    average = weights[terms_of(words)].sum(axis=1) / lengths
     weight = weights[distinct_terms(runs[passages, starts])].sum(axis=1)
     weighty = weight >= search.run_weight * search.run_words * average[passages]
-    hashes = _run_hashes(reach, search.run_words)[(passages * reach.shape[1] + starts)[weighty]]
-    order = np.argsort(hashes)
-    return hashes[order], passages[weighty][order]
+    found = [Runs.of(reach, passages[weighty], starts[weighty], search.run_words)]
+    found += [Runs.of(reach, np.flatnonzero(lengths == length), 0, length) for length in range(1, LEAST_WORDS)]
+    return [runs for runs in found if len(runs.hashes)]
 
 
 class Shelf(NamedTuple):
@@ -150,8 +181,7 @@ class Shelf(NamedTuple):
     term_vectors: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
-    run_hashes: np.ndarray
-    passage_of_run: np.ndarray
+    runs: list[Runs]
 
     @classmethod
     def of(cls, passages: DataFrame, weights: np.ndarray, search: Search) -> "Shelf | None":
@@ -177,24 +207,24 @@ class Shelf(NamedTuple):
         norms = np.linalg.norm(weights[terms], axis=1)
         vectors = sum(term_vectors[columns] for columns in column_of_term[terms].T) / norms[:, None]
         named = table["item_id"].to_numpy(), table["passage"].to_numpy()
+        # No cosine makes a short item a candidate.
+        norms[np.count_nonzero(words, axis=1) < LEAST_WORDS] = np.inf
         latent = term_vectors, vectors.astype(np.float32), norms.astype(np.float32)
-        runs = _weighty_runs(words, reach, np.square(weights), search)
-        return cls(*named, words, answers, weights, column_of_term, *latent, *runs)
+        runs = _convicting_runs(words, reach, np.square(weights), search)
+        return cls(*named, words, answers, weights, column_of_term, *latent, runs)
 
-    def shared_runs(self, strides: Strides, length: int) -> np.ndarray:
+    @property
+    def nbytes(self) -> int:
+        return sum(getattr(part, "nbytes", 0) for parts in (self, *self.runs) for part in parts)
+
+    def shared_runs(self, strides: Strides) -> np.ndarray:
         """The rows and benchmark passages in which a common run starts, sorted, as ``row * passages + passage``."""
-        if not len(self.run_hashes):
-            return np.zeros(0, np.int64)
-        hashes = _run_hashes(strides.words, length)
-        firsts = np.searchsorted(self.run_hashes, hashes)
-        starts = np.flatnonzero(self.run_hashes.take(firsts, mode="clip") == hashes)
-        counts = np.searchsorted(self.run_hashes, hashes[starts], "right") - firsts[starts]
-        passages = self.passage_of_run[np.repeat(firsts[starts], counts) + places(counts)]
-        return np.unique(np.repeat(starts // STRIDE, counts) * len(self.items) + passages)
+        found = (rows * len(self.items) + passages for rows, passages in (runs.find(strides) for runs in self.runs))
+        return np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
 
     def candidates(self, strides: Strides, share: float, runs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The first rows of document passages, the benchmark passages that they resemble or share one of ``runs``
-        with, the cosines, and whether they share a run.
+        with, the cosines, whether they resemble each other, and whether they share a run.
         """
         terms = distinct_terms(strides.words)
         energy = np.square(self.weights[terms]).sum(axis=1)
@@ -215,10 +245,10 @@ class Shelf(NamedTuple):
             row, passage = np.nonzero(products[near] >= share * self.norms)
             offset = first * len(self.items)
             verbatim = runs[slice(*np.searchsorted(runs, [offset, offset + products.size]))] - offset
-            pairs = np.union1d(near[row] * len(self.items) + passage, verbatim)
+            pairs = np.union1d(similar := near[row] * len(self.items) + passage, verbatim)
             row, passage = np.divmod(pairs, len(self.items))
             cosines = products[row, passage] / np.maximum(own[row], np.linalg.norm(latent[row], axis=1) / kept[passage])
-            yield first + row, passage, cosines, np.isin(pairs, verbatim)
+            yield first + row, passage, cosines, np.isin(pairs, similar), np.isin(pairs, verbatim)
 
     def overlaps(self, strides: Strides, rows: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For candidates, the words of the longest common subsequence, and the lesser of its two shares."""
@@ -238,24 +268,34 @@ class Shelf(NamedTuple):
         fits = (sliding_window_view(regions, PASSAGE_WORDS, axis=1) == answers) | (answers == 0)
         return fits.all(axis=2).any(axis=1) & (answers[:, 0, 0] != 0)
 
-    def matches(self, batch: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
-        strides = Strides.of(batch["text"])
-        runs = self.shared_runs(strides, search.run_words)
+    def beyond_chance(self, strides: Strides, rows: np.ndarray, passages: np.ndarray, least_bits: float) -> np.ndarray:
+        """For candidates, whether the passage is a phrase rare enough, or all that the text says."""
+        words = self.words[passages]
+        lengths = np.count_nonzero(words, axis=1)
+        # An IDF is one more than the logarithm of how many stretches there are to each that has the word.
+        bits = (self.weights[terms_of(words)].sum(axis=1) + lengths * (np.log(STRIDE) - 1)) / np.log(2)
+        said = np.bincount(strides.text_of_row, np.count_nonzero(strides.words, axis=1))[strides.text_of_row[rows]]
+        return (lengths >= LEAST_WORDS) | ((lengths >= LEAST_PHRASE_WORDS) & (bits >= least_bits)) | (lengths == said)
+
+    def matches(self, doc_ids: pa.Array, strides: Strides, search: Search) -> Iterator[pa.RecordBatch]:
+        runs = self.shared_runs(strides)
         found = [np.concatenate(parts) for parts in zip(*self.candidates(strides, search.candidate_cosine, runs))]
         for first in range(0, len(found[0]) if found else 0, CANDIDATES_AT_ONCE):
-            rows, passages, cosines, verbatim = (values[first : first + CANDIDATES_AT_ONCE] for values in found)
+            rows, passages, cosines, similar, verbatim = (own[first : first + CANDIDATES_AT_ONCE] for own in found)
             common, overlaps = self.overlaps(strides, rows, passages)
             enough = np.minimum(search.common_words, np.count_nonzero(self.words[passages], axis=1))
             copied, answered = (overlaps >= search.overlap) & (common >= enough), overlaps >= search.overlap_with_answer
             answered[answered] = self.answered(strides, rows[answered], passages[answered])
+            guilty = (copied | answered | verbatim) & self.beyond_chance(strides, rows, passages, search.phrase_bits)
             yield record_batch(
-                doc_id=batch["doc_id"].take(strides.text_of_row[rows]),
+                doc_id=doc_ids.take(strides.text_of_row[rows]),
                 item_id=self.items[passages],
                 passage=self.numbers[passages],
                 cosine=cosines.astype(np.float64).round(4),
                 overlap=overlaps.astype(np.float64).round(4),
                 answer_found=answered,
-            ).filter(copied | answered | verbatim)
+                route=np.where(similar & (copied | answered), "retrieval", "lookup"),
+            ).filter(guilty)
 
 
 def _around(strides: Strides, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -266,39 +306,58 @@ def _around(strides: Strides, rows: np.ndarray, offsets: np.ndarray) -> np.ndarr
     return strides.words.ravel()[inside] * same_text
 
 
+def _scans(passages: DataFrame, weights: np.ndarray, search: Search) -> Iterator[list[Shelf]]:
+    """The shelves, as many at a time as measure at most ``scan_bytes``, or else one."""
+    count, together = -(-passages.count() // search.shelf_passages), []
+    for number in range(count):
+        own = passages.where(F.pmod(F.xxhash64("item_id", "passage", "words"), F.lit(count)) == number)
+        if shelf := Shelf.of(own, weights, search):
+            if together and sum(one.nbytes for one in (*together, shelf)) > search.scan_bytes:
+                yield together
+                together = []
+            together.append(shelf)
+    if together:
+        yield together
+
+
+def _best() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("overlap", "cosine", "answer_found", "route")]
+
+
 def find_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """A row per document and item in it: ``doc_id, item_id, n_passages, overlap, cosine, answer_found``.
+    """A row per document and item in it: ``doc_id, item_id, n_passages, overlap, cosine, answer_found, route``.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An item without an answer is taken to close
     with it, in its last ``CLOSING_WORDS`` words. ``overlap`` and ``cosine`` are the best of the item's passages.
+    ``route`` is ``retrieval`` if the latent space found a match that was confirmed, and ``lookup`` if only a run did.
     """
     spark, corpus = docs.sparkSession, texts(docs).dropna(subset="doc_id")
     with Scratch(spark, "decontamination") as scratch:
         passages = scratch.table(_passages(benchmark, search.run_words))
-        shelves = -(-passages.count() // search.shelf_passages)
         weights = inverse_frequencies(corpus.select("text").union(benchmark.select(text_of())))
         found = [small_table(_MATCHES, [])]
-        for number in range(shelves):
-            own = passages.where(F.pmod(F.xxhash64("item_id", "passage", "words"), F.lit(shelves)) == number)
-            if shelf := Shelf.of(own, weights, search):
-                shared = spark.sparkContext.broadcast(shelf)
+        for shared in map(spark.sparkContext.broadcast, _scans(passages, weights, search)):
 
-                def scan(batches, shared=shared):
-                    return (rows for batch in slices(batches) for rows in shared.value.matches(batch, search))
+            def scan(batches, shared=shared):
+                for batch in slices(batches):
+                    strides = Strides.of(batch["text"])
+                    for shelf in shared.value:
+                        yield from shelf.matches(batch["doc_id"], strides, search)
 
-                found.append(scratch.table(map_partitions(corpus, scan, _MATCHES)))
-                shared.destroy()
-        best = (F.max(name).alias(name) for name in ("overlap", "cosine", "answer_found"))
+            found.append(scratch.table(map_partitions(corpus, scan, _MATCHES)))
+            shared.destroy()
         pairs = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
-        return scratch.result(pairs.agg(F.count_distinct("passage").alias("n_passages"), *best))
+        return scratch.result(pairs.agg(F.count_distinct("passage").alias("n_passages"), *_best()))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Per row ``doc_id, contaminated, n_items``, and the best ``overlap``, ``cosine`` and ``answer_found``."""
-    best = (F.max(name).alias(name) for name in ("overlap", "cosine", "answer_found"))
-    found = find_matches(docs, benchmark, search).groupBy("doc_id").agg(F.count("*").alias("n_items"), *best)
-    flagged = docs.select("doc_id").join(found, "doc_id", "left")
-    flagged = flagged.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *found.columns[1:])
+    """Per row ``doc_id, contaminated, n_items``, and the best ``overlap``, ``cosine``, ``answer_found`` and ``route``.
+
+    A row without an id is not searched, so whether it is ``contaminated`` is null.
+    """
+    found = find_matches(docs, benchmark, search).groupBy("doc_id").agg(F.count("*").alias("n_items"), *_best())
+    contaminated = F.when(F.isnotnull("doc_id"), F.isnotnull("n_items")).alias("contaminated")
+    flagged = docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", contaminated, *found.columns[1:])
     return flagged.fillna({"n_items": 0, "overlap": 0.0, "cosine": 0.0, "answer_found": False})
 
 

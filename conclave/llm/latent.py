@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from conclave.llm.corpus import total
-from conclave.llm.words import Words, bounds, places, slices
+from conclave.llm.words import Words, bounds, places, raw, slices
 from conclave.runtime.tasks import matrix
 
 STRIDE = 16
@@ -21,6 +21,14 @@ OVERSAMPLING = 10
 LATIN_SIGNS = 0xC2
 PUNCTUATION = 0xE2, 0x80
 
+# Scripts without spaces. A Chinese or Japanese character is a word, and Thai, Lao, Tibetan, Burmese and Khmer are cut
+# after their vowel signs and syllable marks.
+UNSPACED = {
+    r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]": " ",
+    r"[\p{Han}\p{Hiragana}\p{Katakana}]": r" \0 ",
+    r"[\x{0E30}-\x{0E39}\x{0EB0}-\x{0EB9}\x{0F0B}\x{102B}-\x{1032}\x{17B6}-\x{17C5}]": r"\0 ",
+}
+
 
 def _letter_or_digit(data: np.ndarray) -> np.ndarray:
     inside = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
@@ -32,6 +40,10 @@ def _letter_or_digit(data: np.ndarray) -> np.ndarray:
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, never 0, of the runs of letters and digits in lower case, and how many each text has."""
+    data, _ = raw(texts)
+    if np.any((data >= 0xE0) & (data != PUNCTUATION[0])):
+        for pattern, spaced in UNSPACED.items():
+            texts = pc.replace_substring_regex(texts, pattern, spaced)
     words = Words.of(pc.utf8_lower(texts), _letter_or_digit)
     return words.hashes() | np.uint64(1), words.counts
 

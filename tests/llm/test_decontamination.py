@@ -1,11 +1,12 @@
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 
 from conclave.llm import decontamination
-from conclave.llm.latent import PASSAGE_WORDS, randomized_svd
+from conclave.llm.latent import PASSAGE_WORDS, Strides, inverse_frequencies, randomized_svd
 from conclave.runtime.workspace import small_table
 from tests.llm.samples import by_id, documents, odd_texts, prose
 
@@ -38,7 +39,7 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone():
     items = [(item, " ".join(words), None) for item, words in ITEMS.items()] + [(301, " ".join(QUESTION), ANSWER)]
     items += [items[0], (302, None, None), (303, "ka lo", "mi"), (None, clean[5000], None)]
 
-    search = decontamination.Search(shelf_passages=400)
+    search = decontamination.Search(shelf_passages=400, scan_bytes=1)
     found = by_id(decontamination.find_matches(documents(texts | clean), benchmark(items), search))
     assert {doc_id: row["item_id"] for doc_id, row in found.items()} == {doc_id: doc_id % 1000 for doc_id in texts}
     assert all(found[item]["overlap"] == 1 for item in ITEMS)
@@ -61,7 +62,44 @@ def test_a_run_needs_weight_but_no_help_from_the_latent_space():
     texts = {seed: hidden(seed, common) for seed in range(100, 200)} | {0: hidden(3, item[45:58])}
     search = decontamination.Search(rank=1, candidate_cosine=100)
     found = decontamination.find_matches(documents(texts), benchmark([(0, " ".join(item), None)]), search)
-    assert list(by_id(found)) == [0]
+    assert [(row.doc_id, row.route) for row in found.collect()] == [(0, "lookup")]
+
+
+def test_short_items_and_scripts_without_spaces():
+    # Made-up questions in Chinese and Thai.
+    chinese = "小明有十二个苹果，他给了小红五个。后来他又买了三个梨。请问他现在一共有多少个水果？"
+    thai = "สมชายมีมะม่วงสิบสองลูกเขาให้น้องสาวไปห้าลูกแล้วซื้อมาเพิ่มอีกสามลูกตอนนี้เขามีมะม่วงกี่ลูก"
+    items = [chinese, thai, "Define quantum zebra tunnelling.", "Ka lo?", "蜀道难行"]
+    texts = {0: f"今天的作业如下：{chinese}明天交。", 1000: chinese.replace("小红", "妹妹").replace("，", ",")}
+    texts |= {1: f"การบ้านวันนี้{thai}ส่งพรุ่งนี้", 2: hidden(31, ["define", "QUANTUM zebra,", "tunnelling"])}
+    texts |= {3: "ka lo", 4: "人们常说蜀道难行，果然如此。"}
+    clean = {5000 + seed: hidden(seed, ["ka", "lo"]) for seed in range(1, 40)}
+    clean |= {6000: "他现在有一个问题，请问小明买了多少书？", 6001: "วันนี้เขาไปซื้อมะม่วงที่ตลาดกับน้องสาว"}
+    clean |= {6002: hidden(7, ["define", "the", "quantum", "zebra", "tunnelling"])}
+    items = benchmark([(*item, None) for item in enumerate(items)])
+    found = decontamination.find_matches(documents(texts | clean), items)
+    assert {row[:2] for row in found.collect()} == {(doc_id, doc_id % 1000) for doc_id in texts}
+
+
+def test_recall_against_all_pairs_of_passages_and_one_scan_for_ten_shelves(monkeypatch):
+    random, items = np.random.default_rng(0), {item: ITEMS[item] for item in range(60)}
+    altered = ([word if random.random() > at / 400 else "other" for word in items[at % 60]] for at in range(180))
+    texts = {at: hidden(at, words) for at, words in enumerate(altered)}
+    docs, table = documents(texts), benchmark([(item, " ".join(words), None) for item, words in items.items()])
+    passages = decontamination._passages(table, decontamination.Search.run_words)
+    search = decontamination.Search(shelf_passages=passages.count() // 10)
+    scans, scan = [], decontamination.map_partitions
+    monkeypatch.setattr(decontamination, "map_partitions", lambda *arguments: scans.append(1) or scan(*arguments))
+    found = {row[:2] for row in decontamination.find_matches(docs, table, search).collect()}
+
+    shelf = decontamination.Shelf.of(passages, inverse_frequencies(docs.select("text")), search)
+    strides = Strides.of(pa.array(texts.values()))
+    rows, expected = np.flatnonzero(strides.words.any(axis=1)), set()
+    for passage, item in enumerate(shelf.items):
+        common, overlaps = shelf.overlaps(strides, rows, np.full(len(rows), passage))
+        copied = (overlaps >= search.overlap) & (common >= search.common_words)
+        expected |= {(at, item) for at in strides.text_of_row[rows[copied]]}
+    assert len(scans) == 1 and len(expected) > 120 and len(found & expected) >= 0.97 * len(expected)
 
 
 def test_rows_are_flagged_or_dropped_by_id():
@@ -69,7 +107,7 @@ def test_rows_are_flagged_or_dropped_by_id():
     docs = documents([(1, leak), (1, leak), (2, fine), (2, fine), (3, None), (None, leak)])
     items = benchmark([(0, " ".join(ITEMS[0]), None)]).drop("answer")
     flags = decontamination.flag_contaminated(docs, items).orderBy("doc_id").collect()
-    assert [row[:3] for row in flags] == [(None, False, 0), *[(1, True, 1)] * 2, *[(2, False, 0)] * 2, (3, False, 0)]
+    assert [row[:3] for row in flags] == [(None, None, 0), *[(1, True, 1)] * 2, *[(2, False, 0)] * 2, (3, False, 0)]
     assert decontamination.drop_contaminated(docs, items).collect() == docs.collect()[2:5]
 
 
