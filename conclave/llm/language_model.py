@@ -232,7 +232,8 @@ def score_documents(
     - ``score``: the log10 probability under the model, and ``perplexity`` per token.
 
     A null or empty text is the end alone. Rows without an id or with a repeated one follow ``one_row_per_id``; equal
-    texts under different ids all count. Without training rows every score is 0. An empty table gives no rows.
+    texts under different ids all count. Without training rows every score is 0. Other columns are ignored, one text
+    has to fit into one task, and an empty table gives no rows.
     """
     require_choice("order", order, range(1, 5))
     deleted = F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0 if deleted is None else deleted

@@ -144,8 +144,9 @@ def encode(
     character gets its own unknown id. A run of over 255 characters without a cut would make the fold quadratic, so
     the library segments it, whole.
 
-    A null or empty text has no ids. Rows without an id or with a repeated one follow ``one_row_per_id``. An empty
-    table gives no rows. The result reads tables in ``scratch``; without one they stay in the shared folder.
+    A null or empty text has no ids. Rows without an id or with a repeated one follow ``one_row_per_id``. Other
+    columns are ignored, one text has to fit into one task, and an empty table gives no rows. The result reads tables
+    in ``scratch``; without one they stay in the shared folder.
     """
     spark = docs.sparkSession
     content, scratch = broadcast_file(spark, model_file), scratch or Scratch(spark, "pieces")

@@ -5,7 +5,8 @@ one bit per failed rule. A policy is a mask over those bits. Applying one, compa
 contributes then reads a few bytes per document and no text.
 
 Every row is judged by itself: repeated rows and rows without an id each get their verdict, a null text has no words,
-and an empty table gives an empty ledger. The work per text is linear, or n log n where passages repeat.
+and an empty table gives an empty ledger. The work per text is linear, or n log n where passages repeat. Other
+columns are ignored or passed through, whatever their names.
 """
 
 import operator

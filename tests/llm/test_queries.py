@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from conclave.llm import queries, queries_sql
 from conclave.llm.vocabulary import read_file
+from tests.llm.samples import by_id, documents, odd_texts
 from tests.llm.test_clustering import lloyd
 from tests.support import assert_same_rows, examines, run_sql
 
@@ -71,6 +72,28 @@ def test_copied_items_are_flagged_and_only_documents_with_a_run_of_one(table, fo
         assert any(" ".join(item) in text for item in items) <= flagged <= bool(runs(words) & known)
 
 
+def test_secret_digests_equal_those_of_plain_pattern_searches(spark, tmp_path):
+    assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    patterns = [("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
+    # Made-up credentials, and near misses, come about by chance from these scraps.
+    scraps = ["PassWord", "api_key", "toKen", "=", " : ", '"', "AKIA", "Q7" * 5, "0af" * 6, "1234", " ", "é😀", "\n"]
+    random = np.random.default_rng(0)
+    texts = {doc_id: "".join(random.choice(scraps, 60)) for doc_id in range(400)} | odd_texts()
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for doc_id, text in texts.items():
+        spans = sorted(
+            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            for order, (kind, pattern, least) in enumerate(patterns)
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= least
+        )
+        listed = [span[2] for span in spans]
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(found[doc_id]["spans"].split(","))
+    assert all(sum(row[f"n_{kind}"] for row in found.values()) > 50 for kind, *_ in patterns)
+
+
 @examines(queries.embedding_clusters)
 def test_clusters_equal_those_of_comparing_every_vector_with_every_centroid(table, folder):
     given = pq.read_table(f"{folder}/embeddings.parquet", columns=["vec_id", "embedding"]).sort_by("vec_id").to_pydict()
