@@ -1,6 +1,8 @@
 """Building small inputs and comparing tables."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -57,17 +59,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_bytes(action) -> int:
-    """How much an action writes to shuffles, by the totals that the session keeps of its tasks."""
-    context = SparkSession.active().sparkContext._jsc.sc()
+def shuffles_of(column: str, action) -> int:
+    """How many shuffles carry a column, in the first and final plans of all that an action stores or collects."""
+    plans = io.StringIO()
 
-    def so_far() -> int:
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    def explained(run):
+        def run_and_explain(rows, *arguments):
+            result = run(rows, *arguments)
+            with redirect_stdout(plans):
+                rows.explain("formatted")
+            return result
 
-    before = so_far()
-    action()
-    return so_far() - before
+        return run_and_explain
+
+    with pytest.MonkeyPatch.context() as patch:
+        kind = type(SparkSession.active().range(0))
+        for name in "checkpoint", "collect", "toArrow":
+            patch.setattr(kind, name, explained(getattr(kind, name)))
+        action()
+    return len(set(re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: .*plan_id=(\d+)", plans.getvalue())))
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

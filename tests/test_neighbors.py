@@ -11,7 +11,7 @@ from conclave.neighbors import cells, index, shortlists
 from conclave.neighbors.block import nearest
 from conclave.neighbors.joins import approximate_knn_join, knn_join, knn_self_join
 from tests import brute_force
-from tests.support import ID_STEP, blobs, frame, in_order, physical_plan, shuffled_bytes, stack
+from tests.support import ID_STEP, blobs, frame, in_order, physical_plan, shuffles_of, stack
 
 VALUES = st.sampled_from([0.0, -0.0, 1.0, -1.0, 2.5, 250_000.0, 250_000.5, 1e-9, 1e12])
 
@@ -101,16 +101,11 @@ def test_filtering_by_the_bray_curtis_bound_is_exact(points, queries):
     np.testing.assert_array_equal(nearest(queries, points, 4, metric)[1], expected.ravel())
 
 
-def test_boosting_rounds_shuffle_no_features():
-    def per_round(width):
-        points, labels = blobs(1000, width=2, spread=3)
-        rows = frame(np.column_stack([points, 1e-6 * np.random.default_rng(0).random((1000, width))]), labels)
-        learners = (AdaBoost(Redrawn(NearestNeighbors(3, "distance")), rounds=rounds) for rounds in (1, 3))
-        one, three = (shuffled_bytes(lambda: learner.fit(rows)) for learner in learners)
-        return (three - one) / 2
-
-    narrow, wide = per_round(1), per_round(300)
-    assert 0 < wide < 1.2 * narrow and wide < 0.1 * 8 * 300 * 1000
+def test_boosting_lays_the_features_out_once_and_then_shuffles_only_weights():
+    rows, base, models = frame(*blobs(300, spread=3)), Redrawn(NearestNeighbors(3, "distance")), []
+    one, three = (shuffles_of("features", lambda: models.append(AdaBoost(base, count).fit(rows))) for count in (1, 3))
+    assert one == three > 0
+    assert models[1].panel.voter_count == 3 and "features" not in models[1].panel.inner.index.stored.columns
 
 
 def test_a_query_goes_once_to_each_block_and_skips_far_cells():
