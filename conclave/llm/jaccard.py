@@ -13,7 +13,7 @@ Nothing is sampled or capped. Shingles are told apart by hashes: 64 bits in the
 
 Words lie between ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is one shingle; a null
 text or one without words has none and links with nothing. Rows without an id or with a repeated one follow
-``one_row_per_id``. An empty table gives no rows.
+``one_row_per_id``. Other columns are ignored, one text has to fit into one task, and an empty table gives no rows.
 """
 
 from collections.abc import Callable
@@ -174,9 +174,12 @@ class _Join:
         leaders = prefixes.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets"))
         led = prefixes.join(self.store(leaders.where("sets > 1").drop("sets")), "key")
         seats = self.store(led.groupBy("leader", "set_id", "shared").agg(F.collect_list("key").alias("owned")))
+        return self.store(seats.join(self._block_counts(seats), "leader").join(ordered, "set_id"))
+
+    def _block_counts(self, seats: DataFrame) -> DataFrame:
+        """How many ``blocks`` the seats of each ``leader`` fill."""
         load = F.least(F.greatest(F.col("shared") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)), F.lit(1.0))
-        loads = self.store(seats.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks")))
-        return self.store(seats.join(loads, "leader").join(ordered, "set_id"))
+        return self.store(seats.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks")))
 
     def hub_links(self, seats: DataFrame) -> DataFrame:
         """``leader, set_id, hub`` for the sets of a crowded leader that link with its most typical set."""
@@ -186,27 +189,30 @@ class _Join:
         linked = self._suffices(F.size(F.array_intersect("keys", "hub.keys")), F.col("size"), F.col("hub.size"))
         return self.store(crowded.join(hubs, "leader").where(linked).selectExpr("leader", "set_id", "hub.set_id hub"))
 
-    def _tiles(self, crowded: DataFrame, connected: DataFrame | None) -> DataFrame:
-        """Each seat once per pair of blocks that may hold a link. Blocks of connected sets get negative numbers."""
+    def tiles(self, crowded: DataFrame, connected: DataFrame | None) -> DataFrame:
+        """Each seat once per pair of blocks that may hold a link.
+
+        Blocks of connected sets get negative numbers and do not meet each other. The other sets are packed into as few
+        blocks as they fill, so a connected set travels once for each of those, however large its crowd.
+        """
         block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
         if connected is not None:
             crowded = crowded.join(connected, ["leader", "set_id"], "left")
-            block = F.when(F.isnull("hub"), block).otherwise(-1 - block)
+            crowded = crowded.join(self._block_counts(crowded.where("hub IS NULL")).toDF("leader", "loose"), "leader")
+            block = F.when(F.isnull("hub"), F.pmod(F.xxhash64("set_id"), F.col("loose"))).otherwise(-1 - block)
         crowded = crowded.withColumn("block", block)
         limits = self.store(crowded.groupBy("leader", "block").agg(F.min("size"), F.max("shared")))
-        pairs = limits.toDF("leader", "block", "size", "shared").join(
-            limits.toDF("leader", "other", "other_size", "other_shared"), "leader"
-        )
-        possible = self._suffices(F.least("shared", "other_shared"), F.col("size"), F.col("other_size"))
-        pairs = pairs.where(possible & (F.greatest("block", "other") >= 0))
-        pairs = pairs.selectExpr("leader", "block", "least(block, other) AS first", "greatest(block, other) AS second")
+        seconds = limits.toDF("leader", "second", "other_size", "other_shared").where("second >= 0")
+        pairs = limits.toDF("leader", "first", "size", "shared").join(seconds, "leader").where("first <= second")
+        pairs = pairs.where(self._suffices(F.least("shared", "other_shared"), F.col("size"), F.col("other_size")))
+        pairs = pairs.selectExpr("leader", "first", "second", "explode(array_distinct(array(first, second))) AS block")
         return crowded.join(pairs, ["leader", "block"])
 
     def walk(self, seats: DataFrame, report: Callable, schema: str, connected: DataFrame | None = None) -> DataFrame:
         """Run the tries and store what ``report`` makes of each task's links. ``connected`` sets need not meet."""
         threshold, columns = self.threshold, ["leader", "first", "second", "block", "set_id", "size", "copies"]
         alone = seats.where("blocks = 1").withColumns(dict.fromkeys(["first", "second", "block"], F.lit(0)))
-        tiles = [alone, self._tiles(seats.where("blocks > 1"), connected)]
+        tiles = [alone, self.tiles(seats.where("blocks > 1"), connected)]
         tiles = DataFrame.union(*(part.select(*columns, "keys", "owned") for part in tiles))
         return self.store(map_groups(tiles, columns[:3], lambda t: report(t, _linked_rows(t, threshold)), schema))
 

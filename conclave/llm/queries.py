@@ -75,8 +75,8 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents that share nine tenths of their three-word shingles, and count each one's links."""
-    return jaccard.near_duplicate_groups(read(spark, sf_dir, "documents"), width=3, threshold=0.9, count_links=True)
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return jaccard.near_duplicate_groups(read(spark, sf_dir, "documents"), width=3, threshold=0.9)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

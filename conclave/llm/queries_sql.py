@@ -63,8 +63,7 @@ links AS (
     WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)),
 reached(doc_id, root) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT other_id, root FROM reached JOIN links USING (doc_id))
-SELECT doc_id, n_shingles, min(root) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, min(root) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
 
 SECRET_COUNTS = f"""

@@ -94,6 +94,23 @@ def test_pairs_and_members_hold_every_link():
     assert sorted(map(tuple, pairs.collect())) == sorted(expected)
 
 
+def test_the_sets_sent_to_tries_grow_in_proportion_to_a_crowd(spark, monkeypatch):
+    """Two crowds of near copies, one four times the other, with a few members that stray too far for the hub."""
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
+    texts = {}
+    for first, size in (0, 200), (1000, 800):
+        base = prose(first, 200)
+        texts |= {first + at: " ".join([*base, f"own{at}"]) for at in range(size)}
+        texts |= {first + size + at: " ".join([*base, *prose(first + at + 1, 22)]) for at in range(6)}
+    with Scratch(spark, "test") as scratch:
+        join = jaccard._Join(documents(texts), 3, 0.9, scratch)
+        seats = join.seats()
+        sent = join.tiles(seats, join.hub_links(seats))
+        small, large = sent.selectExpr("count_if(set_id < 1000)", "count_if(set_id >= 1000)").first()
+        assert seats.count() >= len(texts) and small <= 206 and large <= 806
+        assert join.tiles(seats, None).count() > 30 * len(texts)
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = np.random.default_rng(0).permutation(40).tolist()
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 130)), (7, 7), (500, 100)]
