@@ -124,6 +124,11 @@ class NearestNeighbors(Learner):
             require_choice("weighting", self.weighting, ("uniform", "distance", "guarded"))
         Metric.of(self.metric)
 
+    @property
+    def search_key(self) -> tuple:
+        """Equal for learners that differ only in how many of the same neighbours vote, and how."""
+        return type(self), Metric.of(self.metric), self.standardize, self.weight_col
+
     def fit_samples(self, training: TrainingSet, samples: Sequence[Sample]) -> NeighborPanel:
         index = NeighborIndex.build(training, samples, Metric.of(self.metric), self.standardize)
         return NeighborPanel(index, self.k, self.weighting, self.ties, training.class_count)

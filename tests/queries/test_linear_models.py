@@ -116,6 +116,14 @@ def test_sigmoid_machine_agrees_with_the_exact_one_on_the_whole_kernel(result, b
     assert binary.accuracy(result.prediction) >= binary.accuracy(towards @ signed + intercept > 0) - noise
 
 
+@examines(svm.svm_exact_classify)
+def test_exact_machine(result, binary):
+    x, new = standardize(binary.x, binary.new)
+    ((_, _, expected),) = brute_force.svm_margins("rbf", x, binary.y, new)
+    np.testing.assert_allclose(result.decision, expected, atol=0.01)
+    assert result.prediction.equals(result.decision > 0) and 0 < result.support_count[0] < len(x)
+
+
 @examines(svm.svm_probability)
 def test_calibrated_probabilities(result, wide):
     truth = one_hot(wide.truth, wide.classes)
