@@ -1,5 +1,7 @@
 """Training a model from raw files and, as a separate job, scoring new rows with the saved model."""
 
+from collections.abc import Sequence
+
 from pyspark import ml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +41,15 @@ def train_from_csv(
     return f"{output}/model"
 
 
-def score_or_reject(model: Model, rows: DataFrame, key: str = "row_id") -> DataFrame:
+def score_or_reject(model: Model, rows: DataFrame, key: str = "row_id", keep: Sequence[str] = ()) -> DataFrame:
     """Per key: ``status``, which is ``scored`` or ``rejected``, the ``prediction`` and its ``confidence``."""
-    rows = model.with_features(rows).select(F.col(key).alias("row_id"), "features")
+    rows = model.with_features(rows).select(F.col(key).alias("row_id"), *keep, "features")
     usable = is_usable("features", model.width)
     confidence = F.array_max("probabilities") if "probabilities" in model.panel.outputs else F.lit(None)
     scored = model.transform(rows.where(usable)).select(
-        "row_id", F.lit("scored").alias("status"), "prediction", confidence.cast("double").alias("confidence")
+        "row_id", *keep, F.lit("scored").alias("status"), "prediction", confidence.cast("double").alias("confidence")
     )
-    rejected = rows.where(~usable).select("row_id", F.lit("rejected").alias("status"))
+    rejected = rows.where(~usable).select("row_id", *keep, F.lit("rejected").alias("status"))
     return scored.unionByName(rejected, allowMissingColumns=True).withColumnRenamed("row_id", key)
 
 

@@ -22,6 +22,11 @@ def read_requests(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def utc_day(timestamp: str) -> str:
+    """SQL for a timestamp's date. Counting days from the epoch makes it independent of the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
 def labelled_once(requests: DataFrame, width: int) -> DataFrame:
     """The usable labelled requests, each the first time it comes. The state store keeps only their ids."""
     return requests.where(is_usable("features", width)).dropna(subset="label_num").dropDuplicates(["request_id"])

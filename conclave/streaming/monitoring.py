@@ -7,10 +7,7 @@ from conclave.learners.base import Model
 from conclave.operators.metrics import confusion_counts, scores_from_counts
 from conclave.runtime.workspace import cached
 from conclave.sources.keyed_table import KeyedTable
-from conclave.streaming.feed import FeedJob, labelled_once
-
-# Counting days from the epoch makes the date independent of the session's time zone.
-_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(measured_at) / 86400)))"
+from conclave.streaming.feed import FeedJob, labelled_once, utc_day
 
 
 class DailyScores(FeedJob):
@@ -24,7 +21,8 @@ class DailyScores(FeedJob):
 
     def select(self, requests: DataFrame) -> DataFrame:
         counted = labelled_once(requests.dropna(subset="measured_at"), self.model.width)
-        return counted.selectExpr("request_id AS row_id", "features", "label_num AS label", f"{_UTC_DAY} AS day")
+        day = f"{utc_day('measured_at')} AS day"
+        return counted.selectExpr("request_id AS row_id", "features", "label_num AS label", day)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         with cached(batch):

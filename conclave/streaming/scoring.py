@@ -1,29 +1,34 @@
 """Scoring a feed with a saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from conclave.learners.base import Model
 from conclave.operators.validation import is_usable, vector_verdict
 from conclave.plans.deployment import score_or_reject
 from conclave.runtime.workspace import cached
-from conclave.sources.keyed_table import MANY_BUCKETS, KeyedTable
-from conclave.streaming.feed import FeedJob
+from conclave.sources.keyed_table import KeyedTable
+from conclave.streaming.feed import FeedJob, utc_day
+
+DAY_BUCKETS = 4096
 
 
 class FeedScoring(FeedJob):
     """Keeps one row of ``predictions`` per request; ``quarantine`` also holds the rejected ones in full.
 
-    A redelivered request replaces its own row, so this job needs no state.
+    A redelivered request replaces its own row, so this job needs no state. Both tables are laid out by
+    ``received_on``, the UTC day of first receipt, so a batch rewrites only the days that it has requests of.
     """
 
     def __init__(self, spark: SparkSession, model_path: str, output: str):
         super().__init__(output)
         self.model = Model.load(model_path)
-        self.predictions = KeyedTable(spark, f"{output}/predictions", ["request_id"], MANY_BUCKETS)
-        self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["request_id"], MANY_BUCKETS)
+        self.predictions = KeyedTable(spark, f"{output}/predictions", ["request_id"], DAY_BUCKETS, ["received_on"])
+        self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["request_id"], DAY_BUCKETS, ["received_on"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        with cached(batch.dropDuplicates(["request_id"])) as requests:
+        dated = batch.withColumn("received_on", F.expr(utc_day("received_at")))
+        with cached(dated.dropDuplicates(["request_id"])) as requests:
             refused = requests.where(~is_usable("features", self.model.width))
             self.quarantine.upsert(refused.withColumn("reason", vector_verdict("features", self.model.width)), number)
-            self.predictions.upsert(score_or_reject(self.model, requests, "request_id"), number)
+            self.predictions.upsert(score_or_reject(self.model, requests, "request_id", ["received_on"]), number)

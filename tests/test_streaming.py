@@ -36,6 +36,7 @@ def crash_and_resume(spark, tmp_path):
         {
             "request_id": range(61),
             "measured_at": measured.as_unit("us"),
+            "received_at": measured.as_unit("us"),
             "features": [*POINTS, [1.0]],
             "label_num": np.int32([*LABELS, 0]),
         }
@@ -68,6 +69,8 @@ def test_every_request_is_scored_once(spark, model_path, crash_and_resume):
     job = crash_and_resume(lambda output: FeedScoring(spark, model_path, output))
     scored = in_order(job.predictions.read(), "request_id")
     assert scored.status.tolist() == ["scored"] * 60 + ["rejected"]
+    assert set(scored.received_on) == {date(2025, 3, 3), date(2025, 3, 4)}
+    assert len(job.predictions.read().inputFiles()) == 2
     np.testing.assert_allclose(scored.confidence[:60], POSTERIORS.max(axis=1))
     assert [(row.request_id, row.reason) for row in job.quarantine.read().collect()] == [(60, "wrong_length")]
 
