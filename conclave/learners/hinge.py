@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from conclave.functions.arrays import constant_sql
 from conclave.functions.kernels import KernelMap
-from conclave.learners.lockstep import in_lockstep, shorter_step
+from conclave.learners.lockstep import PASS_BYTES, in_lockstep, shorter_step
 from conclave.operators.scaling import FeatureView
 from conclave.runtime.tasks import (
     aggregate,
@@ -121,6 +121,10 @@ class _Sums:
     block: np.ndarray
     close: np.ndarray
 
+    @staticmethod
+    def most_bytes(size: int) -> int:
+        return 8 * (size**2 + LEADING**2)
+
     @classmethod
     def of_nothing(cls, size: int) -> "_Sums":
         lead = min(LEADING, size)
@@ -249,7 +253,7 @@ def _solve(problems: dict[int, PairProblem], spaces: Sequence[Space], sum_up: Ca
     keys, table = list(problems), np.array(list(problems.values()))
 
     def sum_bytes(trial: _Trial) -> int:
-        return 8 * (len(trial.point) ** 2 + LEADING**2)
+        return _Sums.most_bytes(len(trial.point))
 
     def one_pass(trials: dict[int, _Trial]):
         asking, teams = np.array(list(trials)), {}
@@ -280,7 +284,8 @@ def _share_rows(rows: DataFrame, spaces: Broadcast, loads: Sequence[_Workload],
 
             yield load.block(target, masses[:, load.masses], design_of)
 
-    with cached_blocks(rows, mapped) as blocks:
+    designs = [name for name in (f"design{load.space}" for load in loads) if name in rows.columns]
+    with cached_blocks(rows.select("features", "target", "masses", *designs), mapped) as blocks:
         problems = {key: problem for load in loads for key, problem in load.problems.items()}
         return _solve(problems, spaces.value, lambda partials, size: aggregate(blocks, partials, size), tol, max_iter)
 
@@ -331,7 +336,9 @@ def fit_machines(
             loads = [_Workload(problems, keys[hand::count]) for keys, count in hands for hand in range(count)]
             solved = _share_machines(rows, shared, loads, c, tol, max_iter)
         else:
-            for some in batched(by_space, spaces_at_once(spaces)):
+            # Spaces whose machines would not get into a pass need not be read in it either.
+            per_space = max(map(len, by_space)) * _Sums.most_bytes(max(space.size for space in spaces))
+            for some in batched(by_space, min(spaces_at_once(spaces), max(1, PASS_BYTES // per_space))):
                 solved |= _share_rows(rows, shared, [_Workload(problems, keys) for keys in some], c, tol, max_iter)
     finally:
         shared.destroy()

@@ -4,7 +4,7 @@ from collections.abc import Callable, Generator, Sequence
 
 import numpy as np
 
-PASS_BYTES = 48 << 20
+PASS_BYTES = 56 << 20
 
 
 def in_lockstep(searches: Sequence[Generator], one_pass: Callable[[dict], dict], sum_bytes: Callable) -> list:
