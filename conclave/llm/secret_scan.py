@@ -6,7 +6,8 @@ base64 or hex and has to parse as a private key, a signed token or a login, or t
 (``encoded_...``). An image, a public key or a certificate therefore stays untouched, however random it looks.
 
 Every row is scanned by itself and whole, in linear time and without a shuffle. Repeated rows and rows without an id
-each get their result, a null text has no secrets and stays null, and an empty table gives no rows.
+each get their result, a null text has no secrets and stays null, and an empty table gives no rows. Other columns are
+ignored or passed through, whatever their names.
 """
 
 import re
@@ -137,10 +138,11 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def redact(docs: DataFrame, marker: str = "[SECRET]", length_column: str | None = None) -> DataFrame:
+def redact(docs: DataFrame, marker: str = "[SECRET]", length_column: str | None = None, verify=False) -> DataFrame:
     """All rows, with a marker in place of each secret, or of each group of overlapping ones.
 
-    Rows without secrets stay as they are. In the others ``length_column``, if given, becomes the new length.
+    Rows without secrets stay as they are. In the others the integer ``length_column``, if given, becomes the new
+    length: with ``verify``, only where it held the old one.
     """
 
     def rewrite(column: pa.Array) -> pa.Array:
@@ -157,6 +159,7 @@ def redact(docs: DataFrame, marker: str = "[SECRET]", length_column: str | None
     new = fresh_name("redacted")
     updates = {"text": F.coalesce(new, "text")}
     if length_column:
-        updates[length_column] = F.coalesce(F.length(new), length_column)
+        was_length = F.col(length_column) == F.length("text") if verify else F.lit(True)
+        updates[length_column] = F.coalesce(F.when(was_length, F.length(new)), length_column)
     rewritten = spread(docs).withColumn(new, batch_function(docs.sparkSession, rewrite, "string")(text_of()))
     return rewritten.withColumns(updates).drop(new)

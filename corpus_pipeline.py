@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conclave.llm import decontamination, jaccard, pieces, quality, secret_scan
 from conclave.llm.queries import PIECE_MODEL
+from conclave.plans import fingerprints
 from conclave.queries.tables import read
+from conclave.runtime.files import Versions
 from conclave.runtime.workspace import new_folder
 
 
@@ -28,8 +30,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker and keep the rest of its document."""
-    return secret_scan.redact(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    """Replace each secret by a marker and keep the rest of its document.
+
+    An integer column ``n_chars`` follows the text where it held its length. Any other of that name is left alone.
+    """
+    counts = dict(docs.dtypes).get("n_chars") in ("int", "bigint")
+    return secret_scan.redact(docs, length_column="n_chars" if counts else None, verify=True)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +52,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    folder, docs = new_folder(spark, "corpus"), read(spark, sf_dir, "documents")
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result to a subfolder of ``output`` and reading it from there.
+
+    Run again on the same folder, it skips the stages that finished. It refuses to if the input files have changed.
+    """
+    inputs = {name: fingerprints.of_files(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
+    fingerprints.pin(spark, output, **inputs)
+    docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempts = Versions(spark, f"{output}/{name}")
+        if attempts.latest() is None:
+            stage(spark, docs, sf_dir).write.parquet(attempt := attempts.begin())
+            attempts.finish(attempt)
+        docs = spark.read.parquet(attempts.latest())
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``run_into`` a new folder in the shared one."""
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from conclave.llm import pieces
 from conclave.llm.queries import PIECE_MODEL
@@ -32,3 +34,34 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert run(spark, tmp_path, []).count() == 0
+
+
+def test_a_rerun_skips_finished_stages_and_refuses_other_input(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(f"assert_true({len(calls) > 2} OR text = '', 'a crash, made up for the test') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    for name in "documents", "benchmark":
+        documents({1: "a", 2: "b"}).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(Exception, match="a crash"):
+        corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert list(by_id(corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out"))) == [2]
+    assert calls == ["first", "second", "second"]
+    documents({3: "c"}).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize("n_chars, expected", [("len(text)", 17), ("7L", 7), ("'many'", "many"), ("array(1)", [1])])
+def test_only_a_column_that_counted_the_characters_follows_a_redaction(spark, n_chars, expected):
+    # A made-up password.
+    docs = documents({1: "password=hunter2hunter2"}).selectExpr("*", f"{n_chars} AS n_chars")
+    assert corpus_pipeline.redact_secrets(spark, docs, "").first().n_chars == expected
