@@ -37,6 +37,8 @@ MAGIC = b"SVBTOK01"
 HEADER = struct.Struct("<8sQQQ")
 ENCODED_BYTES = 64 << 10
 SHARDS_PER_TASK = 8
+# The schemes that Hadoop and PyArrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 SPACES, MARKS = " \t\n\v\f\r", ".,;:!?"
 
 
@@ -56,6 +58,21 @@ def decode_shard(content: bytes, id_of_rank: np.ndarray) -> tuple[np.ndarray, np
     return doc_ids.view("<i8"), counts.view("<u4"), id_of_rank.take(stream_vbyte.decode(control, data, tokens))
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The name under which PyArrow knows a place that Hadoop has named."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def _shard_folder(spark: SparkSession, folder: str) -> str:
+    uri = arrow_uri(files.qualified(spark, f"{folder}/shards"))
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"token files go through PyArrow, which cannot reach {folder}: {error}") from error
+    return uri
+
+
 def _whole(column: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return column.cast(pa.string()), np.ones(len(column), np.int64)
 
@@ -126,12 +143,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, bloc
     place of texts (see ``blocks``). A shard holds the ids of about ``block_bytes`` of text.
 
     A null or empty text is the end id alone. Rows without an id or with a repeated one follow ``one_row_per_id``.
-    An empty table gives an empty manifest. A folder that is finished already is refused.
+    Other columns are ignored, and one text has to fit into one task. An empty table gives an empty manifest. A folder
+    that is finished already, or that PyArrow cannot reach, is refused before any text is read.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    content, uri = broadcast_file(spark, tokenizer), files.qualified(spark, f"{folder}/shards")
+    content, uri = broadcast_file(spark, tokenizer), _shard_folder(spark, folder)
     loaded = load_tokenizer(content.value)
     size = max(loaded.get_vocab().values()) + 2
     if not 0 <= end_id < size:
@@ -170,7 +188,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     little-endian unsigned 32-bit integers. A damaged shard fails the job.
     """
     id_of_rank = np.frombuffer(files.read_bytes(spark, f"{folder}/ranks.u32"), "<u4")
-    manifest, uri = spark.read.parquet(f"{folder}/manifest"), files.qualified(spark, f"{folder}/shards")
+    manifest, uri = spark.read.parquet(f"{folder}/manifest"), _shard_folder(spark, folder)
 
     def read(shards: pa.RecordBatch):
         system, path = FileSystem.from_uri(uri)

@@ -51,3 +51,14 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name):
 def test_tables_without_words(spark, tmp_path, texts):
     token_files.write_tokens(documents(texts), str(tmp_path), "word_bpe_49k.json", end_id=1)
     assert [row.ids for row in token_files.read_tokens(spark, str(tmp_path)).collect()] == [[1]] * len(texts)
+
+
+def test_cluster_storage_is_named_as_pyarrow_knows_it_or_refused_at_once(tmp_path, monkeypatch):
+    # The bucket and the account are made up.
+    assert token_files.arrow_uri("s3a://some-bucket/tokens") == "s3://some-bucket/tokens"
+    assert token_files.arrow_uri("wasbs://box@nobody.blob.core.windows.net/a").startswith("abfss://box@nobody.")
+    assert token_files.arrow_uri("hdfs://node:8020/a") == "hdfs://node:8020/a"
+    monkeypatch.setattr(token_files.files, "qualified", lambda spark, path: f"unheard://{path}")
+    unreadable = documents({1: "text"}).selectExpr("doc_id", "string(raise_error('read')) AS text")
+    with pytest.raises(ValueError, match="cannot reach"):
+        token_files.write_tokens(unreadable, str(tmp_path), "word_bpe_49k.json", end_id=1)
