@@ -8,18 +8,23 @@ deleted from the counts for that purpose. Scoring then uses the counts of all tr
 
 Every n-gram counts; none is pruned. The counts are summed in shards, one order after another, and go straight back
 to the blocks of documents that asked for them (see ``blocks``). N-grams are told apart by 64-bit hashes.
+
+``score_documents`` learns and scores in one go. ``train_model`` keeps the shards in a folder instead, and the
+``LanguageModel`` there scores any later text without reading the training corpus again.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conclave.errors import require_choice
 from conclave.llm.blocks import (
+    MAX_PARTITIONS,
     Block,
     Shards,
     at_spaces,
@@ -32,7 +37,8 @@ from conclave.llm.blocks import (
 )
 from conclave.llm.corpus import one_row_per_id, texts
 from conclave.llm.words import MIXERS, bounds, hash_strings, ngram_hashes
-from conclave.runtime.scratch import Scratch
+from conclave.runtime import files
+from conclave.runtime.scratch import PARQUET_OPTIONS, Scratch
 from conclave.runtime.tasks import map_group_pairs, map_groups, record_batch
 from conclave.runtime.workspace import small_table
 
@@ -49,6 +55,7 @@ EM_TOLERANCE = 1e-7
 
 _QUESTIONS = "block long, shard int, gaps binary, retained binary, deleted binary"
 _ANSWERS = "block long, shard int, seen long, training binary, retained binary"
+_COUNTS = "shard int, seen long, gaps binary, training binary, retained binary"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -122,6 +129,28 @@ class _Tally:
             whole = from_above.sort_by("source").to_pydict()
             training, retained = (unpack_all(whole[name], np.int64) for name in ("training", "retained"))
             seen = sum(whole["seen"])
+        return self._replies(training, retained, seen)
+
+    def as_stored(self) -> pa.RecordBatch:
+        """The shard as one row of a saved model."""
+        return record_batch(
+            shard=self.questions["shard"][:1],
+            seen=np.array([len(self.keys)]),
+            gaps=pa.array([pack(np.diff(self.keys, prepend=np.uint64(0)), np.uint64)]),
+            training=pa.array([pack(self.retained + self.deleted, np.int64)]),
+            retained=pa.array([pack(self.retained, np.int64)]),
+        )
+
+    def answers_from(self, stored: pa.RecordBatch) -> pa.RecordBatch:
+        """Like ``answers``, with the counts of a saved shard. A key that it lacks counts 0."""
+        (row,) = stored.to_pylist()
+        known = np.cumsum(unpack(row["gaps"], np.uint64))
+        _, asked, found = np.intersect1d(self.keys, known, assume_unique=True, return_indices=True)
+        counts = np.zeros((2, len(self.keys)), np.int64)
+        counts[:, asked] = [unpack(row[name], np.int64)[found] for name in ("training", "retained")]
+        return self._replies(*counts, len(found))
+
+    def _replies(self, training: np.ndarray, retained: np.ndarray, seen: int) -> pa.RecordBatch:
         asking = zip(self.positions, self.questions["deleted"].to_pylist())
         return record_batch(
             block=self.questions["block"],
@@ -132,30 +161,100 @@ class _Tally:
         )
 
 
-def _count_ngrams(blocks: DataFrame, order: int, shards: Shards) -> DataFrame:
-    """Answers that give each block the corpus's counts of its distinct n-grams, in ascending order of their hashes.
+class _Corpus(NamedTuple):
+    """Coded blocks. ``sizes`` has, by kind, the documents, the tokens, the blocks' distinct words and the blocks."""
 
-    Where there are several sections, each shard in turn asks the shards of the whole corpus, as a block would.
-    """
+    blocks: DataFrame
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, docs: DataFrame, kind: Column, scratch: Scratch, block_bytes: int) -> "_Corpus":
+        rows = texts(one_row_per_id(docs), kind.alias("kind"))
+        blocks = store_blocks(rows, scratch, lambda column: at_spaces(pc.ascii_lower(column)), block_bytes)
+        sizes = np.zeros((3, 4), np.int64)
+        measures = F.sum("n_docs"), F.sum(F.col("n_docs") + F.col("n_words")), F.sum("n_distinct"), F.count("*")
+        for row in blocks.groupBy("kind").agg(*measures).collect():
+            sizes[row.kind] = row[1:]
+        return cls(blocks, sizes)
+
+    def only(self, kind: int) -> "_Corpus":
+        return _Corpus(self.blocks.where(F.col("kind") == kind), self.sizes * (np.arange(3) == kind)[:, None])
+
+    def totals(self, *kinds: int) -> Totals:
+        return Totals(*self.sizes[list(kinds), :2].sum(axis=0).tolist())
+
+    def shards(self, order: int) -> Shards:
+        _, tokens, distinct, blocks = self.sizes.sum(axis=0).tolist()
+        return Shards.sized(self.blocks.sparkSession, blocks, distinct if order == 1 else tokens, SHARD_KEYS)
+
+
+def _asked(blocks: DataFrame, order: int, shards: Shards) -> DataFrame:
+    """Each block's distinct n-grams, as questions to the shards of its section."""
 
     def ask(block: Block):
         keys, uses = np.unique(ngram_hashes(*_tokens(block), order), return_counts=True)
         by_kind = [uses if block.row["kind"] == kind else None for kind in (RETAINED, DELETED)]
         yield _questions(block.row["block"], keys, by_kind, shards.first_for(block), shards.per_section)
 
-    def pass_on(questions: pa.RecordBatch) -> pa.RecordBatch:
-        tally, everywhere = _Tally(questions), shards.sections * shards.per_section
-        return _questions(questions["shard"][0].as_py(), tally.keys, [tally.retained, tally.deleted], 0, everywhere)
+    return map_blocks(blocks, ask, _QUESTIONS)
+
+
+def _passed_on(questions: DataFrame, owners: int) -> DataFrame:
+    """Each shard of a section in turn asks so many shards of the whole model, as a block would."""
+
+    def pass_on(asked: pa.RecordBatch) -> pa.RecordBatch:
+        tally = _Tally(asked)
+        return _questions(asked["shard"][0].as_py(), tally.keys, [tally.retained, tally.deleted], 0, owners)
+
+    return map_groups(questions, ["shard"], pass_on, _QUESTIONS)
+
+
+def _handed_back(questions: DataFrame, above: DataFrame) -> DataFrame:
+    """The blocks' answers, from the answers to what their shards passed on."""
+    above = above.selectExpr("int(block) AS shard", "shard AS source", "seen", "training", "retained")
+    return map_group_pairs(questions, above, ["shard"], lambda asked, whole: _Tally(asked).answers(whole), _ANSWERS)
+
+
+def _count_ngrams(blocks: DataFrame, order: int, shards: Shards) -> DataFrame:
+    """Answers that give each block the corpus's counts of its distinct n-grams, in ascending order of their hashes."""
 
     def answered(questions: DataFrame) -> DataFrame:
         return map_groups(questions, ["shard"], lambda asked: _Tally(asked).answers(), _ANSWERS)
 
-    questions = shards.deal(map_blocks(blocks, ask, _QUESTIONS))
+    questions = shards.deal(_asked(blocks, order, shards))
     if shards.sections == 1:
         return answered(questions)
-    above = answered(shards.deal(map_groups(questions, ["shard"], pass_on, _QUESTIONS)))
-    above = above.selectExpr("int(block) AS shard", "shard AS source", "seen", "training", "retained")
-    return map_group_pairs(questions, above, ["shard"], lambda asked, whole: _Tally(asked).answers(whole), _ANSWERS)
+    return _handed_back(questions, answered(shards.deal(_passed_on(questions, shards.sections * shards.per_section))))
+
+
+def _write_counts(corpus: _Corpus, order: int, folder: str) -> int:
+    """Save the counts of one order with a row for every shard, even an empty one. Returns how many shards there are."""
+    shards = corpus.shards(order)
+    owners, questions = shards.sections * shards.per_section, _asked(corpus.blocks, order, shards)
+    if shards.sections > 1:
+        questions = _passed_on(shards.deal(questions), owners)
+    nothing = map(F.lit, (pack(np.zeros(0), np.uint64), b"", b""))
+    everywhere = questions.union(questions.sparkSession.range(owners).select("id", F.expr("int(id)"), *nothing))
+    counts = map_groups(shards.deal(everywhere), ["shard"], lambda asked: _Tally(asked).as_stored(), _COUNTS)
+    counts.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/order_{order}")
+    return owners
+
+
+def _with_saved_counts(corpus: _Corpus, folder: str, owners_by_order: list[int], scratch: Scratch) -> DataFrame:
+    """The blocks with the answers of a saved model. A shard that is asked far more than it holds answers in slices."""
+    blocks = corpus.blocks
+    for order, owners in enumerate(owners_by_order, 1):
+        shards = corpus.shards(order)
+        slices = -(-shards.sections * shards.per_section // owners)
+        questions = shards.deal(_asked(corpus.blocks, order, shards))
+        asking = _passed_on(questions, owners).withColumn("slice", F.expr(f"int(pmod(xxhash64(block), {slices}))"))
+        saved = blocks.sparkSession.read.schema(_COUNTS).parquet(f"{folder}/order_{order}")
+        saved = saved.withColumn("slice", F.expr(f"explode(sequence(0, {slices - 1}))"))
+        keys = ["shard", "slice"]
+        sides = (side.repartition(min(owners * slices, MAX_PARTITIONS), *keys) for side in (asking, saved))
+        above = map_group_pairs(*sides, keys, lambda asked, own: _Tally(asked).answers_from(own), _ANSWERS)
+        blocks = with_answers(blocks, _handed_back(questions, above), f"order_{order}", scratch)
+    return blocks
 
 
 def _estimates(block: Block, order: int, counted: str, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +317,32 @@ def _learn_weights(blocks: DataFrame, order: int, retained: Totals, uniform: flo
     return weights
 
 
+def _kind(training: Column, deleted: Column | None) -> Column:
+    deleted = F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0 if deleted is None else deleted
+    return F.when(training & deleted, DELETED).when(training, RETAINED).otherwise(SCORED_ONLY)
+
+
+def _scores(blocks: DataFrame, weights: np.ndarray, totals: Totals, distinct: int, scratch: Scratch) -> DataFrame:
+    """A row per document of blocks that have their answers."""
+    order, uniform = weights.shape[1] - 1, 1 / (distinct + 1)
+
+    def score(block: Block):
+        buckets, estimates = _estimates(block, order, "training", totals)
+        mixed = sum(weights[:, n][buckets] * estimate for n, estimate in enumerate([uniform, *estimates]))
+        counts, cuts = np.rint(estimates[0] * totals.tokens), bounds(block.counts() + 1)
+        yield record_batch(
+            doc_id=block.doc_ids(),
+            held_out=np.full(len(cuts) - 1, block.row["kind"] == SCORED_ONLY),
+            n_tokens=np.diff(cuts),
+            n_known=np.add.reduceat(counts > 0, cuts[:-1], dtype=np.int64),
+            base_score=np.add.reduceat(np.log10((counts + 1) / (totals.tokens + distinct + 1)), cuts[:-1]),
+            score=np.add.reduceat(np.log10(mixed), cuts[:-1]),
+        )
+
+    scores = scratch.result(map_blocks(blocks, score, _SCORES))
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
 def score_documents(
     docs: DataFrame, training: Column, order: int = 3, deleted: Column | None = None, block_bytes: int = BLOCK_BYTES
 ) -> Scored:
@@ -236,41 +361,59 @@ def score_documents(
     has to fit into one task, and an empty table gives no rows.
     """
     require_choice("order", order, range(1, 5))
-    deleted = F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0 if deleted is None else deleted
-    kind = F.when(training & deleted, DELETED).when(training, RETAINED).otherwise(SCORED_ONLY)
-
     with Scratch(docs.sparkSession, "language-model") as scratch:
-        rows = texts(one_row_per_id(docs), kind.alias("kind"))
-        plain = store_blocks(rows, scratch, lambda column: at_spaces(pc.ascii_lower(column)), block_bytes)
-        sizes = np.zeros((3, 4), np.int64)
-        measures = F.sum("n_docs"), F.sum(F.col("n_docs") + F.col("n_words")), F.sum("n_distinct"), F.count("*")
-        for row in plain.groupBy("kind").agg(*measures).collect():
-            sizes[row.kind] = row[1:]
-        retained, totals = (Totals(*own[:2].tolist()) for own in (sizes[RETAINED], sizes[RETAINED] + sizes[DELETED]))
-        _, all_tokens, all_distinct, all_blocks = sizes.sum(axis=0).tolist()
-
-        blocks = plain
+        corpus = _Corpus.of(docs, _kind(training, deleted), scratch, block_bytes)
+        blocks, totals = corpus.blocks, corpus.totals(RETAINED, DELETED)
         for n in range(1, order + 1):
-            shards = Shards.sized(docs.sparkSession, all_blocks, all_distinct if n == 1 else all_tokens, SHARD_KEYS)
-            blocks = with_answers(blocks, _count_ngrams(plain, n, shards), f"order_{n}", scratch)
+            blocks = with_answers(blocks, _count_ngrams(corpus.blocks, n, corpus.shards(n)), f"order_{n}", scratch)
             if n == 1:
                 distinct = blocks.select(F.explode("order_1.seen")).groupBy().sum().first()[0] or 0
-        uniform = 1 / (distinct + 1)
-        weights = _learn_weights(blocks, order, retained, uniform)
-
-        def score(block: Block):
-            buckets, estimates = _estimates(block, order, "training", totals)
-            mixed = sum(weights[:, n][buckets] * estimate for n, estimate in enumerate([uniform, *estimates]))
-            counts, cuts = np.rint(estimates[0] * totals.tokens), bounds(block.counts() + 1)
-            yield record_batch(
-                doc_id=block.doc_ids(),
-                held_out=np.full(len(cuts) - 1, block.row["kind"] == SCORED_ONLY),
-                n_tokens=np.diff(cuts),
-                n_known=np.add.reduceat(counts > 0, cuts[:-1], dtype=np.int64),
-                base_score=np.add.reduceat(np.log10((counts + 1) / (totals.tokens + distinct + 1)), cuts[:-1]),
-                score=np.add.reduceat(np.log10(mixed), cuts[:-1]),
-            )
-
-        scores = scratch.result(map_blocks(blocks, score, _SCORES))
-    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-    return Scored(scores.withColumn("perplexity", perplexity), weights, totals.tokens, distinct)
+        weights = _learn_weights(blocks, order, corpus.totals(RETAINED), 1 / (distinct + 1))
+        return Scored(_scores(blocks, weights, totals, distinct, scratch), weights, totals.tokens, distinct)
+
+
+class LanguageModel(NamedTuple):
+    """A saved model: ``model.json``, and per order a Parquet table of ``shards`` rows of hashes and counts."""
+
+    folder: str
+    weights: np.ndarray
+    totals: Totals
+    vocabulary_size: int
+    shards: list[int]
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        if not files.exists(spark, f"{folder}/model.json"):
+            raise FileNotFoundError(f"{folder} holds no finished language model")
+        saved = json.loads(files.read_bytes(spark, f"{folder}/model.json"))
+        return cls(folder, np.array(saved.pop("weights")), Totals(*saved.pop("totals")), **saved)
+
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The rows that ``score_documents`` would give these documents, odd ones included, less ``held_out``."""
+        with Scratch(docs.sparkSession, "language-model") as scratch:
+            corpus = _Corpus.of(docs, F.lit(SCORED_ONLY), scratch, block_bytes)
+            blocks = _with_saved_counts(corpus, self.folder, self.shards, scratch)
+            return _scores(blocks, self.weights, self.totals, self.vocabulary_size, scratch).drop("held_out")
+
+
+def train_model(
+    docs: DataFrame, folder: str, order: int = 3, deleted: Column | None = None, block_bytes: int = BLOCK_BYTES
+) -> LanguageModel:
+    """Learn from all rows as ``score_documents`` does, and save the model in a new folder.
+
+    The counts go from the shards to the folder. Its ``model.json`` is written last, so a broken run leaves no model.
+    """
+    require_choice("order", order, range(1, 5))
+    spark = docs.sparkSession
+    if files.names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    with Scratch(spark, "language-model") as scratch:
+        corpus = _Corpus.of(docs, _kind(F.lit(True), deleted), scratch, block_bytes)
+        shards = [_write_counts(corpus, n, folder) for n in range(1, order + 1)]
+        distinct = spark.read.schema(_COUNTS).parquet(f"{folder}/order_1").agg(F.sum("seen")).first()[0]
+        held_out = _with_saved_counts(corpus.only(DELETED), folder, shards, scratch)
+        weights = _learn_weights(held_out, order, corpus.totals(RETAINED), 1 / (distinct + 1))
+    totals = corpus.totals(RETAINED, DELETED)
+    saved = {"weights": weights.tolist(), "totals": totals, "vocabulary_size": distinct, "shards": shards}
+    files.write_bytes(spark, f"{folder}/model.json", json.dumps(saved).encode())
+    return LanguageModel.load(spark, folder)

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conclave.llm import blocks
-from conclave.llm.language_model import COUNT_BITS, maximise, score_documents
+from conclave.llm import blocks, language_model
+from conclave.llm.language_model import COUNT_BITS, LanguageModel, maximise, score_documents, train_model
 from tests.llm.samples import ascii_lower, by_id, documents, odd_texts, prose, with_odd_ids, words_of
 
 
@@ -80,6 +80,31 @@ def test_word_order_counts_on_unseen_texts(scored):
     assert fluent["score"] > fluent["base_score"] and 3 * fluent["perplexity"] < shuffled["perplexity"]
 
 
+def test_a_saved_model_scores_alike_without_its_corpus(spark, tmp_path, monkeypatch, request, scored):
+    # With one section the model has fewer shards than the scored texts, and with several it has more.
+    section_blocks = request.node.callspec.params["scored"]
+    shard_keys = [2000, 10**6] if section_blocks < 10 else [10**6, 2000]
+    monkeypatch.setattr(blocks, "SECTION_BLOCKS", section_blocks)
+    monkeypatch.setattr(language_model, "SHARD_KEYS", shard_keys[0])
+    docs = documents(with_odd_ids(TEXTS))
+    train_model(docs.where("doc_id % 5 != 0"), str(tmp_path), deleted=F.col("doc_id") % 5 == 1, block_bytes=20_000)
+
+    monkeypatch.setattr(language_model, "SHARD_KEYS", shard_keys[1])
+    saved = LanguageModel.load(spark, str(tmp_path))
+    assert saved.weights.tolist() == scored.weights.tolist()
+    assert by_id(saved.score(docs, block_bytes=20_000)) == by_id(scored.documents.drop("held_out"))
+    with pytest.raises(FileExistsError):
+        train_model(docs, str(tmp_path))
+
+
+def test_a_model_of_nothing_knows_no_word(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, str(tmp_path))
+    saved = train_model(documents({}), str(tmp_path), order=1)
+    found = saved.score(documents({1: "never seen", 2: None})).select("n_tokens", "n_known", "score").collect()
+    assert sorted(found) == [(1, 0, 0), (3, 0, 0)] and saved.score(documents({})).isEmpty()
+
+
 def test_expectation_maximisation_recovers_a_mixture():
     components = np.array([[0.7, 0.2, 0.1], [0.1, 0.1, 0.8]])
     assert maximise(components, 1e6 * np.array([0.25, 0.75]) @ components) == pytest.approx([0.25, 0.75], abs=2e-3)
