@@ -202,6 +202,12 @@ def _squared_distance(first: str, second: str) -> Column:
     return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
 
 
+def _members(stored: DataFrame, grid: Grid, centroids: np.ndarray) -> DataFrame:
+    final = F.broadcast(small_table("cluster int, centroid array<long>", enumerate(centroids)))
+    measures = _squared_distance("vector", "centroid").alias("distance"), F.size("candidates").alias("candidates")
+    return assign(stored, grid, centroids).join(final, "cluster", "left").select("vec_id", "cluster", *measures)
+
+
 def cluster_embeddings(embeddings: DataFrame, settings: Clustering = Clustering()) -> Clusters:
     """Move the centroids ``rounds`` times, and assign every vector once more."""
     rows = _usable(embeddings, settings.width)
@@ -211,12 +217,23 @@ def cluster_embeddings(embeddings: DataFrame, settings: Clustering = Clustering(
         centroids = _first_centroids(stored, settings)
         for _ in range(settings.rounds):
             centroids = _moved(assign(stored, grid, centroids), centroids)
-        final = F.broadcast(small_table("cluster int, centroid array<long>", enumerate(centroids)))
-        measures = _squared_distance("vector", "centroid").alias("distance"), F.size("candidates").alias("candidates")
-        members = assign(stored, grid, centroids).join(final, "cluster", "left").select("vec_id", "cluster", *measures)
-        members = scratch.result(members)
+        members = scratch.result(_members(stored, grid, centroids))
 
     summed = members.groupBy("cluster").agg(F.count("*"), F.try_sum("distance")).collect()
     totals = {cluster: (size, inertia) for cluster, size, inertia in summed}
     described = ((at, centroid, *totals.get(at, (0, 0))) for at, centroid in enumerate(centroids))
     return Clusters(members, small_table(_CENTROIDS, described))
+
+
+def nearest_centroids(embeddings: DataFrame, centroids: DataFrame, settings: Clustering = Clustering()) -> DataFrame:
+    """``members`` for further vectors, under the ``centroids`` and settings of an earlier clustering, which stay put.
+
+    The cells are laid around these vectors, so the result is exact however far they lie from the earlier ones.
+    """
+    listed = centroids.select("cluster", "centroid").orderBy("cluster").limit(settings.clusters + 1).collect()
+    shapes = [(cluster, len(centroid or ())) for cluster, centroid in listed]
+    if not listed or shapes != [(at, settings.width) for at in range(min(len(listed), settings.clusters))]:
+        raise ValueError(f"expected 1 to {settings.clusters} centroids of {settings.width} components, numbered from 0")
+    rows = _usable(embeddings, settings.width)
+    grid, fixed = _grid(rows, settings), np.array([row.centroid for row in listed], np.int64)
+    return _members(_approximation_file(rows, grid, settings), grid, fixed)

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from conclave.llm.clustering import Clustering, Grid, cluster_embeddings
+from conclave.llm.clustering import Clustering, Grid, cluster_embeddings, nearest_centroids
 from conclave.runtime.workspace import small_table
 from tests.llm.samples import with_clashing_columns
 from tests.support import blobs
@@ -66,3 +66,17 @@ def test_ties_copies_odd_ids_and_unusable_vectors():
 def test_fewer_vectors_than_clusters_and_none():
     assert_equals_lloyd([(1, [0.1, -0.1]), (2, [0.3, 0.2])], Clustering(width=2, rounds=1))
     assert [table.count() for table in cluster_embeddings(embeddings([]), Clustering(rounds=1))] == [0, 0]
+
+
+def test_further_vectors_go_to_the_nearest_saved_centroid():
+    settings, fixed = Clustering(width=4, clusters=4), np.array([[9, 0, 0, 0], [-9, 0, 0, 0], [9, 0, 0, 0], [900] * 4])
+    saved = small_table("cluster int, centroid array<long>", reversed(list(enumerate(fixed))))
+    vectors = np.vstack([blobs(200)[0], 20 + blobs(50)[0], np.zeros((1, 4))])
+    found = nearest_centroids(embeddings([*enumerate(vectors.tolist()), (999, None)]), saved, settings)
+    distances = np.square(settings.integers(vectors)[:, None] - fixed).sum(axis=2)
+    expected = list(zip(range(len(vectors)), distances.argmin(axis=1), distances.min(axis=1)))
+    assert sorted(row[:3] for row in found.collect()) == expected
+    assert nearest_centroids(embeddings([]), saved, settings).isEmpty()
+    for unfit, own in (saved.where("cluster != 1"), settings), (saved, Clustering(width=4, clusters=3)):
+        with pytest.raises(ValueError, match="numbered from 0"):
+            nearest_centroids(embeddings([]), unfit, own)
