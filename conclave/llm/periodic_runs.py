@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from conclave.functions.draws import scramble
 from conclave.llm import ntt
-from conclave.llm.corpus import texts
-from conclave.llm.words import GOLDEN, Words, bounds, places, slices
-from conclave.runtime.tasks import map_partitions, nest, record_batch
+from conclave.llm.corpus import text_of, texts
+from conclave.llm.words import GOLDEN, Words, bounds, from_raw, places, slices
+from conclave.runtime.tasks import batch_function, map_partitions, nest, record_batch
 
 CELLS_AT_ONCE = 1 << 14
 
@@ -180,6 +180,34 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return map_partitions(texts(docs), lambda batches: (_examine(part, rule) for part in slices(batches)), _RESULT)
 
 
+def _shortened(column: pa.Array, rule: RunRule) -> pa.StringArray:
+    """The texts that have a run, without each repeated word and the white space before it. The others are null."""
+    split = Words.of(column)
+    sequences = Sequences(split.strings().dictionary_encode().indices.to_numpy(), split.counts)
+    (starts, ends, periods), word_ends = sequences.runs(rule), split.starts + split.lengths
+    covering = np.zeros(len(split.data), np.int32)
+    np.add.at(covering, word_ends[starts + periods - 1], 1)
+    np.add.at(covering, word_ends[ends - 1], -1)
+    kept = np.cumsum(covering, dtype=np.int32) == 0
+    # ``Words`` has put a space after each text.
+    edges = bounds(pc.binary_length(column).to_numpy() + 1)
+    kept[edges[1:] - 1] = False
+    has_run = np.bincount(sequences.text_at(starts), minlength=len(column)) > 0
+    return pc.if_else(has_run, from_raw(split.data[kept], bounds(kept)[edges]), None)
+
+
+def remove_repeats(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """The same rows and columns, with each run in ``text`` cut down to its first period.
+
+    The words are those of ``collapsed``, but lines and indentation stay, and a text without a run stays as it is.
+    """
+
+    def of_batch(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_shortened(part["text"], rule) for part in slices([record_batch(text=column)])])
+
+    return docs.withColumn("text", F.coalesce(batch_function(docs.sparkSession, of_batch, "string")(text_of()), "text"))
+
+
 def most_repeated(runs: Column) -> Column:
     """The run with the greatest length over period, compared exactly. The first wins a tie, and no run gives null."""
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from conclave.llm import ntt, periodic_runs
-from conclave.llm.periodic_runs import RunRule, Sequences
+from conclave.llm.periodic_runs import RunRule, Sequences, find_runs, remove_repeats
 from conclave.llm.queries import run_digests
 from tests.llm.samples import by_id, documents, odd_texts, prose, words_of
 from tests.support import physical_plan
@@ -99,3 +99,14 @@ def test_every_row_counts_and_nothing_is_shuffled():
     found = periodic_runs.find_runs(documents([(1, "no " * 30), (1, "no " * 30), (None, "yes\n" * 24 + "sir")]))
     assert [(row.doc_id, row.collapsed) for row in found.collect()] == [(1, "no"), (1, "no"), (None, "yes sir")]
     assert "Exchange" not in physical_plan(found) and periodic_runs.find_runs(documents([])).count() == 0
+
+
+def test_removing_repeats_keeps_the_layout_and_all_other_texts():
+    # The stutters are made up.
+    looping = {1: "  Title\n\n\tgo ön" + " go\tön" * 20 + "\r\nend \n", 2: "ha " * 30, 3: ("a " * 25 + "b\n") * 4}
+    docs = documents(odd_texts() | looping)
+    cleaned, runs = remove_repeats(docs), by_id(find_runs(docs))
+    found = {doc_id: row["text"] for doc_id, row in by_id(cleaned).items()}
+    assert found == odd_texts() | {1: "  Title\n\n\tgo ön\r\nend \n", 2: "ha ", 3: "a b\n"}
+    assert all(" ".join(words_of(text)) == runs[doc_id]["collapsed"] for doc_id, text in found.items())
+    assert cleaned.columns == docs.columns
