@@ -30,6 +30,7 @@ OPTIONS = {
     "--end-id": {"type": int, "required": True, "help": "the id that follows each document"},
     "--training": {"default": "true", "help": "a SQL condition for the rows to learn from"},
     "--order": {"type": int, "default": 3},
+    "--model": {"help": "the folder of a model from train-model; without it, one is learned from the input"},
     "--labels": {"required": True, "help": "a table of url and verdict"},
     "--sites": {"help": "a table of host, path and verdict"},
     "--width": {"type": int, "default": 5, "help": "the words of a shingle"},
@@ -42,6 +43,7 @@ OPTIONS = {
     "--dimensions": {"type": int, "default": clustering.Clustering.width},
     "--clusters": {"type": int, "default": clustering.Clustering.clusters},
     "--rounds": {"type": int, "default": clustering.Clustering.rounds},
+    "--centroids": {"required": True, "help": "the table of centroids that the cluster job wrote"},
 }
 
 
@@ -71,8 +73,15 @@ def redact(docs: DataFrame, args) -> DataFrame:
     return secret_scan.redact(docs)
 
 
+def train_model(docs: DataFrame, args) -> None:
+    """Learn an n-gram model from documents and save it."""
+    language_model.train_model(docs.where(args.training), args.output, args.order)
+
+
 def score(docs: DataFrame, args) -> DataFrame:
-    """Score documents with an n-gram model learned from some of them."""
+    """Score documents with a saved n-gram model, or with one learned from some of them."""
+    if args.model:
+        return language_model.LanguageModel.load(docs.sparkSession, args.model).score(docs)
     return language_model.score_documents(docs, F.expr(args.training), args.order).documents
 
 
@@ -111,11 +120,22 @@ def cluster(embeddings: DataFrame, args) -> None:
         table.write.parquet(f"{args.output}/{name}")
 
 
+def assign_clusters(embeddings: DataFrame, args) -> DataFrame:
+    """Put each row of a table of vec_id and embedding into the nearest cluster of an earlier clustering."""
+    settings = clustering.Clustering(args.dimensions, args.clusters)
+    return clustering.nearest_centroids(embeddings, embeddings.sparkSession.read.parquet(args.centroids), settings)
+
+
 def collapse_runs(docs: DataFrame, args) -> DataFrame:
     """List each document's periodic runs, and give its words without their repeats."""
     return periodic_runs.find_runs(docs, periodic_runs.RunRule(args.min_words, args.min_repeats))
 
 
+def remove_repeats(docs: DataFrame, args) -> DataFrame:
+    """Cut the periodic runs in documents down to their first period, and leave all else as it is."""
+    return periodic_runs.remove_repeats(docs, periodic_runs.RunRule(args.min_words, args.min_repeats))
+
+
 def identify_languages(docs: DataFrame, args) -> DataFrame:
     """Tell the language of each document, having learned from labelled ones."""
     languages = language_id.learn_languages(docs.sparkSession.read.parquet(args.labelled))
@@ -128,14 +148,17 @@ JOBS = {
     deduplicate: "--width --threshold",
     decontaminate: "--benchmark",
     redact: "",
-    score: "--training --order",
+    train_model: "--training --order",
+    score: "--model --training --order",
     judge_urls: "--labels --sites",
     scan_licenses: "",
     format_chats: "--tokenizer --learn-end",
     encode_pieces: "--tokenizer",
     write_tokens: "--tokenizer --end-id",
     cluster: "--dimensions --clusters --rounds",
+    assign_clusters: "--centroids --dimensions --clusters",
     collapse_runs: "--min-words --min-repeats",
+    remove_repeats: "--min-words --min-repeats",
     identify_languages: "--labelled",
 }
 

@@ -13,3 +13,18 @@ def test_jobs_chain_through_their_folders(tmp_path, capsys):
     main(["redact", f"{tmp_path}/good", f"{tmp_path}/safe"])
     assert "too_few_words" in capsys.readouterr().out and len(pd.read_parquet(tmp_path / "ledger")) == 2
     assert pd.read_parquet(tmp_path / "safe").text.tolist() == [good + "[SECRET]"]
+
+
+def test_saved_results_serve_later_jobs(tmp_path):
+    # The stutter is made up.
+    rows = {"doc_id": [1, 2], "text": ["no " * 40, "yes no"], "vec_id": [1, 2], "embedding": [[0.0], [5.0]]}
+    pd.DataFrame(rows).to_parquet(raw := f"{tmp_path}/raw")
+    main(["remove-repeats", raw, f"{tmp_path}/short"])
+    main(["train-model", f"{tmp_path}/short", f"{tmp_path}/model", "--training", "doc_id = 1", "--order", "1"])
+    main(["score", f"{tmp_path}/short", f"{tmp_path}/scores", "--model", f"{tmp_path}/model"])
+    scores = pd.read_parquet(tmp_path / "scores").sort_values("doc_id")
+    assert scores.n_tokens.tolist() == [2, 3] and scores.n_known.tolist() == [2, 2]
+
+    pd.DataFrame({"cluster": [0, 1], "centroid": [[300], [0]]}).to_parquet(centroids := f"{tmp_path}/centroids")
+    main(["assign-clusters", raw, f"{tmp_path}/members", "--centroids", centroids, "--dimensions", "1"])
+    assert pd.read_parquet(tmp_path / "members").sort_values("vec_id").cluster.tolist() == [1, 0]
