@@ -1,6 +1,7 @@
 """Conclave: supervised learners and their ensembles on Spark DataFrames."""
 
 from conclave.ensembles.bagging import Bagging, RandomSubspace
+from conclave.ensembles.best_rounds import BestRounds, first_rounds
 from conclave.ensembles.boosting import AdaBoost
 from conclave.ensembles.neighbor_boosting import NeighborBoost
 from conclave.ensembles.redrawing import Redrawn
@@ -32,6 +33,7 @@ from conclave.runtime.session import build_session
 __all__ = [
     "AdaBoost",
     "Bagging",
+    "BestRounds",
     "ConvergenceWarning",
     "DecisionTree",
     "ExactSupportVectorMachine",
@@ -64,6 +66,7 @@ __all__ = [
     "compare_models",
     "compare_raw_files",
     "cross_validate",
+    "first_rounds",
     "knn_join",
     "knn_self_join",
     "preset",

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conclave.ensembles.best_rounds import first_rounds
 from conclave.errors import InvalidData
 from conclave.inspection.structure import summary
 from conclave.learners.base import Model
@@ -47,6 +48,7 @@ OPTIONS = {
     "--by": {"required": True, "help": "the column whose values get models of their own"},
     "--least-rows": {"type": int, "default": 50, "help": "the rows that a group needs for a model of its own"},
     "--stop-after": {"type": int, "help": "the last round of this run; a later one goes on from there"},
+    "--rounds": {"type": int, "required": True, "help": "how many rounds to keep"},
     "--every": {"help": "keep running at this interval, such as '1 minute', rather than stop when caught up"},
 }
 
@@ -117,6 +119,13 @@ def validate_rounds(spark: SparkSession, args) -> DataFrame:
     return scores.groupBy("round_no").agg(F.count("*").alias("folds"), F.avg("macro_f1").alias("mean_f1")).orderBy(1)
 
 
+def keep_rounds(spark: SparkSession, args) -> DataFrame:
+    """Save a boosted model as it was after its first rounds."""
+    shortened = first_rounds(Model.load(args.model), args.rounds)
+    shortened.save(args.output)
+    return summary(shortened)
+
+
 def train_workflow(spark: SparkSession, args) -> DataFrame:
     """Fit filling, rescaling and a preset on a wide Parquet table with row_id, and save them as one pipeline."""
     rows = spark.read.parquet(args.input)
@@ -177,6 +186,7 @@ JOBS = {
     describe: "model",
     score: "model input output --columns",
     validate_rounds: "input output --preset --folds --seed --stop-after",
+    keep_rounds: "model output --rounds",
     train_workflow: "input output --preset --columns --label",
     score_workflow: "model input output",
     train_groups: "input output --by --preset --least-rows",

@@ -156,3 +156,11 @@ def test_a_restarted_validation_gives_each_folds_rounds(result, wide):
         scores = [brute_force.macro_f1(side.truth, side.classes[stage.argmax(axis=1)]) for stage in support]
         assert own.round_no.tolist() == [*range(1, len(errors) + 1)] and set(own.row_count) == {len(side.truth)}
         np.testing.assert_allclose(own[["error", "alpha", "macro_f1"]].T, [errors, alphas, scores], atol=1e-9)
+
+
+@examines(boosting.boosting_best_rounds)
+def test_best_rounds_keep_up_with_the_unboosted_model(result, wide):
+    wide.likeliest(result)
+    plain = wide.classes[gaussian_posteriors(wide.x, wide.y, wide.new, np.ones(len(wide.y)), 1e-9).argmax(axis=1)]
+    assert wide.accuracy(result.prediction) >= wide.accuracy(plain) - 0.02 - 1 / np.sqrt(len(wide.truth))
+    assert result.rounds.nunique() == 1 and 1 <= result.rounds[0] <= 50
