@@ -14,6 +14,7 @@ from conclave.operators.labels import Classes, summarize_classes
 from conclave.operators.moments import Moments, measure
 from conclave.operators.scaling import FeatureView
 from conclave.operators.validation import feature_array, is_finite, is_usable, is_weight
+from conclave.runtime.blas import single_threaded
 from conclave.runtime.workspace import SPLIT_BYTES, cached, checkpoint
 
 MIN_TASK_ROWS = 2500
@@ -112,7 +113,7 @@ class TrainingSet:
             # Planning dominates such short passes, and a checkpoint leaves little to plan. ``coalesce`` only
             # makes Spark forget the order, since it can't always cache a checkpoint that has one.
             rows = checkpoint(rows.coalesce(partitions))
-        with cached(rows) if cache else nullcontext():
+        with single_threaded(), cached(rows) if cache else nullcontext():
             yield cls(rows, classes, row_count, width, partitions, _known=known)
 
     @property

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conclave.runtime import files, joins, tasks, workspace
+from conclave.runtime import blas, files, joins, tasks, workspace
 from conclave.runtime.scratch import RELEASE_SHUFFLES, Scratch
 from conclave.sources.keyed_table import KeyedTable
 from tests.support import physical_plan, session_settings
@@ -84,3 +84,13 @@ def test_scratch_tables_join_in_place_and_go_with_their_folder(spark):
         result, written = scratch.result(left.join(right, "id")), left.inputFiles()
     assert result.count() == 5 and not any(files.exists(spark, path) for path in written)
     assert spark.conf.get(RELEASE_SHUFFLES) == "false"
+
+
+def test_linear_algebra_gets_its_threads_back_when_the_last_fit_ends():
+    before, first, second = blas.threads().get(), blas.single_threaded(), blas.single_threaded()
+    first.__enter__()
+    with pytest.raises(ZeroDivisionError), second:
+        first.__exit__(None, None, None)
+        assert blas.threads().get() == 1
+        raise ZeroDivisionError
+    assert blas.threads().get() == before
