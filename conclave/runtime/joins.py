@@ -29,7 +29,7 @@ class HotKeys:
     retried task sends every row to the same slice again.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], identity: str, slice_rows: int | None = None):
+    def __init__(self, rows: DataFrame, keys: list[str], identity: str | Column, slice_rows: int | None = None):
         self.keys, self.identity = keys, identity
         # Listing keys by their hash bounds the width of the list, and lets a null key be hot too.
         self.code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_code")

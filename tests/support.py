@@ -11,7 +11,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Ids with gaps, beyond 32 bits, so that nothing can mistake them for positions.
 ID_STEP = 3_000_000_007
@@ -80,6 +81,34 @@ def shuffles_of(column: str, action) -> int:
     return len(set(re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: .*plan_id=(\d+)", plans.getvalue())))
 
 
+@contextmanager
+def losing_executors():
+    """Before every action, drop what executors hold: cached blocks and shuffle output. Only the shared folder stays.
+
+    Yields a list that gains the name of each such action.
+    """
+    spark, actions = SparkSession.active(), []
+    context = spark.sparkContext._jsc
+    blocks, shuffles = context.env().blockManager().master(), context.env().mapOutputTracker()
+
+    def after_loss(run):
+        def lose_and_run(*arguments, **options):
+            shuffles.removeOutputsOnExecutor(context.env().executorId())
+            for number in context.getPersistentRDDs().keySet().toArray():
+                blocks.removeRdd(number, True)
+            actions.append(run.__name__)
+            return run(*arguments, **options)
+
+        return lose_and_run
+
+    kinds = {type(spark.range(0)): "checkpoint collect count toArrow", RDD: "collect", DataFrameWriter: "parquet"}
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in kinds.items():
+            for name in names.split():
+                patch.setattr(kind, name, after_loss(getattr(kind, name)))
+        yield actions
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
