@@ -2,7 +2,8 @@
 
 A *notice* is any sentence, paragraph or comment block, wherever in the text it stands, and the whole text of a licence
 file. Notices and templates are sparse TF-IDF vectors of words and word pairs, and an equi-join on the term gives their
-cosines. Equal notices, of which a corpus of code has very many, are scored once.
+cosines. Equal notices, of which a corpus of code has very many, are scored once. The files of a very common notice or
+a very large directory are shared out among tasks.
 
 One rare word can carry a cosine: the German "mit" is near "MIT License". So a notice must also have half of the
 template's terms, unless it is *declared* to be about licensing, by its wording or by being a whole licence file.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from conclave.llm.corpus import one_row_per_id, texts
 from conclave.llm.license_templates import RESERVED, SPDX_FORM, standard_templates
-from conclave.runtime.joins import broadcast_if_small
+from conclave.runtime.joins import HotKeys, broadcast_if_small
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.workspace import small_table
 
@@ -154,7 +155,8 @@ def match_notices(notices: DataFrame, terms: DataFrame, min_cosine: float, scrat
 def _own_licenses(notices: DataFrame, matches: DataFrame) -> DataFrame:
     """``doc_id`` and ``own``, the deciding one of the file's notices. Its ``license`` is null if it matched nothing."""
     near_miss = F.col("tagged") & (F.col("cosine") < 1)
-    found = notices.drop("text").join(matches, "notice", "left").where(F.isnotnull("license") | F.col("claims"))
+    found = HotKeys(notices, ["notice"], "doc_id").join(notices.drop("text"), matches, "left")
+    found = found.where(F.isnotnull("license") | F.col("claims"))
     found = found.withColumns({name: F.when(~near_miss, F.col(name)) for name in ("license", "family", "cosine")})
     strictness = F.nullif(F.array_position(F.lit(list(STRICTNESS)), F.col("family")), F.lit(0))
     by_tag = F.when(F.col("tagged"), F.coalesce(strictness, F.lit(len(STRICTNESS) + 1))).alias("by_tag")
@@ -201,7 +203,7 @@ def scan_licenses(
         files = scratch.table(files.select("doc_id", "path", directory).join(own, "doc_id", "left"))
 
         has_own, match = F.isnotnull("own"), F.coalesce("own", "above.own")
-        judged = files.join(_inherited(files, scratch), "directory", "left").select(
+        judged = HotKeys(files, ["directory"], "doc_id").join(files, _inherited(files, scratch), "left").select(
             "doc_id",
             "path",
             F.coalesce(match.license, F.lit(UNKNOWN)).alias("license"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from conclave.errors import require_choice
 from conclave.llm.corpus import text_of
-from conclave.runtime.joins import broadcast_if_small
+from conclave.runtime.joins import HotKeys, broadcast_if_small
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.workspace import checkpoint, fresh_name, spread
 
@@ -230,6 +230,8 @@ def judge(pages: DataFrame, sites: DataFrame, rules: DataFrame, default: str = "
     ``sites`` has ``host, path, verdict``. An entry fits its host and all subdomains if the URL's path starts with its
     own, and the longest is the ``rule``. ``mined_rule`` is the most confident of ``rules`` that matches, then the best
     supported, then a block before an allow. A URL with neither gets the default.
+
+    The pages of a very common URL, such as null, are shared out among tasks by ``page_id``, or else by their content.
     """
     require_choice("default", default, VERDICTS)
     with Scratch(pages.sparkSession, "url-verdicts") as scratch:
@@ -251,4 +253,6 @@ def judge(pages: DataFrame, sites: DataFrame, rules: DataFrame, default: str = "
                 "mined.confidence",
             )
         )
-    return pages.drop(*verdicts.columns).join(verdicts, text_of("url") == F.col(key), "left").drop(key)
+    keyed = pages.drop(*verdicts.columns).select(text_of("url").alias(key), F.struct("*").alias("page"))
+    common = HotKeys(keyed, [key], "page.page_id" if "page_id" in pages.columns else F.col("page").cast("string"))
+    return common.join(keyed, verdicts, "left").select("page.*", *verdicts.columns[1:])
