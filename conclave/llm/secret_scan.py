@@ -58,8 +58,9 @@ class Span(NamedTuple):
     end: int
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
-    yield from (Span("assign", *match.span(1)) for match in ASSIGNMENT.finditer(text) if len(match[1]) >= LEAST_VALUE)
+def _pattern_spans(text: str, with_names: bool) -> Iterator[Span]:
+    assignments = (match for match in ASSIGNMENT.finditer(text) if len(match[1]) >= LEAST_VALUE)
+    yield from (Span("assign", *match.span(0 if with_names else 1)) for match in assignments)
     yield from (Span("access", *match.span()) for match in ACCESS_KEY.finditer(text))
     yield from (Span("hex", *match.span()) for match in LOWER_HEX.finditer(text))
 
@@ -105,28 +106,31 @@ def _confirmed_spans(text: str, nesting: int) -> Iterator[Span]:
             yield from _run_spans(text, run, nesting)
 
 
-def spans_in(text: str) -> list[Span]:
+def spans_in(text: str, with_names: bool = False) -> list[Span]:
     """All findings, by start and then kind: the patterns in their order, the others by name. They may overlap."""
 
     def order(span: Span):
         return span.start, (*PATTERN_KINDS, span.kind).index(span.kind), span.kind
 
-    return sorted([*_pattern_spans(text), *_confirmed_spans(text, NESTING)], key=order)
+    return sorted([*_pattern_spans(text, with_names), *_confirmed_spans(text, NESTING)], key=order)
 
 
-def _findings(column: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+def _findings(column: pa.Array, with_names: bool = False) -> Iterator[tuple[int, str, list[Span]]]:
     for row in np.flatnonzero(pc.match_substring_regex(column, SUSPECT).to_numpy(zero_copy_only=False)):
         text = column[row].as_py()
-        if spans := spans_in(text):
+        if spans := spans_in(text, with_names):
             yield row, text, spans
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Per row ``doc_id`` and ``spans``, a list of ``kind, start, end``. The secrets themselves are not repeated."""
+def find_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
+    """Per row ``doc_id`` and ``spans``, a list of ``kind, start, end``. The secrets themselves are not repeated.
+
+    An ``assign`` span covers the value, or ``with_names`` the whole assignment from its name on.
+    """
 
     def scan(batch: pa.RecordBatch):
         spans = [[]] * batch.num_rows
-        for row, _, found in _findings(batch["text"]):
+        for row, _, found in _findings(batch["text"], with_names):
             spans[row] = found
         yield record_batch(doc_id=batch["doc_id"], spans=pa.array(spans, SPANS))
 

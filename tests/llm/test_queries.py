@@ -83,7 +83,7 @@ def test_secret_digests_equal_those_of_plain_pattern_searches(spark, tmp_path):
     found = by_id(queries.secret_spans(spark, str(tmp_path)))
     for doc_id, text in texts.items():
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, least) in enumerate(patterns)
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -94,6 +94,14 @@ def test_secret_digests_equal_those_of_plain_pattern_searches(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in found.values()) > 50 for kind, *_ in patterns)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    documents({1: f"😀 API_KEY = '{'ab12' * 8}' password=1234567"}).write.parquet(f"{tmp_path}/documents.parquet")
+    found, expected = queries.secret_spans(spark, str(tmp_path)).first(), "assign:2:45,hex:13:45"
+    assert (found.n_assign, found.n_access, found.n_hex, found.spans) == (1, 0, 1, expected)
+    assert found.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
+
+
 @examines(queries.embedding_clusters)
 def test_clusters_equal_those_of_comparing_every_vector_with_every_centroid(table, folder):
     given = pq.read_table(f"{folder}/embeddings.parquet", columns=["vec_id", "embedding"]).sort_by("vec_id").to_pydict()
