@@ -99,10 +99,10 @@ class RandomForest(Learner):
         per_member = map(np.array, (columns, cuts, cut_set, masses))
         with nullcontext() if name in training.rows.columns else cached(rows):
             nodes, wave = grow(rows, training, Planting(rules, bootstrap, self._tried(len(columns[0])), *per_member))
-        node_count = nodes.num_rows if isinstance(nodes, pa.Table) else nodes.count()
+        node_count = nodes.num_rows if isinstance(nodes, pa.Table) else nodes.agg(F.sum("node_count")).first()[0]
         if not node_count:
             raise FitError("no tree drew a row of positive weight")
-        panel = ForestPanel(nodes, node_count, bootstrap, wave, training.width, training.class_count)
+        panel = ForestPanel(nodes, node_count, bootstrap, wave, training.width, training.class_count, cuts)
         if self.oob:
             members = members_in_scope(samples)
             panel.keep_out_of_bag(panel.score(training.rows, members, "results", out_of_bag=True), members)

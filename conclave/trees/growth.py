@@ -1,7 +1,8 @@
 """Growing many trees at once on a distributed table (after Panda, Herbach, Basu and Bayardo 2009).
 
 The top of every tree grows a level per pass: tasks send histograms of their rows, and Spark merges them by
-node. Once a node has few enough rows, they are shuffled to a task that finishes its subtree. Those subtrees
+node. Once a node has few enough rows, they are shuffled to a task that finishes its subtree. Every tree needs its own
+copy of the rows for that, so the trees take turns, and one turn's shuffle is dropped before the next. The subtrees
 go straight into a table; only the tops are ever collected, for as many trees at a time as ``TOP_NODES`` allows.
 All passes read a byte per feature (see ``cuts``).
 """
@@ -12,25 +13,25 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from conclave.errors import FitError
 from conclave.functions.draws import scramble
 from conclave.learners.training import TrainingSet
+from conclave.runtime.parcels import map_to_parcels, unpack
+from conclave.runtime.scratch import settled
 from conclave.runtime.tasks import (
     aggregate,
     as_batches,
-    entries,
     from_bytes,
-    map_batches,
     map_groups,
     matrix,
-    nest,
+    positions_by_value,
     record_batch,
-    to_bytes,
+    to_fixed,
 )
 from conclave.runtime.workspace import checkpoint
-from conclave.trees.nodes import NODE_SCHEMA, Bootstrap, Router
+from conclave.trees.nodes import NODE_SCHEMA, SHARD_SCHEMA, Bootstrap, Router, as_shards, nodes_of, pack_shard
 from conclave.trees.pruning import prune, prune_across_shards
 from conclave.trees.splits import NODE_BITS, NODE_MASK, Rules, decide, histogram, left_child, locate, merge_histograms
 
@@ -42,6 +43,9 @@ SHARD_ENTRIES = 500_000
 STEP_ENTRIES = 60_000
 TOP_NODES = 500_000
 HISTOGRAM_NODES = 64
+# A turn shuffles this many bytes before compression, or this many copies of a table that is larger.
+TURN_BYTES = 1 << 30
+TURN_COPIES = 4
 # Trees up to this depth are finished by histogram passes, which is cheaper than shuffling their rows.
 SHALLOW = 4
 
@@ -155,65 +159,69 @@ def _finish_subtrees(planting: Planting, nodes, binned, target, row, node, weigh
     return np.concatenate(closed)
 
 
+def turn_entries(row_count: int, width: int) -> int:
+    """How many pairs of a row and a tree are shuffled at a time."""
+    return max(TURN_BYTES // (width + 20), TURN_COPIES * row_count, 1)
+
+
 def _send_to_shards(rows: DataFrame, arrivals, shard_of: np.ndarray) -> DataFrame:
-    """A row per shard that needs it, binned, with the nodes that it reaches there and its weight in each."""
-
-    def pack(batch, binned, waiting):
-        row, node, weight = map(np.concatenate, zip(*waiting))
-        order = np.argsort(trip := shard_of[node] * batch.num_rows + row, kind="stable")
-        firsts = np.flatnonzero(np.diff(trip[order], prepend=-1))
-        (shard, row), lengths = np.divmod(trip[order[firsts]], batch.num_rows), np.diff(firsts, append=len(order))
-        return record_batch(
-            shard=shard.astype(np.int32),
-            bins=to_bytes(binned[row]),
-            target=batch["target"].take(row).cast(pa.float64()),
-            nodes=nest(node[order].astype(np.int32), lengths),
-            weights=nest(weight[order], lengths),
-        )
+    """Parcels by shard: for each node there, the binned rows that reach it and their weights."""
 
     def send(batch):
-        current, waiting = None, []
-        for binned, *arrived in arrivals(batch):
-            if waiting and (binned is not current or sum(len(some[0]) for some in waiting) > SHARD_ENTRIES):
-                yield pack(batch, current, waiting)
-                waiting = []
-            current = binned
-            waiting.append(arrived)
-        if waiting:
-            yield pack(batch, current, waiting)
-
-    return map_batches(rows, send, "shard int, bins binary, target double, nodes array<int>, weights array<double>")
-
-
-def _grow_subtrees(rows: DataFrame, planting: Planting, closed, nodes: np.ndarray, first_shard: int) -> DataFrame:
-    """Shuffle the rows of the small nodes to shards of bounded size, and finish the nodes there."""
-    sizes, rules = nodes["stats"][:, -1], planting.rules
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(min(cores, int(sizes.sum() // STEP_ENTRIES) + 2), int(sizes.sum() // SHARD_ENTRIES) + 1)
-    shard_of = ((np.cumsum(sizes) - sizes / 2) * shard_count // sizes.sum()).astype(np.int64)
+        target = batch["target"].to_numpy()
+        for binned, row, node, weight in arrivals(batch):
+            bins, number = to_fixed(binned[row]), node.astype(np.int32)
+            yield record_batch(key=shard_of[node], bins=bins, target=target[row], node=number, weight=weight)
+
+    return map_to_parcels(rows, send)
+
 
-    def finish(shard):
-        binned = from_bytes(shard["bins"])
-        (row, node), weight = entries(shard["nodes"]), shard["weights"].flatten().to_numpy()
-        order = np.argsort(node, kind="stable")
-        row, node, weight = row[order], node[order].astype(np.intp), weight[order]
+def _grow_shards(rows: DataFrame, planting: Planting, closed, nodes: np.ndarray, shard_of: np.ndarray) -> DataFrame:
+    """One turn: the stored shards with the subtrees of these nodes."""
+    rules, first_shard = planting.rules, int(shard_of[0])
+
+    def finish(parcels):
+        shard = unpack(parcels)
+        shard = shard.take(np.argsort(shard["node"].to_numpy(), kind="stable"))
+        binned, target, weight = matrix(shard["bins"]), shard["target"].to_numpy(), shard["weight"].to_numpy()
+        row, node = np.arange(len(shard)), shard["node"].to_numpy().astype(np.intp)
         edges, grown = np.unique(np.append(np.searchsorted(node, node[::STEP_ENTRIES]), len(node))), []
         for some in map(slice, edges, edges[1:]):
             first, last = node[some][[0, -1]]
-            arguments = binned, shard["target"].to_numpy(), row[some], node[some] - first, weight[some]
+            arguments = binned, target, row[some], node[some] - first, weight[some]
             grown.append(_finish_subtrees(planting, nodes[first : last + 1], *arguments))
         grown = np.concatenate(grown)
-        table = planting.table(grown, first_shard + shard["shard"][0].as_py(), locate(nodes["key"], grown["key"]) >= 0)
+        table = planting.table(grown, parcels["key"][0].as_py(), locate(nodes["key"], grown["key"]) >= 0)
         if rules.max_leaf_nodes:
-            return prune(table, rules.max_leaf_nodes, 0.0)
-        return prune(table, None, rules.ccp_alpha * grown["root_weight"]) if rules.ccp_alpha else table
+            return pack_shard(prune(table, rules.max_leaf_nodes, 0.0))
+        return pack_shard(prune(table, None, rules.ccp_alpha * grown["root_weight"]) if rules.ccp_alpha else table)
+
+    above = [some[np.isin(some["key"] >> NODE_BITS, nodes["key"] >> NODE_BITS)] for some in closed]
+    sent = _send_to_shards(rows, planting.arrivals(above, nodes), shard_of)
+    sent = sent.selectExpr("*", f"int(key - {first_shard}) AS task")
+    dealt = sent.repartitionById(int(shard_of[-1]) - first_shard + 1, "task")
+    return settled(map_groups(dealt, ["task"], finish, SHARD_SCHEMA))
+
+
+def _grow_subtrees(rows: DataFrame, planting: Planting, closed, nodes, first_shard: int, at_once: int) -> DataFrame:
+    """Shuffle the small nodes' rows to shards of bounded size, about ``at_once`` a turn, and finish the nodes there."""
+    sizes, cores = nodes["stats"][:, -1], rows.sparkSession.sparkContext.defaultParallelism
+    shard_count = max(min(cores, int(sizes.sum() // STEP_ENTRIES) + 2), int(sizes.sum() // SHARD_ENTRIES) + 1)
+    shard_of = ((np.cumsum(sizes) - sizes / 2) * shard_count // sizes.sum()).astype(np.int64)
+    parts = []
+    for _, own in positions_by_value(shard_of // (cores * -(-at_once // (cores * SHARD_ENTRIES)))):
+        # Routing needs both children of a node, also where they have different turns.
+        others = [*closed, np.delete(nodes, own)]
+        parts.append(_grow_shards(rows, planting, others, nodes[own], first_shard + shard_of[own]))
+    return reduce(DataFrame.union, parts)
+
 
-    sent = _send_to_shards(rows, planting.arrivals(closed, nodes), shard_of)
-    return map_groups(sent.repartitionById(shard_count, "shard"), ["shard"], finish, NODE_SCHEMA)
+def _stored_top(spark: SparkSession, top: pa.RecordBatch) -> DataFrame:
+    return checkpoint(spark.createDataFrame(pa.Table.from_batches([pack_shard(top)]), SHARD_SCHEMA).coalesce(1))
 
 
-def _grow_wave(rows: DataFrame, planting: Planting, trees: np.ndarray, few_rows: int):
-    """The nodes of some trees, as a table in memory if they are all top, and how many are top."""
+def _grow_wave(rows: DataFrame, planting: Planting, trees: np.ndarray, few_rows: int, at_once: int):
+    """The stored shards of some trees, or their nodes in memory if they are all top, and how many are top."""
     spark, rules, batches = rows.sparkSession, planting.rules, as_batches(rows)
     nodes, closed, small = rules.nodes(trees << NODE_BITS), [], []
     while len(nodes):
@@ -227,20 +235,23 @@ def _grow_wave(rows: DataFrame, planting: Planting, trees: np.ndarray, few_rows:
 
     top_shard, small = int(trees[0]) << NODE_BITS, _by_key(np.concatenate(small))
     top = planting.table(np.concatenate(closed), top_shard, True)
-    subtrees = _grow_subtrees(rows, planting, closed, small, top_shard + 1) if len(small) else None
+    subtrees = _grow_subtrees(rows, planting, closed, small, top_shard + 1, at_once) if len(small) else None
     if subtrees is None:
         price = rules.ccp_alpha * np.concatenate(closed)["root_weight"]
         top = prune(top, rules.max_leaf_nodes, price) if rules.max_leaf_nodes or rules.ccp_alpha else top
         return pa.Table.from_batches([top]), top_count
-    if rules.ccp_alpha and not rules.max_leaf_nodes:
+    if not (rules.ccp_alpha or rules.max_leaf_nodes):
+        return subtrees.union(_stored_top(spark, top)) if len(top) else subtrees, top_count
+    subtrees = nodes_of(subtrees)
+    if not rules.max_leaf_nodes:
         known = np.concatenate([*closed, small])
         table, price = planting.table(known, top_shard, True), rules.ccp_alpha * known["root_weight"]
-        top, subtrees = prune_across_shards(table, price, small["key"], checkpoint(subtrees))
+        top, subtrees = prune_across_shards(table, price, small["key"], subtrees)
     grown = subtrees.union(spark.createDataFrame(pa.Table.from_batches([top]), NODE_SCHEMA).coalesce(1))
     if rules.max_leaf_nodes:
         # The subtrees arrive cut to the same number of leaves, which bounds a tree's size here.
         grown = map_groups(grown, ["tree"], lambda tree: _prune_tree(tree, rules), NODE_SCHEMA)
-    return checkpoint(grown), top_count
+    return settled(as_shards(grown)), top_count
 
 
 def _work_sizes(training: TrainingSet, planting: Planting, trees: int) -> tuple[int, int]:
@@ -260,20 +271,20 @@ def _work_sizes(training: TrainingSet, planting: Planting, trees: int) -> tuple[
 
 
 def grow(rows: DataFrame, training: TrainingSet, planting: Planting) -> tuple[DataFrame | pa.Table, int]:
-    """The node table of all members' trees and the size of the largest wave, from ``row_id, bins, target, masses``.
+    """The nodes of all members' trees and the size of the largest wave, from ``row_id, bins, target, masses``.
 
     Waves after the first are sized by the tops that have really grown. A forest of one wave that is all top stays in
-    memory. Any other is written to the shared folder.
+    memory. Any other is written to the shared folder as shards.
     """
     trees = np.arange(len(planting.mass) * planting.bootstrap.trees)
     few_rows, wave = _work_sizes(training, planting, len(trees))
     parts, sizes, top_count = [], [], 0
     while len(some := trees[sum(sizes) : sum(sizes) + wave]):
-        nodes, tops = _grow_wave(rows, planting, some, few_rows)
+        nodes, tops = _grow_wave(rows, planting, some, few_rows, turn_entries(training.row_count, training.width))
         if len(some) == len(trees):
             return nodes, len(trees)
         in_memory = isinstance(nodes, pa.Table)
-        parts.append(checkpoint(training.spark.createDataFrame(nodes, NODE_SCHEMA)) if in_memory else nodes)
+        parts.append(settled(as_shards(training.spark.createDataFrame(nodes, NODE_SCHEMA))) if in_memory else nodes)
         sizes.append(len(some))
         top_count += tops
         wave = max(1, TOP_NODES * sum(sizes) // max(top_count, 1))

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from conclave.functions.draws import poisson_steps, scramble
-from conclave.runtime.tasks import matrix, positions_by_value
+from conclave.runtime.tasks import map_batches, map_groups, matrix, positions_by_value, record_batch
 from conclave.trees.splits import NODE_BITS, left_child, locate
 
 ROUTED_PAIRS = 1 << 16
@@ -19,12 +21,55 @@ NODE_SCHEMA = (
     "top boolean, gain double, row_count bigint, weight double, impurity double"
 )
 ROUTING_COLUMNS = ["tree", "node", "feature", "threshold", "value", "shard"]
+# A large forest is stored as a row per shard, whose ``nodes`` are compressed by column.
+SHARD_SCHEMA = "shard bigint, first_tree int, last_tree int, node_count bigint, nodes binary"
+_ENCODING = {
+    "compression": "zstd",
+    "use_dictionary": ["tree", "feature", "threshold", "row_count", "weight"],
+    "column_encoding": {"node": "DELTA_BINARY_PACKED"},
+    "write_statistics": False,
+}
 
 
 def node_keys(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return table["tree"].to_numpy().astype(np.int64) << NODE_BITS | table["node"].to_numpy()
 
 
+def pack_shard(nodes: pa.RecordBatch) -> pa.RecordBatch:
+    """The stored row for the nodes of one shard. Renumbering that row's shard and trees renumbers the nodes."""
+    nodes, content = nodes.take(np.argsort(node_keys(nodes))), pa.BufferOutputStream()
+    trees = nodes["tree"].to_numpy()
+    relative = nodes.drop_columns("shard").set_column(0, "tree", pa.array(trees - trees[0]))
+    pq.write_table(pa.Table.from_batches([relative]), content, **_ENCODING)
+    extent = {"first_tree": trees[:1], "last_tree": trees[-1:], "node_count": np.array([len(trees)])}
+    return record_batch(shard=nodes["shard"][:1], **extent, nodes=pa.array([content.getvalue().to_pybytes()]))
+
+
+def unpack_shards(shards: pa.RecordBatch, columns: list[str]) -> Iterator[pa.Table]:
+    """Some columns of the nodes of each stored shard."""
+    for shard, first_tree, content in zip(shards["shard"].to_numpy(), shards["first_tree"].to_numpy(), shards["nodes"]):
+        stored = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+        nodes = stored.read(["tree", *(name for name in columns if name not in ("tree", "shard"))], use_threads=False)
+        nodes = nodes.set_column(0, "tree", pa.array(nodes["tree"].to_numpy() + first_tree))
+        yield nodes.append_column("shard", pa.array(np.full(len(nodes), shard))).select(columns)
+
+
+def as_shards(nodes: DataFrame) -> DataFrame:
+    return map_groups(nodes, ["shard"], pack_shard, SHARD_SCHEMA)
+
+
+def nodes_of(shards: DataFrame, columns: list[str] | None = None, only_top: bool = False) -> DataFrame:
+    """The node table behind stored shards, or some of its columns."""
+    fields = {field.split()[0]: field for field in NODE_SCHEMA.split(", ")}
+    columns = columns or list(fields)
+
+    def unpack(batch):
+        for nodes in unpack_shards(batch, list(dict.fromkeys([*columns, "top"]))):
+            yield from (nodes.filter(nodes["top"]) if only_top else nodes).select(columns).to_batches(ROUTED_PAIRS)
+
+    return map_batches(shards, unpack, ", ".join(fields[name] for name in columns))
+
+
 @dataclass(eq=False)
 class Bootstrap:
     """Which rows each tree draws. Member m has the trees from ``m * trees`` on; ``rate`` None means all rows."""

@@ -1,8 +1,9 @@
 """Scoring rows with fitted forests."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache, reduce
+from functools import cached_property, lru_cache, partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -11,40 +12,88 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conclave.functions.arrays import argmax, divided, let, settle_ties
+from conclave.functions.draws import scramble
 from conclave.learners.panel import Panel, result_of
-from conclave.runtime.joins import attach_by_member, visit_blocks
-from conclave.runtime.tasks import batch_function, entries, feature_matrix, map_batches, matrix, nest, record_batch
+from conclave.runtime.joins import attach_by_member, deliver
+from conclave.runtime.parcels import PARCELS, map_to_parcels, pack, unpack
+from conclave.runtime.scratch import Scratch, settled
+from conclave.runtime.tasks import (
+    batch_function,
+    entries,
+    feature_matrix,
+    from_bytes,
+    map_batches,
+    map_groups,
+    matrix,
+    nest,
+    positions_by_value,
+    record_batch,
+    to_arrow,
+    to_bytes,
+    to_fixed,
+)
 from conclave.runtime.workspace import checkpoint
-from conclave.trees.growth import TOP_NODES
-from conclave.trees.nodes import NODE_SCHEMA, ROUTING_COLUMNS, Bootstrap, Router
+from conclave.trees.growth import TOP_NODES, turn_entries
+from conclave.trees.nodes import NODE_SCHEMA, ROUTING_COLUMNS, Bootstrap, Router, as_shards, nodes_of, unpack_shards
 from conclave.trees.splits import NODE_BITS, NODE_MASK, locate
 
 BROADCAST_BYTES = 128 << 20
-BROADCAST_GROUPS = 32
-VISITOR_ROWS = 20_000
+VISITOR_ROWS = 500_000
 
-_VISITS = "shard bigint, row_id bigint, features array<double>, starts array<bigint>"
+_LEAVES = "row_id bigint, tree int, leaf bigint, value array<double>"
 
 
-def _send_on(router: Router, features, ids, row, end) -> pa.RecordBatch:
-    """One visit per row and shard, with the nodes at which the row's walks go on there."""
-    order = np.lexsort((row, router.shard[end]))
-    row, end = row[order], end[order]
-    firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(router.shard[end], prepend=-1))
-    starts, row = nest(router.keys[end], np.diff(firsts, append=len(row))), row[firsts]
-    return record_batch(shard=router.shard[end[firsts]], row_id=ids[row], features=features[row], starts=starts)
+def _ranks(ladders: np.ndarray | None, features: np.ndarray) -> np.ndarray:
+    """How many of its feature's thresholds each value exceeds. That is all that a tree asks, in a byte or two."""
+    if ladders is None:
+        return features
+    return np.column_stack(list(map(np.searchsorted, ladders, features.T))).astype(np.min_scalar_type(ladders.shape[1]))
 
 
-def _groups(sizes: np.ndarray, most_nodes: int, most_trees: int) -> list[range]:
-    """Runs of trees within both limits, or of one tree."""
-    groups, first, before = [], 0, np.append(0, np.cumsum(sizes))
-    while first < len(sizes):
-        fitting = int(np.searchsorted(before, before[first] + most_nodes, side="right")) - 1
+def _ranked_router(ladders: np.ndarray | None, nodes: pa.Table) -> Router:
+    """A router for rows of ``_ranks``."""
+    router = Router(nodes)
+    for feature, at in positions_by_value(router.feature) if ladders is not None else ():
+        router.threshold[at] = np.searchsorted(ladders[feature], router.threshold[at])
+    return router
+
+
+def _groups(loads: np.ndarray, most_trees: int) -> list[range]:
+    """Runs of up to ``most_trees`` trees whose loads add up to at most 1, or of one tree."""
+    groups, first, before = [], 0, np.append(0, np.cumsum(loads))
+    while first < len(loads):
+        fitting = int(np.searchsorted(before, before[first] + 1, side="right")) - 1
         groups.append(range(first, min(max(fitting, first + 1), first + most_trees)))
         first = groups[-1].stop
     return groups
 
 
+def _tally(rows: DataFrame, number: Column, length: int) -> np.ndarray:
+    """How often each of the numbers below ``length`` occurs."""
+    found = rows.select(number.alias("number")).groupBy("number").count().toArrow()
+    return np.bincount(found["number"].to_numpy(), found["count"].to_numpy(), length)
+
+
+def _requests(rows: DataFrame, members: Column) -> DataFrame:
+    return rows.select(F.col("row_id").cast("bigint"), "features", members.alias("members"))
+
+
+def _leaf_columns(keys: np.ndarray, values: np.ndarray) -> dict:
+    return {"leaf": keys & NODE_MASK, "value": to_fixed(values)}
+
+
+def _described(ids: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return record_batch(row_id=ids, tree=(keys >> NODE_BITS).astype(np.int32), leaf=keys & NODE_MASK, value=values)
+
+
+def _by_request(found: pa.RecordBatch, trees: int) -> tuple[pa.RecordBatch, np.ndarray, dict]:
+    """Records in order of row and tree, where each row and member starts among them, and those rows and members."""
+    found = found.take(np.lexsort((found["tree"].to_numpy(), found["row_id"].to_numpy())))
+    ids, member = found["row_id"].to_numpy(), found["tree"].to_numpy() // trees
+    firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (member[1:] != member[:-1])))
+    return found, firsts, {"row_id": ids[firsts], "member": member[firsts]}
+
+
 def _add_leaves(sums: np.ndarray, request: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Add leaf values to their requests' sums, in order, and count them in the last column."""
     for column, addends in zip(sums.T, (*values.T, 1.0)):
@@ -70,9 +119,9 @@ def _results(leaf_sums: str, class_count: int) -> Column:
 class ForestPanel(Panel):
     """The trees of all members in one node table.
 
-    Unpruned trees grow with the data. While the table measures small it is broadcast, and while it fits into a
-    few broadcasts, one group of trees after another. Beyond that, rows are routed through the trees' tops, at most
-    ``wave`` trees at a time, and shuffled to the shards that hold the rest.
+    Unpruned trees grow with the data. While the table measures small it is broadcast. Beyond that, rows are routed
+    through the trees' tops and shuffled to the shards that hold the rest, in turns of at most ``wave`` trees. They
+    travel as their ranks among ``cuts``, the sets of thresholds that the trees chose from.
     """
 
     nodes: DataFrame | pa.Table
@@ -81,6 +130,7 @@ class ForestPanel(Panel):
     wave: int
     width: int
     class_count: int
+    cuts: np.ndarray | None = None
 
     @property
     def size(self) -> int:
@@ -106,27 +156,38 @@ class ForestPanel(Panel):
     def _value_count(self) -> int:
         return self.class_count or 1
 
+    @property
+    def _in_shards(self) -> bool:
+        return isinstance(self.nodes, DataFrame) and "nodes" in self.nodes.columns
+
     @cached_property
     def _whole(self):
-        nodes = self.nodes.select(ROUTING_COLUMNS)
-        router = Router(nodes if isinstance(nodes, pa.Table) else nodes.toArrow())
+        in_memory = isinstance(self.nodes, pa.Table)
+        router = Router(self.nodes if in_memory else self.node_table(*ROUTING_COLUMNS).toArrow())
         return SparkSession.active().sparkContext.broadcast(router)
 
     @cached_property
-    def _tree_sizes(self) -> np.ndarray:
-        """Per tree, its nodes and those of its top."""
-        found = self.node_table().groupBy("tree").agg(F.count("*"), F.count_if("top")).toArrow()
-        sizes = np.zeros((2, self.tree_count), np.int64)
-        sizes[:, found["tree"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-        return sizes
-
-    def node_table(self) -> DataFrame:
+    def _shards(self) -> DataFrame:
+        return self.nodes if self._in_shards else settled(as_shards(self.node_table()))
+
+    @cached_property
+    def _tops(self) -> tuple[DataFrame, np.ndarray]:
+        """The nodes of the trees' tops, and how many each tree has."""
+        tops = checkpoint(nodes_of(self._shards, ROUTING_COLUMNS, only_top=True).repartition("tree"))
+        return tops, _tally(tops, F.col("tree"), self.tree_count)
+
+    def node_table(self, *columns: str) -> DataFrame:
+        """The nodes, with all their columns unless some are named."""
+        if self._in_shards:
+            return nodes_of(self.nodes, list(columns))
         in_memory = isinstance(self.nodes, pa.Table)
-        return SparkSession.active().createDataFrame(self.nodes, NODE_SCHEMA) if in_memory else self.nodes
+        nodes = SparkSession.active().createDataFrame(self.nodes, NODE_SCHEMA) if in_memory else self.nodes
+        return nodes.select(*columns) if columns else nodes
 
     def feature_weights(self) -> np.ndarray:
         """Each feature's share of a tree's impurity decrease, averaged over the member's trees."""
-        gains = self.node_table().where("gain > 0").groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+        splits = self.node_table("tree", "feature", "gain").where("gain > 0")
+        gains = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
         shares = gains.withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
         member = F.expr(f"tree div {self.bootstrap.trees}")
         weights = np.zeros((self.size, self.width))
@@ -153,82 +214,117 @@ class ForestPanel(Panel):
         return rows.withColumn(output, summer("features", members, F.lit(0) if drawn is None else "row_id"))
 
     def _sum_by_shuffle(self, rows: DataFrame, members: Column, output: str, drawn: bool | None) -> DataFrame:
-        trees, size, length = self.bootstrap.trees, self.size, self._value_count + 1
+        trees = self.bootstrap.trees
+
+        def counted(keys, values):
+            return {"sums": to_fixed(np.column_stack([values, np.ones(len(keys))]))}
+
+        def added(parcels):
+            found, firsts, requests = _by_request(unpack(parcels), trees)
+            return requests, np.add.reduceat(matrix(found["sums"]), firsts)
+
+        def subtotals(parcels):
+            requests, sums = added(parcels)
+            key, tree = np.full(len(sums), parcels["key"][0].as_py()), requests["member"] * trees
+            return pack(record_batch(key=key, row_id=requests["row_id"], tree=tree, sums=to_fixed(sums)))
 
-        def partial_sums(router, ids, row, leaf):
-            requests, request = np.unique(row * size + (router.keys[leaf] >> NODE_BITS) // trees, return_inverse=True)
-            sums = _add_leaves(np.zeros((len(requests), length)), request, router.value[leaf])
-            return record_batch(row_id=ids[requests // size], member=(requests % size).astype(np.int32), sums=sums)
+        def totals(parcels):
+            # Adding in the order of the turns gives equal rows equal sums.
+            requests, sums = added(parcels.sort_by("turn"))
+            return record_batch(**requests, result=sums)
 
-        parts = self._visit(rows, members, drawn, partial_sums, "row_id bigint, member int, sums array<double>")
-        added = F.array(*(F.sum(F.col("sums")[at]) for at in range(length)))
-        return attach_by_member(rows, parts.groupBy("row_id", "member").agg(added.alias("result")), members, output)
+        parts = self._visit(rows, members, drawn, counted, subtotals)
+        results = map_groups(parts, ["key"], totals, "row_id bigint, member int, result array<double>")
+        return attach_by_member(rows, results, members, output)
 
     def leaves(self, rows: DataFrame, members: Column) -> DataFrame:
         """``row_id, tree, leaf, value`` for every tree of the listed members."""
 
-        def describe(router, ids, row, leaf):
-            tree, node = (router.keys[leaf] >> NODE_BITS).astype(np.int32), router.keys[leaf] & NODE_MASK
-            return record_batch(row_id=ids[row], tree=tree, leaf=node, value=router.value[leaf])
-
-        return self._visit(rows, members, None, describe, "row_id bigint, tree int, leaf bigint, value array<double>")
-
-    def _visit(self, rows: DataFrame, members: Column, drawn: bool | None, report: Callable, schema: str) -> DataFrame:
-        """Bring each row to its leaves, and let ``report(router, row ids, row, leaf)`` make a batch of them."""
-        rows = rows.select(F.col("row_id").cast("bigint"), "features", members.alias("members"))
-        bootstrap, width = self.bootstrap, self.width
-
-        def walk(router, finish):
-            def walk_batch(batch):
-                features, ids = feature_matrix(batch["features"], width), batch["row_id"].to_numpy()
-                row, member = entries(batch["members"])
-                for request, end, _ in router.value.walks(bootstrap, features, ids, row, member, drawn):
-                    yield finish(router.value, features, ids, row[request], end)
-
-            return walk_batch
-
-        def in_leaves(router, _, *found):
-            return report(router, *found)
-
-        def by_groups(nodes: DataFrame, groups: list[range], finish: Callable, kind: str) -> DataFrame:
-            parts = []
-            for trees in groups:
-                own = nodes.where(F.col("tree").between(trees[0], trees[-1])).select(ROUTING_COLUMNS)
-                router = rows.sparkSession.sparkContext.broadcast(Router(own.toArrow()))
-                parts.append(checkpoint(map_batches(rows, walk(router, finish), kind)))
-                router.destroy()
-            return reduce(DataFrame.union, parts)
-
-        if self.map_only:
-            return map_batches(rows, walk(self._whole, in_leaves), schema)
-        nodes, (sizes, top_sizes) = self.node_table(), self._tree_sizes
-        groups = _groups(sizes, self._broadcast_nodes, self.tree_count)
-        if sizes.max() <= self._broadcast_nodes and len(groups) <= BROADCAST_GROUPS:
-            return by_groups(nodes, groups, in_leaves, schema)
-
-        def continue_in_shard(visitors, nodes):
-            router, (row, starts) = Router(nodes), entries(visitors["starts"])
-            leaf = router.descend(matrix(visitors["features"]), row, locate(router.keys, starts))
-            return report(router, visitors["row_id"].to_numpy(), row, leaf)
-
-        visitors = by_groups(nodes.where("top"), _groups(top_sizes, TOP_NODES, self.wave), _send_on, _VISITS)
-        return visit_blocks(visitors, nodes.select(ROUTING_COLUMNS), "shard", continue_in_shard, schema, VISITOR_ROWS)
+        def opened(parcels):
+            for found in (unpack(parcels.slice(at, 1)) for at in range(len(parcels))):
+                yield found.drop_columns("value").append_column("value", to_arrow(matrix(found["value"])))
+
+        if not self.map_only:
+            return map_batches(self._visit(rows, members, None, _leaf_columns), opened, _LEAVES)
+        whole, bootstrap, width = self._whole, self.bootstrap, self.width
+
+        def walk(batch):
+            features, ids = feature_matrix(batch["features"], width), batch["row_id"].to_numpy()
+            router, (row, member) = whole.value, entries(batch["members"])
+            for request, leaf, _ in router.walks(bootstrap, features, ids, row, member, None):
+                yield _described(ids[row[request]], router.keys[leaf], router.value[leaf])
+
+        return map_batches(_requests(rows, members), walk, _LEAVES)
+
+    def _visit(self, rows: DataFrame, members: Column, drawn: bool | None, report: Callable, condense=None):
+        """Bring each row to its leaves in the shards, and gather the answers in parcels by bounded groups of row ids.
+
+        An answer has ``row_id``, ``tree`` and the columns of ``report(leaf keys, leaf values)``. If given, ``condense``
+        replaces each group's parcels of one ``turn`` by smaller ones.
+        """
+        spark, bootstrap, width, (tops, top_sizes) = rows.sparkSession, self.bootstrap, self.width, self._tops
+        ladders = None if self.cuts is None else np.sort(np.hstack(self.cuts))
+        rank_type, parts = _ranks(ladders, np.zeros((1, width))).dtype, []
+
+        def rank(batch):
+            ranks = to_bytes(_ranks(ladders, feature_matrix(batch["features"], width)).view(np.uint8))
+            yield record_batch(row_id=batch["row_id"], ranks=ranks, members=batch["members"])
+
+        def send_on(top, batch):
+            ranks, ids = from_bytes(batch["ranks"]).view(rank_type), batch["row_id"].to_numpy()
+            router, (row, member) = top.value, entries(batch["members"])
+            for request, end, _ in router.walks(bootstrap, ranks, ids, row, member, drawn):
+                own, start = row[request], router.keys[end]
+                yield record_batch(key=router.shard[end], row_id=ids[own], ranks=to_fixed(ranks[own]), start=start)
+
+        def continue_in_shard(group_count, parcels, shard):
+            router, visitors = _ranked_router(ladders, next(unpack_shards(shard, ROUTING_COLUMNS))), unpack(parcels)
+            ids, starts = visitors["row_id"].to_numpy(), locate(router.keys, visitors["start"].to_numpy())
+            leaf = router.descend(matrix(visitors["ranks"]), np.arange(len(ids)), starts)
+            answers = {"row_id": ids, "tree": (router.keys[leaf] >> NODE_BITS).astype(np.int32)}
+            answers |= report(router.keys[leaf], router.value[leaf])
+            return pack(record_batch(key=scramble(ids) % np.uint64(group_count), **answers))
+
+        with Scratch(spark, "visitors") as scratch:
+            ranked = map_batches(_requests(rows, members), rank, "row_id bigint, ranks binary, members array<int>")
+            ranked = scratch.table(ranked)
+            asked = _tally(ranked, F.explode("members"), self.size)
+            visits = np.repeat(asked, bootstrap.trees) * (math.exp(-bootstrap.rate) if drawn is False else 1)
+            at_once = turn_entries(int(asked.max()), width * rank_type.itemsize)
+            turns = _groups(np.maximum(top_sizes / TOP_NODES, visits / at_once), self.wave)
+            gathered = max(at_once, asked.sum() + len(turns) * asked.max()) if condense else np.inf
+            group_count = int(min(gathered, visits.sum()) // VISITOR_ROWS) + spark.sparkContext.defaultParallelism
+            for turn, trees in enumerate(turns):
+                own = tops.where(F.col("tree").between(trees[0], trees[-1]))
+                top = spark.sparkContext.broadcast(_ranked_router(ladders, own.toArrow()))
+                shards = self._shards.where(f"last_tree >= {trees[0]} AND first_tree <= {trees[-1]}")
+                with Scratch(spark, "visits") as passing:
+                    visitors = passing.table(map_to_parcels(ranked, partial(send_on, top)))
+                    meet = partial(continue_in_shard, group_count)
+                    found = deliver(visitors, shards.withColumn("key", F.col("shard")), meet, PARCELS, VISITOR_ROWS)
+                    found = map_groups(found, ["key"], condense, PARCELS) if condense else found
+                    parts.append(settled(found).withColumn("turn", F.lit(turn)))
+                top.destroy()
+        return reduce(DataFrame.union, parts)
 
     @classmethod
     def combine(cls, panels):
         seeds = np.concatenate([panel.bootstrap.seeds for panel in panels])
+        cuts = [panel.cuts for panel in panels]
         whole = replace(
             panels[0],
             node_count=sum(panel.node_count for panel in panels),
             bootstrap=replace(panels[0].bootstrap, seeds=seeds),
+            cuts=None if any(own is None for own in cuts) else np.unique(np.concatenate(cuts), axis=0),
             out_of_bag=None,
         )
         shifted = zip(panels, accumulate((panel.tree_count for panel in panels), initial=0))
         if whole.map_only and all(isinstance(panel.nodes, pa.Table) for panel in panels):
             parts = (p.nodes.set_column(0, "tree", pa.array(p.nodes["tree"].to_numpy() + at)) for p, at in shifted)
             return replace(whole, nodes=pa.concat_tables(parts))
+        steps = {"shard": 1 << NODE_BITS, "first_tree": 1, "last_tree": 1}
         parts = (
-            panel.node_table().withColumns({"tree": F.col("tree") + at, "shard": F.col("shard") + (at << NODE_BITS)})
+            panel._shards.withColumns({name: F.col(name) + at * step for name, step in steps.items()})
             for panel, at in shifted
         )
         return replace(whole, nodes=reduce(DataFrame.union, parts))

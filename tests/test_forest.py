@@ -1,14 +1,16 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from conclave import DecisionTree, RandomForest, RandomForestRegressor, RandomSubspace
+from conclave import DecisionTree, Model, RandomForest, RandomForestRegressor, RandomSubspace
 from conclave.inspection.forests import forest_nodes, forest_paths
 from conclave.inspection.out_of_bag import oob_predictions, oob_score
 from conclave.learners.base import open_for
 from conclave.queries.forests import tree_splits
+from conclave.runtime.workspace import shared_folder
 from conclave.trees import cuts, growth, panel
 from tests import brute_force
 from tests.support import blobs, frame, in_order, session_settings, stack
@@ -80,6 +82,38 @@ def test_groups_of_trees_score_like_the_whole_forest(monkeypatch):
     pd.testing.assert_frame_equal(in_order(model.transform(rows)), expected)
 
 
+def test_a_stored_node_takes_few_bytes(spark):
+    points = np.random.default_rng(0).normal(size=(3000, 3))
+    before = set(Path(shared_folder(spark)).rglob("part-*"))
+    model = RandomForestRegressor(trees=20).fit(frame(points, points.sum(axis=1)))
+    written = set(Path(shared_folder(spark)).rglob("part-*")) - before
+    assert 0 < sum(path.stat().st_size for path in written if path.exists()) < 25 * model.panel.node_count
+
+
+def test_trees_that_take_turns_give_the_same_forest_and_scores(monkeypatch, tmp_path):
+    points, labels = blobs(400, spread=3)
+    rows, learner = frame(points, labels), RandomForestRegressor(trees=6)
+    model, turns, grow = learner.fit(rows), [], growth._grow_shards
+    expected = in_order(forest_nodes(model), "tree", "node"), in_order(model.transform(rows))
+    for name, value in {"SUBTREE_ROWS": 40, "SHARD_ENTRIES": 60, "TURN_BYTES": 0, "TURN_COPIES": 2}.items():
+        monkeypatch.setattr(growth, name, value)
+    monkeypatch.setattr(growth, "_grow_shards", lambda *arguments: turns.append(1) or grow(*arguments))
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 0)
+    learner.fit(rows).save(str(tmp_path))
+    model = Model.load(str(tmp_path))
+    assert len(turns) > 1 and model.transform(rows.limit(0)).count() == 0
+    pd.testing.assert_frame_equal(in_order(forest_nodes(model), "tree", "node"), expected[0])
+    pd.testing.assert_frame_equal(in_order(model.transform(rows)), expected[1])
+
+
+def test_a_forest_saved_as_a_row_per_node_still_scores(monkeypatch):
+    rows = frame(*blobs(120, spread=3))
+    model = RandomForest(trees=3).fit(rows)
+    expected, plain = in_order(model.transform(rows)), replace(model.panel, nodes=model.panel.node_table(), cuts=None)
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 0)
+    pd.testing.assert_frame_equal(in_order(replace(model, panel=plain).transform(rows)), expected)
+
+
 def test_pruning_across_shards_equals_pruning_whole_trees(monkeypatch):
     rows, learner = frame(*blobs(300, spread=2)), RandomForest(trees=3, max_depth=8, ccp_alpha=0.01)
     expected = in_order(forest_nodes(replace(learner, max_leaf_nodes=1000).fit(rows)), "tree", "node")
