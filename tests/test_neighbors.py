@@ -10,6 +10,8 @@ from conclave.inspection.structure import member_draws, member_features
 from conclave.neighbors import cells, index, shortlists
 from conclave.neighbors.block import nearest
 from conclave.neighbors.joins import approximate_knn_join, knn_join, knn_self_join
+from conclave.runtime import files
+from conclave.runtime.workspace import shared_folder
 from tests import brute_force
 from tests.support import ID_STEP, blobs, frame, in_order, physical_plan, shuffles_of, stack
 
@@ -176,6 +178,22 @@ def test_bagged_members_search_their_own_draws_and_features(request, crowded, ro
         np.testing.assert_allclose(found[:, member], expected)
 
 
+def test_members_of_a_large_index_take_turns_and_leave_only_their_neighbors(spark, request, crowded, monkeypatch):
+    queries = frame(blobs(30, width=3, seed=2)[0])
+    model = Bagging(NearestNeighbors(), members=2, max_features=2).fit(frame(*crowded))
+    expected, laid_out, lay_out = model.transform(queries).orderBy("row_id").collect(), [], cells.Layout.of
+
+    def noting(geometry, sizes, *more):
+        laid_out.append(np.flatnonzero(sizes.any(axis=1)).tolist())
+        return lay_out(geometry, sizes, *more)
+
+    request.getfixturevalue("in_cells")
+    monkeypatch.setattr(index, "LAYOUT_BYTES", 0)
+    monkeypatch.setattr(cells.Layout, "of", noting)
+    assert model.transform(queries).orderBy("row_id").collect() == expected and laid_out == [[0], [1]]
+    assert not any(name.startswith(("cells", "queries")) for name in files.names(spark, shared_folder(spark)))
+
+
 @pytest.mark.parametrize("join", [knn_join, approximate_knn_join])
 def test_fewer_rows_than_neighbors(join):
     assert_finds(join(frame([[0.0]]), frame([[2.0], [-1.0]])), (np.array([1, 0]), np.array([1, 2])))
