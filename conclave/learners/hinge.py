@@ -9,12 +9,15 @@ fewer than its side. The others enter it fully among the leading components and
 fails makes more rows count as close, and slow progress makes all. That depends on a machine's own course alone, so it
 comes out the same whatever is fitted beside it.
 
-The rows are mapped once, and the passes read the mapped blocks. Where all mapped rows measure under ``TASK_BYTES``,
-there is more to share out in the machines than in the rows: each task then makes all the passes for some machines.
+A mapped row is many times the size of its features. As far as ``CACHED_BYTES`` a core allow, the rows are mapped once,
+and the passes read the mapped blocks; beyond that, each pass maps them anew, a tile at a time. Where all mapped rows
+measure under ``TASK_BYTES``, there is more to share out in the machines than in the rows: each task then makes all the
+passes for some machines.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -50,6 +53,8 @@ TASK_BYTES = 32 << 20
 TASK_MACHINES = 64
 # How much of a row's mapped forms is kept at a time. Further spaces wait for their turn.
 MAPPED_ROW_BYTES = 24 << 10
+CACHED_BYTES = 96 << 20
+TILE_ROWS = 2048
 
 
 @dataclass(eq=False)
@@ -187,7 +192,7 @@ class _Team(NamedTuple):
     upper: np.ndarray
     trial: _Trial
 
-    def sums(self, classes: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, _Sums]]:
+    def sums(self, classes: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, _Sums]]:
         """By key, the sums of each class, from its index, design and masses."""
         for target, design, masses in classes:
             at = np.flatnonzero((self.lower == target) | (self.upper == target))
@@ -240,12 +245,16 @@ class _Workload:
         self.space, self.masses = problems[keys[0]].space, sorted({problems[key].mass for key in keys})
         self.problems = {int(key): problems[key]._replace(mass=self.masses.index(problems[key].mass)) for key in keys}
 
-    def block(self, target: np.ndarray, masses: np.ndarray, design_of: Callable) -> tuple[int, list]:
-        """The space, and the index, design and masses of each class, for the rows that any of the machines weighs."""
+    def block(self, target: np.ndarray, masses: np.ndarray, design_of: Callable) -> tuple[int, Iterator]:
+        """The space, and for the rows that any machine weighs, the index, design and masses of tiles of one class.
+
+        A tile is mapped only when its turn comes.
+        """
         playing = [side for problem in self.problems.values() for side in (problem.lower, problem.upper)]
         used = np.flatnonzero(masses.any(axis=1) & np.isin(target, playing))
         by_class = ((index, used[at]) for index, at in positions_by_value(target[used]))
-        return self.space, [(index, design_of(rows), masses[rows].T) for index, rows in by_class]
+        tiles = ((index, tile) for index, own in by_class for tile in np.array_split(own, -(-len(own) // TILE_ROWS)))
+        return self.space, ((index, design_of(rows), masses[rows].T) for index, rows in tiles)
 
 
 def _solve(problems: dict[int, PairProblem], spaces: Sequence[Space], sum_up: Callable, tol, max_iter) -> dict:
@@ -272,29 +281,40 @@ def _solve(problems: dict[int, PairProblem], spaces: Sequence[Space], sum_up: Ca
     return dict(zip(keys, in_lockstep(searches, one_pass, sum_bytes)))
 
 
-def _share_rows(rows: DataFrame, spaces: Broadcast, loads: Sequence[_Workload], c, tol, max_iter) -> dict[int, Machine]:
+def _share_rows(
+    rows: DataFrame, spaces: Broadcast, loads: Sequence[_Workload], cache_mapped: bool, c, tol, max_iter
+) -> dict[int, Machine]:
     def mapped(batch: pa.RecordBatch):
         features, target, masses = matrix(batch["features"]), batch["target"].to_numpy(), c * matrix(batch["masses"])
-        for load in loads:
 
-            def design_of(at: np.ndarray) -> np.ndarray:
-                if (stored := f"design{load.space}") in batch.schema.names:
-                    return from_bytes(batch[stored].take(at)).view(np.float64)
-                return spaces.value[load.space].design(features[at])
+        def design_of(space: int, at: np.ndarray) -> np.ndarray:
+            if (stored := f"design{space}") in batch.schema.names:
+                return from_bytes(batch[stored].take(at)).view(np.float64)
+            return spaces.value[space].design(features[at])
+
+        return (load.block(target, masses[:, load.masses], partial(design_of, load.space)) for load in loads)
+
+    def to_cache(batch: pa.RecordBatch):
+        return ((space, [tile]) for space, tiles in mapped(batch) for tile in tiles) if cache_mapped else [batch]
+
+    def sum_up(partials: Callable, size: int) -> dict:
+        def of_batch(batch: pa.RecordBatch):
+            return (pair for block in mapped(batch) for pair in partials(block))
 
-            yield load.block(target, masses[:, load.masses], design_of)
+        return aggregate(blocks, partials if cache_mapped else of_batch, size)
 
     designs = [name for name in (f"design{load.space}" for load in loads) if name in rows.columns]
-    with cached_blocks(rows.select("features", "target", "masses", *designs), mapped) as blocks:
+    with cached_blocks(rows.select("features", "target", "masses", *designs), to_cache) as blocks:
         problems = {key: problem for load in loads for key, problem in load.problems.items()}
-        return _solve(problems, spaces.value, lambda partials, size: aggregate(blocks, partials, size), tol, max_iter)
+        return _solve(problems, spaces.value, sum_up, tol, max_iter)
 
 
 def _share_machines(rows: DataFrame, spaces: Broadcast, loads: list[_Workload], c, tol, max_iter) -> dict[int, Machine]:
     def fit(group: pa.RecordBatch) -> pa.RecordBatch:
         group, load = group.sort_by("row_id"), loads[group["load"][0].as_py()]
         features, masses, space = matrix(group["features"]), c * matrix(group["masses"]), spaces.value[load.space]
-        block = load.block(group["target"].to_numpy(), masses, lambda at: space.design(features[at]))
+        _, tiles = load.block(group["target"].to_numpy(), masses, lambda at: space.design(features[at]))
+        block = load.space, list(tiles)
         solved = _solve(load.problems, spaces.value, lambda sums_of, _: merge_by_key({}, sums_of(block)), tol, max_iter)
         described = dict(zip(Machine._fields, map(np.array, zip(*solved.values()))))
         return record_batch(key=np.array(list(solved)), **described)
@@ -313,8 +333,11 @@ def fits_one_task(row_count: int, spaces: Sequence[Space]) -> bool:
     return 8 * row_count * (widest + TASK_MACHINES) <= TASK_BYTES
 
 
-def spaces_at_once(spaces: Sequence[Space]) -> int:
-    return max(1, MAPPED_ROW_BYTES // (8 * max(space.size for space in spaces)))
+def cached_spaces(spark: SparkSession, row_count: int, spaces: Sequence[Space]) -> int:
+    """In how many of the spaces the mapped rows can be kept at a time, if in any."""
+    row_bytes = 8 * max(space.size for space in spaces)
+    room = CACHED_BYTES * spark.sparkContext.defaultParallelism
+    return min(max(1, MAPPED_ROW_BYTES // row_bytes), room // (row_bytes * row_count))
 
 
 def fit_machines(
@@ -338,8 +361,10 @@ def fit_machines(
         else:
             # Spaces whose machines would not get into a pass need not be read in it either.
             per_space = max(map(len, by_space)) * _Sums.most_bytes(max(space.size for space in spaces))
-            for some in batched(by_space, min(spaces_at_once(spaces), max(1, PASS_BYTES // per_space))):
-                solved |= _share_rows(rows, shared, [_Workload(problems, keys) for keys in some], c, tol, max_iter)
+            cached = cached_spaces(rows.sparkSession, row_count, spaces)
+            for some in batched(by_space, min(cached or len(by_space), max(1, PASS_BYTES // per_space))):
+                loads = [_Workload(problems, keys) for keys in some]
+                solved |= _share_rows(rows, shared, loads, cached > 0, c, tol, max_iter)
     finally:
         shared.destroy()
     return [solved[key] for key in range(len(problems))]

@@ -11,7 +11,7 @@ from conclave.functions.arrays import constant, indexes
 from conclave.functions.draws import derive_seed, random_key, uniform
 from conclave.functions.kernels import KERNELS, Kernel, KernelMap
 from conclave.learners.base import Learner
-from conclave.learners.hinge import PairProblem, Space, fit_machines, fits_one_task, spaces_at_once
+from conclave.learners.hinge import PairProblem, Space, cached_spaces, fit_machines, fits_one_task
 from conclave.learners.newton import Likelihood, maximize
 from conclave.learners.panel import SCORE_ROWS, CompactPanel, Outputs
 from conclave.learners.training import Sample, TrainingSet, distinct, members_in_scope
@@ -172,9 +172,10 @@ class SupportVectorMachine(KernelLearner):
         return {f"_design_{derive_seed(*settings, region)}": region for region in regions}, spaces, space_of
 
     def prepared(self, training: TrainingSet, samples: Sequence[Sample]) -> TrainingSet:
-        """Map the rows of each scope once, for all the passes of all rounds."""
+        """Map the rows of each scope once, for all the passes of all rounds, if there is room to keep them."""
         regions, spaces, _ = self._located(training, samples)
-        if fits_one_task(training.row_count, spaces) or len(spaces) > spaces_at_once(spaces):
+        room = cached_spaces(training.spark, training.row_count, spaces)
+        if fits_one_task(training.row_count, spaces) or len(spaces) > room:
             return training
         designs = {
             name: space.stored_design(training.spark, F.expr(f"if({region.scope}, features, NULL)"))

@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from conclave import AdaBoost, ConvergenceWarning, ExactSupportVectorMachine, Su
 from conclave.functions.kernels import Kernel, KernelMap
 from conclave.inspection.geometry import support_vectors
 from conclave.learners import hinge, svm, svm_exact
-from conclave.runtime.tasks import batch_function
+from conclave.runtime.tasks import as_batches, batch_function, cached_blocks
 from tests import brute_force
 from tests.support import blobs, frame, in_order, stack
 
@@ -20,6 +22,20 @@ def test_sharing_out_rows_gives_the_machines_of_sharing_out_machines(monkeypatch
     assert cross_validate(learner, rows, "side").collect() == expected[1]
 
 
+def test_rows_too_many_to_keep_mapped_are_cached_as_features_and_give_the_same_machines(monkeypatch):
+    rows, learner, held = frame(*blobs(600, classes=2, spread=2)), SupportVectorMachine(landmarks=100), []
+    expected = learner.fit(rows).panel.members[0].machines
+
+    def measured(table, prepare):
+        held.append(as_batches(table).flatMap(prepare).map(pickle.dumps).map(len).sum())
+        return cached_blocks(table, prepare)
+
+    for name, value in {"TASK_BYTES": 0, "CACHED_BYTES": 100, "TILE_ROWS": 64, "cached_blocks": measured}.items():
+        monkeypatch.setattr(hinge, name, value)
+    np.testing.assert_allclose(learner.fit(rows).panel.members[0].machines, expected, atol=1e-7)
+    assert 0 < max(held) < 100 * 600
+
+
 def test_boosting_maps_each_row_once_and_gives_the_same_votes(spark, monkeypatch):
     rows, learner = frame(*blobs(200, spread=2)), AdaBoost(SupportVectorMachine(landmarks=40), rounds=3)
     expected, mapped = learner.fit(rows), spark.sparkContext.accumulator(0)
