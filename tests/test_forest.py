@@ -13,7 +13,7 @@ from conclave.queries.forests import tree_splits
 from conclave.runtime.workspace import shared_folder
 from conclave.trees import cuts, growth, panel
 from tests import brute_force
-from tests.support import blobs, frame, in_order, session_settings, stack
+from tests.support import blobs, frame, in_order, physical_plan, session_settings, stack
 
 
 def cost(criterion, labels, weights):
@@ -209,3 +209,15 @@ def test_subspace_forests_split_only_on_their_own_features_and_show_their_paths(
     paths = in_order(forest_paths(model, rows), "row_id", "member", "tree")
     by_row = stack(paths.value).reshape(60, 6, -1).mean(axis=1)
     np.testing.assert_allclose(stack(in_order(model.transform(rows)).probabilities), by_row)
+
+
+def test_paths_by_member_of_a_large_forest_need_no_row_per_tree(monkeypatch):
+    rows = frame(*blobs(60, width=6, spread=3))
+    model = RandomSubspace(RandomForest(trees=3), members=2).fit(rows)
+    by_tree = forest_paths(model, rows).orderBy("row_id", "member", "tree").collect()
+    expected = sorted(forest_paths(model, rows, by_member=True).collect())
+    assert [path for row in expected for path in row.paths] == [row.path for row in by_tree]
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(growth, "TURN_BYTES", 0)
+    found = forest_paths(model, rows, by_member=True)
+    assert sorted(found.collect()) == expected and "collect_list" not in physical_plan(found)
