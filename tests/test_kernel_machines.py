@@ -1,4 +1,5 @@
 import pickle
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from conclave.functions.kernels import Kernel, KernelMap
 from conclave.inspection.geometry import support_vectors
 from conclave.learners import hinge, svm, svm_exact
 from conclave.runtime.tasks import as_batches, batch_function, cached_blocks
+from conclave.runtime.workspace import shared_folder
 from tests import brute_force
 from tests.support import blobs, frame, in_order, stack
 
@@ -96,3 +98,17 @@ def test_an_exact_fit_that_is_cut_short_says_so():
     with pytest.warns(ConvergenceWarning):
         model = ExactSupportVectorMachine(working_rows=4, max_iter=2).fit(rows)
     assert not support_vectors(model, rows).first().is_exact
+
+
+def test_an_exact_fit_keeps_one_written_state_however_many_steps_it_takes(spark, monkeypatch):
+    folders, step = [], svm_exact._next_steps
+
+    def noting(*arguments):
+        folders.append({path.parent for path in Path(shared_folder(spark)).rglob("part-*")})
+        return step(*arguments)
+
+    monkeypatch.setattr(svm_exact, "CHECKPOINT_INTERVAL", 1)
+    monkeypatch.setattr(svm_exact, "_next_steps", noting)
+    with pytest.warns(ConvergenceWarning):
+        ExactSupportVectorMachine(working_rows=4, max_iter=5).fit(frame(*blobs(60, classes=2, spread=3)))
+    assert [len(now - folders[0]) for now in folders] == [0, 1, 1, 1, 1]
