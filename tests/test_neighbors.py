@@ -103,6 +103,16 @@ def test_filtering_by_the_bray_curtis_bound_is_exact(points, queries):
     np.testing.assert_array_equal(nearest(queries, points, 4, metric)[1], expected.ravel())
 
 
+@pytest.mark.parametrize("unit", [1.0, 1e-60, 1e60])
+def test_a_bray_curtis_search_of_counts_measures_few_pairs_one_by_one(monkeypatch, unit):
+    points, queries = np.split(unit * np.random.default_rng(0).poisson(1.0, (3050, 32)), [3000])
+    metric, measured, span = Metric("braycurtis"), [], Metric.span
+    expected, _ = brute_force.neighbors(queries, points, 5, metric.span)
+    monkeypatch.setattr(Metric, "span", lambda self, a, b: measured.append(len(a)) or span(self, a, b))
+    np.testing.assert_array_equal(nearest(queries, points, 5, metric)[1], expected.ravel())
+    assert sum(measured) < 20 * len(queries)
+
+
 def test_boosting_lays_the_features_out_once_and_then_shuffles_only_weights():
     rows, base, models = frame(*blobs(300, spread=3)), Redrawn(NearestNeighbors(3, "distance")), []
     one, three = (shuffles_of("features", lambda: models.append(AdaBoost(base, count).fit(rows))) for count in (1, 3))
