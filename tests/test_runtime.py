@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from conclave.runtime import blas, files, joins, tasks, workspace
@@ -21,6 +22,15 @@ def test_batch_sums_are_the_same_whatever_their_size(spark, result_bytes):
     assert {key: value.item() for key, value in found.items()} == {0: -2450, 1: -2500}
 
 
+def test_the_totals_of_many_tasks_are_merged_in_order_and_finished_on_the_executors(spark):
+    def finish(total):
+        return total, TaskContext.get() is not None
+
+    blocks = spark.sparkContext.parallelize(range(70), 70)
+    found = tasks.aggregate(blocks, lambda number: [(number % 2, [number])], 1 << 20, finish=finish)
+    assert found == {parity: (list(range(parity, 70, 2)), True) for parity in (0, 1)}
+
+
 def test_a_hot_key_is_sliced_and_loses_no_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "SLICE_ROWS", 100)
