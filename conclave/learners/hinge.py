@@ -113,15 +113,28 @@ class _Trial(NamedTuple):
     close: float
 
 
+class _Outcome(NamedTuple):
+    """What all rows tell one machine: the ``TOTALS`` of its sums, the penalised gradient and the Newton move."""
+
+    totals: np.ndarray
+    gradient: np.ndarray
+    move: np.ndarray
+
+
+def _ridge(size: int) -> np.ndarray:
+    return np.append(0.0, np.ones(size - 1))
+
+
 @dataclass(eq=False)
 class _Sums:
-    """What some rows tell one machine.
+    """What some rows tell one machine at ``point``.
 
     ``line`` holds the loss at both widths, the exact hinge loss and its linearisation, then the gradient and the far
     rows' diagonal beyond their leading ``block``. ``close`` holds the close rows, scaled by the roots of their
     curvatures, or if it is square their part of the Hessian.
     """
 
+    point: np.ndarray
     line: np.ndarray
     block: np.ndarray
     close: np.ndarray
@@ -131,9 +144,9 @@ class _Sums:
         return 8 * (size**2 + LEADING**2)
 
     @classmethod
-    def of_nothing(cls, size: int) -> "_Sums":
-        lead = min(LEADING, size)
-        return cls(np.zeros(TOTALS + 2 * size - lead), np.zeros((lead, lead)), np.zeros((0, size)))
+    def of_nothing(cls, point: np.ndarray) -> "_Sums":
+        size, lead = len(point), min(LEADING, len(point))
+        return cls(point, np.zeros(TOTALS + 2 * size - lead), np.zeros((lead, lead)), np.zeros((0, size)))
 
     def _close_hessian(self) -> np.ndarray:
         return self.close if len(self.close) == self.close.shape[1] else self.close.T @ self.close
@@ -141,7 +154,13 @@ class _Sums:
     def __add__(self, other: "_Sums") -> "_Sums":
         few = len(self.close) + len(other.close) < self.close.shape[1]
         close = np.vstack([self.close, other.close]) if few else self._close_hessian() + other._close_hessian()
-        return _Sums(self.line + other.line, self.block + other.block, close)
+        return _Sums(self.point, self.line + other.line, self.block + other.block, close)
+
+    def outcome(self) -> _Outcome:
+        """All that a search needs of the sums. It is small, so the Hessian can stay where it was added up."""
+        ridge = _ridge(len(self.point))
+        gradient = self.line[TOTALS : TOTALS + len(ridge)] + ridge * self.point
+        return _Outcome(self.line[:TOTALS], gradient, self.newton_move(gradient, ridge))
 
     def newton_move(self, gradient: np.ndarray, ridge: np.ndarray) -> np.ndarray:
         size, lead = len(gradient), len(self.block)
@@ -178,9 +197,9 @@ def _class_sums(design, weights, signs, trial: _Trial) -> Iterator[_Sums]:
     heads, squares = np.ascontiguousarray(design[:, :LEADING].T), np.square(design[:, LEADING:])
     is_close = curvature * squares.sum(axis=1) > trial.close
     lines = np.column_stack([*totals, -signs * (pull @ design), (curvature * ~is_close) @ squares])
-    for line, root, close in zip(lines, np.sqrt(curvature), is_close):
+    for point, line, root, close in zip(trial.point, lines, np.sqrt(curvature), is_close):
         far, near = heads * (root * ~close), design[close] * root[close, None]
-        yield _Sums(line, far @ far.T, near if len(near) < design.shape[1] else near.T @ near)
+        yield _Sums(point, line, far @ far.T, near if len(near) < design.shape[1] else near.T @ near)
 
 
 class _Team(NamedTuple):
@@ -204,21 +223,16 @@ class _Team(NamedTuple):
 
 
 def _search(size: int, tol: float, max_iter: int):
-    ridge = np.append(0.0, np.ones(size - 1))
+    ridge = _ridge(size)
     trial = _Trial(np.zeros(size), 1.0, np.zeros(size), 1.0, 0, CLOSE)
-    sums = yield trial
+    outcome = yield trial
     best, passes = Machine(trial.point, np.inf, False), 1
     while True:
         point, width, close = trial.point, trial.width, trial.close
         penalty = ridge @ np.square(point) / 2
-        smooth, _, hinge, linearised = sums.line[:TOTALS]
+        (smooth, _, hinge, linearised), gradient, move = outcome
         best = min(best, Machine(point, hinge + penalty, False), key=lambda machine: machine.objective)
 
-        gradient = sums.line[TOTALS : TOTALS + size] + ridge * point
-        move = sums.newton_move(gradient, ridge)
-        # Thousands of searches wait side by side, and none may hold on to its Hessian meanwhile.
-        del sums
-
         # What the rounding costs and what a step promises add up to an estimate of the duality gap.
         rounding, promised, allowed = hinge - linearised, -gradient @ move, tol * (hinge + penalty) + 1e-9
         if rounding + promised <= allowed:
@@ -229,13 +243,13 @@ def _search(size: int, tol: float, max_iter: int):
             if passes >= max_iter:
                 return best
             trial = _Trial(point + step * move, narrower, point, width, steps, close * (passes < CHEAP_PASSES))
-            sums = yield trial
+            outcome = yield trial
             passes += 1
             added = ridge @ np.square(trial.point) / 2 - penalty
-            change = sums.line[1] + added - smooth
-            if sums.line[2] + added < hinge or change <= -1e-4 * step * promised:
+            change = outcome.totals[1] + added - smooth
+            if outcome.totals[2] + added < hinge or change <= -1e-4 * step * promised:
                 break
-            step, close, sums = shorter_step(step, promised, change), close / 3, None
+            step, close = shorter_step(step, promised, change), close / 3
 
 
 class _Workload:
@@ -258,7 +272,7 @@ class _Workload:
 
 
 def _solve(problems: dict[int, PairProblem], spaces: Sequence[Space], sum_up: Callable, tol, max_iter) -> dict:
-    """The machines by key. ``sum_up(partials, bytes)`` adds up by key what ``partials`` yields for all blocks."""
+    """The machines by key. ``sum_up(partials, bytes)`` has by key the outcome of the blocks' ``partials``."""
     keys, table = list(problems), np.array(list(problems.values()))
 
     def sum_bytes(trial: _Trial) -> int:
@@ -275,7 +289,7 @@ def _solve(problems: dict[int, PairProblem], spaces: Sequence[Space], sum_up: Ca
             return teams[space].sums(classes) if space in teams else ()
 
         found = sum_up(partials, sum(map(sum_bytes, trials.values())))
-        return {at: found.get(at) or _Sums.of_nothing(len(trial.point)) for at, trial in trials.items()}
+        return {at: found.get(at) or _Sums.of_nothing(trial.point).outcome() for at, trial in trials.items()}
 
     searches = [_search(spaces[problem.space].size, tol, max_iter) for problem in problems.values()]
     return dict(zip(keys, in_lockstep(searches, one_pass, sum_bytes)))
@@ -301,7 +315,7 @@ def _share_rows(
         def of_batch(batch: pa.RecordBatch):
             return (pair for block in mapped(batch) for pair in partials(block))
 
-        return aggregate(blocks, partials if cache_mapped else of_batch, size)
+        return aggregate(blocks, partials if cache_mapped else of_batch, size, finish=_Sums.outcome)
 
     designs = [name for name in (f"design{load.space}" for load in loads) if name in rows.columns]
     with cached_blocks(rows.select("features", "target", "masses", *designs), to_cache) as blocks:
@@ -315,7 +329,11 @@ def _share_machines(rows: DataFrame, spaces: Broadcast, loads: list[_Workload],
         features, masses, space = matrix(group["features"]), c * matrix(group["masses"]), spaces.value[load.space]
         _, tiles = load.block(group["target"].to_numpy(), masses, lambda at: space.design(features[at]))
         block = load.space, list(tiles)
-        solved = _solve(load.problems, spaces.value, lambda sums_of, _: merge_by_key({}, sums_of(block)), tol, max_iter)
+
+        def sum_up(partials: Callable, _) -> dict:
+            return {key: sums.outcome() for key, sums in merge_by_key({}, partials(block)).items()}
+
+        solved = _solve(load.problems, spaces.value, sum_up, tol, max_iter)
         described = dict(zip(Machine._fields, map(np.array, zip(*solved.values()))))
         return record_batch(key=np.array(list(solved)), **described)
 

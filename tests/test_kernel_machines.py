@@ -58,6 +58,19 @@ def test_boosting_maps_each_row_once_and_gives_the_same_votes(spark, monkeypatch
     np.testing.assert_array_equal(*map(stack, votes))
 
 
+def test_a_pass_returns_moves_and_no_hessians(monkeypatch):
+    passes, add_up = [], hinge.aggregate
+
+    def noting(*arguments, **options):
+        passes.append(add_up(*arguments, **options))
+        return passes[-1]
+
+    monkeypatch.setattr(hinge, "TASK_BYTES", 0)
+    monkeypatch.setattr(hinge, "aggregate", noting)
+    model = SupportVectorMachine(landmarks=60).fit(frame(*blobs(200, classes=2, spread=2)))
+    assert model.panel.members[0].converged and max(len(pickle.dumps(found)) for found in passes) < 4 * 8 * 61
+
+
 def test_the_signed_map_gives_back_the_whole_sigmoid_kernel():
     landmarks, new = np.split(np.random.default_rng(0).normal(size=(700, 6)), [256])
     whole = brute_force.kernel_matrix("sigmoid", new, new, 1 / 6)
