@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
@@ -221,3 +222,8 @@ def test_paths_by_member_of_a_large_forest_need_no_row_per_tree(monkeypatch):
     monkeypatch.setattr(growth, "TURN_BYTES", 0)
     found = forest_paths(model, rows, by_member=True)
     assert sorted(found.collect()) == expected and "collect_list" not in physical_plan(found)
+
+
+def test_a_small_forest_is_broadcast_compressed():
+    forest = RandomForest(trees=20).fit(frame(*blobs(3000, spread=4))).panel
+    assert forest.map_only and len(pickle.dumps(forest._whole.value)) < 12 * forest.node_count
