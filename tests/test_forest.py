@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conclave import DecisionTree, Model, RandomForest, RandomForestRegressor, RandomSubspace
+from conclave import DecisionTree, Model, RandomForest, RandomForestRegressor, RandomSubspace, cross_validate
 from conclave.inspection.forests import forest_nodes, forest_paths
 from conclave.inspection.out_of_bag import oob_predictions, oob_score
 from conclave.learners.base import open_for
+from conclave.plans import cross_validation
 from conclave.queries.forests import tree_splits
 from conclave.runtime.workspace import shared_folder
 from conclave.trees import cuts, growth, panel
@@ -227,3 +228,18 @@ def test_paths_by_member_of_a_large_forest_need_no_row_per_tree(monkeypatch):
 def test_a_small_forest_is_broadcast_compressed():
     forest = RandomForest(trees=20).fit(frame(*blobs(3000, spread=4))).panel
     assert forest.map_only and len(pickle.dumps(forest._whole.value)) < 12 * forest.node_count
+
+
+def test_large_forests_are_validated_a_fold_at_a_time_and_then_dropped(spark, monkeypatch):
+    rows, learner = frame(*blobs(200, spread=3), side=np.arange(200) % 2), RandomForestRegressor(trees=3)
+    expected, stored, score = in_order(cross_validate(learner, rows, "side"), "fold"), [], panel.ForestPanel.score
+
+    def noting(forest, *arguments):
+        stored.append((forest.tree_count, len(list(Path(shared_folder(spark)).glob("fold-*")))))
+        return score(forest, *arguments)
+
+    monkeypatch.setattr(cross_validation, "NODES_AT_ONCE", 0)
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(panel.ForestPanel, "score", noting)
+    pd.testing.assert_frame_equal(in_order(cross_validate(learner, rows, "side"), "fold"), expected)
+    assert stored == [(3, 1), (3, 1)] and not list(Path(shared_folder(spark)).glob("fold-*"))
