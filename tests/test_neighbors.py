@@ -75,6 +75,22 @@ def test_other_metrics_through_cells(in_cells, crowded, metric):
     assert_finds(knn_join(frame(queries), frame(points), 3, metric), (near, metric.distance(spans)))
 
 
+def test_a_task_serves_its_visitors_a_few_at_a_time(in_cells, crowded, monkeypatch):
+    points, queries, visit = crowded[0], blobs(90, width=3, seed=1)[0], cells.Cells._visit
+
+    def bounded(layout, visits, exclude_self, report, schema):
+        def checked(visitors, *found):
+            if len(visitors) > 7:
+                raise MemoryError
+            return report(visitors, *found)
+
+        return visit(layout, visits, exclude_self, checked, schema)
+
+    monkeypatch.setattr(cells, "SERVED_ROWS", 7)
+    monkeypatch.setattr(cells.Cells, "_visit", bounded)
+    assert_finds(knn_join(frame(queries), frame(points), 3), brute_force.neighbors(queries, points, 3))
+
+
 def test_a_lower_bound_saves_visits_and_measurements_and_changes_no_neighbor(spark, in_cells, monkeypatch):
     points, queries = np.split(np.random.default_rng(0).random((650, 2)), [600])
     visits, visit = [], cells.visit_blocks
