@@ -8,6 +8,7 @@ import pytest
 
 from conclave import DecisionTree, Model, RandomForest, RandomForestRegressor, RandomSubspace, cross_validate
 from conclave.inspection.forests import forest_nodes, forest_paths
+from conclave.inspection.importances import feature_importances, fitted_importances
 from conclave.inspection.out_of_bag import oob_predictions, oob_score
 from conclave.learners.base import open_for
 from conclave.plans import cross_validation
@@ -243,3 +244,25 @@ def test_large_forests_are_validated_a_fold_at_a_time_and_then_dropped(spark, mo
     monkeypatch.setattr(panel.ForestPanel, "score", noting)
     pd.testing.assert_frame_equal(in_order(cross_validate(learner, rows, "side"), "fold"), expected)
     assert stored == [(3, 1), (3, 1)] and not list(Path(shared_folder(spark)).glob("fold-*"))
+
+
+def test_importances_alone_equal_the_models_and_store_a_fraction_of_it(spark):
+    rows, learner = frame(*blobs(6000, width=6, spread=6)), RandomSubspace(RandomForest(trees=15), members=2)
+
+    def with_written_bytes(work):
+        before = set(Path(shared_folder(spark)).rglob("part-*"))
+        found = in_order(work(), "feature_index")
+        written = set(Path(shared_folder(spark)).rglob("part-*")) - before
+        return found, sum(path.stat().st_size for path in written if path.exists())
+
+    expected, with_nodes = with_written_bytes(lambda: feature_importances(learner.fit(rows)))
+    found, without = with_written_bytes(lambda: fitted_importances(learner, rows))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-12)
+    assert without < with_nodes / 2
+
+
+@pytest.mark.parametrize("setting", [{"oob": True}, {"ccp_alpha": 0.01}])
+def test_importances_alone_allow_for_fits_that_read_their_trees(setting):
+    rows, learner = frame(*blobs(200, spread=3)), RandomForest(trees=2, **setting)
+    found, expected = fitted_importances(learner, rows), feature_importances(learner.fit(rows))
+    pd.testing.assert_frame_equal(in_order(found, "feature_index"), in_order(expected, "feature_index"))
