@@ -2,12 +2,13 @@
 
 1. Equal vectors become one *node*, so copies cost nothing and crowd nobody out.
 2. Random hyperplanes deal the nodes into bounded buckets, a few times over. Each node starts with the nearest of its
-   bucket mates.
+   bucket mates. Among very many nodes those are seldom near, and the rounds that make up for it cost far more than a
+   better start. There, each node starts with the nearest in its closest cells, as in ``approximate_knn_join``.
 3. A neighbour's neighbour is likely a neighbour. In each round, a node's *circle* of nearest out- and in-neighbours is
    joined with their points, and its members are offered to each other where that improves their lists.
 4. Rounds go on until the recall, measured against an exact search for some trial nodes, is what was asked for.
 
-A round moves a bounded number of points per node, however large the table, and nothing is broadcast but the trials.
+A round moves a bounded number of points per node, however large the table. Only trials and pivots are broadcast.
 """
 
 import math
@@ -24,8 +25,9 @@ from conclave.errors import ConvergenceWarning, require_positive
 from conclave.functions.distances import Metric
 from conclave.functions.draws import derive_seed, random_key, scramble
 from conclave.neighbors.block import first_of_each, nearest
+from conclave.neighbors.cells import Cells, Geometry
 from conclave.neighbors.index import NeighborIndex
-from conclave.neighbors.joins import MetricLike, build_index
+from conclave.neighbors.joins import MetricLike, build_index, plan_probes, probed_cell_rows
 from conclave.runtime.joins import HotKeys
 from conclave.runtime.scratch import Scratch
 from conclave.runtime.tasks import (
@@ -43,6 +45,8 @@ PAIRS_AT_ONCE = 1024
 CIRCLES_AT_ONCE = 2048
 # A round that gains less recall than this is followed by one with new buckets.
 STALLED = 0.01
+# More nodes than this start from cells.
+BUCKETED_NODES = 100_000
 
 _EDGES = "row_id bigint, other_id bigint, span double"
 
@@ -172,6 +176,14 @@ class _Search:
         sliced = HotKeys(dealt, ["bucket"], "row_id", 4 * usual).deal(dealt)
         return map_groups(sliced.repartition(self.tasks, *keys), keys, search, _EDGES)
 
+    def cell_mates(self, nodes: DataFrame, geometry: Geometry, scratch: Scratch) -> DataFrame:
+        """The probes aim above the wanted recall, so that chance among the trials seldom calls for a round."""
+        slots = "array(named_struct('member', 0, 'copies', 1, 'weight', 1D)) AS slots"
+        stored = nodes.selectExpr("row_id", "features", "0D AS target", slots)
+        cells = Cells(stored, self.node_count, geometry, self.k + 1, probed_cell_rows(self.node_count), scratch.table)
+        visits = plan_probes(cells, nodes, (1 + self.settings.recall) / 2, self.settings.trial_rows)
+        return cells.spans(visits).where("row_id != other_id")
+
     def circle_mates(self, edges: DataFrame, newest: int) -> DataFrame:
         """A hub is in many circles, but its own takes only its nearest in-neighbours, and its join is sliced."""
         count, metric = self.kept, self.metric
@@ -232,7 +244,10 @@ def approximate_knn_graph(
     with Scratch(rows.sparkSession, "descent") as scratch:
         nodes = scratch.table(_nodes(index, k))
         search = _Search(nodes, k, index.metric, settings, scratch)
-        edges = search.improved(None, search.bucket_mates(0), 0)
+        with Scratch(rows.sparkSession, "cells") as passing:
+            few = search.node_count <= BUCKETED_NODES
+            start = search.bucket_mates(0) if few else search.cell_mates(nodes, index.geometry(), passing)
+            edges = search.improved(None, start, 0)
         recalls = [search.recall(edges)]
         while recalls[-1] < settings.recall and (number := len(recalls)) <= settings.max_rounds:
             offers = search.circle_mates(edges, number - 1)

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from conclave import ConvergenceWarning, Metric, approximate_knn_graph
+from conclave.neighbors import descent
 from conclave.neighbors.descent import Descent
 from tests import brute_force
 from tests.support import ID_STEP, frame, in_order, session_settings
@@ -47,3 +48,11 @@ def test_a_descent_that_is_cut_short_says_so_and_still_gives_every_row_its_edges
 def test_fewer_rows_than_neighbors(points, expected):
     found = in_order(approximate_knn_graph(frame(points)).edges, "src", "neighbor_rank")
     assert (found.dst // ID_STEP).tolist() == expected
+
+
+def test_many_nodes_start_from_cells_and_need_no_round(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(3000, 12))
+    points[::3], points[1:300:3] = 0.0, points[2:300:3]
+    monkeypatch.setattr(descent, "BUCKETED_NODES", 1000)
+    edges, recalls = approximate_knn_graph(frame(points), settings=SMALL_BUCKETS)
+    assert len(recalls) == 1 and recall_of(edges.toPandas(), np.arange(3000) * ID_STEP, points, 5) >= 0.97
