@@ -3,8 +3,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from conclave import RandomForest, RandomSubspace
+from conclave import Bagging, RandomForest, RandomSubspace
+from conclave.inspection.out_of_bag import oob_score
 from conclave.learners import turns
+from conclave.plans import trials
 from conclave.runtime.workspace import shared_folder
 from conclave.trees import panel
 from tests.support import blobs, frame
@@ -40,3 +42,14 @@ def test_a_brief_ensemble_stores_one_forest_at_a_time_and_scores_alike(stored_fo
         scored = model.transform(asked)
     assert stored_forests == [(2, 0), (1, 1), (1, 1)]
     np.testing.assert_allclose(_listed(scored, "members.probabilities"), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [Bagging(RandomForest(trees=3), members=2, oob=True), RandomSubspace(RandomForest(trees=3, oob=True), members=2)],
+)
+def test_out_of_bag_scores_store_one_forest_at_a_time(stored_forests, learner):
+    rows = frame(*blobs(200, spread=3))
+    expected = oob_score(learner.fit(rows), of_members=not learner.oob).first()
+    found = trials.oob_scores({"model": learner}, rows)["model"].first()
+    assert stored_forests == [(2, 0), (1, 1), (1, 1)] and tuple(found) == pytest.approx(tuple(expected))
