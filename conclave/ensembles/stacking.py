@@ -21,7 +21,8 @@ from conclave.learners.training import Sample, TrainingSet
 from conclave.operators.labels import Classes
 from conclave.operators.scaling import FeatureView
 from conclave.operators.splits import Folds, stratified_fold
-from conclave.runtime.workspace import cached, checkpoint, concurrently, fresh_name, spread
+from conclave.runtime.scratch import settled
+from conclave.runtime.workspace import cached, concurrently, fresh_name, spread
 
 METHODS = ("probabilities", "decisions", "choice")
 
@@ -176,9 +177,9 @@ class Stacking(Learner):
             lifted = F.col("features").alias("meta_features")
             return rows.select("row_id", training.label(), F.col(fold).alias("fold"), lifted)
 
-    def _fit_bases(self, training: TrainingSet, samples: Sequence[Sample]) -> Bases:
-        learners = map(as_learner, self.bases.values())
-        panels = concurrently(training.spark, lambda base: base.fit_panel(training, samples), learners)
+    def _fit_bases(self, training: TrainingSet, samples: Sequence[Sample], briefly: bool = False) -> Bases:
+        fits = [base.fit_briefly if briefly else base.fit_panel for base in map(as_learner, self.bases.values())]
+        panels = concurrently(training.spark, lambda fit: fit(training, samples), fits)
         passthrough = training.views(samples, standardize=False)[0] if self.passthrough else None
         return Bases(dict(zip(self.bases, panels)), self.method, training.classes, passthrough)
 
@@ -190,8 +191,8 @@ class Stacking(Learner):
         training = training.with_rows(training.rows.withColumn(fold, dealt))
         own_rows = training.rows.where(sample.scope)
         folds = Folds.of(own_rows, fold)
-        bases = self._fit_bases(training, [sample.within(side) for side in folds.training_sides()])
-        return checkpoint(bases.with_meta_features(own_rows, folds.position(), "features")), fold
+        bases = self._fit_bases(training, [sample.within(side) for side in folds.training_sides()], briefly=True)
+        return settled(bases.with_meta_features(own_rows, folds.position(), "features")), fold
 
     def _fit_stacks(self, training: TrainingSet, sample: Sample, metas: Sequence[ml.Estimator]) -> list[StackPanel]:
         steps = lambda: self._out_of_fold(training, sample), lambda: self._fit_bases(training, [sample])

@@ -3,7 +3,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from conclave import Bagging, RandomForest, RandomSubspace
+from conclave import Bagging, NaiveBayes, RandomForest, RandomSubspace, Stacking
 from conclave.inspection.out_of_bag import oob_score
 from conclave.learners import turns
 from conclave.plans import trials
@@ -53,3 +53,14 @@ def test_out_of_bag_scores_store_one_forest_at_a_time(stored_forests, learner):
     expected = oob_score(learner.fit(rows), of_members=not learner.oob).first()
     found = trials.oob_scores({"model": learner}, rows)["model"].first()
     assert stored_forests == [(2, 0), (1, 1), (1, 1)] and tuple(found) == pytest.approx(tuple(expected))
+
+
+def test_a_stack_stores_the_forest_of_one_fold_at_a_time(stored_forests, monkeypatch):
+    rows, stack = frame(*blobs(200, spread=3)), Stacking({"forest": RandomForest(trees=3), "nb": NaiveBayes()}, folds=2)
+    found = stack.out_of_fold(rows).orderBy("row_id").collect()
+    assert stored_forests == [(1, 1), (1, 1)]
+
+    monkeypatch.setattr(turns, "NODES_AT_ONCE", np.inf)
+    expected = stack.out_of_fold(rows).orderBy("row_id").collect()
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    np.testing.assert_allclose([row[3] for row in found], [row[3] for row in expected], atol=1e-12)
