@@ -1,7 +1,10 @@
 from pathlib import Path
 
-from conclave import AdaBoost, NaiveBayes
+import pytest
+
+from conclave import AdaBoost, NaiveBayes, NearestNeighbors, Redrawn
 from conclave.ensembles import boosting
+from conclave.neighbors import index, shortlists
 from conclave.runtime.workspace import shared_folder
 from tests.support import blobs, frame
 
@@ -20,3 +23,19 @@ def test_a_round_replaces_the_weights_of_the_last_and_gets_the_same_errors(spark
     monkeypatch.setattr(boosting._Weights, "assess", noting)
     assert learner.fit(rows).panel.histories[0].errors == expected and len(expected) == 4
     assert [len(own - stored[0]) for own in stored] == [0, 1, 1, 1] and not list(shared.glob("weights-*"))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, index.BROADCAST_ROWS])
+def test_boosted_neighbors_keep_nothing_of_a_rounds_search(spark, monkeypatch, broadcast_rows):
+    rows, learner = frame(*blobs(150, width=3, spread=2)), AdaBoost(Redrawn(NearestNeighbors(3, "distance")), rounds=2)
+    combine, kept = index.NeighborIndex.combine, []
+
+    def noting(indexes):
+        kept.extend(vars(one).get("_cells") or vars(one).get("_whole") for one in indexes)
+        return combine(indexes)
+
+    monkeypatch.setattr(index, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(shortlists, "PLACES_PER_NEIGHBOR", 1)
+    monkeypatch.setattr(index.NeighborIndex, "combine", noting)
+    learner.fit(rows)
+    assert kept == [None, None] and not list(Path(shared_folder(spark)).glob("neighbors-*"))
