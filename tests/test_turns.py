@@ -3,7 +3,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from conclave import Bagging, NaiveBayes, RandomForest, RandomSubspace, Stacking
+from conclave import Bagging, Model, NaiveBayes, RandomForest, RandomSubspace, Stacking
 from conclave.inspection.out_of_bag import oob_score
 from conclave.learners import turns
 from conclave.plans import trials
@@ -64,3 +64,19 @@ def test_a_stack_stores_the_forest_of_one_fold_at_a_time(stored_forests, monkeyp
     expected = stack.out_of_fold(rows).orderBy("row_id").collect()
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3] for row in found], [row[3] for row in expected], atol=1e-12)
+
+
+def test_a_saved_forest_leaves_no_second_copy_of_its_trees(spark, monkeypatch, tmp_path):
+    rows, save, sources = frame(*blobs(200, spread=3)), Model.save, []
+
+    def noting(model, path):
+        sources.extend(Path(name.removeprefix("file:")) for name in model.panel.nodes.inputFiles())
+        assert all(source.exists() for source in sources)
+        save(model, path)
+
+    monkeypatch.setattr(Model, "save", noting)
+    monkeypatch.setattr(panel, "BROADCAST_BYTES", 0)
+    verified = trials.save_and_verify({"forest": RandomForest(trees=3)}, rows, rows, str(tmp_path)).first()
+    assert sources and not any(source.exists() for source in sources)
+    assert (verified.tree_count, verified.scored_count, verified.changed_count) == (3, 200, 0)
+    assert Model.load(f"{tmp_path}/forest").score(rows) == pytest.approx(verified.accuracy)
