@@ -6,7 +6,7 @@ import pytest
 from conclave import Bagging, Model, NaiveBayes, RandomForest, RandomSubspace, Stacking
 from conclave.inspection.out_of_bag import oob_score
 from conclave.learners import turns
-from conclave.plans import trials
+from conclave.plans import cross_validation, trials
 from conclave.runtime.workspace import shared_folder
 from conclave.trees import panel
 from tests.support import blobs, frame
@@ -80,3 +80,11 @@ def test_a_saved_forest_leaves_no_second_copy_of_its_trees(spark, monkeypatch, t
     assert sources and not any(source.exists() for source in sources)
     assert (verified.tree_count, verified.scored_count, verified.changed_count) == (3, 200, 0)
     assert Model.load(f"{tmp_path}/forest").score(rows) == pytest.approx(verified.accuracy)
+
+
+def test_a_fold_of_a_large_ensemble_stores_one_forest_at_a_time(stored_forests, monkeypatch):
+    rows, learner = frame(*blobs(200, spread=3)), RandomSubspace(RandomForest(trees=3), members=2)
+    expected = cross_validation.cross_validate(learner, rows, folds=2).collect()
+    monkeypatch.setattr(cross_validation, "NODES_AT_ONCE", 0)
+    assert cross_validation.cross_validate(learner, rows, folds=2).collect() == expected
+    assert stored_forests == [(4, 0), *[(1, 1)] * 4]
