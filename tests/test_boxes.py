@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.support import ID_STEP, frame, in_order
 
 VALUES = st.sampled_from([0.0, -0.0, 1.0, -1.0, 2.5, 250_000.0, 250_000.5, 1e-9, 1e12, 5e-324, -1e-310])
-METRICS = [Metric("own", function=canberra, triangle=True)]
+METRICS = [Metric("own", function=canberra, triangle=True), Metric("manhattan")]
 
 
 def one_block(points, queries, bounds):
